@@ -1,0 +1,47 @@
+"""Session defaults and small helpers for running jobs."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stopclock.schemas import Schema
+
+
+def session_builder(app_name: str = "stopclock") -> SparkSession.Builder:
+    """A builder with the settings that the jobs are tuned for; results do not depend on them."""
+    return (
+        SparkSession.builder.appName(app_name)
+        .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    )
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Submit independent steps together, so that small ones do not leave the cluster idle.
+
+    Returns their results in order. All steps have ended before a failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
+def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that joins with it cost nothing."""
+    columns = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items()]
+    return spark.range(0).selectExpr(*columns).limit(0)
+
+
+def listed(spark: SparkSession, name: str, values: Sequence[str]) -> DataFrame:
+    """Fixed labels with their ``position`` from 0, for reports that show empty groups too."""
+    return spark.range(1, numPartitions=1).select(
+        F.posexplode(F.lit(list(values)).cast("array<string>")).alias("position", name)
+    )

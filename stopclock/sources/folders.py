@@ -1,0 +1,69 @@
+"""Small files and listings on whatever file system Spark is configured for."""
+
+from __future__ import annotations
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on a local disk, HDFS or an object store. It need not exist."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path(path)
+        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def create(self) -> None:
+        self._fs.mkdirs(self._path)
+
+    def depth(self) -> int:
+        """The number of path segments below the file system's root."""
+        return self._fs.makeQualified(self._path).depth()
+
+    def size_in_bytes(self) -> int:
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def names(self) -> list[str]:
+        """The sorted names of the folder's entries, without hidden ones."""
+        entries = self._fs.listStatus(self._path) if self.exists() else []
+        names = (entry.getPath().getName() for entry in entries)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def read_text(self, name: str) -> str:
+        stream = self._fs.open(self._hadoop.Path(self._path, name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a file that appears whole or not at all, and never replaces another."""
+        draft = self._hadoop.Path(self._path, f"_draft-{uuid4().hex}")
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        target = self._hadoop.Path(self._path, name)
+        if self._fs.exists(target) or not self._fs.rename(draft, target):
+            raise FileExistsError(f"another writer has published {target.toString()}")
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder. It is the only kind that this library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent.rstrip('/')}/stopclock-{uuid4().hex}"
+        super().__init__(spark, self.path)
+        self.create()
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now instead of when the application ends."""
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

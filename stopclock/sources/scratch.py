@@ -1,0 +1,56 @@
+"""Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names."""
+
+from __future__ import annotations
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from stopclock.sources.folders import TemporaryFolder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether this is a local session, without separate executors."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def _shared_root(spark: SparkSession) -> str:
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    if not runs_in_one_process(spark):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    return tempfile.gettempdir()
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """A new, empty folder that lasts until the application ends."""
+    return TemporaryFolder(spark, _shared_root(spark)).path
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once and read them from Parquet until the application ends.
+
+    The copy outlives any executor, lets later scans skip columns, and shows the planner its true
+    size, so that it is broadcast only if it is small.
+    """
+    return _write_and_read(rows, scratch_path(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the copy is removed when the block ends."""
+    folder = TemporaryFolder(rows.sparkSession, _shared_root(rows.sparkSession))
+    try:
+        yield _write_and_read(rows, folder.path)
+    finally:
+        folder.remove()
