@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 EPOCH = datetime(1970, 1, 1)
 WEEKEND_DAYS = (5, 6)
 
-_ISO_LOCAL = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d([.,]\d+)?)?"
+_ISO_MINUTE = r"^(\d{4})-?(\d\d)-?(\d\d)[T ](\d\d):?(\d\d)"
+_ISO_LOCAL = _ISO_MINUTE + r"(:?\d\d([.,]\d+)?)?"
 _ISO_OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
 _TIMETABLE_TIME = r"^ *\d{1,3}:\d\d:\d\d *\z"
 _COMPACT_DATE = r"^(?!0000)\d{8}\z"
@@ -42,7 +43,7 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 
 def epoch_seconds(moment: Column) -> Column:
-    """A date or timestamp as wall-clock seconds since 1970, fractions kept."""
+    """A date or timestamp as wall-clock seconds since 1970. A double keeps the microseconds."""
     return seconds_between(wall_clock(EPOCH), moment.cast("timestamp_ntz")).cast("double")
 
 
@@ -51,20 +52,14 @@ def delay_seconds(actual: Column, scheduled: Column) -> Column:
     return F.round(seconds_between(scheduled, actual)).try_cast("int")
 
 
-def _hour_number(moment: Column) -> Column:
-    return F.unix_date(moment.cast("date")).cast("bigint") * 24 + F.hour(moment)
-
-
 def minute_number(moment: Column) -> Column:
     """Whole minutes since 1970."""
-    return _hour_number(moment) * 60 + F.minute(moment)
+    return F.floor(epoch_seconds(moment) / 60)
 
 
 def nearest_hour_number(moment: Column) -> Column:
     """The nearest hour, counted from 1970. Exactly half past goes to the even hour."""
-    beyond_half = (F.hour(moment) % 2 == 1) | (F.date_part(F.lit("second"), moment) > 0)
-    goes_up = (F.minute(moment) >= 30) & ((F.minute(moment) > 30) | beyond_half)
-    return _hour_number(moment) + goes_up.cast("int")
+    return F.rint(epoch_seconds(moment) / 3600).cast("bigint")
 
 
 def minute_start(number: Column) -> Column:
@@ -98,12 +93,15 @@ def compact_date(text: Column) -> Column:
     return F.when(text.rlike(_COMPACT_DATE), dashed.try_cast("date"))
 
 
+def is_timetable_time(text: Column) -> Column:
+    """Whether text is a GTFS ``H:MM:SS``, whose hours may exceed 23."""
+    return text.rlike(_TIMETABLE_TIME)
+
+
 def timetable_seconds(text: Column) -> Column:
-    """Read a GTFS ``H:MM:SS`` as seconds after midnight. Hours may exceed 23; bad text is null."""
-    time = F.trim(text)
-    hours = F.substring_index(time, ":", 1).cast("int")
-    minutes, seconds = time.substr(-5, 2).cast("int"), time.substr(-2, 2).cast("int")
-    return F.when(text.rlike(_TIMETABLE_TIME), hours * 3600 + minutes * 60 + seconds)
+    """Seconds after midnight, for text that passes :func:`is_timetable_time`."""
+    digits = F.replace(text, F.lit(":")).try_cast("int")
+    return F.floor(digits / 10_000) * 3600 + F.floor(digits / 100) % 100 * 60 + digits % 100
 
 
 def after_midnight(day: Column, seconds: Column) -> Column:
@@ -124,10 +122,12 @@ def instant_of(moment: Column, zone: str) -> Column:
 
 def _iso_readings(text: Column) -> tuple[Column, Column]:
     """ISO 8601 text as (wall-clock time, instant); at most one of the two is not null."""
-    dotted = F.translate(text, ",", ".")
+    # Spark's cast needs all separators, seconds before an offset, and a point before a fraction.
+    separated = F.regexp_replace(text, f"{_ISO_MINUTE}:?", "$1-$2-$3T$4:$5:")
+    castable = F.replace(F.regexp_replace(separated, r":(?!\d)", ":00"), F.lit(","), F.lit("."))
     return (
-        F.when(text.rlike(rf"^{_ISO_LOCAL}\z"), dotted.try_cast("timestamp_ntz")),
-        F.when(text.rlike(rf"^{_ISO_LOCAL}{_ISO_OFFSET}\z"), dotted.try_cast("timestamp")),
+        F.when(text.rlike(rf"{_ISO_LOCAL}\z"), castable.try_cast("timestamp_ntz")),
+        F.when(text.rlike(rf"{_ISO_LOCAL}{_ISO_OFFSET}\z"), castable.try_cast("timestamp")),
     )
 
 

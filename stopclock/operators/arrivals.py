@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopclock.functions import clock
@@ -34,8 +34,8 @@ FUNNEL_STAGES = [
 # The order in which the sightings of one scheduled visit compete; the first is the arrival.
 _SIGHTING_ORDER = ["distance_m", "actual_time", "vehicle_id", "route_id", "lat", "lon", "status"]
 
-# A grid cell is this many times as wide as the reach of a stop, so few stops touch a second cell.
-_CELL_WIDTH_IN_REACHES = 20
+# A band of latitude is this many times as wide as the reach of a stop, so few stops touch two.
+_BAND_WIDTH_IN_REACHES = 20
 
 
 class Timetables(NamedTuple):
@@ -110,30 +110,36 @@ def uncovered_summary(coverage: DataFrame) -> DataFrame:
 
 
 def _near_their_stops(
-    observations: DataFrame, timetables: Timetables, settings: Settings, share_of_box: float
+    observations: DataFrame, timetables: Timetables, settings: Settings, reach_degrees: float
 ) -> DataFrame:
     """Pair observations with the stop times of their trip whose stop has them in its box.
 
-    The join key is the trip and a band of latitude. That spreads a heavily observed trip over many
-    tasks, and a position meets only the few stops in its band instead of all stops of the trip. A
-    stop is listed in every band that its reach touches, so no pair within that reach is lost.
+    Rows meet by feed, trip and band of latitude. The bands spread a heavily observed trip over
+    several tasks, and a position meets only a few of its trip's stops. A stop is listed in every
+    band within ``reach_degrees`` of it, so only pairs that lie farther apart can be missed.
+
+    The three are joined as one hash, because Spark sorts a single number twice as fast. Feed and
+    trip are then compared exactly, with ``between`` so that they do not become sort keys again.
     """
-    reach = settings.box_lat_degrees * share_of_box * 1.001
+    reach = reach_degrees * 1.001
 
     def band(lat: Column) -> Column:
-        return F.floor(lat / (reach * _CELL_WIDTH_IN_REACHES))
+        return F.floor(lat / (reach * _BAND_WIDTH_IN_REACHES))
 
     lat, lon, stop_lat, stop_lon = map(F.col, ("lat", "lon", "stop_lat", "stop_lon"))
     bands = F.explode(F.sequence(band(stop_lat - reach), band(stop_lat + reach)))
-    visits = timetables.stop_times.join(
-        timetables.stops.withColumn("band", bands), ["stop_id", "feed_id"]
+    visits = (
+        timetables.stop_times.join(timetables.stops.withColumn("band", bands), ["stop_id", "feed_id"])
+        .withColumn("meeting", F.xxhash64("feed_id", "trip_id", "band"))
+        .withColumnsRenamed({"feed_id": "stop_feed", "trip_id": "stop_trip"})
     )
     return (
         observations.join(feed_calendar(timetables.feeds), "service_date")
-        .withColumn("band", band(lat))
-        .join(visits, ["trip_id", "band", "feed_id"])
+        .withColumn("meeting", F.xxhash64("feed_id", "trip_id", band(lat)))
+        .join(visits, "meeting")
         .where(F.abs(lat - stop_lat) < settings.box_lat_degrees)
         .where(F.abs(lon - stop_lon) < settings.box_lon_degrees)
+        .where("feed_id BETWEEN stop_feed AND stop_feed AND trip_id BETWEEN stop_trip AND stop_trip")
         .withColumn("distance_m", haversine_m(lat, lon, stop_lat, stop_lon))
     )
 
@@ -146,7 +152,7 @@ def stop_candidates(
     Only the feed in force on the service date is used. Time and stop order play no part, and
     repeated rows on any side multiply.
     """
-    return _near_their_stops(observations, timetables, settings, share_of_box=1).select(
+    return _near_their_stops(observations, timetables, settings, settings.box_lat_degrees).select(
         "feed_id",
         "vehicle_id",
         "trip_id",
@@ -169,17 +175,16 @@ def sightings(
 
     Repeated timetable rows are dropped first, so they cannot multiply with repeated positions.
     """
-    due = clock.timetable_seconds(F.col("arrival_time"))
-    stop_times = timetables.stop_times.select("feed_id", "trip_id", "stop_id", due.alias("due"))
-    distinct = timetables._replace(
-        stops=timetables.stops.select("feed_id", "stop_id", "stop_lat", "stop_lon").distinct(),
-        stop_times=stop_times.distinct(),
+    time = F.col("arrival_time")
+    stop_times = timetables.stop_times.where(clock.is_timetable_time(time)).select(
+        "feed_id", "trip_id", "stop_id", clock.timetable_seconds(time).alias("due")
     )
+    stops = timetables.stops.select("feed_id", "stop_id", "stop_lat", "stop_lon")
+    distinct = timetables._replace(stops=stops.distinct(), stop_times=stop_times.distinct())
     radius_degrees = math.degrees(settings.arrival_radius_m / EARTH_RADIUS_M)
-    share_of_box = min(1.0, radius_degrees / settings.box_lat_degrees)
     return (
-        _near_their_stops(observations, distinct, settings, share_of_box)
-        .where((F.col("distance_m") < settings.arrival_radius_m) & F.isnotnull("due"))
+        _near_their_stops(observations, distinct, settings, radius_degrees)
+        .where(F.col("distance_m") < settings.arrival_radius_m)
         .withColumn("scheduled_time", clock.after_midnight(F.col("service_date"), F.col("due")))
         .withColumnRenamed("timestamp", "actual_time")
         .select(*ARRIVAL_KEY, *_SIGHTING_ORDER)
@@ -187,10 +192,14 @@ def sightings(
 
 
 def closest_sightings(seen: DataFrame) -> DataFrame:
-    """Reduce sightings, or earlier results of this function, to one arrival per visit."""
+    """Reduce sightings, or earlier results of this function, to one arrival per visit.
+
+    Spark applies the rank limit before the shuffle as well, so a hot visit sends one row per task.
+    """
+    visit = Window.partitionBy(F.xxhash64(*ARRIVAL_KEY), *ARRIVAL_KEY)
+    rank = F.row_number().over(visit.orderBy(*map(F.asc_nulls_last, _SIGHTING_ORDER)))
     delay = clock.delay_seconds(F.col("actual_time"), F.col("scheduled_time"))
-    contenders = seen.select(*ARRIVAL_KEY, *_SIGHTING_ORDER)
-    closest = first_per_key(contenders, ARRIVAL_KEY, _SIGHTING_ORDER)
+    closest = seen.withColumn("rank", rank).where(F.col("rank") == 1)
     return closest.withColumn("delay_seconds", delay).select(*ARRIVALS, "distance_m")
 
 
@@ -247,17 +256,22 @@ def load_funnel(
     )
 
     is_near = F.col("distance_m") < settings.arrival_radius_m
-    due = F.when(is_near, clock.timetable_seconds(F.col("arrival_time")))
+    time = F.col("arrival_time")
+    due = F.when(is_near & clock.is_timetable_time(time), clock.timetable_seconds(time))
     is_sighting = F.isnotnull("scheduled_time")
+    # Later ties cannot change an arrival's hour or route, which is all that screening looks at.
+    deciding = _SIGHTING_ORDER[: _SIGHTING_ORDER.index("route_id") + 1]
     candidates = (
         stop_candidates(observations, timetables, settings)
         .withColumn("scheduled_time", clock.after_midnight(F.col("service_date"), due))
-        .withColumns({key: F.when(is_sighting, F.col(key)) for key in ("trip_id", "stop_id")})
         .withColumnRenamed("timestamp", "actual_time")
-        .select(*ARRIVAL_KEY, *_SIGHTING_ORDER)
+        .select(
+            *(F.when(is_sighting, F.col(c)).alias(c) for c in (*ARRIVAL_KEY, *deciding)),
+            is_near.alias("is_near"),
+        )
     )
     visits = first_per_key(
-        candidates, ARRIVAL_KEY, _SIGHTING_ORDER, pairs=F.count("*"), near=F.count_if(is_near)
+        candidates, ARRIVAL_KEY, deciding, pairs=F.count("*"), near=F.count_if("is_near")
     )
     has_weather = ~F.col("reason").eqNullSafe(NO_WEATHER)
     matching = screen_arrivals(visits, dim_weather, dim_route).agg(

@@ -38,17 +38,67 @@ SOURCE_COLUMNS = [*CYCLES, "is_weekend", *WEATHER_MEASURES, *INDICATOR_PREFIXES]
 _SMALLEST_SCALE = 1e-9
 
 
+def _busiest(routes: DataFrame, settings: Settings) -> DataFrame:
+    return top(routes, settings.model_routes, F.desc("events"), "route_id")
+
+
 def busiest_routes(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The routes with most events. Quieter ones give too few sequences to learn from."""
-    routes = events.groupBy("route_id").agg(F.count("*").alias("events"))
-    return top(routes, settings.model_routes, F.desc("events"), "route_id")
+    return _busiest(events.groupBy("route_id").agg(F.count("*").alias("events")), settings)
+
+
+def _indicator_names() -> list[Column]:
+    return [F.concat(F.lit(prefix), column) for column, prefix in INDICATOR_PREFIXES.items()]
+
+
+@dataclass(frozen=True)
+class Scope:
+    """The busiest routes, and the sorted dates and indicators of their events that have a delay."""
+
+    routes: Sequence[str]
+    dates: Sequence[date]
+    indicators: Sequence[str]
+    clip_seconds: int
 
+    @classmethod
+    def of(cls, events: DataFrame, settings: Settings = DEFAULTS) -> Scope:
+        """Find all three in one pass over the mart."""
+
+        def seen_with_delay(value: Column) -> Column:
+            return F.collect_set(F.when(F.col("delays") > 0, value))
+
+        cells = events.groupBy("route_id", "date_iso", *INDICATOR_PREFIXES).agg(
+            F.count("*").alias("events"), F.count("delay_seconds").alias("delays")
+        )
+        routes = cells.groupBy("route_id").agg(
+            F.sum("events").alias("events"),
+            seen_with_delay(F.col("date_iso")).alias("dates"),
+            F.concat(*map(seen_with_delay, _indicator_names())).alias("indicators"),
+        )
+        kept = _busiest(routes, settings).collect()
+        return cls(
+            routes=[route.route_id for route in kept],
+            dates=sorted({day for route in kept for day in route.dates}),
+            indicators=sorted({name for route in kept for name in route.indicators}),
+            clip_seconds=settings.clip_seconds,
+        )
+
+    def split(self) -> Column:
+        """Train on about the first 80% of the dates, validate on the next 10%, test on the rest.
+
+        Both borders are inclusive, so 30 dates give 25, 3 and 2, and ten leave nothing to test on.
+        """
+        dates = self.dates or [date.max]
+        last_train, last_validation = (dates[len(dates) * tenths // 10] for tenths in (8, 9))
+        day = F.col("date_iso")
+        known = F.when(day <= last_train, TRAIN).when(day <= last_validation, VALIDATION)
+        return known.otherwise(TEST)
 
-def labelled_events(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The events of the busiest routes that have a delay, with the clipped delay as ``label``."""
-    routes = [route.route_id for route in busiest_routes(events, settings).collect()]
-    kept = events.where(F.col("route_id").isin(routes) & F.isnotnull("delay_seconds"))
-    return kept.withColumn("label", clip(F.col("delay_seconds"), settings.clip_seconds))
+    def labelled(self, events: DataFrame) -> DataFrame:
+        """The events in scope, with their ``split`` and their clipped delay as ``label``."""
+        delay = F.col("delay_seconds")
+        kept = events.where(F.col("route_id").isin(list(self.routes)) & delay.isNotNull())
+        return kept.withColumns({"label": clip(delay, self.clip_seconds), "split": self.split()})
 
 
 def with_features(events: DataFrame) -> DataFrame:
@@ -67,10 +117,6 @@ def with_features(events: DataFrame) -> DataFrame:
     )
 
 
-def _indicator_names() -> list[Column]:
-    return [F.concat(F.lit(prefix), column) for column, prefix in INDICATOR_PREFIXES.items()]
-
-
 def one_hot_features(labelled: DataFrame) -> DataFrame:
     """One indicator per observed mode and weather category: its place, name and number of ones."""
     pairs = labelled.groupBy(*INDICATOR_PREFIXES).count()
@@ -89,46 +135,19 @@ def indicator_flags(indicators: Sequence[str]) -> list[Column]:
     ]
 
 
-def feature_table(labelled: DataFrame) -> DataFrame:
-    """The label and the unscaled features of each event, with its indicators as ``one_hot``."""
-    flags = F.array(*indicator_flags(observed_domain(labelled).indicators)).cast("array<int>")
+def feature_table(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The label and unscaled features of each event in scope, with its indicators as ``one_hot``."""
+    scope = Scope.of(events, settings)
+    one_hot = F.array(*indicator_flags(scope.indicators)).cast("array<int>").alias("one_hot")
     keys = ["event_id", "route_id", "scheduled_time", "date_iso"]
-    return with_features(labelled).select(*keys, "label", *NUMERIC, flags.alias("one_hot"))
-
-
-@dataclass(frozen=True)
-class Domain:
-    """The sorted dates and indicator names that occur among the labelled events."""
-
-    dates: Sequence[date]
-    indicators: Sequence[str]
-
-    def split(self) -> Column:
-        """Train on about the first 80% of the dates, validate on the next 10%, test on the rest.
-
-        Both borders are inclusive, so 30 dates give 25, 3 and 2, and ten leave nothing to test on.
-        """
-        dates = self.dates or [date.max]
-        last_train, last_validation = (dates[len(dates) * tenths // 10] for tenths in (8, 9))
-        day = F.col("date_iso")
-        known = F.when(day <= last_train, TRAIN).when(day <= last_validation, VALIDATION)
-        return known.otherwise(TEST)
-
-
-def observed_domain(labelled: DataFrame) -> Domain:
-    """Find the dates and the categories in one pass."""
-    cells = labelled.select("date_iso", *INDICATOR_PREFIXES).distinct()
-    found = cells.select("date_iso", *_indicator_names()).collect()
-    indicators = {name for _, *names in found for name in names if name}
-    return Domain(sorted({cell.date_iso for cell in found}), sorted(indicators))
+    return with_features(scope.labelled(events)).select(*keys, "label", *NUMERIC, one_hot)
 
 
 def temporal_split(labelled: DataFrame) -> DataFrame:
     """Each date with its index from 0, its split and its number of events."""
-    days = labelled.groupBy("date_iso").agg(F.count("*").alias("events"))
+    days = labelled.groupBy("date_iso", "split").agg(F.count("*").alias("events"))
     day_index = rank_in_report("date_iso") - 1
-    split = observed_domain(labelled).split()
-    return days.select("date_iso", day_index.alias("day_index"), split.alias("split"), "events")
+    return days.select("date_iso", day_index.alias("day_index"), "split", "events")
 
 
 def scaler_statistics(training: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,10 +56,10 @@ def numbered(rows: DataFrame, order: Sequence[str], keep: Sequence[str]) -> Data
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .select(*keep, F.monotonically_increasing_id().alias("place"))
-    ).withColumn("range", F.shiftright("place", _ROW_BITS))
-    sizes = ordered.groupBy("range").count()
-    rows_before = F.sum("count").over(Window.orderBy("range")) - F.col("count")
-    # One row per shuffle partition, whatever the size of the data.
-    offsets = F.broadcast(sizes.select("range", rows_before.alias("offset")))
-    row_index = F.col("offset") + F.col("place") % (1 << _ROW_BITS)
-    return ordered.join(offsets, "range").select(*keep, row_index.alias("row_index"))
+    )
+    range_number = F.shiftright("place", _ROW_BITS).cast("int")
+    # One number per shuffle partition, whatever the size of the data.
+    sizes = dict(ordered.groupBy(range_number).count().collect())
+    offsets = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
+    offset = F.get(F.expr(f"array({', '.join(map(str, offsets))})"), range_number)
+    return ordered.select(*keep, (offset + F.col("place") % (1 << _ROW_BITS)).alias("row_index"))

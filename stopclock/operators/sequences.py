@@ -13,8 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stopclock.operators import features
-from stopclock.operators.features import SOURCE_COLUMNS, TRAIN, Encoding
+from stopclock.operators.features import SOURCE_COLUMNS, TRAIN, Encoding, Scope
 from stopclock.operators.ranking import numbered
 from stopclock.settings import DEFAULTS, Settings
 
@@ -27,8 +26,7 @@ _SAMPLE = ["event_id", "split", "route_id", "label"]
 
 def in_sequence_order(events: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """Number labelled events by route, split and scheduled time, carrying ``columns`` along."""
-    order = [name for name in _ORDER if name in events.columns]
-    return numbered(events, [*_GROUP, *order], [*_SAMPLE, *columns])
+    return numbered(events, [*_GROUP, *_ORDER], [*_SAMPLE, *columns])
 
 
 @dataclass(frozen=True)
@@ -88,8 +86,7 @@ def training_samples(
     events: DataFrame, settings: Settings = DEFAULTS
 ) -> tuple[DataFrame, Encoding]:
     """From mart rows to the samples of all three splits, and the encoding fitted for them."""
-    labelled = features.labelled_events(events, settings)
-    domain = features.observed_domain(labelled)
-    ordered = in_sequence_order(labelled.withColumn("split", domain.split()), SOURCE_COLUMNS)
-    encoding = Encoding.fit(ordered.where(F.col("split") == TRAIN), domain.indicators)
+    scope = Scope.of(events, settings)
+    ordered = in_sequence_order(scope.labelled(events), SOURCE_COLUMNS)
+    encoding = Encoding.fit(ordered.where(F.col("split") == TRAIN), scope.indicators)
     return route_sequences(ordered, encoding, settings), encoding

@@ -41,38 +41,43 @@ def _is_snapshot() -> Column:
     return F.col("path").endswith(".json")
 
 
-def _open(documents: DataFrame, data_type: str | None, settings: Settings) -> DataFrame:
-    """Add ``data``, ``stamp``, ``timestamp`` and a ``reason`` to reject, to each JSON file.
+def _with_document(documents: DataFrame, document_type: str) -> DataFrame:
+    """Add the parsed ``document``, which is null unless the body is one complete JSON object.
 
     Spark stops reading after the first JSON value, so the body is wrapped and followed by a marker
     that only a complete document reaches. ``from_json`` flags broken syntax and unexpected nesting
-    alike; the few flagged files are read again as variants, which tells the two apart.
+    alike. The few flagged files are therefore checked for syntax alone, and the sound ones are read
+    again as variants, where a misshapen part spoils nothing around it.
     """
-    data = f", data: {data_type}" if data_type else ""
-    fields = f"document: struct<metadata: struct<timestamp: string>{data}>, complete: boolean"
-    wrapped = F.concat(F.lit('{"document":'), "body", F.lit(',"complete":true}'))
-    strict = F.from_json(
-        wrapped,
-        f"struct<{fields}, flagged: string>",
-        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "flagged"},
-    )
-    lenient = F.try_variant_get(F.try_parse_json(wrapped), "$", f"struct<{fields}>")
-    unflagged = F.when(F.isnull("parsed.flagged"), F.col("parsed").dropFields("flagged"))
-    document = F.when(F.col("parsed.complete"), F.col("parsed.document"))
-    stamp = F.col("document.metadata.timestamp")
-    reason = F.when(F.isnull("document"), "unreadable").when(
-        stamp.isNotNull() & F.isnull("timestamp"), "bad_timestamp"
-    )
+    wrapped = F.concat(F.lit('{"content":['), "body", F.lit('],"complete":true}'))
+    content_type = f"array<{document_type}>"
+    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "flagged"}
+    parsed = F.from_json(wrapped, f"content {content_type}, complete boolean, flagged string", options)
+    is_sound = F.from_json(wrapped, "complete boolean", options)["complete"]
+    as_variant = F.try_variant_get(F.try_parse_json(wrapped), "$.content", content_type)
+    content = F.when(
+        F.col("parsed.complete") & F.isnull("parsed.flagged"), F.col("parsed.content")
+    ).when(is_sound, F.coalesce(as_variant, "parsed.content"))
+    document = F.when(F.array_size("content") == 1, F.get("content", 0))
     return (
-        documents.where(_is_snapshot())
-        .select("path", "body", strict.alias("parsed"))
-        .withColumn("parsed", unflagged.otherwise(lenient))
+        documents.withColumn("parsed", parsed)
+        .withColumn("content", content)
         # Filters cannot move below a generator; there, each would parse the body again.
-        .withColumn("document", F.explode(F.array(document)))
-        .withColumn("timestamp", clock.parse_wall_time(stamp, settings.zone))
-        .select(
-            "path", "body", "document.*", stamp.alias("stamp"), "timestamp", reason.alias("reason")
-        )
+        .select("path", "body", F.explode(F.array(document)).alias("document"))
+    )
+
+
+def _open(documents: DataFrame, data_type: str | None, settings: Settings) -> DataFrame:
+    """Add ``data``, ``stamp``, ``timestamp`` and any ``reason`` to reject, to each JSON file."""
+    data = f", data: {data_type}" if data_type else ""
+    document_type = f"struct<metadata: struct<timestamp: string>{data}>"
+    is_misdated = F.isnotnull("stamp") & F.isnull("timestamp")
+    reason = F.when(F.isnull("document"), "unreadable").when(is_misdated, "bad_timestamp")
+    return (
+        _with_document(documents.where(_is_snapshot()), document_type)
+        .withColumn("stamp", F.col("document.metadata.timestamp"))
+        .withColumn("timestamp", clock.parse_wall_time(F.col("stamp"), settings.zone))
+        .select("path", "body", "document.*", "stamp", "timestamp", reason.alias("reason"))
     )
 
 

@@ -13,9 +13,8 @@ from stopclock.operators import arrivals, dimensions
 from stopclock.operators.arrivals import NO_WEATHER, UNKNOWN_ROUTE, Timetables
 from stopclock.plans.timetables import refresh_network
 from stopclock.session import side_by_side
-from stopclock.settings import Settings
 from stopclock.sources.layers import Warehouse
-from stopclock.sources.scratch import materialize
+from stopclock.sources.scratch import materialized
 
 log = logging.getLogger(__name__)
 
@@ -37,15 +36,6 @@ def observations_per_feed(observations: DataFrame, feeds: DataFrame) -> dict[int
     return dict(coverage.groupBy("feed_id").agg(F.sum("observations")).collect())
 
 
-def _infer_arrivals(
-    positions: DataFrame, timetables: Timetables, settings: Settings
-) -> tuple[dict[int | None, int], DataFrame]:
-    observations = arrivals.clean_observations(positions)
-    per_feed = observations_per_feed(observations, timetables.feeds)
-    in_force = timetables.limited_to(list(per_feed))
-    return per_feed, materialize(arrivals.stop_arrivals(observations, in_force, settings))
-
-
 def build_warehouse(
     positions: DataFrame, weather: DataFrame, timetables: Timetables, warehouse: Warehouse
 ) -> WarehouseReport:
@@ -55,23 +45,26 @@ def build_warehouse(
     the gap is filled. No fact is ever deleted. ``positions`` must hold all rows of the service dates
     that it touches, because the closest position overwrites a stored fact unconditionally.
     """
-    (per_feed, inferred), *_ = side_by_side(
-        warehouse.spark,
-        partial(_infer_arrivals, positions, timetables, warehouse.settings),
-        warehouse.extend_calendar,
-        lambda: warehouse.upsert_weather(dimensions.dim_weather(weather)),
+    spark, observations = warehouse.spark, arrivals.clean_observations(positions)
+    per_feed, *_ = side_by_side(
+        spark,
+        partial(observations_per_feed, observations, timetables.feeds),
         lambda: warehouse.upsert_vehicles(dimensions.dim_vehicle(positions)),
+        lambda: warehouse.upsert_weather(dimensions.dim_weather(weather)),
         partial(refresh_network, timetables, warehouse),
+        warehouse.extend_calendar,
     )
 
+    in_force = timetables.limited_to(list(per_feed))
+    inferred = arrivals.stop_arrivals(observations, in_force, warehouse.settings)
     hours, routes = warehouse.dim_weather.read(), warehouse.dim_route.read()
-    screened = arrivals.screen_arrivals(inferred, hours, routes)
-    *_, per_reason = side_by_side(
-        warehouse.spark,
-        partial(warehouse.upsert_facts, arrivals.accepted_arrivals(screened)),
-        partial(warehouse.rejected.replace, arrivals.rejected_arrivals(screened)),
-        lambda: dict(screened.groupBy("reason").count().collect()),
-    )
+    with materialized(arrivals.screen_arrivals(inferred, hours, routes)) as screened:
+        *_, per_reason = side_by_side(
+            spark,
+            partial(warehouse.upsert_facts, arrivals.accepted_arrivals(screened)),
+            partial(warehouse.rejected.replace, arrivals.rejected_arrivals(screened)),
+            lambda: dict(screened.groupBy("reason").count().collect()),
+        )
 
     report = WarehouseReport(
         observations=sum(per_feed.values()),

@@ -52,6 +52,7 @@ def backfill_weather(
         last_day = as_of or local_now(settings.zone).date()
         folders = [str(last_day - timedelta(days=age)) for age in range(days_back + 1)]
 
+    weather_archive.create()
     index = snapshot_index(vehicle_archive.documents(folders), settings)
     existing = weather_archive.documents(folders)
     outcomes = materialize(weather.match_weather(index, existing, history, settings))

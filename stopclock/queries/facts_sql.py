@@ -108,6 +108,7 @@ CLEAN_OBSERVATIONS = _clean("stg_vehicles")
 RESOLVE_FEED = _resolved("stg_vehicles", "gtfs_feeds")
 STOP_CANDIDATES = f"SELECT * EXCLUDE (status) FROM ({_candidates('stg_vehicles', 'gtfs_feeds')})"
 STOP_ARRIVALS = _arrivals("stg_vehicles", "gtfs_feeds")
+ACCEPTED_ARRIVALS = _facts()
 BUILD_WAREHOUSE = _resolved_facts()
 RUN_ELT = _resolved_facts(positions=f"({STAGE_VEHICLES})", weather=f"({STAGE_WEATHER})")
 

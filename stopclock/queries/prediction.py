@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopclock.operators import evaluation, features, sequences
-from stopclock.operators.features import CONTINUOUS, TRAIN, Encoding
+from stopclock.operators.features import CONTINUOUS, TRAIN, Encoding, Scope
 from stopclock.plans import prediction as jobs
 from stopclock.sources.dataset import Dataset
 from stopclock.sources.scratch import materialize, scratch_path
@@ -16,9 +16,9 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).delay_events()
 
 
-def _split_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    labelled = features.labelled_events(_events(spark, data_dir))
-    return labelled.withColumn("split", features.observed_domain(labelled).split())
+def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    events = _events(spark, data_dir)
+    return Scope.of(events).labelled(events)
 
 
 def busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,27 +28,27 @@ def busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clipped label and the unscaled features of the busiest routes' events."""
-    return features.feature_table(features.labelled_events(_events(spark, data_dir)))
+    return features.feature_table(_events(spark, data_dir))
 
 
 def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicator features for transport mode and weather category, in their fixed order."""
-    return features.one_hot_features(features.labelled_events(_events(spark, data_dir)))
+    return features.one_hot_features(_labelled(spark, data_dir))
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which dates are for training, validation and testing."""
-    return features.temporal_split(features.labelled_events(_events(spark, data_dir)))
+    return features.temporal_split(_labelled(spark, data_dir))
 
 
 def scaler_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and spread of each continuous feature on the training days."""
-    return features.scaler_statistics(_split_events(spark, data_dir).where(F.col("split") == TRAIN))
+    return features.scaler_statistics(_labelled(spark, data_dir).where(F.col("split") == TRAIN))
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The continuous features of all splits, standardised with the training statistics."""
-    events = _split_events(spark, data_dir)
+    events = _labelled(spark, data_dir)
     encoding = Encoding.fit(events.where(F.col("split") == TRAIN), indicators=())
     return encoding.with_scaled_features(events).select("event_id", "split", *CONTINUOUS)
 
@@ -61,7 +61,7 @@ def route_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the mean training delay predicts the test days."""
-    ordered = sequences.in_sequence_order(_split_events(spark, data_dir))
+    ordered = sequences.in_sequence_order(_labelled(spark, data_dir))
     return evaluation.mean_baseline(sequences.sequence_labels(ordered))
 
 

@@ -13,6 +13,8 @@ def ddl(schema: Schema) -> str:
 
 # Raw inputs
 
+POLLS: Schema = {"polled_at": "timestamp_ntz", "payload": "string"}
+
 DOCUMENTS: Schema = {"path": "string", "body": "string"}
 
 FEED_LINES: Schema = {

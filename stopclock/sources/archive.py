@@ -54,9 +54,13 @@ class Archive:
             limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
             return self.spark.readStream.options(maxFileAge="36500d", **limit)
 
+        self.create()
+        lines = reader().text(self._bundle_root, recursiveFileLookup=True)
+        return self._read_files(reader()).drop("folder").unionByName(_from_bundle_lines(lines))
+
+    def create(self) -> None:
+        """Make sure that the archive exists. Reading one that does not is an error."""
         Folder(self.spark, self._bundle_root).create()
-        documents = self._read_files(reader()).unionByName(self._read_bundles(reader()))
-        return documents.select(*DOCUMENTS)
 
     def add(self, documents: DataFrame) -> None:
         """File rows of ``path``, ``metadata`` (a struct) and ``data`` (JSON text).
@@ -64,7 +68,7 @@ class Archive:
         A path that an earlier call filed is skipped, so a rerun adds only what is missing.
         """
         documents = documents.withColumn("folder", parent_folder(F.col("path")))
-        if Folder(self.spark, self._bundle_root).exists():
+        if self._has_bundles():
             folders = partition_values(documents, "folder")
             filed = self._bundled().where(F.col("folder").isin(folders) | F.isnull("folder"))
             documents = documents.join(filed.select("path"), "path", "left_anti")
@@ -87,10 +91,14 @@ class Archive:
     def _bundle_root(self) -> str:
         return f"{self.root}/{_BUNDLES}"
 
+    def _has_bundles(self) -> bool:
+        return bool(Folder(self.spark, self._bundle_root).names())
+
     def _bundled(self) -> DataFrame:
-        if not Folder(self.spark, self._bundle_root).exists():
+        if not self._has_bundles():
             return no_rows(self.spark, _FILED)
-        return self._read_bundles(self.spark.read)
+        reader = self.spark.read.schema("value string, folder string")
+        return _from_bundle_lines(reader.text(self._bundle_root))
 
     def _read_files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         files = reader.text(self.root, wholetext=True, recursiveFileLookup=True)
@@ -100,8 +108,8 @@ class Archive:
             path.alias("path"), F.col("value").alias("body"), parent_folder(path).alias("folder")
         ).where(~F.col("path").startswith(f"{_BUNDLES}/"))
 
-    def _read_bundles(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        lines = reader.schema("value string, folder string").text(self._bundle_root)
-        first_field = F.concat(F.substring_index("value", ',"metadata":', 1), F.lit("}"))
-        path = F.get_json_object(first_field, "$.path")
-        return lines.select(path.alias("path"), F.col("value").alias("body"), "folder")
+
+def _from_bundle_lines(lines: DataFrame) -> DataFrame:
+    first_field = F.concat(F.substring_index("value", ',"metadata":', 1), F.lit("}"))
+    named = lines.withColumn("path", F.get_json_object(first_field, "$.path"))
+    return named.withColumnRenamed("value", "body")

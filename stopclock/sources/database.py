@@ -12,6 +12,7 @@ from stopclock.schemas import Schema
 from stopclock.sources.scratch import runs_in_one_process, scratch_path
 
 SETTING_PREFIX = "spark.stopclock.jdbc."
+URL_SETTING = f"{SETTING_PREFIX}url"
 
 # Staged rows have no key, so each gets the number of the slice that it is read back in.
 _SLICE = "load_slice"
@@ -27,17 +28,14 @@ class Database:
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> Database:
-        """Connect as ``spark.stopclock.jdbc.url``, ``.user``, ``.password`` and so on say.
-
-        Without a URL, a local session gets a throwaway database inside its own process.
-        """
+        """Connect as ``spark.stopclock.jdbc.url``, ``.user``, ``.password`` and so on say."""
         options = {
             name.removeprefix(SETTING_PREFIX): value
             for name, value in spark.conf.getAll.items()
             if name.startswith(SETTING_PREFIX)
         }
         if "url" not in options:
-            return cls.embedded(spark)
+            raise ValueError(f"{URL_SETTING} is not set")
         url, connections = options.pop("url"), int(options.pop("connections", cls.connections))
         return cls(url, options, connections)
 
@@ -45,7 +43,7 @@ class Database:
     def embedded(cls, spark: SparkSession) -> Database:
         """A new Derby database. Only one process can open it, so a cluster cannot use it."""
         if not runs_in_one_process(spark):
-            raise RuntimeError(f"set {SETTING_PREFIX}url to a database that all executors can reach")
+            raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
         home = scratch_path(spark).removeprefix("file:")
         spark._jvm.System.setProperty("derby.stream.error.file", f"{home}/derby.log")
         database = cls(f"jdbc:derby:{home}/staging")

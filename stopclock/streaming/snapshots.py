@@ -93,4 +93,5 @@ def stream_weather_backfill(
             weather_archive.add(weather.weather_documents(matched, settings))
             outcomes.replace_partitions(matched.withColumn("batch", F.lit(batch)), [batch])
 
+    weather_archive.create()
     return progress.start(vehicle_documents.writeStream.foreachBatch(attach), "weather_backfill")
