@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stopclock import schemas
 from stopclock.operators.snapshots import archive_stats
 from stopclock.plans import analysis, elt, mart, prediction, staging, timetables, warehouse, weather
-from stopclock.session import session_builder
+from stopclock.runtime.session import session_builder
 from stopclock.settings import DEFAULTS, Settings
 from stopclock.sources.archive import Archive
 from stopclock.sources.database import Database

@@ -13,8 +13,8 @@ from stopclock.functions import clock
 from stopclock.functions.geo import EARTH_RADIUS_M, haversine_m
 from stopclock.functions.text import strip_agency_prefix
 from stopclock.operators.ranking import first_per_key
+from stopclock.runtime.session import listed
 from stopclock.schemas import ARRIVAL_KEY, ARRIVALS, REJECTED_ARRIVALS
-from stopclock.session import listed
 from stopclock.settings import DEFAULTS, Settings
 
 NO_WEATHER, UNKNOWN_ROUTE = "no_weather", "unknown_route"
@@ -109,6 +109,21 @@ def uncovered_summary(coverage: DataFrame) -> DataFrame:
     )
 
 
+def unmatched_trips(observations: DataFrame, timetables: Timetables) -> DataFrame:
+    """The observed trips that have no stop times in the feed in force, and so can give no fact."""
+    scheduled = timetables.stop_times.select("feed_id", "trip_id").distinct()
+    return (
+        observations.join(feed_calendar(timetables.feeds), "service_date")
+        .groupBy("feed_id", "trip_id")
+        .agg(
+            F.count("*").alias("observations"),
+            F.min("service_date").alias("first_date"),
+            F.max("service_date").alias("last_date"),
+        )
+        .join(scheduled, ["feed_id", "trip_id"], "left_anti")
+    )
+
+
 def _near_their_stops(
     observations: DataFrame, timetables: Timetables, settings: Settings, reach_degrees: float
 ) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from stopclock.operators.features import TEST, TRAIN, VALIDATION
 from stopclock.operators.model import DelayModel, Training, best_epoch, predictions
 from stopclock.operators.statistics import histogram
+from stopclock.runtime.session import no_rows
 from stopclock.schemas import Schema
-from stopclock.session import no_rows
 
 PREDICTIONS: Schema = {
     "event_id": "bigint",

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from stopclock.functions.clock import compact_date, wall_clock
 from stopclock.functions.text import split_csv, to_double, unquote
 from stopclock.operators.ranking import rank_in_report
+from stopclock.runtime.scratch import materialize
 from stopclock.schemas import FEED_FILES, FEEDS, Schema
-from stopclock.sources.scratch import materialize
 
 LOADED = "loaded"
 

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.operators.dimensions import in_calendar
+from stopclock.runtime.session import listed
 from stopclock.schemas import ARRIVAL_KEY, FEED_FILES
-from stopclock.session import listed
 from stopclock.settings import DEFAULTS, Settings
 
 FACT_TABLE = "fact_vehicle_event"

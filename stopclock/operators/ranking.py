@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stopclock.sources.scratch import materialize
+from stopclock.runtime.scratch import materialize
 
 # monotonically_increasing_id() keeps the partition number above this many bits.
 _ROW_BITS = 33

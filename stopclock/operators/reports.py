@@ -13,10 +13,10 @@ from stopclock.functions.labels import PARTS_OF_DAY, WEEKDAYS, weekday_label
 from stopclock.functions.numeric import clip
 from stopclock.operators import statistics
 from stopclock.operators.ranking import rank_in_report, top
+from stopclock.runtime.scratch import materialize
+from stopclock.runtime.session import listed
 from stopclock.schemas import ANALYSIS_COLUMNS
-from stopclock.session import listed
 from stopclock.settings import DEFAULTS, Settings
-from stopclock.sources.scratch import materialize
 
 WEATHER_MEASURES = ["temp", "rain", "wind_speed", "humidity", "cloudiness"]
 CALENDAR_NUMBERS = ["year", "month", "day", "hour", "minute", "weekday"]
@@ -188,12 +188,23 @@ def delay_box_stats(mart: DataFrame) -> DataFrame:
     return statistics.box_stats(mart, "delay_seconds")
 
 
+def delay_outliers(mart: DataFrame) -> DataFrame:
+    """The points that the box plot draws beyond its whiskers, and how often each occurs."""
+    return statistics.box_outliers(mart, "delay_seconds").toDF("delay_seconds", "side", "events")
+
+
 def correlation_matrix(mart: DataFrame) -> DataFrame:
     """Correlations between the delay, the weather measures, the hour and the weekday."""
     return statistics.correlations(mart, "delay_seconds", [*WEATHER_MEASURES, "hour", "weekday"])
 
 
 def weather_delay_sample(mart: DataFrame, size: int = 5000, seed: int = 42) -> DataFrame:
-    """A uniform sample of exactly ``size`` rows that depends on the seed and the event ids only."""
+    """A uniform sample of ``size`` rows: those whose event id has the lowest seeded hash.
+
+    Every task would hand its own ``size`` lowest rows to the one that merges them, so the hashes
+    are first cut off where about twice as many rows as needed remain in all.
+    """
     points = mart.select("event_id", "delay_seconds", "temp", "rain")
-    return points.orderBy(F.xxhash64(F.lit(seed), "event_id"), "event_id").limit(size)
+    draw = F.xxhash64(F.lit(seed), "event_id") / 2.0**64 + 0.5
+    shortlist = points.where(draw <= (2 * size + 100) / max(points.count(), 1))
+    return shortlist.orderBy(draw, "event_id").limit(size)

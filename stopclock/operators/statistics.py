@@ -7,13 +7,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stopclock.session import listed
-from stopclock.sources.scratch import materialize
+from stopclock.runtime.scratch import materialize
+from stopclock.runtime.session import listed
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
-# Values are ranked range by range. For seconds, a range is about a quarter of an hour.
-_RANGE_WIDTH = 1024
+# Quartiles are first narrowed down to ranges this wide. Two years of seconds make a million.
+_RANGE_WIDTH = 64
 
 # A KLL sketch of this size misplaces a rank by about 0.02% of the rows.
 _SKETCH_SIZE = 16_384
@@ -30,51 +30,65 @@ def _weighted_mean(value: Column) -> Column:
     return F.sum(value * F.col("count")) / F.sum("count")
 
 
-def _value_ranges(counts: DataFrame) -> DataFrame:
-    """Per range of values: the number of smaller values, and the size and mean of the column."""
+def _places(share: float) -> tuple[Column, Column, Column]:
+    """A quantile's 0-based place among the sorted values, and the whole places around it."""
+    place = (F.col("value_count") - 1) * share
+    return F.floor(place), place, F.ceil(place)
+
+
+def _quartile_ranges(counts: DataFrame) -> DataFrame:
+    """Per position: the number and mean of its values, and the ranges that its quartiles lie in."""
     column = Window.partitionBy("position")
     ranges = counts.groupBy("position", "range").agg(
-        F.sum("count").alias("size"), F.sum(F.col("value") * F.col("count")).alias("sum")
+        F.sum("count").alias("count"), F.sum(F.col("value") * F.col("count")).alias("sum")
     )
-    return ranges.select(
-        "position",
-        "range",
-        (F.sum("size").over(column.orderBy("range")) - F.col("size")).alias("smaller"),
-        F.sum("size").over(column).alias("value_count"),
-        (F.sum("sum").over(column) / F.sum("size").over(column)).alias("mean"),
+    holds_quartile = F.lit(False)
+    for below, _, above in map(_places, QUARTILES.values()):
+        holds_quartile |= (below < F.col("up_to")) & (above >= F.col("up_to") - F.col("count"))
+    return (
+        ranges.withColumn("up_to", F.sum("count").over(column.orderBy("range")))
+        .withColumn("value_count", F.sum("count").over(column))
+        .groupBy("position", "value_count")
+        .agg(
+            (F.sum("sum") / F.sum("count")).alias("mean"),
+            F.collect_list(F.when(holds_quartile, F.col("range"))).alias("quartile_ranges"),
+        )
     )
 
 
 def _quantile(share: float) -> Column:
-    """Interpolate at the 0-based place ``share * (n - 1)``, from each value's running count."""
-    place = (F.col("value_count") - 1) * share
-    below = F.min(F.when(F.col("up_to") > F.floor(place), F.col("value")))
-    above = F.min(F.when(F.col("up_to") > F.ceil(place), F.col("value")))
-    return below + (above - below) * F.max(place - F.floor(place))
+    below, place, above = _places(share)
+    lower, upper = (F.min(F.when(F.col("up_to") > at, F.col("min"))) for at in (below, above))
+    return lower + (upper - lower) * F.max(place - below)
 
 
 def summarize(counts: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles per ``position`` that has values.
 
-    Spark's exact ``percentile`` gathers a column's distinct values in one task. Here ``counts``,
-    the result of :func:`frequencies`, is cut into ranges that are ranked side by side. It is read
-    twice.
+    Spark's exact ``percentile`` gathers a column's distinct values in one task. Here a first scan
+    of ``counts``, the result of :func:`frequencies`, finds the few ranges that hold a quartile. A
+    second lists the values of those ranges only, and reduces every other range to one row.
     """
-    counts = counts.withColumn("range", F.floor(F.col("value") / _RANGE_WIDTH))
-    in_range = F.sum("count").over(Window.partitionBy("position", "range").orderBy("value"))
-    squares = F.sum(F.col("count") * (F.col("value") - F.col("mean")) ** 2)
+    value = F.col("value")
+    counts = counts.withColumn("range", F.floor(value / _RANGE_WIDTH))
+    in_detail = F.when(F.array_contains("quartile_ranges", F.col("range")), value)
     return (
-        counts.withColumn("in_range", in_range)
-        .join(_value_ranges(counts), ["position", "range"])
-        .withColumn("up_to", F.col("smaller") + F.col("in_range"))
-        .groupBy("position")
+        # One row per described column, with at most six ranges.
+        counts.join(F.broadcast(_quartile_ranges(counts)), "position")
+        .groupBy("position", "value_count", "mean", "range", in_detail)
+        .agg(
+            F.sum("count").alias("count"),
+            F.sum(F.col("count") * (value - F.col("mean")) ** 2).alias("squares"),
+            F.min(value).alias("min"),
+            F.max(value).alias("max"),
+        )
+        .withColumn("up_to", F.sum("count").over(Window.partitionBy("position").orderBy("min")))
+        .groupBy("position", "value_count", "mean")
         .agg(
-            F.sum("count").alias("value_count"),
-            F.max("mean").alias("mean"),
-            F.sqrt(F.try_divide(squares, F.sum("count") - 1)).alias("std"),
-            F.min("value").alias("min"),
+            F.sqrt(F.try_divide(F.sum("squares"), F.sum("count") - 1)).alias("std"),
+            F.min("min").alias("min"),
             *(_quantile(share).alias(name) for name, share in QUARTILES.items()),
-            F.max("value").alias("max"),
+            F.max("max").alias("max"),
         )
     )
 
@@ -108,23 +122,40 @@ def approx_describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return sketches.select("column_name", "value_count", "min", *quartiles, "max")
 
 
-def box_stats(rows: DataFrame, column: str) -> DataFrame:
-    """One row: quartiles, the furthest values within 1.5 box lengths, and the counts beyond."""
+def _fenced(rows: DataFrame, column: str) -> DataFrame:
+    """Each distinct value with its count, the quartiles, and its ``side`` if it is an outlier."""
     counts = materialize(frequencies(rows, [F.col(column)]))
     value, reach = F.col("value"), (F.col("p75") - F.col("p25")) * 1.5
-    is_low, is_high = value < F.col("p25") - reach, value > F.col("p75") + reach
-    kind = rows.schema[column].dataType
-    return counts.join(summarize(counts), "position").agg(
+    side = F.when(value < F.col("p25") - reach, "low").when(value > F.col("p75") + reach, "high")
+    one_row = F.broadcast(summarize(counts).select("position", *QUARTILES))
+    typed = value.cast(rows.schema[column].dataType)
+    return counts.join(one_row, "position").withColumns({"side": side, "value": typed})
+
+
+def box_stats(rows: DataFrame, column: str) -> DataFrame:
+    """One row: quartiles, the furthest values within 1.5 box lengths, and the counts beyond."""
+
+    def outliers(side: str) -> Column:
+        beyond = F.sum(F.when(F.col("side") == side, F.col("count")))
+        return F.zeroifnull(beyond).alias(f"{side}_outliers")
+
+    inside = F.when(F.isnull("side"), F.col("value"))
+    return _fenced(rows, column).agg(
         F.max("p25").alias("q1"),
         F.max("p50").alias("median"),
         F.max("p75").alias("q3"),
-        F.min(F.when(~is_low, value)).cast(kind).alias("lower_whisker"),
-        F.max(F.when(~is_high, value)).cast(kind).alias("upper_whisker"),
-        F.zeroifnull(F.sum(F.when(is_low, F.col("count")))).alias("low_outliers"),
-        F.zeroifnull(F.sum(F.when(is_high, F.col("count")))).alias("high_outliers"),
+        F.min(inside).alias("lower_whisker"),
+        F.max(inside).alias("upper_whisker"),
+        outliers("low"),
+        outliers("high"),
     )
 
 
+def box_outliers(rows: DataFrame, column: str) -> DataFrame:
+    """The distinct values beyond the whiskers of :func:`box_stats`, with their side and count."""
+    return _fenced(rows, column).where(F.isnotnull("side")).select("value", "side", "count")
+
+
 def histogram(counts: DataFrame, bins: int) -> DataFrame:
     """Sum ``count`` in equal bins over the observed range of ``value``; no values give no bins.
 

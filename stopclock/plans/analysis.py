@@ -8,10 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from stopclock.operators import reports
-from stopclock.session import side_by_side
+from stopclock.runtime.scratch import materialized
+from stopclock.runtime.session import side_by_side
 from stopclock.settings import DEFAULTS, Settings
 from stopclock.sources.mart_csv import read_analysis_columns
-from stopclock.sources.scratch import materialized
 from stopclock.sources.tables import Table
 
 Report = Callable[[DataFrame], DataFrame]

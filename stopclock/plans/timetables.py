@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from stopclock.functions.clock import local_now
 from stopclock.operators import dimensions, feeds
 from stopclock.operators.arrivals import Timetables
+from stopclock.runtime.scratch import materialize
+from stopclock.runtime.session import side_by_side
 from stopclock.schemas import FEED_FILES
-from stopclock.session import side_by_side
 from stopclock.settings import DEFAULTS, Settings
 from stopclock.sources.layers import Staging, Warehouse
-from stopclock.sources.scratch import materialize
 from stopclock.sources.tables import partition_values
 
 log = logging.getLogger(__name__)

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from stopclock.operators import arrivals, dimensions
 from stopclock.operators.arrivals import NO_WEATHER, UNKNOWN_ROUTE, Timetables
 from stopclock.plans.timetables import refresh_network
-from stopclock.session import side_by_side
+from stopclock.runtime.scratch import materialized
+from stopclock.runtime.session import side_by_side
 from stopclock.sources.layers import Warehouse
-from stopclock.sources.scratch import materialized
 
 log = logging.getLogger(__name__)
 

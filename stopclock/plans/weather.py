@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from stopclock.functions.clock import local_now
 from stopclock.operators import weather
 from stopclock.operators.snapshots import snapshot_index
+from stopclock.runtime.scratch import materialize
 from stopclock.settings import DEFAULTS, Settings
 from stopclock.sources.archive import Archive
-from stopclock.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from stopclock.functions.clock import wall_clock
 from stopclock.operators import dimensions
 from stopclock.operators.snapshots import stage_vehicles
-from stopclock.session import side_by_side
+from stopclock.runtime.scratch import materialize, scratch_path
+from stopclock.runtime.session import side_by_side
 from stopclock.sources.dataset import Dataset
 from stopclock.sources.layers import Warehouse
-from stopclock.sources.scratch import materialize, scratch_path
 
 # Where a query replays two loads, the first runs at this time unless the caller names another.
 FIRST_LOAD = datetime(2025, 10, 20)

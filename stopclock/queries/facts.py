@@ -15,11 +15,11 @@ from stopclock.plans import warehouse as jobs
 from stopclock.plans.mart import check_integrity
 from stopclock.plans.weather import backfill_weather
 from stopclock.queries.dimensions import FIRST_LOAD, known_before
+from stopclock.runtime.scratch import materialize, scratch_path
+from stopclock.runtime.session import side_by_side
 from stopclock.schemas import ARRIVALS
-from stopclock.session import side_by_side
 from stopclock.sources.dataset import Dataset
 from stopclock.sources.layers import Staging, Warehouse
-from stopclock.sources.scratch import materialize, scratch_path
 
 
 def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +42,12 @@ def uncovered_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.uncovered_summary(_coverage(Dataset(spark, data_dir)))
 
 
+def unmatched_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observed trips that the timetable in force does not know."""
+    timetables = Dataset(spark, data_dir).timetables()
+    return arrivals.unmatched_trips(clean_observations(spark, data_dir), timetables)
+
+
 def stop_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each position with the nearby stops of its trip, and the distance to them."""
     timetables = Dataset(spark, data_dir).timetables()

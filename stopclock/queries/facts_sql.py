@@ -119,6 +119,14 @@ SELECT count(*) AS uncovered, count(*) - count(service_date) AS undated,
 FROM ({CLEAN_OBSERVATIONS}) ANTI JOIN ({RESOLVE_FEED}) USING (service_date)
 """
 
+UNMATCHED_TRIPS = f"""
+SELECT feed_id, trip_id, count(*) AS observations,
+       min(service_date) AS first_date, max(service_date) AS last_date
+FROM ({CLEAN_OBSERVATIONS}) JOIN ({RESOLVE_FEED}) USING (service_date)
+ANTI JOIN stg_gtfs_stop_times USING (feed_id, trip_id)
+GROUP BY ALL
+"""
+
 REJECTED_ARRIVALS = f"""
 SELECT {_KEY}, route_id, actual_time, delay_seconds, weather_hour, reason
 FROM ({_screened()}) WHERE reason IS NOT NULL

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from stopclock.operators import evaluation, features, sequences
 from stopclock.operators.features import CONTINUOUS, TRAIN, Encoding, Scope
 from stopclock.plans import prediction as jobs
+from stopclock.runtime.scratch import materialize, scratch_path
 from stopclock.sources.dataset import Dataset
-from stopclock.sources.scratch import materialize, scratch_path
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:

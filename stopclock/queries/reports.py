@@ -8,9 +8,9 @@ from stopclock.operators import reports
 from stopclock.plans import mart as jobs
 from stopclock.plans.analysis import analyse_delays
 from stopclock.plans.mart import MART_VIEW
+from stopclock.runtime.scratch import scratch_path
 from stopclock.sources.dataset import Dataset
 from stopclock.sources.mart_csv import mart_csv
-from stopclock.sources.scratch import scratch_path
 
 DASHBOARD_QUESTION = f"""
 SELECT route_type, part_of_day, weather_category,
@@ -121,6 +121,11 @@ def delay_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.delay_box_stats(Dataset(spark, data_dir).delay_events())
 
 
+def delay_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delays beyond the whiskers of the box plot, and how often each occurs."""
+    return reports.delay_outliers(Dataset(spark, data_dir).delay_events())
+
+
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations between delay, weather measures, hour and weekday."""
     return reports.correlation_matrix(Dataset(spark, data_dir).delay_events())

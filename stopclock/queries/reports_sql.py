@@ -159,15 +159,23 @@ SELECT bin, lower_edge::DOUBLE AS lower_edge, upper_edge::DOUBLE AS upper_edge,
 FROM bins
 """
 
-DELAY_BOX_STATS = f"""{_WITH_MART}, fenced AS (
-    SELECT delay_seconds AS x, quantile_cont(x, 0.25) OVER () AS q1,
-           quantile_cont(x, 0.75) OVER () AS q3
-    FROM mart
-)
+_WITH_FENCES = f"""{_WITH_MART}, fenced AS (
+    SELECT *, q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high
+    FROM (SELECT delay_seconds AS x, quantile_cont(x, 0.25) OVER () AS q1,
+                 quantile_cont(x, 0.75) OVER () AS q3
+          FROM mart)
+)"""
+
+DELAY_BOX_STATS = f"""{_WITH_FENCES}
 SELECT max(fenced.q1) AS q1, median(x) AS median, max(fenced.q3) AS q3,
        min(x) FILTER (x >= low) AS lower_whisker, max(x) FILTER (x <= high) AS upper_whisker,
        count(*) FILTER (x < low) AS low_outliers, count(*) FILTER (x > high) AS high_outliers
-FROM (SELECT *, q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high FROM fenced) fenced
+FROM fenced
+"""
+
+DELAY_OUTLIERS = f"""{_WITH_FENCES}
+SELECT x AS delay_seconds, if(x < low, 'low', 'high') AS side, count(*) AS events
+FROM fenced WHERE x NOT BETWEEN low AND high GROUP BY ALL
 """
 
 CORRELATION_MATRIX = _WITH_MART + " UNION ALL ".join(

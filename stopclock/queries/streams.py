@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stopclock.operators import dimensions, mart, snapshots
 from stopclock.operators.weather import OUTCOME_COLUMNS
+from stopclock.runtime.scratch import scratch_path
 from stopclock.schemas import ARRIVALS
 from stopclock.sources.dataset import Dataset
 from stopclock.sources.layers import Warehouse
-from stopclock.sources.scratch import scratch_path
-from stopclock.streaming import aggregates, facts
+from stopclock.streaming import aggregates, elt, facts
 from stopclock.streaming import snapshots as landing
 from stopclock.streaming.runner import Progress, run_to_end
 
@@ -67,6 +67,16 @@ def stream_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.facts.read().select(*ARRIVALS)
 
 
+def stream_elt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the raw documents all the way to the facts, and return those with their keys resolved."""
+    data, progress = Dataset(spark, data_dir), Progress(scratch_path(spark))
+    staging = landing.StreamedStaging(spark, scratch_path(spark))
+    warehouse = Warehouse(spark, scratch_path(spark))
+    documents = data.stream("vehicle_snapshots"), data.stream("weather_snapshots")
+    elt.stream_elt(*documents, data.timetables(), staging, warehouse, progress)
+    return warehouse.resolved_facts()
+
+
 def stream_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the dashboard table current while facts stream in, and return it."""
     data = Dataset(spark, data_dir)

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from stopclock.operators import dimensions, feeds
 from stopclock.operators.merge import ACTION, INSERTED
 from stopclock.plans import timetables as jobs
+from stopclock.runtime.scratch import scratch_path
+from stopclock.runtime.session import side_by_side
 from stopclock.schemas import FEED_FILES
-from stopclock.session import side_by_side
 from stopclock.sources.dataset import Dataset
 from stopclock.sources.layers import Staging, Warehouse
-from stopclock.sources.scratch import scratch_path
 
 _VALIDITY = ["feed_start_date", "feed_end_date"]
 

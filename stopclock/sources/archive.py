@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from stopclock.functions.text import decode_uri, parent_folder
+from stopclock.runtime.folders import Folder
+from stopclock.runtime.session import no_rows
 from stopclock.schemas import DOCUMENTS
-from stopclock.session import no_rows
-from stopclock.sources.folders import Folder
 from stopclock.sources.tables import partition_values
 
 _BUNDLES = "bundles"

@@ -8,8 +8,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopclock.schemas import Schema
-from stopclock.sources.scratch import runs_in_one_process, scratch_path
+from stopclock.runtime.scratch import runs_in_one_process, scratch_path
+from stopclock.schemas import Schema, ddl
 
 SETTING_PREFIX = "spark.stopclock.jdbc."
 URL_SETTING = f"{SETTING_PREFIX}url"
@@ -53,10 +53,10 @@ class Database:
 
     def replace(self, name: str, rows: DataFrame, schema: Schema) -> None:
         """Drop and refill a table, with the database's own types for the declared ones."""
-        typed = rows.select(*(F.col(column).cast(kind) for column, kind in schema.items()))
-        sliced = typed.coalesce(self.connections).withColumn(_SLICE, F.spark_partition_id())
+        sliced = rows.coalesce(self.connections).select(*schema, F.spark_partition_id().alias(_SLICE))
         writer = sliced.write.format("jdbc").options(batchsize=10_000).options(**self.options)
-        writer.options(url=self.url, dbtable=name).mode("overwrite").save()
+        writer = writer.options(url=self.url, dbtable=name, createTableColumnTypes=ddl(schema))
+        writer.mode("overwrite").save()
 
     def read(self, spark: SparkSession, name: str, schema: Schema) -> DataFrame:
         """Read a table that :meth:`replace` wrote, over all connections at once."""

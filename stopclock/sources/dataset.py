@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from stopclock import schemas
 from stopclock.operators import dimensions, mart
 from stopclock.operators.arrivals import Timetables
+from stopclock.runtime.folders import Folder
+from stopclock.runtime.scratch import materialize, scratch_path
 from stopclock.settings import DEFAULTS, Settings
 from stopclock.sources.archive import Archive
-from stopclock.sources.folders import Folder
-from stopclock.sources.scratch import materialize, scratch_path
 
 TABLES: dict[str, schemas.Schema] = {
     "vehicle_snapshots": schemas.DOCUMENTS,

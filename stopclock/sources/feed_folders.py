@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopclock.functions.text import decode_uri, parent_folder
+from stopclock.runtime.scratch import materialize
 from stopclock.schemas import FEED_FILES
-from stopclock.sources.scratch import materialize
 
 
 def read_feed_folders(spark: SparkSession, root: str) -> DataFrame:

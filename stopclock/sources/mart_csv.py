@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stopclock.schemas import ANALYSIS_COLUMNS, MART
@@ -13,7 +15,6 @@ _WRITE_OPTIONS = {
     **_DIALECT,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "emptyValue": "",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     # Values may hold line breaks, so a file cannot be split and has to be small enough for a task.
     "maxRecordsPerFile": "250000",
@@ -34,5 +35,9 @@ def mart_csv(spark: SparkSession, path: str) -> Table:
 
 
 def read_analysis_columns(spark: SparkSession, path: str) -> DataFrame:
-    """The analysis columns of an export, and the ``event_id`` that a sample is drawn by."""
-    return mart_csv(spark, path).read().select("event_id", *ANALYSIS_COLUMNS)
+    """The analysis columns of an export, and the ``event_id`` that a sample is drawn by.
+
+    Empty text is exported in quotes. Naming another null marker keeps it from counting as missing.
+    """
+    export = replace(mart_csv(spark, path), read_options={**_READ_OPTIONS, "nullValue": "\uffff"})
+    return export.read().select("event_id", *ANALYSIS_COLUMNS)

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from stopclock.operators.features import Encoding
 from stopclock.operators.model import DelayModel
-from stopclock.sources.folders import Folder
+from stopclock.runtime.folders import Folder
 
 
 def save_model(spark: SparkSession, model: DelayModel, path: str) -> None:

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stopclock.operators.merge import ACTION, INSERTED, KEPT, require_unique, upsert
+from stopclock.runtime.folders import Folder
+from stopclock.runtime.session import no_rows
 from stopclock.schemas import Schema, ddl
-from stopclock.session import no_rows
-from stopclock.sources.folders import Folder
 
 
 @dataclass(frozen=True)

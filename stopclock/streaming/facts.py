@@ -22,10 +22,10 @@ from stopclock.operators.arrivals import NO_WEATHER, Timetables
 from stopclock.operators.merge import upsert
 from stopclock.plans.timetables import refresh_network
 from stopclock.plans.warehouse import observations_per_feed
+from stopclock.runtime.scratch import materialized
+from stopclock.runtime.session import side_by_side
 from stopclock.schemas import ARRIVAL_KEY, ARRIVALS, WEATHER
-from stopclock.session import side_by_side
 from stopclock.sources.layers import REVISED_FACT, Warehouse
-from stopclock.sources.scratch import materialized
 from stopclock.sources.tables import Table, partition_values
 from stopclock.streaming.runner import Progress
 

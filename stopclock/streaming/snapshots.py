@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from stopclock.functions.clock import wall_time
 from stopclock.operators import weather
 from stopclock.operators.snapshots import SnapshotKind, snapshot_index
+from stopclock.runtime.scratch import materialized
 from stopclock.schemas import REJECTED_SNAPSHOTS, STAGING, Schema, ddl
 from stopclock.settings import DEFAULTS, Settings
 from stopclock.sources.archive import Archive
-from stopclock.sources.scratch import materialized
 from stopclock.sources.tables import Table
 from stopclock.streaming.runner import Progress
 

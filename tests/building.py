@@ -10,8 +10,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stopclock.operators.arrivals import Timetables
+from stopclock.runtime.session import no_rows
 from stopclock.schemas import DOCUMENTS, FEED_LINES, STAGING, ddl
-from stopclock.session import no_rows
 
 
 def at(text):

@@ -5,9 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from stopclock.session import session_builder
+from stopclock.runtime.scratch import CHECKPOINT_SETTING
+from stopclock.runtime.session import session_builder
 from stopclock.sources.layers import Staging, Warehouse
-from stopclock.sources.scratch import CHECKPOINT_SETTING
 
 
 @pytest.fixture(scope="session")

@@ -9,10 +9,10 @@ from pyspark.errors import PySparkException
 
 from stopclock.plans.mart import export_mart_csv
 from stopclock.plans.staging import reload_staging_database
+from stopclock.runtime import scratch
+from stopclock.runtime.folders import Folder
 from stopclock.schemas import MART, STAGING
-from stopclock.sources import scratch
 from stopclock.sources.database import Database
-from stopclock.sources.folders import Folder
 from stopclock.sources.mart_csv import mart_csv
 from stopclock.sources.tables import Table
 from tests.building import at, on, position, table, values
