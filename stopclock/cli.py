@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import argparse
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
@@ -19,6 +19,7 @@ from stopclock.sources.archive import Archive
 from stopclock.sources.database import Database
 from stopclock.sources.feed_folders import read_feed_folders
 from stopclock.sources.layers import Staging, Warehouse
+from stopclock.sources.tables import superseded_paths
 from stopclock.streaming.elt import stream_elt
 from stopclock.streaming.runner import Progress
 from stopclock.streaming.snapshots import StreamedStaging
@@ -37,7 +38,7 @@ LOCATIONS = {
 class Commands:
     """The subcommands. Each returns a true value if the run has to count as failed."""
 
-    def __init__(self, spark: SparkSession, options: argparse.Namespace, settings: Settings) -> None:
+    def __init__(self, spark: SparkSession, options: Namespace, settings: Settings) -> None:
         self.spark, self.options, self.settings = spark, options, settings
         self.vehicle_archive = Archive(spark, options.vehicle_archive)
         self.weather_archive = Archive(spark, options.weather_archive)
@@ -141,22 +142,21 @@ class Commands:
         tables["model_metrics"].show()
 
     def superseded(self) -> None:
-        """List the folders of replaced loads in staging and the warehouse, for a retention job."""
-        stored = (self.staging.tables() | self.warehouse.tables()).values()
-        for table in (*stored, self.staging.rejected, self.warehouse.rejected):
-            for folder in table.superseded_folders():
-                print(folder)
+        """List the paths that no table uses any more, for a retention job to remove."""
+        for root in (self.options.staging, self.options.warehouse, self.options.output):
+            for path in superseded_paths(self.spark, root):
+                print(path)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="stopclock", description=__doc__)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="stopclock", description=__doc__)
     parser.add_argument("--home", required=True, help="the folder that holds all data")
     parser.add_argument("--settings", type=Path, help="a TOML file that overrides settings")
     for name, default in LOCATIONS.items():
         parser.add_argument(f"--{name.replace('_', '-')}", help=f"default: HOME/{default}")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(run: Callable[[Commands], bool | None]) -> argparse.ArgumentParser:
+    def add(run: Callable[[Commands], bool | None]) -> ArgumentParser:
         command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__)
         command.set_defaults(run=run)
         return command

@@ -49,7 +49,8 @@ class Timetables(NamedTuple):
     def limited_to(self, feed_ids: Sequence[int]) -> Timetables:
         """Skip the stops and stop times of all other feeds, whose partitions are then not read."""
         wanted = F.col("feed_id").isin(list(feed_ids))
-        return self._replace(stops=self.stops.where(wanted), stop_times=self.stop_times.where(wanted))
+        stops, stop_times = self.stops.where(wanted), self.stop_times.where(wanted)
+        return self._replace(stops=stops, stop_times=stop_times)
 
 
 def _is_usable() -> Column:
@@ -143,8 +144,9 @@ def _near_their_stops(
 
     lat, lon, stop_lat, stop_lon = map(F.col, ("lat", "lon", "stop_lat", "stop_lon"))
     bands = F.explode(F.sequence(band(stop_lat - reach), band(stop_lat + reach)))
+    banded_stops = timetables.stops.withColumn("band", bands)
     visits = (
-        timetables.stop_times.join(timetables.stops.withColumn("band", bands), ["stop_id", "feed_id"])
+        timetables.stop_times.join(banded_stops, ["stop_id", "feed_id"])
         .withColumn("meeting", F.xxhash64("feed_id", "trip_id", "band"))
         .withColumnsRenamed({"feed_id": "stop_feed", "trip_id": "stop_trip"})
     )
@@ -154,7 +156,8 @@ def _near_their_stops(
         .join(visits, "meeting")
         .where(F.abs(lat - stop_lat) < settings.box_lat_degrees)
         .where(F.abs(lon - stop_lon) < settings.box_lon_degrees)
-        .where("feed_id BETWEEN stop_feed AND stop_feed AND trip_id BETWEEN stop_trip AND stop_trip")
+        .where("feed_id BETWEEN stop_feed AND stop_feed")
+        .where("trip_id BETWEEN stop_trip AND stop_trip")
         .withColumn("distance_m", haversine_m(lat, lon, stop_lat, stop_lon))
     )
 

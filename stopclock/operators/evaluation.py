@@ -38,8 +38,9 @@ def _of_splits(samples: DataFrame, *splits: str) -> DataFrame:
 
 def _scored(samples: DataFrame, model: DelayModel | None) -> DataFrame:
     """Add ``prediction`` and ``residual``. Without a model, nothing can be scored."""
-    scored = model.predict(samples) if model else samples.limit(0).withColumn("prediction", F.lit(0.0))
-    return scored.withColumn("residual", F.col("label") - F.col("prediction"))
+    if model is None:
+        return samples.limit(0).withColumns({"prediction": F.lit(0.0), "residual": F.lit(0.0)})
+    return model.predict(samples).withColumn("residual", F.col("label") - F.col("prediction"))
 
 
 def _error_metrics(prediction: Column) -> list[Column]:
@@ -51,7 +52,7 @@ def _error_metrics(prediction: Column) -> list[Column]:
 
 
 def mean_baseline(samples: DataFrame) -> DataFrame:
-    """One row: how well the mean training label predicts the test labels. Reads ``samples`` twice."""
+    """One row: how well the mean training label predicts the test labels, in two passes."""
     count, mean = _of_splits(samples, TRAIN).agg(F.count("*"), F.avg("label")).first()
     prediction = F.lit(mean).cast("double")
     return _of_splits(samples, TEST).agg(

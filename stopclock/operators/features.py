@@ -136,7 +136,7 @@ def indicator_flags(indicators: Sequence[str]) -> list[Column]:
 
 
 def feature_table(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The label and unscaled features of each event in scope, with its indicators as ``one_hot``."""
+    """The label and unscaled features of each event in scope, with ``one_hot`` indicators."""
     scope = Scope.of(events, settings)
     one_hot = F.array(*indicator_flags(scope.indicators)).cast("array<int>").alias("one_hot")
     keys = ["event_id", "route_id", "scheduled_time", "date_iso"]

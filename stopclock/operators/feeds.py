@@ -86,8 +86,9 @@ def scan_feed_info(lines: DataFrame) -> DataFrame:
     ``superseded`` if a later folder has the same version, and otherwise ``loaded``. A folder that
     names no version is its own version.
     """
-    folders = lines.select("feed_dir").distinct().join(_described_folders(lines), "feed_dir", "left")
-    return folders.select("feed_dir", "status", *_FEED_INFO).fillna("no_info", ["status"])
+    folders = lines.select("feed_dir").distinct()
+    described = folders.join(_described_folders(lines), "feed_dir", "left")
+    return described.select("feed_dir", "status", *_FEED_INFO).fillna("no_info", ["status"])
 
 
 def loaded_folders(lines: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ taken separately for each transport mode. An epoch fits a ridge regression to th
 epochs before it left, so early stopping decides how closely the training days are followed.
 
 Under squared error, every epoch and its loss follow from the sums of products of the inputs and the
-label. Spark gathers those in a single pass, whatever the number of epochs; MLlib's regressors cannot
-continue from an earlier model and would need several passes for each.
+label. Spark gathers those in a single pass, whatever the number of epochs; MLlib's regressors
+cannot continue from an earlier model and would need several passes for each.
 """
 
 from __future__ import annotations
@@ -159,7 +159,7 @@ class Training:
 
 
 def train(samples: DataFrame, encoding: Encoding, settings: Settings = DEFAULTS) -> Training:
-    """Learn from the training samples until the validation loss stalls. Test samples are not read."""
+    """Learn from the training samples until the validation loss stalls; read no test sample."""
     sums = _product_sums(samples, encoding)
     if TRAIN not in sums:
         return Training()

@@ -10,7 +10,8 @@ from stopclock.functions.text import parent_folder
 from stopclock.settings import DEFAULTS, Settings
 
 _ENVELOPE = """
-    metadata struct<timestamp: string, collection_interval_minutes: int, day_type: string, hour: int>,
+    metadata struct<timestamp: string, collection_interval_minutes: int,
+                    day_type: string, hour: int>,
     data struct<data: struct<list: array<struct<vehicleId: string>>>,
                 list: array<struct<vehicleId: string>>>"""
 

@@ -88,7 +88,7 @@ def top_delayed_routes(mart: DataFrame, count: int = 10) -> DataFrame:
 def delay_sections(mart: DataFrame) -> DataFrame:
     """Events and mean delay overall and along seven breakdowns, as one long table.
 
-    The mart is grouped once at the finest grain, and only those cells are counted into each section.
+    The mart is grouped once at the finest grain, and those cells are summed into each section.
     """
     columns = ["hour", "weekday", "part_of_day", "weather_category", "route_type", "route_id"]
     items = {

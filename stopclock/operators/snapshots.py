@@ -52,7 +52,7 @@ def _with_document(documents: DataFrame, document_type: str) -> DataFrame:
     wrapped = F.concat(F.lit('{"content":['), "body", F.lit('],"complete":true}'))
     content_type = f"array<{document_type}>"
     options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "flagged"}
-    parsed = F.from_json(wrapped, f"content {content_type}, complete boolean, flagged string", options)
+    fields = f"content {content_type}, complete boolean, flagged string"
     is_sound = F.from_json(wrapped, "complete boolean", options)["complete"]
     as_variant = F.try_variant_get(F.try_parse_json(wrapped), "$.content", content_type)
     content = F.when(
@@ -60,7 +60,7 @@ def _with_document(documents: DataFrame, document_type: str) -> DataFrame:
     ).when(is_sound, F.coalesce(as_variant, "parsed.content"))
     document = F.when(F.array_size("content") == 1, F.get("content", 0))
     return (
-        documents.withColumn("parsed", parsed)
+        documents.withColumn("parsed", F.from_json(wrapped, fields, options))
         .withColumn("content", content)
         # Filters cannot move below a generator; there, each would parse the body again.
         .select("path", "body", F.explode(F.array(document)).alias("document"))
@@ -94,7 +94,7 @@ def _rejects(opened: DataFrame, archive: str) -> DataFrame:
 
 
 def stage_vehicles(documents: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row per usable file and ``position`` in its vehicle list, stamped with the poll's time."""
+    """One row per usable file and ``position`` in its vehicle list, with the poll's time."""
     accepted = _open_vehicles(documents, _VEHICLE, settings).where(F.isnull("reason"))
     entries = accepted.select("path", "timestamp", F.posexplode("vehicles").alias("position", "v"))
     return entries.select(
@@ -168,8 +168,8 @@ def vehicles_per_snapshot(documents: DataFrame, settings: Settings = DEFAULTS) -
     """The length of each usable file's vehicle list, and where in the document it was found."""
     accepted = _open_vehicles(documents, _ANY_VEHICLE, settings).where(F.isnull("reason"))
     list_at = F.when(F.isnotnull("data.data.list"), "data.data.list").otherwise("data.list")
-    vehicles = F.size("vehicles").cast("bigint")
-    return accepted.select("path", "timestamp", list_at.alias("list_at"), vehicles.alias("vehicles"))
+    vehicles = F.size("vehicles").cast("bigint").alias("vehicles")
+    return accepted.select("path", "timestamp", list_at.alias("list_at"), vehicles)
 
 
 def snapshot_index(documents: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -185,7 +185,8 @@ def snapshot_index(documents: DataFrame, settings: Settings = DEFAULTS) -> DataF
     return (
         _open(documents, None, settings)
         .where(F.isnotnull("timestamp"))
-        .select("path", "stamp", clock.parse_instant(F.col("stamp"), settings.zone).alias("instant"))
+        .select("path", "stamp")
+        .withColumn("instant", clock.parse_instant(F.col("stamp"), settings.zone))
         .withColumn("timestamp", clock.wall_time(F.col("instant"), settings.zone))
         .withColumn("local_date", F.col("timestamp").cast("date"))
         .withColumns(

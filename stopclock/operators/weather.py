@@ -12,7 +12,8 @@ OUTCOME_COLUMNS = ["path", "weather_path", "status", "reading_dt", "gap_seconds"
 
 
 def _with_weather_path(index: DataFrame) -> DataFrame:
-    return index.withColumn("weather_path", F.replace("path", F.lit("vehicles_"), F.lit("weather_")))
+    mirrored = F.replace("path", F.lit("vehicles_"), F.lit("weather_"))
+    return index.withColumn("weather_path", mirrored)
 
 
 def _paths(weather_documents: DataFrame) -> DataFrame:

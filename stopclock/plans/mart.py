@@ -24,7 +24,7 @@ def stored_tables(staging: Staging, warehouse: Warehouse) -> dict[str, DataFrame
 
 
 def register_views(tables: Mapping[str, DataFrame], settings: Settings = DEFAULTS) -> None:
-    """Make the tables, and the mart over them, queryable by name. Call it again to see new loads."""
+    """Make the tables and the mart over them queryable by name. Call again to see new loads."""
     facts, weather, routes = (tables[n] for n in ("fact_vehicle_event", "dim_weather", "dim_route"))
     events = mart.delay_events(facts, weather, routes, settings)
     master = mart.analytics_master(events, tables["dim_stop"], tables["dim_vehicle"])

@@ -42,8 +42,8 @@ def build_warehouse(
     """Upsert the dimensions, and then one fact per inferred stop arrival.
 
     Arrivals without weather or on unknown routes are set aside, and a later run admits them once
-    the gap is filled. No fact is ever deleted. ``positions`` must hold all rows of the service dates
-    that it touches, because the closest position overwrites a stored fact unconditionally.
+    the gap is filled. No fact is ever deleted. ``positions`` must hold all rows of the service
+    dates that it touches, because the closest position overwrites a stored fact unconditionally.
     """
     spark, observations = warehouse.spark, arrivals.clean_observations(positions)
     per_feed, *_ = side_by_side(

@@ -51,8 +51,9 @@ def _vehicles_of(positions: str) -> str:
 def ranked_by_load(table: str, feeds: str = "gtfs_feeds") -> str:
     """The SQL for the staged rows of registered feeds, with their feed's ``load_rank``."""
     return f"""
-    (FROM {table} JOIN (SELECT id AS feed_id, row_number() OVER (ORDER BY loaded_at, id) AS load_rank
-                        FROM {feeds}) USING (feed_id))
+    (FROM {table}
+     JOIN (SELECT id AS feed_id, row_number() OVER (ORDER BY loaded_at, id) AS load_rank
+           FROM {feeds}) USING (feed_id))
     """
 
 

@@ -83,7 +83,8 @@ def top_delayed_routes_from_positions(spark: SparkSession, data_dir: str) -> Dat
     """The ten routes that run latest, straight from positions, timetables and weather."""
     data = Dataset(spark, data_dir)
     facts = dimensions.with_dimension_keys(stop_arrivals(spark, data_dir))
-    return reports.top_delayed_routes(mart.delay_events(facts, data.dim_weather(), data.dim_route()))
+    events = mart.delay_events(facts, data.dim_weather(), data.dim_route())
+    return reports.top_delayed_routes(events)
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,9 +108,10 @@ def backfill_then_elt(spark: SparkSession, data_dir: str) -> DataFrame:
     backfill_weather(*archives, data["weather_history"])
     elt.run_elt(*archives, Staging(spark, scratch_path(spark)), warehouse, data.timetables())
     hours_before = dimensions.dim_weather(stage_weather(data["weather_snapshots"]))
+    known = materialize(hours_before.selectExpr("id AS weather_id", "true AS was_known"))
     return (
         warehouse.facts.read()
-        .join(hours_before.selectExpr("id AS weather_id", "true AS was_known"), "weather_id", "left")
+        .join(known, "weather_id", "left")
         .groupBy("scheduled_date")
         .agg(
             F.count("*").alias("facts"),
@@ -120,7 +122,7 @@ def backfill_then_elt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the newly inferred arrivals into the fact history, and show what became of each fact."""
+    """Upsert newly inferred arrivals into the fact history, and show what became of each fact."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, scratch_path(spark))
     accepted, _ = side_by_side(
         spark,

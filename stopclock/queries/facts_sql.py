@@ -141,7 +141,8 @@ UNION ALL SELECT 4, 'candidates', count(*) FROM candidates
 UNION ALL SELECT 5, 'within_radius', count(*) FROM candidates WHERE distance_m < 50
 UNION ALL SELECT 6, 'scheduled', count(*) FROM candidates WHERE distance_m < 50 AND {_READABLE}
 UNION ALL SELECT 7, 'arrivals', count(*) FROM screened
-UNION ALL SELECT 8, 'with_weather', count(*) FROM screened WHERE reason IS DISTINCT FROM 'no_weather'
+UNION ALL SELECT 8, 'with_weather', count(*) FROM screened
+          WHERE reason IS DISTINCT FROM 'no_weather'
 UNION ALL SELECT 9, 'loaded', count(*) FROM screened WHERE reason IS NULL
 """
 
@@ -202,7 +203,9 @@ UNION ALL SELECT 'stop_repeated', {_repeats("stg_gtfs_stops", "feed_id, stop_id"
 UNION ALL SELECT 'route_id_null', count(*) - count(route_id) FROM stg_gtfs_routes
 UNION ALL SELECT 'stop_id_null', count(*) - count(stop_id) FROM stg_gtfs_stops
 UNION ALL SELECT 'feed_unknown', count(*)
-FROM (SELECT feed_id FROM stg_gtfs_routes UNION ALL SELECT feed_id FROM stg_gtfs_stops
-      UNION ALL SELECT feed_id FROM stg_gtfs_trips UNION ALL SELECT feed_id FROM stg_gtfs_stop_times)
+FROM (SELECT feed_id FROM stg_gtfs_routes
+      UNION ALL SELECT feed_id FROM stg_gtfs_stops
+      UNION ALL SELECT feed_id FROM stg_gtfs_trips
+      UNION ALL SELECT feed_id FROM stg_gtfs_stop_times)
 WHERE feed_id NOT IN (SELECT id FROM gtfs_feeds)
 """

@@ -36,7 +36,8 @@ WITH mart AS MATERIALIZED ({ANALYTICS_MASTER}
 ), labelled AS MATERIALIZED (
     FROM mart SEMI JOIN busiest USING (route_id) WHERE delay_seconds IS NOT NULL
 ), indicators AS (
-    SELECT (row_number() OVER (ORDER BY feature) - 1)::INTEGER AS position, feature, count(*) AS ones
+    SELECT (row_number() OVER (ORDER BY feature) - 1)::INTEGER AS position, feature,
+           count(*) AS ones
     FROM (SELECT unnest(['rt_' || route_type, 'wc_' || weather_category]) AS feature FROM labelled)
     GROUP BY feature
 ), unscaled AS MATERIALIZED (
@@ -49,7 +50,8 @@ WITH mart AS MATERIALIZED ({ANALYTICS_MASTER}
            coalesce(e.rain, 0) * is_rush_hour AS rain_x_rush,
            [(name IN ('rt_' || route_type, 'wc_' || weather_category))::INTEGER FOR name IN names]
                AS one_hot
-    FROM (SELECT *, (SELECT list(feature ORDER BY position) FROM indicators) AS names FROM labelled) e
+    FROM (SELECT *, (SELECT list(feature ORDER BY position) FROM indicators) AS names
+          FROM labelled) e
 ), days AS (
     SELECT date_iso, day_index,
            CASE WHEN day_index <= 8 * n // 10 THEN 'train'

@@ -73,7 +73,9 @@ SELECT section, item, {_DELAYS}
 FROM (UNPIVOT items ON COLUMNS(* EXCLUDE (delay_seconds)) INTO NAME section VALUE item) GROUP BY ALL
 """
 
-DELAY_DASHBOARD = f"{_WITH_MART} SELECT date_iso, hour, route_type, {_DELAYS} FROM mart GROUP BY ALL"
+DELAY_DASHBOARD = f"""{_WITH_MART}
+SELECT date_iso, hour, route_type, {_DELAYS} FROM mart GROUP BY ALL
+"""
 
 DELAY_BY_HOUR = f"{_WITH_MART} SELECT hour, {_DELAYS} FROM mart GROUP BY hour"
 
@@ -102,7 +104,8 @@ FROM (SELECT weather_category, {_DELAYS} FROM mart GROUP BY ALL)
 """
 
 DELAY_BY_ROUTE_TYPE = f"""{_WITH_MART}
-SELECT *, row_number() OVER (ORDER BY mean_delay DESC NULLS LAST, route_type)::INTEGER AS delay_rank,
+SELECT *,
+       row_number() OVER (ORDER BY mean_delay DESC NULLS LAST, route_type)::INTEGER AS delay_rank,
        row_number() OVER (ORDER BY events DESC, route_type)::INTEGER AS events_rank
 FROM (SELECT route_type, {_DELAYS} FROM mart GROUP BY ALL)
 """
@@ -144,7 +147,8 @@ FROM mart
 """
 
 DELAY_HISTOGRAM = f"""{_WITH_MART}, clipped AS (
-    SELECT least(greatest(delay_seconds, -1800), 1800) AS x FROM mart WHERE delay_seconds IS NOT NULL
+    SELECT least(greatest(delay_seconds, -1800), 1800) AS x
+    FROM mart WHERE delay_seconds IS NOT NULL
 ), span AS (
     SELECT if(min(x) = max(x), 0.5, 0) AS margin, min(x) - margin AS low, max(x) + margin AS high
     FROM clipped HAVING count(*) > 0

@@ -6,7 +6,8 @@ _ISO_LOCAL = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?"
 
 def compact_date(text: str) -> str:
     """The SQL for a ``YYYYMMDD`` date."""
-    return f"if(regexp_full_match({text}, '[0-9]{{8}}'), try_strptime({text}, '%Y%m%d')::DATE, NULL)"
+    has_eight_digits = f"regexp_full_match({text}, '[0-9]{{8}}')"
+    return f"if({has_eight_digits}, try_strptime({text}, '%Y%m%d')::DATE, NULL)"
 
 
 def _number(document: str, path: str) -> str:
@@ -28,7 +29,8 @@ def _opened(table: str) -> str:
                  doc ->> '$.metadata.timestamp' AS stamp,
                  CASE WHEN regexp_full_match(stamp, '{_ISO_LOCAL}(Z|[+-]\d\d:\d\d)')
                       THEN TRY_CAST(stamp AS TIMESTAMPTZ) END AS instant,
-                 CASE WHEN regexp_full_match(stamp, '{_ISO_LOCAL}') THEN TRY_CAST(stamp AS TIMESTAMP)
+                 CASE WHEN regexp_full_match(stamp, '{_ISO_LOCAL}')
+                      THEN TRY_CAST(stamp AS TIMESTAMP)
                       ELSE timezone({_ZONE}, instant) END AS timestamp
           FROM {table} WHERE suffix(path, '.json'))
     """

@@ -68,7 +68,7 @@ def stream_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_elt(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the raw documents all the way to the facts, and return those with their keys resolved."""
+    """Stream the raw documents through to the facts, and return those with resolved keys."""
     data, progress = Dataset(spark, data_dir), Progress(scratch_path(spark))
     staging = landing.StreamedStaging(spark, scratch_path(spark))
     warehouse = Warehouse(spark, scratch_path(spark))

@@ -110,5 +110,6 @@ def _retired(table: str, feed: str) -> str:
 
 
 RETIRE_FEED = " UNION ALL ".join(
-    [_retired("gtfs_feeds", "id"), *(_retired(f"stg_gtfs_{name}", "feed_id") for name in FEED_FILES)]
+    [_retired("gtfs_feeds", "id")]
+    + [_retired(f"stg_gtfs_{name}", "feed_id") for name in FEED_FILES]
 )

@@ -30,7 +30,7 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names of the folder's entries, without hidden ones."""
-        entries = self._fs.listStatus(self._path) if self.exists() else []
+        entries = self._fs.listStatus(self._path) if self._fs.isDirectory(self._path) else []
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 

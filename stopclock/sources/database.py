@@ -53,7 +53,8 @@ class Database:
 
     def replace(self, name: str, rows: DataFrame, schema: Schema) -> None:
         """Drop and refill a table, with the database's own types for the declared ones."""
-        sliced = rows.coalesce(self.connections).select(*schema, F.spark_partition_id().alias(_SLICE))
+        slice_number = F.spark_partition_id().alias(_SLICE)
+        sliced = rows.coalesce(self.connections).select(*schema, slice_number)
         writer = sliced.write.format("jdbc").options(batchsize=10_000).options(**self.options)
         writer = writer.options(url=self.url, dbtable=name, createTableColumnTypes=ddl(schema))
         writer.mode("overwrite").save()

@@ -27,7 +27,9 @@ class Staging:
         self.vehicles = table("stg_vehicles")
         self.weather = table("stg_weather")
         self.feeds = table("gtfs_feeds")
-        self.feed_files = {name: table(f"stg_gtfs_{name}", "feed_id") for name in schemas.FEED_FILES}
+        self.feed_files = {
+            name: table(f"stg_gtfs_{name}", "feed_id") for name in schemas.FEED_FILES
+        }
         self.rejected = Table(spark, f"{root}/rejected_snapshots", schemas.REJECTED_SNAPSHOTS)
 
     def timetable_tables(self) -> dict[str, Table]:

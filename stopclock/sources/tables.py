@@ -9,7 +9,7 @@ and no stored file is ever changed or removed. A table has one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
@@ -21,6 +21,8 @@ from stopclock.runtime.folders import Folder
 from stopclock.runtime.session import no_rows
 from stopclock.schemas import Schema, ddl
 
+_PUBLISHED = "_published"
+
 
 @dataclass(frozen=True)
 class _Listing:
@@ -79,14 +81,6 @@ class Table:
         """The folders that another tool has to read to get the current rows."""
         return [f"{self.path}/{folder}" for folder in self._current().folders]
 
-    def superseded_folders(self) -> list[str]:
-        """Folders of replaced or abandoned loads, which a retention job may remove."""
-        listing = self._current()
-        loads = [n for n in Folder(self.spark, self.path).names() if n.startswith("load=")]
-        earlier = [load for load in loads if load < f"load={listing.number + 1:09d}"]
-        written = {folder for load in earlier for folder in self._folders_of(load)}
-        return [f"{self.path}/{folder}" for folder in sorted(written - set(listing.folders))]
-
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table. Like all writes, this returns the rows written."""
         return self._load(self._current(), rows, keep=[])
@@ -112,7 +106,7 @@ class Table:
     def upsert(self, incoming: DataFrame, keys: Sequence[str], update: Sequence[str]) -> int:
         """Insert new keys, and refresh the ``update`` columns of stored ones.
 
-        The partition column must follow from the keys. A partitioned table reads ``incoming`` twice.
+        The keys must determine the partition. A partitioned table reads ``incoming`` twice.
         """
         listing = self._current()
         touched = listing.folders
@@ -122,17 +116,12 @@ class Table:
         merged = upsert(stored, incoming, keys, update)
         return self._load(listing, merged, set(listing.folders) - set(touched), extra=[ACTION])
 
-    def _published(self) -> Folder:
-        return Folder(self.spark, f"{self.path}/_published")
+    def _current(self) -> _Listing:
+        return _latest_listing(self.spark, self.path)
 
     def _publish(self, listing: _Listing) -> None:
-        text = json.dumps(asdict(listing), indent=1)
-        self._published().publish_text(f"{listing.number:09d}.json", text)
-
-    def _current(self) -> _Listing:
-        published = self._published()
-        names = published.names()
-        return _Listing(**json.loads(published.read_text(names[-1]))) if names else _Listing()
+        published = Folder(self.spark, f"{self.path}/{_PUBLISHED}")
+        published.publish_text(f"{listing.number:09d}.json", json.dumps(asdict(listing), indent=1))
 
     def _folders_of(self, load: str) -> list[str]:
         if not self.partition_by:
@@ -179,6 +168,36 @@ def partition_values(rows: DataFrame, column: str) -> list[object]:
     return [row[0] for row in rows.select(column).distinct().collect()]
 
 
+def superseded_paths(spark: SparkSession, root: str) -> Iterator[str]:
+    """Replaced or abandoned loads and outdated listings, in all tables at or under ``root``.
+
+    A retention job may remove them once no reader that began before their replacement is running.
+    A load that is still being written is never among them.
+    """
+    names = Folder(spark, root).names()
+    listings = Folder(spark, f"{root}/{_PUBLISHED}").names()
+    if not listings:
+        for name in filter(str.isidentifier, names):
+            yield from superseded_paths(spark, f"{root}/{name}")
+        return
+    yield from (f"{root}/{_PUBLISHED}/{name}" for name in listings[:-1])
+    listing = _latest_listing(spark, root)
+    current = set(listing.folders)
+    loads_in_use = {folder.partition("/")[0] for folder in current}
+    for load in (name for name in names if "load=" < name < f"load={listing.number + 1:09d}"):
+        if load not in loads_in_use:
+            yield f"{root}/{load}"
+        elif load not in current:
+            folders = (f"{load}/{name}" for name in Folder(spark, f"{root}/{load}").names())
+            yield from (f"{root}/{folder}" for folder in folders if folder not in current)
+
+
+def _latest_listing(spark: SparkSession, path: str) -> _Listing:
+    published = Folder(spark, f"{path}/{_PUBLISHED}")
+    names = published.names()
+    return _Listing(**json.loads(published.read_text(names[-1]))) if names else _Listing()
+
+
 def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 

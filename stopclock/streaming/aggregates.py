@@ -1,8 +1,8 @@
 """Dimensions and the dashboard table as streaming aggregations.
 
 Each runs the batch aggregate in update mode and upserts the rows that a batch changed. There is no
-watermark, so a row of any age counts. The state is one row per vehicle, hour or report cell, however
-many rows stream in.
+watermark, so a row of any age counts. The state is one row per vehicle, hour or report cell,
+however many rows stream in.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ def _upsert_changes(
 def stream_dim_vehicle(
     positions: DataFrame, warehouse: Warehouse, progress: Progress
 ) -> StreamingQuery:
-    """Keep each vehicle's latest attributes stored. An older row that comes late changes nothing."""
+    """Keep each vehicle's latest attributes stored. A late, older row changes nothing."""
     latest = dimensions.dim_vehicle(positions)
     return _upsert_changes(latest, warehouse.upsert_vehicles, progress, "dim_vehicle")
 

@@ -46,7 +46,8 @@ class FactLoader:
             partition_by=_DATE,
             rebalance=True,
         )
-        self.readings = state("earliest_readings", {c: WEATHER[c] for c in dimensions.READING_ORDER})
+        reading = {name: WEATHER[name] for name in dimensions.READING_ORDER}
+        self.readings = state("earliest_readings", reading)
         # The hours without weather, and the dates that have arrivals waiting for each.
         self.waiting = state("awaited_hours", {"weather_hour": "timestamp_ntz", _DATE: "date"})
 
@@ -108,9 +109,9 @@ def stream_facts(
 ) -> StreamingQuery:
     """Keep the facts and the weather dimension equal to a batch load of all rows so far.
 
-    A closer position revises its fact however late it comes, a farther one changes nothing, and late
-    weather admits the arrivals that waited for it. Both inputs go through one query, so each table
-    has one writer. Run :func:`~stopclock.streaming.aggregates.stream_dim_vehicle` beside it.
+    A closer position revises its fact however late it comes, a farther one changes nothing, and
+    late weather admits the arrivals that waited for it. Both inputs go through one query, so each
+    table has one writer. Run :func:`~stopclock.streaming.aggregates.stream_dim_vehicle` beside it.
     """
     side_by_side(
         warehouse.spark, warehouse.extend_calendar, partial(refresh_network, timetables, warehouse)

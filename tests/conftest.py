@@ -9,6 +9,9 @@ from stopclock.runtime.scratch import CHECKPOINT_SETTING
 from stopclock.runtime.session import session_builder
 from stopclock.sources.layers import Staging, Warehouse
 
+# Thousands of tiny jobs end sooner if the JVM does not stop to optimise each of them.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,8 +23,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "ERROR")
         .config("spark.driver.memory", "4g")
-        # Thousands of tiny jobs end sooner if the JVM does not stop to optimise each of them.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g")
+        .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
         # Neither UTC nor the city's zone, so that any reliance on the session's zone shows.
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))

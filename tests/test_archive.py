@@ -28,8 +28,9 @@ def weather(spark, tmp_path):
 
 
 def polls(spark, *times):
-    payload = json.dumps({"data": {"list": [{"label": "Hűvösvölgy"}]}}, ensure_ascii=False, indent=1)
-    return table(spark, POLLS, [(at(time), payload) for time in times] + [(at("01-01 00:00"), None)])
+    payload = json.dumps({"list": [{"label": "Hűvösvölgy"}]}, ensure_ascii=False, indent=1)
+    failed_poll = (at("01-01 00:00"), None)
+    return table(spark, POLLS, [*((at(time), payload) for time in times), failed_poll])
 
 
 def history(spark, *readings):
@@ -50,7 +51,7 @@ def test_paths_are_relative_to_the_root_and_bodies_are_whole(vehicles):
     files = {"c 1+%/2025-10-06/vehicles_ő.json": '{\n"a": 1\n}\n', "loose.json.tmp": "{"}
     write_files(vehicles.root, files)
     assert dict(values(vehicles.documents())) == files
-    assert values(vehicles.documents(["2025-10-06"]), "path") == ["c 1+%/2025-10-06/vehicles_ő.json"]
+    assert values(vehicles.documents(["2025-10-06"]), "path") == list(files)[:1]
 
 
 def test_polls_are_filed_by_date_with_their_cadence(spark, vehicles):
@@ -85,7 +86,8 @@ def test_the_nearest_reading_of_the_same_day_is_taken(spark, vehicles, weather):
 
     report = backfill_weather(vehicles, weather, readings)
 
-    assert [row[1:] for row in values(report.outcomes, "path", "status", "gap_seconds", "temp")] == [
+    outcomes = values(report.outcomes, "path", "status", "gap_seconds", "temp")
+    assert [row[1:] for row in outcomes] == [
         ("failed", None, None),
         ("collected", 3600, 2.0),
         ("collected", 1800, 1.0),
@@ -113,7 +115,8 @@ def test_backfilled_documents_are_staged_like_landed_ones(spark, vehicles, weath
     backfill_weather(vehicles, weather, readings)
     again = backfill_weather(vehicles, weather, readings)
     assert (again.present, again.collected, again.run_failed) == (3, 0, False)
-    assert values(stage_weather(weather.documents()), "timestamp", "temp", "rain", "weather_main") == [
+    staged = stage_weather(weather.documents())
+    assert values(staged, "timestamp", "temp", "rain", "weather_main") == [
         (at("10-06 12:00"), 1.5, 0.4, "Eső"),
         (at("10-06 14:00"), None, None, None),
         (at("10-06 16:00"), 3.0, 0.0, None),

@@ -91,7 +91,9 @@ def test_matching_agrees_with_brute_force(spark, latitude, radius):
     draw = random.Random(4)
     stops = [(f"s{n}", latitude + n * 0.0007, 19 + draw.uniform(0, 0.002)) for n in range(80)]
     stops += [stops[0], ("nowhere", None, None), ("far", math.inf, 1.0), ("void", math.nan, 1.0)]
-    visits = [(draw.choice("ab"), draw.randrange(20, 30), draw.choice(stops)[0]) for _ in range(120)]
+    visits = [
+        (draw.choice("ab"), draw.randrange(20, 30), draw.choice(stops)[0]) for _ in range(120)
+    ]
     positions = []
     for second in range(600):
         _, lat, lon = draw.choice(stops[:80])

@@ -66,7 +66,7 @@ def raw_files():
         }
         files[file_name("vehicles", time)] = vehicle_body(f"2025-{time}+02:00", [vehicle])
     for time, condition, clouds, rain in WEATHER:
-        reading = {"weather": [{"main": condition}], "clouds": {"all": clouds}, "rain": {"1h": rain}}
+        reading = dict(weather=[{"main": condition}], clouds={"all": clouds}, rain={"1h": rain})
         files[file_name("weather", time)] = weather_body(f"2025-{time}+02:00", **reading)
     # A file cut off for the test, which sorts last.
     return files | {file_name("vehicles", "10-10T00:00:00"): '{"metadata": {"time'}
@@ -101,13 +101,16 @@ def test_the_nightly_run_yields_the_hand_worked_facts(spark, home):
 def test_a_second_run_changes_nothing(spark, home, capsys):
     warehouse = Warehouse(spark, f"{home}/warehouse")
     tables = (warehouse.facts, warehouse.dim_vehicle, warehouse.dim_weather, warehouse.rejected)
-    before, folders = [values(stored.read()) for stored in tables], warehouse.facts.current_folders()
+    before = [values(stored.read()) for stored in tables]
+    folders = warehouse.facts.current_folders()
     assert run(home, "load-staging") == run(home, "build-warehouse") == 0
     assert [values(stored.read()) for stored in tables] == before
 
     run(home, "superseded")
-    listed = set(capsys.readouterr().out.split())
-    assert listed >= set(folders) and not listed & set(warehouse.facts.current_folders())
+    listed = tuple(capsys.readouterr().out.split())
+    current = [path for stored in warehouse.tables().values() for path in stored.current_folders()]
+    assert all(path.startswith(listed) for path in folders)
+    assert not any(path.startswith(listed) for path in current)
 
 
 def test_reports_and_sql_see_the_mart(home, capsys):

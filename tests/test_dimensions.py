@@ -41,8 +41,9 @@ def test_a_later_load_revises_temperature_and_rain_but_not_wind(spark, warehouse
 def test_vehicles_match_brute_force_even_when_they_share_slots(spark, monkeypatch):
     draw = random.Random(3)
     times = [None, at("10-06 08:00"), at("10-06 08:00:00.000001"), at("10-07 09:00")]
+    vehicles = [None, "", *map(str, range(150))]
     rows = [
-        {"vehicle_id": draw.choice([None, "", *map(str, range(150))]), "timestamp": draw.choice(times)}
+        {"vehicle_id": draw.choice(vehicles), "timestamp": draw.choice(times)}
         | {name: draw.choice([None, "", "Z", "a", "ő"]) for name in dimensions.VEHICLE_ATTRIBUTES}
         for _ in range(400)
     ]
@@ -68,13 +69,10 @@ def test_the_feed_loaded_last_describes_routes_and_stops(spark):
     routes = [(feed, "5", None, f"name {feed}", None, 3) for feed in (1, 2, 3, 99)]
     routes += [(2, "5", None, None, None, 0), (3, "6"), (3, None), (99, "7")]
     stops = [(1, "s", "old", 1.0, 1.0, 1), (2, "s", None, 2.0, None, None), (2, "s", None, 3.0)]
-    assert values(dimensions.dim_route(table(spark, STAGING["stg_gtfs_routes"], routes), feeds)) == [
-        ("5", "name 2", "Bus"),
-        ("6", None, "Other"),
-    ]
-    assert values(dimensions.dim_stop(table(spark, STAGING["stg_gtfs_stops"], stops), feeds)) == [
-        ("s", None, 2.0, None, "Stop")
-    ]
+    found = dimensions.dim_route(table(spark, STAGING["stg_gtfs_routes"], routes), feeds)
+    assert values(found) == [("5", "name 2", "Bus"), ("6", None, "Other")]
+    found = dimensions.dim_stop(table(spark, STAGING["stg_gtfs_stops"], stops), feeds)
+    assert values(found) == [("s", None, 2.0, None, "Stop")]
 
 
 def test_the_calendar_gains_only_the_minutes_it_lacks(spark, warehouse):

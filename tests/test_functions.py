@@ -66,8 +66,8 @@ def test_iso_text_becomes_local_wall_time(spark):
         "2025-03-30T02:30:00": at("03-30 02:30"),
         "2025-03-09T02:30:00+01:00": at("03-09 02:30"),
     }
-    unreadable = ["2025-02-30T10:00:00", "2025-10-06T25:00:00", "2025-10-06", "2025", "now", "", None]
-    cases |= dict.fromkeys(unreadable)
+    unreadable = ["2025-02-30T10:00:00", "2025-10-06T25:00:00", "2025-10-06", "2025", "now"]
+    cases |= dict.fromkeys([*unreadable, "", None])
     check(spark, lambda stamp: clock.parse_wall_time(stamp, ZONE), "string", cases)
 
 
@@ -80,7 +80,8 @@ def test_repeated_and_skipped_times_take_the_offset_before_the_change(spark):
 
 def test_compact_dates_need_eight_digits_and_a_real_day(spark):
     unreadable = ["2025106", "", "20251399", "20250229", "2025-1-6", " 20251006", "00000101", None]
-    check(spark, clock.compact_date, "string", {"20251006": on("10-06"), **dict.fromkeys(unreadable)})
+    cases = {"20251006": on("10-06"), **dict.fromkeys(unreadable)}
+    check(spark, clock.compact_date, "string", cases)
 
 
 def test_timetable_times_may_pass_midnight(spark):
@@ -150,7 +151,8 @@ def test_csv_cells_survive_a_trip_through_pythons_writer(spark, quoting):
 def test_codes_get_labels(spark):
     modes = {0: "Tram", 11: "Trolleybus", 109: "Suburban Railway", 7: "Other", None: "Other"}
     check(spark, labels.route_type_label, "int", modes)
-    check(spark, labels.location_type_label, "int", {None: "Stop", 2: "Entrance/Exit", 9: "Unknown"})
+    kinds = {None: "Stop", 2: "Entrance/Exit", 9: "Unknown"}
+    check(spark, labels.location_type_label, "int", kinds)
     parts = ["Night"] * 5 + ["Morning"] * 7 + ["Afternoon"] * 5 + ["Evening"] * 4 + ["Night"] * 3
     check(spark, labels.part_of_day, "int", dict(enumerate(parts)))
 

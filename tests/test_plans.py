@@ -52,7 +52,7 @@ def test_matching_joins_on_one_number_and_thins_out_before_its_last_shuffle(plan
 
 
 def test_a_report_reads_only_the_fact_columns_it_needs(plan_of):
-    (scan,) = (line for line in plan_of(reports.delay_by_hour).splitlines() if "fact_history" in line)
+    (scan,) = re.findall(".*fact_history.*", plan_of(reports.delay_by_hour))
     assert "struct<route_id:string,actual_time:timestamp_ntz,delay_seconds:int>" in scan
     assert "GreaterThanOrEqual(actual_time" in scan
 

@@ -85,14 +85,16 @@ def test_windows_agree_with_brute_force_across_ranges_and_blocks(spark):
         (*group, draw.choice(times), draw.choice("aZő"), str(draw.random()), number, number, number)
         for number, group in enumerate(groups)
     ]
-    names = ("route_id", "split", "scheduled_time", "trip_id", "stop_id", "event_id", "label", "temp")
+    names = "route_id split scheduled_time trip_id stop_id event_id label temp".split()
     labelled = table(session, LABELLED, [dict(zip(names, event)) for event in events])
     ordered = sequences.in_sequence_order(labelled, SOURCE_COLUMNS)
 
     expected = []
     for _, group in groupby(sorted(events), key=lambda event: event[:2]):
         ids = [event[-1] for event in group]
-        expected += [(ids[n], ids[n], ids[n - 12 : n], ids[n - 12 : n]) for n in range(12, len(ids))]
+        for place in range(12, len(ids)):
+            window = ids[place - 12 : place]
+            expected.append((ids[place], ids[place], window, window))
 
     temps = F.transform("features", lambda vector: vector[NUMERIC.index("temp")])
     for block_rows in (5, 64):

@@ -49,7 +49,8 @@ def test_whiskers_reach_values_on_the_fence_but_not_beyond(spark):
 
 @pytest.mark.parametrize("delays", [[5, 5], [-86_400, *range(-1800, 1801, 15), None], [0, 3, 160]])
 def test_the_histogram_agrees_with_numpy(spark, delays):
-    counts, edges = np.histogram(np.clip([d for d in delays if d is not None], -1800, 1800), bins=80)
+    clipped = np.clip([delay for delay in delays if delay is not None], -1800, 1800)
+    counts, edges = np.histogram(clipped, bins=80)
     found = values(reports.delay_histogram(mart_of(spark, delays)))
     np.testing.assert_allclose(found, np.column_stack([range(80), edges[:-1], edges[1:], counts]))
 
@@ -116,6 +117,7 @@ def test_reports_on_an_empty_mart(spark):
     assert values(reports.dataset_overview(empty)) == [(0, None, None, 0, 0, 0)]
     assert values(reports.approx_distinct_entities(empty)) == [("All", 0, 0, 0, 0)]
     assert values(reports.delay_by_part_of_day(empty), "events") == [0] * 4
-    assert values(reports.correlation_matrix(empty), "pair_count", "correlation") == [(0, None)] * 64
+    matrix = reports.correlation_matrix(empty)
+    assert values(matrix, "pair_count", "correlation") == [(0, None)] * 64
     for report in (reports.delay_histogram, reports.missing_values, reports.delay_sections):
         assert values(report(empty)) == []

@@ -14,7 +14,7 @@ from stopclock.runtime.folders import Folder
 from stopclock.schemas import MART, STAGING
 from stopclock.sources.database import Database
 from stopclock.sources.mart_csv import mart_csv
-from stopclock.sources.tables import Table
+from stopclock.sources.tables import Table, superseded_paths
 from tests.building import at, on, position, table, values
 
 SCHEMA = {"day": "date", "key": "string", "revised": "int", "fixed": "int", "id": "bigint"}
@@ -26,6 +26,10 @@ def stored(spark, tmp_path):
     return Table(spark, str(tmp_path / "table"), SCHEMA, partition_by="day", identity="id")
 
 
+def superseded(stored):
+    return list(superseded_paths(stored.spark, stored.path))
+
+
 def upsert(stored, *rows):
     stored.upsert(table(stored.spark, SCHEMA, rows).drop("id"), ["day", "key"], ["revised"])
 
@@ -49,7 +53,7 @@ def test_only_touched_partitions_are_rewritten_and_earlier_readers_are_undisturb
     (monday, tuesday), earlier = stored.current_folders(), stored.read()
     upsert(stored, (MONDAY, "a", 2))
     assert tuesday in stored.current_folders()
-    assert stored.superseded_folders() == [monday]
+    assert superseded(stored) == [f"{stored.path}/_published/000000001.json", monday]
     assert values(earlier, "revised") == [1, 1]
 
 
@@ -70,10 +74,10 @@ def test_a_load_that_stops_before_it_is_published_leaves_no_trace(stored, monkey
         patch.setattr(Folder, "publish_text", stop)
         upsert(stored, (MONDAY, "a", 2), (MONDAY, "b", 2))
     assert values(stored.read(), "key", "revised") == [("a", 1)]
-    assert stored.superseded_folders() == []
+    assert superseded(stored) == []
     upsert(stored, (MONDAY, "a", 2), (MONDAY, "b", 2))
     assert values(stored.read(), "key", "revised") == [("a", 2), ("b", 2)]
-    assert len(stored.superseded_folders()) == 2
+    assert sum("/load=" in path for path in superseded(stored)) == 2
 
 
 def test_the_second_of_two_simultaneous_writers_fails(spark, tmp_path):
@@ -101,7 +105,8 @@ def test_scratch_rows_lie_in_the_shared_folder_and_go_when_their_block_ends(spar
 
 
 def test_every_value_survives_the_csv_export(spark, tmp_path):
-    texts = ["007", "NA", "null", ' a, "b" ', '"', "a\nb", "a\r\nb", "a\rb", "\\", '\\"', "#ő\t", " "]
+    texts = ["007", "NA", "null", ' a, "b" ', '"']
+    texts += ["a\nb", "a\r\nb", "a\rb", "\\", '\\"', "#ő\t", " "]
     numbers = {"lat": 0.1 + 0.2, "lon": 1e-300, "actual_time": at("03-09 02:30:00.000001")}
     rows = [
         {"event_id": number, "status": text, "license_plate": text, "is_weekend": True, **numbers}
@@ -139,7 +144,8 @@ def test_the_database_connection_comes_from_the_session(spark):
     with pytest.raises(ValueError, match="jdbc.url"):
         Database.from_session(session)
     # This address and this password are made up for the test; no connection is opened.
-    for name, value in {"url": "jdbc:example:db", "password": "made-up", "connections": "2"}.items():
+    settings = {"url": "jdbc:example:db", "password": "made-up", "connections": "2"}
+    for name, value in settings.items():
         session.conf.set(f"spark.stopclock.jdbc.{name}", value)
     database = Database.from_session(session)
     assert database == Database("jdbc:example:db", {"password": "made-up"}, connections=2)

@@ -70,13 +70,18 @@ def test_a_replayed_backfill_files_each_document_once(spark, tmp_path, progress,
     with pytest.raises(Exception, match="stopped by the test"):
         land("1", "2025-10-06T08:05:00")
     land("2", "2025-10-06T12:00:00")
-    assert values(outcomes.read(), "status", "gap_seconds") == [("collected", 300), ("failed", None)]
+    recorded = values(outcomes.read(), "status", "gap_seconds")
+    assert recorded == [("collected", 300), ("failed", None)]
     assert values(weather.documents(), "path") == ["d/weather_1.json"]
 
 
 def test_a_late_older_row_does_not_overwrite_a_vehicle(spark, tmp_path, warehouse, progress):
     inbox = Inbox(spark, tmp_path / "positions", POSITIONS)
-    steps = [("10-07 08:00", "new", "new"), ("10-01 08:00", "a", "new"), ("10-08 08:00", None, None)]
+    steps = [
+        ("10-07 08:00", "new", "new"),
+        ("10-01 08:00", "a", "new"),
+        ("10-08 08:00", None, None),
+    ]
     for time, model, stored in steps:
         inbox.deliver(position(time, 0.0, model=model), position(None, 0.0, model="undated"))
         run_to_end(aggregates.stream_dim_vehicle(inbox.stream, warehouse, progress))

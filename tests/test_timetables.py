@@ -39,7 +39,8 @@ def test_each_folder_gets_a_status(spark):
 def test_each_file_is_read_by_its_own_header(spark):
     files = {
         "a/feed_info.txt": info("a"),
-        "a/stops.txt": '\ufeffstop_id,stop_name,stop_lat\n007,NA,47.5\n007,NA,47.5\n\n8," x, ""y"" ",?',
+        "a/stops.txt": '\ufeffstop_id,stop_name,stop_lat\n'
+        '007,NA,47.5\n007,NA,47.5\n\n8," x, ""y"" ",?',
         "b/feed_info.txt": info("b"),
         "b/stops.txt": ' location_type ,remark,"stop_id"\n1,"a, b",9,surplus\n1.5,,""\n2',
         "unusable/stops.txt": "stop_id\n1",
@@ -57,8 +58,8 @@ def test_each_file_is_read_by_its_own_header(spark):
 
 def test_lines_keep_their_order_when_a_file_is_read_in_many_splits(spark, tmp_path):
     lines = ["stop_id", *(f"{number:05d}" for number in range(3000))]
-    files = {"ő 1/stops.txt": "\r\n".join(lines), "ő 1/trips.txt": "x\n" * 900, "ő 1/other.txt": "x"}
-    write_files(tmp_path, files)
+    files = {"ő 1/stops.txt": "\r\n".join(lines), "ő 1/trips.txt": "x\n" * 900}
+    write_files(tmp_path, files | {"ő 1/other.txt": "x"})
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 2048)
     session.conf.set("spark.sql.files.openCostInBytes", 0)
@@ -83,7 +84,7 @@ def test_new_feeds_rank_last_and_inherit_no_ones_rows(spark, staging):
         ]
 
 
-def test_a_reissue_replaces_one_feed_and_retiring_removes_another(spark, staging, warehouse, caplog):
+def test_one_feed_is_reissued_and_another_is_retired(spark, staging, warehouse, caplog):
     first = {
         "a/feed_info.txt": info("a"),
         "a/routes.txt": "route_id,route_short_name,route_type\n1,old,3\n2,dropped,0",
