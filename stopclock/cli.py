@@ -9,8 +9,10 @@ from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stopclock import schemas
+from stopclock.operators.evaluation import PREDICTIONS, residual_analysis
 from stopclock.operators.snapshots import archive_stats
 from stopclock.plans import analysis, elt, mart, prediction, staging, timetables, warehouse, weather
 from stopclock.runtime.session import session_builder
@@ -19,7 +21,7 @@ from stopclock.sources.archive import Archive
 from stopclock.sources.database import Database
 from stopclock.sources.feed_folders import read_feed_folders
 from stopclock.sources.layers import Staging, Warehouse
-from stopclock.sources.tables import superseded_paths
+from stopclock.sources.tables import Table, superseded_paths
 from stopclock.streaming.elt import stream_elt
 from stopclock.streaming.runner import Progress
 from stopclock.streaming.snapshots import StreamedStaging
@@ -141,6 +143,14 @@ class Commands:
         tables = prediction.train_and_evaluate(events, output, self.settings, self.options.curves)
         tables["model_metrics"].show()
 
+    def score(self) -> None:
+        """Apply the saved model to the events from a date on, to see whether it still holds."""
+        events = self.warehouse.delay_events().where(F.col("scheduled_date") >= self.options.since)
+        model = f"{self.options.output}/study/model"
+        scores = Table(self.spark, f"{self.options.output}/scores", PREDICTIONS)
+        scores.replace(prediction.score_events(events, model, self.settings))
+        residual_analysis(scores.read()).show(vertical=True)
+
     def superseded(self) -> None:
         """List the paths that no table uses any more, for a retention job to remove."""
         for root in (self.options.staging, self.options.warehouse, self.options.output):
@@ -183,6 +193,7 @@ def _parser() -> ArgumentParser:
     add(Commands.export_csv)
     add(Commands.analyse)
     add(Commands.train).add_argument("--curves", action="store_true", help="add learning curves")
+    add(Commands.score).add_argument("since", type=date.fromisoformat)
     add(Commands.superseded)
     return parser
 

@@ -32,12 +32,12 @@ _HISTORY: Schema = {
 
 
 def _of_splits(samples: DataFrame, *splits: str) -> DataFrame:
-    chosen = samples.where(F.col("split").isin(*splits))
-    return chosen.withColumn("label", F.col("label").cast("double"))
+    return samples.where(F.col("split").isin(*splits))
 
 
 def _scored(samples: DataFrame, model: DelayModel | None) -> DataFrame:
     """Add ``prediction`` and ``residual``. Without a model, nothing can be scored."""
+    samples = samples.withColumn("label", F.col("label").cast("double"))
     if model is None:
         return samples.limit(0).withColumns({"prediction": F.lit(0.0), "residual": F.lit(0.0)})
     return model.predict(samples).withColumn("residual", F.col("label") - F.col("prediction"))
@@ -106,9 +106,14 @@ def training_history(samples: DataFrame, training: Training) -> DataFrame:
     )
 
 
+def prediction_table(samples: DataFrame, model: DelayModel | None) -> DataFrame:
+    """Label, prediction and residual of every sample."""
+    return _scored(samples, model).select(*PREDICTIONS)
+
+
 def held_out_predictions(samples: DataFrame, model: DelayModel | None) -> DataFrame:
-    """Label, prediction and residual of every test sample."""
-    return _scored(_of_splits(samples, TEST), model).select(*PREDICTIONS)
+    """The :func:`prediction_table` of the test samples."""
+    return prediction_table(_of_splits(samples, TEST), model)
 
 
 def model_metrics(predicted: DataFrame, mean_label: float | None) -> DataFrame:

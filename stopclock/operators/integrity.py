@@ -58,7 +58,8 @@ def _orphaned_facts(tables: Mapping[str, DataFrame], settings: Settings) -> Data
         known = tables[dimension].select(F.col(target).alias(dimension))
         facts = facts.join(known, F.col(column) == F.col(dimension), "left")
         broken.append(F.when(F.isnotnull(column) & F.isnull(dimension), rule))
-    findings = facts.withColumn("rule", F.explode(F.array(*broken))).where(F.isnotnull("rule"))
+    orphans = facts.where(F.coalesce(*broken).isNotNull())
+    findings = orphans.withColumn("rule", F.explode(F.array(*broken))).where(F.isnotnull("rule"))
     return findings.select(_finding(F.col("rule"), FACT_TABLE, ["id", *ARRIVAL_KEY], F.lit(1)))
 
 

@@ -27,6 +27,8 @@ def delay_events(
     return (
         facts.where(in_calendar(F.col("actual_time"), settings))
         .withColumnRenamed("id", "event_id")
+        # Never null here; saying so spares the join a null check that computes the key again.
+        .withColumn("weather_id", F.coalesce("weather_id", F.lit(0)))
         .join(weather.withColumn("weather_category", category), "weather_id")
         .join(routes, "route_id")
         .withColumns(calendar_fields(F.col("actual_time")))

@@ -88,7 +88,11 @@ def predictions(models: Sequence[DelayModel]) -> Column:
 
 
 def _product_sums(samples: DataFrame, encoding: Encoding) -> dict[str, np.ndarray]:
-    """Per split, the sum of ``z zᵀ`` over its samples, where ``z`` is the inputs and the label."""
+    """Per split, the summed products of all pairs among the inputs and the label.
+
+    Each task sums its own samples and Spark adds the matrices cell by cell. Their size depends on
+    the number of features only.
+    """
     build, splits = _input_builder(encoding), (TRAIN, VALIDATION)
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,12 +112,12 @@ def _product_sums(samples: DataFrame, encoding: Encoding) -> dict[str, np.ndarra
         .mapInArrow(sum_partition, "split string, sums array<double>")
         .select("split", F.posexplode("sums").alias("cell", "sum"))
         .groupBy("split", "cell")
-        .sum("sum")
+        .agg(F.sum("sum").alias("sum"))
+        .toArrow()
+        .to_pandas()
     )
-    flat: dict[str, list[float]] = {}
-    for split, _, total in sorted(cells.collect()):
-        flat.setdefault(split, []).append(total)
-    return {split: np.reshape(sums, (math.isqrt(len(sums)), -1)) for split, sums in flat.items()}
+    flat = cells.sort_values("cell").groupby("split")["sum"]
+    return {split: sums.to_numpy().reshape(math.isqrt(len(sums)), -1) for split, sums in flat}
 
 
 def _mean_squared_error(sums: np.ndarray, weights: np.ndarray) -> float:

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stopclock.functions.numeric import clip
 from stopclock.operators.features import SOURCE_COLUMNS, TRAIN, Encoding, Scope
 from stopclock.operators.ranking import numbered
 from stopclock.settings import DEFAULTS, Settings
@@ -90,3 +91,12 @@ def training_samples(
     ordered = in_sequence_order(scope.labelled(events), SOURCE_COLUMNS)
     encoding = Encoding.fit(ordered.where(F.col("split") == TRAIN), scope.indicators)
     return route_sequences(ordered, encoding, settings), encoding
+
+
+def scoring_samples(
+    events: DataFrame, encoding: Encoding, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The samples of any mart rows under an existing encoding. Labels may be null."""
+    label = clip(F.col("delay_seconds"), settings.clip_seconds)
+    unsplit = events.withColumns({"split": F.lit("scoring"), "label": label})
+    return route_sequences(in_sequence_order(unsplit, SOURCE_COLUMNS), encoding, settings)

@@ -41,8 +41,13 @@ def _is_snapshot() -> Column:
     return F.col("path").endswith(".json")
 
 
-def _with_document(documents: DataFrame, document_type: str) -> DataFrame:
-    """Add the parsed ``document``, which is null unless the body is one complete JSON object.
+def _once(value: Column) -> Column:
+    """Keep later filters from being pushed below ``value``, where each would compute it again."""
+    return F.explode(F.array(value))
+
+
+def _parse(documents: DataFrame, data_type: str | None = None) -> DataFrame:
+    """Each JSON file's ``document``, null unless it is one complete object, and time ``stamp``.
 
     Spark stops reading after the first JSON value, so the body is wrapped and followed by a marker
     that only a complete document reaches. ``from_json`` flags broken syntax and unexpected nesting
@@ -50,7 +55,8 @@ def _with_document(documents: DataFrame, document_type: str) -> DataFrame:
     again as variants, where a misshapen part spoils nothing around it.
     """
     wrapped = F.concat(F.lit('{"content":['), "body", F.lit('],"complete":true}'))
-    content_type = f"array<{document_type}>"
+    data = f", data: {data_type}" if data_type else ""
+    content_type = f"array<struct<metadata: struct<timestamp: string>{data}>>"
     options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "flagged"}
     fields = f"content {content_type}, complete boolean, flagged string"
     is_sound = F.from_json(wrapped, "complete boolean", options)["complete"]
@@ -60,23 +66,21 @@ def _with_document(documents: DataFrame, document_type: str) -> DataFrame:
     ).when(is_sound, F.coalesce(as_variant, "parsed.content"))
     document = F.when(F.array_size("content") == 1, F.get("content", 0))
     return (
-        documents.withColumn("parsed", F.from_json(wrapped, fields, options))
+        documents.where(_is_snapshot())
+        .withColumn("parsed", F.from_json(wrapped, fields, options))
         .withColumn("content", content)
-        # Filters cannot move below a generator; there, each would parse the body again.
-        .select("path", "body", F.explode(F.array(document)).alias("document"))
+        .select("path", "body", _once(document).alias("document"))
+        .withColumn("stamp", F.col("document.metadata.timestamp"))
     )
 
 
 def _open(documents: DataFrame, data_type: str | None, settings: Settings) -> DataFrame:
     """Add ``data``, ``stamp``, ``timestamp`` and any ``reason`` to reject, to each JSON file."""
-    data = f", data: {data_type}" if data_type else ""
-    document_type = f"struct<metadata: struct<timestamp: string>{data}>"
     is_misdated = F.isnotnull("stamp") & F.isnull("timestamp")
     reason = F.when(F.isnull("document"), "unreadable").when(is_misdated, "bad_timestamp")
     return (
-        _with_document(documents.where(_is_snapshot()), document_type)
-        .withColumn("stamp", F.col("document.metadata.timestamp"))
-        .withColumn("timestamp", clock.parse_wall_time(F.col("stamp"), settings.zone))
+        _parse(documents, data_type)
+        .withColumn("timestamp", _once(clock.parse_wall_time(F.col("stamp"), settings.zone)))
         .select("path", "body", "document.*", "stamp", "timestamp", reason.alias("reason"))
     )
 
@@ -183,10 +187,10 @@ def snapshot_index(documents: DataFrame, settings: Settings = DEFAULTS) -> DataF
         return F.unix_seconds(clock.instant_of(moment, settings.zone))
 
     return (
-        _open(documents, None, settings)
-        .where(F.isnotnull("timestamp"))
+        _parse(documents)
         .select("path", "stamp")
-        .withColumn("instant", clock.parse_instant(F.col("stamp"), settings.zone))
+        .withColumn("instant", _once(clock.parse_instant(F.col("stamp"), settings.zone)))
+        .where(F.isnotnull("instant"))
         .withColumn("timestamp", clock.wall_time(F.col("instant"), settings.zone))
         .withColumn("local_date", F.col("timestamp").cast("date"))
         .withColumns(

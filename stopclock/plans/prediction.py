@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from stopclock.operators import evaluation
 from stopclock.operators.model import Training, train
-from stopclock.operators.sequences import training_samples
+from stopclock.operators.sequences import scoring_samples, training_samples
 from stopclock.plans.analysis import store_reports
 from stopclock.settings import DEFAULTS, Settings
-from stopclock.sources.models import save_model
+from stopclock.sources.models import load_model, save_model
 from stopclock.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -53,3 +54,10 @@ def train_and_evaluate(
         wanted["training_history"] = lambda _: evaluation.training_history(samples, training)
     predicted = predictions.read()
     return {"predictions": predicted, **store_reports(predicted, wanted, output)}
+
+
+def score_events(events: DataFrame, model_path: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Apply the saved model, with its saved scaling, to each event that has enough before it."""
+    model = load_model(events.sparkSession, model_path)
+    samples = scoring_samples(events, model.encoding, replace(settings, sequence_steps=model.steps))
+    return evaluation.prediction_table(samples, model)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stopclock.operators import evaluation, model, sequences
 from stopclock.operators.features import CONTINUOUS, NUMERIC, SOURCE_COLUMNS, Encoding, Scope
-from stopclock.plans.prediction import train_and_evaluate
+from stopclock.plans.prediction import score_events, train_and_evaluate
 from stopclock.schemas import MART
 from stopclock.settings import Settings
 from stopclock.sources.models import load_model, save_model
@@ -155,6 +155,21 @@ def test_constant_labels_have_no_r2(spark):
     assert found == (1, 2, 4.0, pytest.approx(3.9), pytest.approx(3.9), None)
 
 
+def test_a_saved_model_scores_events_as_the_study_did(spark, tmp_path):
+    draw = random.Random(9)
+    rows = []
+    for number in range(300):
+        moment = at("10-01 00:00") + timedelta(hours=2 * number)
+        when = {"scheduled_time": moment, "date_iso": moment.date(), "hour": moment.hour}
+        what = {"delay_seconds": moment.hour * 10, "temp": draw.choice([None, 5.0, 20.0])}
+        rows.append({"event_id": number, "route_id": "5", "is_weekend": False, **when, **what})
+    events = table(spark, EVENTS, rows)
+    study = train_and_evaluate(events, str(tmp_path), Settings(sequence_steps=3))
+    tested, scored = values(study["predictions"]), values(score_events(events, f"{tmp_path}/model"))
+    assert (len(tested), len(scored)) == (2 * 12 - 3, 300 - 3)
+    assert scored[-len(tested) :] == tested
+
+
 def test_a_study_without_samples_reports_nulls(spark, tmp_path):
     tables = train_and_evaluate(table(spark, EVENTS, []), str(tmp_path), learning_curves=True)
     assert values(tables["model_metrics"], "samples", "mae", "rmse", "r2") == [(0, *[None] * 3)] * 2
