@@ -27,6 +27,11 @@ def decode_uri(path: Column) -> Column:
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
+def path_below(uri: Column, depth: int) -> Column:
+    """The plain path that is left of a file URI without its first ``depth`` folders."""
+    return decode_uri(F.regexp_replace(uri, rf"^[^:]+:(//[^/]*)?(/[^/]+){{{depth}}}/", ""))
+
+
 def to_double(text: Column) -> Column:
     """A decimal number, or null for any other text."""
     return F.when(text.rlike(_DECIMAL), text.try_cast("double"))

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stopclock.functions.numeric import clip
 from stopclock.runtime.scratch import materialize
 from stopclock.runtime.session import listed
 
@@ -26,10 +27,6 @@ def frequencies(rows: DataFrame, values: Sequence[Column]) -> DataFrame:
     return filled.groupBy("position", "value").count()
 
 
-def _weighted_mean(value: Column) -> Column:
-    return F.sum(value * F.col("count")) / F.sum("count")
-
-
 def _places(share: float) -> tuple[Column, Column, Column]:
     """A quantile's 0-based place among the sorted values, and the whole places around it."""
     place = (F.col("value_count") - 1) * share
@@ -196,33 +193,36 @@ def correlations(rows: DataFrame, measure: str, context: Sequence[str]) -> DataF
     )
     spread = cells.schema[measure].dataType
     fixed = [F.struct(name, F.lit(0), name, name).cast(spread) for name in context]
-    pair = Window.partitionBy("column_a", "column_b")
-
-    def offset(side: str) -> Column:
-        mean = F.col(f"{side}.mean")
-        return mean - F.sum(mean * F.col("count")).over(pair) / F.sum("count").over(pair)
-
-    def variance(side: str) -> Column:
-        return _weighted_mean(F.col(f"{side}.variance") + F.col(f"{side}_offset") ** 2)
-
-    both_vary = (F.min("a.min") < F.max("a.max")) & (F.min("b.min") < F.max("b.max"))
-    covariance = _weighted_mean(F.col("a_offset") * F.col("b_offset"))
-    pearson = F.try_divide(covariance, F.sqrt(variance("a") * variance("b")))
-    coefficient = F.when(F.col("column_a") == F.col("column_b"), 1.0).otherwise(pearson)
+    by_name = F.map_from_arrays(F.lit(names), F.array(measure, *fixed))
     pairs = ", ".join(f"struct('{a}' AS column_a, '{b}' AS column_b)" for a in names for b in names)
     all_pairs = F.expr(f"inline(array({pairs}))")
-    by_name = F.map_from_arrays(F.lit(names), F.array(measure, *fixed))
     observed = (
         cells.select("count", by_name.alias("by_name"))
         .select("*", all_pairs)
         .selectExpr("*", "by_name[column_a] AS a", "by_name[column_b] AS b")
         .where(F.isnotnull("a.mean") & F.isnotnull("b.mean"))
-        .withColumns({"a_offset": offset("a"), "b_offset": offset("b")})
         .groupBy("column_a", "column_b")
-        .agg(
-            F.sum("count").alias("pair_count"),
-            F.when(both_vary, coefficient).alias("correlation"),
-        )
+        .agg(F.sum("count").alias("pair_count"), _pearson_over_cells().alias("correlation"))
     )
     matrix = rows.sparkSession.range(1, numPartitions=1).select(all_pairs)
     return matrix.join(observed, ["column_a", "column_b"], "left").fillna(0, ["pair_count"])
+
+
+def _pearson_over_cells() -> Column:
+    """The coefficient of the spreads ``a`` and ``b``, of which at most one varies inside a cell."""
+
+    def between_cells(first: str, second: str) -> Column:
+        x, y = F.col(f"{first}.mean"), F.col(f"{second}.mean")
+        return _weighted_mean(x * y) - _weighted_mean(x) * _weighted_mean(y)
+
+    def variance(side: str) -> Column:
+        return between_cells(side, side) + _weighted_mean(F.col(f"{side}.variance"))
+
+    scale = variance("a") * variance("b")
+    pearson = F.when(scale > 0, clip(between_cells("a", "b") / F.sqrt(scale), 1))
+    both_vary = (F.min("a.min") < F.max("a.max")) & (F.min("b.min") < F.max("b.max"))
+    return F.when(both_vary, F.when(F.col("column_a") == F.col("column_b"), 1.0).otherwise(pearson))
+
+
+def _weighted_mean(value: Column) -> Column:
+    return F.sum(value * F.col("count")) / F.sum("count")

@@ -73,10 +73,6 @@ SELECT section, item, {_DELAYS}
 FROM (UNPIVOT items ON COLUMNS(* EXCLUDE (delay_seconds)) INTO NAME section VALUE item) GROUP BY ALL
 """
 
-DELAY_DASHBOARD = f"""{_WITH_MART}
-SELECT date_iso, hour, route_type, {_DELAYS} FROM mart GROUP BY ALL
-"""
-
 DELAY_BY_HOUR = f"{_WITH_MART} SELECT hour, {_DELAYS} FROM mart GROUP BY hour"
 
 DELAY_BY_WEEKDAY = f"""{_WITH_MART}

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from stopclock.functions.text import decode_uri, parent_folder
+from stopclock.functions.text import parent_folder, path_below
 from stopclock.runtime.folders import Folder
 from stopclock.runtime.session import no_rows
 from stopclock.schemas import DOCUMENTS
@@ -102,8 +102,7 @@ class Archive:
 
     def _read_files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         files = reader.text(self.root, wholetext=True, recursiveFileLookup=True)
-        root = rf"^\w+:(//[^/]*)?(/[^/]+){{{Folder(self.spark, self.root).depth()}}}/"
-        path = decode_uri(F.regexp_replace("_metadata.file_path", root, ""))
+        path = path_below(F.col("_metadata.file_path"), Folder(self.spark, self.root).depth())
         return files.select(
             path.alias("path"), F.col("value").alias("body"), parent_folder(path).alias("folder")
         ).where(~F.col("path").startswith(f"{_BUNDLES}/"))

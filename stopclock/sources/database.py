@@ -47,23 +47,29 @@ class Database:
         home = scratch_path(spark).removeprefix("file:")
         spark._jvm.System.setProperty("derby.stream.error.file", f"{home}/derby.log")
         database = cls(f"jdbc:derby:{home}/staging")
-        creation = spark.read.format("jdbc").option("url", f"{database.url};create=true")
-        creation.option("dbtable", "SYSIBM.SYSDUMMY1").load()
+        # Created now, because writers that start side by side would race to do it.
+        database._load(spark, create="true", dbtable="SYSIBM.SYSDUMMY1")
         return database
 
     def replace(self, name: str, rows: DataFrame, schema: Schema) -> None:
-        """Drop and refill a table, with the database's own types for the declared ones."""
+        """Drop and refill a table, with the database's own types for the declared ones.
+
+        A task whose executor is lost just after its commit runs again and doubles its rows, so the
+        load fails unless the table ends up with the right number.
+        """
         slice_number = F.spark_partition_id().alias(_SLICE)
         sliced = rows.coalesce(self.connections).select(*schema, slice_number)
-        writer = sliced.write.format("jdbc").options(batchsize=10_000).options(**self.options)
-        writer = writer.options(url=self.url, dbtable=name, createTableColumnTypes=ddl(schema))
-        writer.mode("overwrite").save()
+        table = {"dbtable": name, "createTableColumnTypes": ddl(schema)}
+        sliced.write.format("jdbc").options(**self._connection(), **table).mode("overwrite").save()
+
+        stored = self._load(rows.sparkSession, query=f"SELECT count(*) AS n FROM {name}").first()[0]
+        if stored != (expected := rows.count()):
+            raise RuntimeError(f"{name} holds {stored} rows instead of {expected}; load it again")
 
     def read(self, spark: SparkSession, name: str, schema: Schema) -> DataFrame:
         """Read a table that :meth:`replace` wrote, over all connections at once."""
-        reader = spark.read.format("jdbc").options(fetchsize=10_000).options(**self.options)
-        slices = reader.options(
-            url=self.url,
+        slices = self._load(
+            spark,
             dbtable=name,
             preferTimestampNTZ=True,
             partitionColumn=_SLICE,
@@ -71,4 +77,10 @@ class Database:
             upperBound=self.connections,
             numPartitions=self.connections,
         )
-        return slices.load().select(*schema)
+        return slices.select(*schema)
+
+    def _connection(self) -> dict[str, str]:
+        return {"batchsize": "10000", "fetchsize": "10000", **self.options, "url": self.url}
+
+    def _load(self, spark: SparkSession, **source: object) -> DataFrame:
+        return spark.read.format("jdbc").options(**self._connection(), **source).load()

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopclock.functions.text import decode_uri, parent_folder
+from stopclock.functions.text import decode_uri, parent_folder, path_below
+from stopclock.runtime.folders import Folder
 from stopclock.runtime.scratch import materialize
 from stopclock.schemas import FEED_FILES
 
@@ -20,12 +21,14 @@ def read_feed_folders(spark: SparkSession, root: str) -> DataFrame:
     ``line_no`` grows along each file, with gaps: it is the byte offset of the split plus the row's
     place in its task, and a task reads fewer rows than a split has bytes.
     """
-    names = ",".join(["feed_info", *FEED_FILES])
-    files = spark.read.text(f"{root}/*/{{{names}}}.txt")
+    pattern = "{" + ",".join(["feed_info", *FEED_FILES]) + "}.txt"
+    files = spark.read.text(root, recursiveFileLookup=True, pathGlobFilter=pattern)
+    uri = F.col("_metadata.file_path")
+    is_in_feed_folder = F.size(F.split(path_below(uri, Folder(spark, root).depth()), "/")) == 2
     place_in_task = F.monotonically_increasing_id() % (1 << 33)
     return materialize(
-        files.select(
-            decode_uri(parent_folder(F.col("_metadata.file_path"))).alias("feed_dir"),
+        files.where(is_in_feed_folder).select(
+            decode_uri(parent_folder(uri)).alias("feed_dir"),
             F.col("_metadata.file_name").alias("file_name"),
             (F.col("_metadata.file_block_start") + place_in_task).alias("line_no"),
             F.col("value").alias("line_text"),

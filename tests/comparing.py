@@ -8,7 +8,6 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
 
 from stopclock.sources.dataset import TABLES
 
@@ -36,9 +35,8 @@ def _sorted(table: pa.Table) -> pa.Table:
     return table.sort_by([(column.name, "ascending") for column in flat])
 
 
-def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Names, types and values must agree, in any row order and up to floating-point noise."""
-    actual = result.toArrow()
     layouts = [[(c.name, _plain(c.type)) for c in table.schema] for table in (actual, expected)]
     assert layouts[0] == layouts[1], f"columns differ: {set(layouts[0]) ^ set(layouts[1])}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"

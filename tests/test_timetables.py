@@ -59,7 +59,8 @@ def test_each_file_is_read_by_its_own_header(spark):
 def test_lines_keep_their_order_when_a_file_is_read_in_many_splits(spark, tmp_path):
     lines = ["stop_id", *(f"{number:05d}" for number in range(3000))]
     files = {"ő 1/stops.txt": "\r\n".join(lines), "ő 1/trips.txt": "x\n" * 900}
-    write_files(tmp_path, files | {"ő 1/other.txt": "x"})
+    ignored = dict.fromkeys(["ő 1/other.txt", "ő 1/old/stops.txt", "stops.txt"], "x")
+    write_files(tmp_path, files | ignored)
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 2048)
     session.conf.set("spark.sql.files.openCostInBytes", 0)
