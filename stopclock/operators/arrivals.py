@@ -2,40 +2,22 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopclock.functions import clock
-from stopclock.functions.geo import EARTH_RADIUS_M, haversine_m
 from stopclock.functions.text import strip_agency_prefix
-from stopclock.operators.ranking import first_per_key
-from stopclock.runtime.session import listed
+from stopclock.operators import proximity
 from stopclock.schemas import ARRIVAL_KEY, ARRIVALS, REJECTED_ARRIVALS
 from stopclock.settings import DEFAULTS, Settings
 
 NO_WEATHER, UNKNOWN_ROUTE = "no_weather", "unknown_route"
 
-FUNNEL_STAGES = [
-    "staged",
-    "clean",
-    "with_feed",
-    "candidates",
-    "within_radius",
-    "scheduled",
-    "arrivals",
-    "with_weather",
-    "loaded",
-]
-
 # The order in which the sightings of one scheduled visit compete; the first is the arrival.
-_SIGHTING_ORDER = ["distance_m", "actual_time", "vehicle_id", "route_id", "lat", "lon", "status"]
-
-# A band of latitude is this many times as wide as the reach of a stop, so few stops touch two.
-_BAND_WIDTH_IN_REACHES = 20
+SIGHTING_ORDER = ["distance_m", "actual_time", "vehicle_id", "route_id", "lat", "lon", "status"]
 
 
 class Timetables(NamedTuple):
@@ -53,17 +35,13 @@ class Timetables(NamedTuple):
         return self._replace(stops=stops, stop_times=stop_times)
 
 
-def _is_usable() -> Column:
-    is_located = (F.col("lat") != 0) & (F.col("lon") != 0)
-    return is_located & (F.col("trip_id") != "") & F.isnotnull("route_id")
-
-
 def clean_observations(positions: DataFrame) -> DataFrame:
     """The positions that have a place, a trip and a route, with ids as timetables spell them.
 
     A position without a service date takes the date of its timestamp.
     """
-    return positions.where(_is_usable()).select(
+    is_located = (F.col("lat") != 0) & (F.col("lon") != 0)
+    return positions.where(is_located & (F.col("trip_id") != "") & F.isnotnull("route_id")).select(
         "vehicle_id",
         strip_agency_prefix(F.col("trip_id")).alias("trip_id"),
         strip_agency_prefix(F.col("route_id")).alias("route_id"),
@@ -91,6 +69,10 @@ def feed_calendar(feeds: DataFrame) -> DataFrame:
     )
 
 
+def _with_feed(observations: DataFrame, timetables: Timetables) -> DataFrame:
+    return observations.join(feed_calendar(timetables.feeds), "service_date")
+
+
 def feed_coverage(observations: DataFrame, feeds: DataFrame) -> DataFrame:
     """Observations per service date, with the feed in force, or nulls where there is none."""
     days = observations.groupBy("service_date").agg(F.count("*").alias("observations"))
@@ -114,7 +96,7 @@ def unmatched_trips(observations: DataFrame, timetables: Timetables) -> DataFram
     """The observed trips that have no stop times in the feed in force, and so can give no fact."""
     scheduled = timetables.stop_times.select("feed_id", "trip_id").distinct()
     return (
-        observations.join(feed_calendar(timetables.feeds), "service_date")
+        _with_feed(observations, timetables)
         .groupBy("feed_id", "trip_id")
         .agg(
             F.count("*").alias("observations"),
@@ -125,43 +107,6 @@ def unmatched_trips(observations: DataFrame, timetables: Timetables) -> DataFram
     )
 
 
-def _near_their_stops(
-    observations: DataFrame, timetables: Timetables, settings: Settings, reach_degrees: float
-) -> DataFrame:
-    """Pair observations with the stop times of their trip whose stop has them in its box.
-
-    Rows meet by feed, trip and band of latitude. The bands spread a heavily observed trip over
-    several tasks, and a position meets only a few of its trip's stops. A stop is listed in every
-    band within ``reach_degrees`` of it, so only pairs that lie farther apart can be missed.
-
-    The three are joined as one hash, because Spark sorts a single number twice as fast. Feed and
-    trip are then compared exactly, with ``between`` so that they do not become sort keys again.
-    """
-    reach = reach_degrees * 1.001
-
-    def band(lat: Column) -> Column:
-        return F.floor(lat / (reach * _BAND_WIDTH_IN_REACHES))
-
-    lat, lon, stop_lat, stop_lon = map(F.col, ("lat", "lon", "stop_lat", "stop_lon"))
-    bands = F.explode(F.sequence(band(stop_lat - reach), band(stop_lat + reach)))
-    banded_stops = timetables.stops.withColumn("band", bands)
-    visits = (
-        timetables.stop_times.join(banded_stops, ["stop_id", "feed_id"])
-        .withColumn("meeting", F.xxhash64("feed_id", "trip_id", "band"))
-        .withColumnsRenamed({"feed_id": "stop_feed", "trip_id": "stop_trip"})
-    )
-    return (
-        observations.join(feed_calendar(timetables.feeds), "service_date")
-        .withColumn("meeting", F.xxhash64("feed_id", "trip_id", band(lat)))
-        .join(visits, "meeting")
-        .where(F.abs(lat - stop_lat) < settings.box_lat_degrees)
-        .where(F.abs(lon - stop_lon) < settings.box_lon_degrees)
-        .where("feed_id BETWEEN stop_feed AND stop_feed")
-        .where("trip_id BETWEEN stop_trip AND stop_trip")
-        .withColumn("distance_m", haversine_m(lat, lon, stop_lat, stop_lon))
-    )
-
-
 def stop_candidates(
     observations: DataFrame, timetables: Timetables, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -170,7 +115,8 @@ def stop_candidates(
     Only the feed in force on the service date is used. Time and stop order play no part, and
     repeated rows on any side multiply.
     """
-    return _near_their_stops(observations, timetables, settings, settings.box_lat_degrees).select(
+    sides = _with_feed(observations, timetables), timetables.stop_times, timetables.stops
+    return proximity.near_their_stops(*sides, settings, settings.box_lat_degrees).select(
         "feed_id",
         "vehicle_id",
         "trip_id",
@@ -198,14 +144,14 @@ def sightings(
         "feed_id", "trip_id", "stop_id", clock.timetable_seconds(time).alias("due")
     )
     stops = timetables.stops.select("feed_id", "stop_id", "stop_lat", "stop_lon")
-    distinct = timetables._replace(stops=stops.distinct(), stop_times=stop_times.distinct())
-    radius_degrees = math.degrees(settings.arrival_radius_m / EARTH_RADIUS_M)
+    nearby = proximity.near_any_stop(_with_feed(observations, timetables), stops, settings)
+    reach = proximity.radius_in_degrees(settings)
     return (
-        _near_their_stops(observations, distinct, settings, radius_degrees)
+        proximity.near_their_stops(nearby, stop_times.distinct(), stops.distinct(), settings, reach)
         .where(F.col("distance_m") < settings.arrival_radius_m)
         .withColumn("scheduled_time", clock.after_midnight(F.col("service_date"), F.col("due")))
         .withColumnRenamed("timestamp", "actual_time")
-        .select(*ARRIVAL_KEY, *_SIGHTING_ORDER)
+        .select(*ARRIVAL_KEY, *SIGHTING_ORDER)
     )
 
 
@@ -215,7 +161,7 @@ def closest_sightings(seen: DataFrame) -> DataFrame:
     Spark applies the rank limit before the shuffle as well, so a hot visit sends one row per task.
     """
     visit = Window.partitionBy(F.xxhash64(*ARRIVAL_KEY), *ARRIVAL_KEY)
-    rank = F.row_number().over(visit.orderBy(*map(F.asc_nulls_last, _SIGHTING_ORDER)))
+    rank = F.row_number().over(visit.orderBy(*map(F.asc_nulls_last, SIGHTING_ORDER)))
     delay = clock.delay_seconds(F.col("actual_time"), F.col("scheduled_time"))
     closest = seen.withColumn("rank", rank).where(F.col("rank") == 1)
     return closest.withColumn("delay_seconds", delay).select(*ARRIVALS, "distance_m")
@@ -253,60 +199,3 @@ def accepted_arrivals(screened: DataFrame) -> DataFrame:
 def rejected_arrivals(screened: DataFrame) -> DataFrame:
     """The screened arrivals that lack weather or run on an unknown route."""
     return screened.where(F.isnotnull("reason")).select(*REJECTED_ARRIVALS)
-
-
-def load_funnel(
-    positions: DataFrame,
-    timetables: Timetables,
-    dim_weather: DataFrame,
-    dim_route: DataFrame,
-    settings: Settings = DEFAULTS,
-) -> DataFrame:
-    """The number of rows at each of the nine stages from staged positions to loaded facts.
-
-    The large join runs once: its counts travel with the closest candidate of each visit, and the
-    candidates that are no sightings share one null visit.
-    """
-    observations = clean_observations(positions)
-    with_feed = F.when(F.isnotnull("feed_id"), F.col("observations"))
-    cleaning = feed_coverage(observations, timetables.feeds).agg(
-        F.sum("observations").alias("clean"), F.sum(with_feed).alias("with_feed")
-    )
-
-    is_near = F.col("distance_m") < settings.arrival_radius_m
-    time = F.col("arrival_time")
-    due = F.when(is_near & clock.is_timetable_time(time), clock.timetable_seconds(time))
-    is_sighting = F.isnotnull("scheduled_time")
-    # Later ties cannot change an arrival's hour or route, which is all that screening looks at.
-    deciding = _SIGHTING_ORDER[: _SIGHTING_ORDER.index("route_id") + 1]
-    candidates = (
-        stop_candidates(observations, timetables, settings)
-        .withColumn("scheduled_time", clock.after_midnight(F.col("service_date"), due))
-        .withColumnRenamed("timestamp", "actual_time")
-        .select(
-            *(F.when(is_sighting, F.col(c)).alias(c) for c in (*ARRIVAL_KEY, *deciding)),
-            is_near.alias("is_near"),
-        )
-    )
-    visits = first_per_key(
-        candidates, ARRIVAL_KEY, deciding, pairs=F.count("*"), near=F.count_if("is_near")
-    )
-    has_weather = ~F.col("reason").eqNullSafe(NO_WEATHER)
-    matching = screen_arrivals(visits, dim_weather, dim_route).agg(
-        F.sum("pairs").alias("candidates"),
-        F.sum("near").alias("within_radius"),
-        F.sum(F.when(is_sighting, F.col("pairs"))).alias("scheduled"),
-        F.count_if(is_sighting).alias("arrivals"),
-        F.count_if(is_sighting & has_weather).alias("with_weather"),
-        F.count_if(is_sighting & F.isnull("reason")).alias("loaded"),
-    )
-
-    staged, cleaned, matched = (
-        totals.unpivot([], totals.columns, "stage", "row_count")
-        for totals in (positions.agg(F.count("*").alias("staged")), cleaning, matching)
-    )
-    return (
-        listed(positions.sparkSession, "stage", FUNNEL_STAGES)
-        .join(staged.union(cleaned).union(matched), "stage")
-        .selectExpr("position + 1 AS step", "stage", "zeroifnull(row_count) AS row_count")
-    )

@@ -7,15 +7,13 @@ also receives the rows just before it, and so can form all its windows alone.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopclock.functions.numeric import clip
 from stopclock.operators.features import SOURCE_COLUMNS, TRAIN, Encoding, Scope
 from stopclock.operators.ranking import numbered
+from stopclock.runtime.scratch import materialize
 from stopclock.settings import DEFAULTS, Settings
 
 BLOCK_ROWS = 2048
@@ -25,46 +23,9 @@ _ORDER = ["scheduled_time", "trip_id", "stop_id", "event_id"]
 _SAMPLE = ["event_id", "split", "route_id", "label"]
 
 
-def in_sequence_order(events: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """Number labelled events by route, split and scheduled time, carrying ``columns`` along."""
-    return numbered(events, [*_GROUP, *_ORDER], [*_SAMPLE, *columns])
-
-
-@dataclass(frozen=True)
-class _Blocks:
-    steps: int
-    size: int
-
-    def _of(self, row_index: Column) -> Column:
-        return F.floor(row_index / self.size)
-
-    def spread(self, ordered: DataFrame) -> DataFrame:
-        """Send each row to its own block and to the later ones whose windows reach back to it."""
-        row_index = F.col("row_index")
-        blocks = F.sequence(self._of(row_index), self._of(row_index + self.steps))
-        return ordered.withColumn("block", F.explode(blocks)).repartition("block")
-
-    def windows(self, spread: DataFrame, **columns: str) -> DataFrame:
-        """Keep the rows with a full window before them, and list ``columns`` of that window."""
-        earlier = Window.partitionBy("block", *_GROUP).orderBy("row_index")
-        lags = range(self.steps, 0, -1)
-        lists = {
-            name: F.array(*(F.lag(column, lag).over(earlier) for lag in lags))
-            for name, column in columns.items()
-        }
-        is_own = F.col("block") == self._of(F.col("row_index"))
-        return (
-            spread.withColumns({"place": F.row_number().over(earlier), **lists})
-            .where(is_own & (F.col("place") > self.steps))
-            .select(*_SAMPLE, *columns)
-            .withColumn("label", F.col("label").cast("float"))
-        )
-
-
-def sequence_labels(ordered: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The samples of :func:`route_sequences` without their windows."""
-    blocks = _Blocks(settings.sequence_steps, BLOCK_ROWS)
-    return blocks.windows(blocks.spread(ordered))
+def in_sequence_order(labelled: DataFrame) -> DataFrame:
+    """Number labelled events by route, split and scheduled time."""
+    return numbered(labelled, [*_GROUP, *_ORDER], [*_SAMPLE, *SOURCE_COLUMNS])
 
 
 def route_sequences(
@@ -78,9 +39,34 @@ def route_sequences(
     A window holds no delay and nothing of the labelled event, and never crosses a route or a split.
     Vectors are built after the shuffle, so only the narrow source columns travel.
     """
-    blocks = _Blocks(settings.sequence_steps, block_rows)
-    encoded = encoding.with_vector(blocks.spread(ordered))
-    return blocks.windows(encoded, window_event_ids="event_id", features="vector")
+    steps = settings.sequence_steps
+    own_block, last_block = (F.floor((F.col("row_index") + n) / block_rows) for n in (0, steps))
+    blocks = ordered.withColumn("block", F.explode(F.sequence(own_block, last_block)))
+    in_block = Window.partitionBy("block", *_GROUP).orderBy("row_index")
+
+    def window_of(column: str) -> Column:
+        return F.array(*(F.lag(column, lag).over(in_block) for lag in range(steps, 0, -1)))
+
+    windows = {"window_event_ids": window_of("event_id"), "features": window_of("vector")}
+    return (
+        encoding.with_vector(blocks.repartition("block"))
+        .withColumns({"place": F.row_number().over(in_block), **windows})
+        .where((F.col("block") == own_block) & (F.col("place") > steps))
+        .withColumn("label", F.col("label").cast("float"))
+        .select(*_SAMPLE, *windows)
+    )
+
+
+def sequence_labels(labelled: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The samples of :func:`route_sequences` without their windows, and so without its shuffles.
+
+    They are all events but the first few of each route and split. Spark applies the rank limit
+    before the shuffle too, so a busy route sends only a few rows per task.
+    """
+    place = F.row_number().over(Window.partitionBy(*_GROUP).orderBy(*_ORDER))
+    opening = labelled.withColumn("place", place).where(F.col("place") <= settings.sequence_steps)
+    skipped = materialize(opening.select("event_id"))
+    return labelled.join(skipped, "event_id", "left_anti").select(*_SAMPLE)
 
 
 def training_samples(
@@ -88,7 +74,7 @@ def training_samples(
 ) -> tuple[DataFrame, Encoding]:
     """From mart rows to the samples of all three splits, and the encoding fitted for them."""
     scope = Scope.of(events, settings)
-    ordered = in_sequence_order(scope.labelled(events), SOURCE_COLUMNS)
+    ordered = in_sequence_order(scope.labelled(events))
     encoding = Encoding.fit(ordered.where(F.col("split") == TRAIN), scope.indicators)
     return route_sequences(ordered, encoding, settings), encoding
 
@@ -99,4 +85,4 @@ def scoring_samples(
     """The samples of any mart rows under an existing encoding. Labels may be null."""
     label = clip(F.col("delay_seconds"), settings.clip_seconds)
     unsplit = events.withColumns({"split": F.lit("scoring"), "label": label})
-    return route_sequences(in_sequence_order(unsplit, SOURCE_COLUMNS), encoding, settings)
+    return route_sequences(in_sequence_order(unsplit), encoding, settings)

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopclock.operators import arrivals, dimensions, mart, reports
+from stopclock.operators import arrivals, dimensions, funnel, mart, reports
 from stopclock.operators.merge import ACTION, INSERTED
 from stopclock.operators.snapshots import stage_weather
 from stopclock.plans import elt
@@ -76,7 +76,7 @@ def load_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows at each stage from staged positions to loaded facts."""
     data = Dataset(spark, data_dir)
     lookups = data.dim_weather(), data.dim_route()
-    return arrivals.load_funnel(data["stg_vehicles"], data.timetables(), *lookups)
+    return funnel.load_funnel(data["stg_vehicles"], data.timetables(), *lookups)
 
 
 def top_delayed_routes_from_positions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,8 +61,7 @@ def route_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the mean training delay predicts the test days."""
-    ordered = sequences.in_sequence_order(_labelled(spark, data_dir))
-    return evaluation.mean_baseline(sequences.sequence_labels(ordered))
+    return evaluation.mean_baseline(sequences.sequence_labels(_labelled(spark, data_dir)))
 
 
 def fit_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:

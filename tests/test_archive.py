@@ -125,6 +125,9 @@ def test_backfilled_documents_are_staged_like_landed_ones(spark, vehicles, weath
 
 def test_a_recent_run_visits_only_the_latest_folders(spark, vehicles, weather):
     land(vehicles, "10-06 12:00:00", "10-07 12:00:00", "10-08 12:00:00", "10-09 12:00:00")
+    # Made up for the test: not gzip at all, so the run would fail if it opened this file.
+    write_files(vehicles.root, {"2025-10-06/unopened.json.gz": "plain"})
+    assert vehicles.documents(["2025-10-07"]).count() == 1
     readings = history(spark, reading(0, 1.0))
     report = backfill_weather(vehicles, weather, readings, days_back=1, as_of=on("10-08"))
     assert values(report.outcomes, "local_date") == [on("10-07"), on("10-08")]

@@ -6,7 +6,7 @@ from datetime import timedelta
 
 import pytest
 
-from stopclock.operators import arrivals, dimensions
+from stopclock.operators import arrivals, dimensions, funnel
 from stopclock.plans.mart import check_integrity, stored_tables
 from stopclock.plans.warehouse import WarehouseReport, build_warehouse
 from stopclock.schemas import ARRIVAL_KEY, FACT_HISTORY, FEEDS, POSITIONS, STAGING, WEATHER
@@ -86,7 +86,9 @@ def test_equally_close_positions_are_ranked_by_time_and_then_vehicle(spark):
     assert values(found, "vehicle_id", "delay_seconds") == [("B", 60)]
 
 
-@pytest.mark.parametrize(("latitude", "radius"), [(47.5, 50), (-0.01, 50), (-84.0, 400)])
+@pytest.mark.parametrize(
+    ("latitude", "radius"), [(47.5, 50), (-0.01, 50), (-70.0, 30), (-84.0, 400)]
+)
 def test_matching_agrees_with_brute_force(spark, latitude, radius):
     draw = random.Random(4)
     stops = [(f"s{n}", latitude + n * 0.0007, 19 + draw.uniform(0, 0.002)) for n in range(80)]
@@ -143,8 +145,8 @@ def test_the_funnel_counts_every_stage(spark):
     weather = table(spark, WEATHER, [(at("10-06 08:00"),), (at("10-07 08:00"),)])
     lookups = dimensions.dim_weather(weather), dimensions.dim_route(plan.routes, plan.feeds)
     for rows, counts in ((positions, [7, 6, 5, 15, 12, 8, 3, 2, 1]), ([], [0] * 9)):
-        funnel = arrivals.load_funnel(table(spark, POSITIONS, rows), plan, *lookups)
-        assert values(funnel) == list(zip(range(1, 10), arrivals.FUNNEL_STAGES, counts))
+        found = funnel.load_funnel(table(spark, POSITIONS, rows), plan, *lookups)
+        assert values(found) == list(zip(range(1, 10), funnel.STAGES, counts))
 
 
 def test_a_rerun_revises_and_admits_facts_but_keeps_their_identity(spark, warehouse):

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stopclock.operators import evaluation, model, sequences
-from stopclock.operators.features import CONTINUOUS, NUMERIC, SOURCE_COLUMNS, Encoding, Scope
+from stopclock.operators.features import CONTINUOUS, NUMERIC, Encoding, Scope
 from stopclock.plans.prediction import score_events, train_and_evaluate
 from stopclock.schemas import MART
 from stopclock.settings import Settings
@@ -87,7 +87,7 @@ def test_windows_agree_with_brute_force_across_ranges_and_blocks(spark):
     ]
     names = "route_id split scheduled_time trip_id stop_id event_id label temp".split()
     labelled = table(session, LABELLED, [dict(zip(names, event)) for event in events])
-    ordered = sequences.in_sequence_order(labelled, SOURCE_COLUMNS)
+    ordered = sequences.in_sequence_order(labelled)
 
     expected = []
     for _, group in groupby(sorted(events), key=lambda event: event[:2]):
@@ -101,6 +101,8 @@ def test_windows_agree_with_brute_force_across_ranges_and_blocks(spark):
         samples = sequences.route_sequences(ordered, UNSCALED, block_rows=block_rows)
         found = samples.withColumn("temps", temps)
         assert values(found, "event_id", "label", "window_event_ids", "temps") == sorted(expected)
+    labels = sequences.sequence_labels(labelled)
+    assert values(labels, "event_id", "label") == sorted(sample[:2] for sample in expected)
 
 
 def test_the_model_finds_a_planted_signal_and_survives_saving(spark, tmp_path):
