@@ -32,11 +32,6 @@ def wall_clock(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def latest_first(moment: Column) -> Column:
-    """A value that sorts ascending as ``moment`` sorts descending."""
-    return wall_clock(EPOCH) - moment
-
-
 def seconds_between(start: Column, end: Column) -> Column:
     """Signed wall-clock seconds as an exact decimal."""
     return (end - start).cast("decimal(18,6)")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stopclock.functions import clock
 from stopclock.functions.labels import location_type_label, route_type_label
-from stopclock.operators.ranking import first_per_key
+from stopclock.operators.ranking import first_per_key, latest_first
 from stopclock.schemas import DIM_TIME, DIM_VEHICLE, DIM_WEATHER
 from stopclock.settings import DEFAULTS, Settings
 
@@ -100,7 +100,7 @@ def dim_vehicle(positions: DataFrame) -> DataFrame:
     reports = positions.where(F.isnotnull("vehicle_id")).select(VEHICLE_REPORT)
     if not reports.isStreaming:
         reports = _without_outdated_reports(reports)
-    order = [clock.latest_first(F.col("timestamp")), *VEHICLE_ATTRIBUTES]
+    order = [latest_first("timestamp"), *VEHICLE_ATTRIBUTES]
     latest = first_per_key(reports, ["vehicle_id"], order)
     return latest.withColumn("id", vehicle_key(F.col("vehicle_id"))).select(*DIM_VEHICLE)
 
@@ -108,7 +108,7 @@ def dim_vehicle(positions: DataFrame) -> DataFrame:
 def _from_latest_feed(rows: DataFrame, feeds: DataFrame, key: str, values: list[str]) -> DataFrame:
     loads = feeds.select(F.col("id").alias("feed_id"), "loaded_at")
     listed = rows.where(F.isnotnull(key)).select("feed_id", key, *values).join(loads, "feed_id")
-    order = [clock.latest_first(F.col("loaded_at")), -F.col("feed_id"), *values]
+    order = [latest_first("loaded_at"), "-feed_id", *values]
     return first_per_key(listed, [key], order)
 
 

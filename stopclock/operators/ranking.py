@@ -14,24 +14,28 @@ from stopclock.runtime.scratch import materialize
 _ROW_BITS = 33
 
 
+def latest_first(column: str) -> str:
+    """An order term that sorts ascending as the timestamps in ``column`` sort descending."""
+    return f"TIMESTAMP_NTZ '1970-01-01' - `{column}`"
+
+
 def first_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], **totals: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column
 ) -> DataFrame:
-    """Keep each key's first row in ascending ``order``, nulls last, and add the key's ``totals``.
+    """Keep each key's first row by the SQL terms in ``order``, nulls last, and add its ``totals``.
 
     This is an aggregate rather than a window: every task reduces its share of a key to one row
     before the shuffle, however hot the key, and it works on streams too.
     """
-    terms = [F.col(term) if isinstance(term, str) else term for term in order]
-    rank = F.struct(*(part for term in terms for part in (term.isNull(), term)))
-    values = F.struct(*(name for name in rows.columns if name not in keys))
+    rank = ", ".join(f"({term}) IS NULL, {term}" for term in order)
+    values = ", ".join(f"`{name}`" for name in rows.columns if name not in keys)
     # Spark sorts by the first eight bytes of the grouping key, which many text ids have in common.
-    sort_prefix = F.xxhash64(*keys).alias("sort_prefix")
-    first = rows.groupBy(sort_prefix, *keys).agg(
-        F.min_by(values, rank).alias("first"),
+    grouped = rows.groupBy(F.xxhash64(*keys), *keys).agg(
+        F.expr(f"min_by(struct({values}), struct({rank})) AS winner"),
         *(total.alias(name) for name, total in totals.items()),
     )
-    return first.select(*keys, "first.*", *totals).select(*rows.columns, *totals)
+    columns = (f"`{name}`" if name in keys else f"winner.`{name}`" for name in rows.columns)
+    return grouped.selectExpr(*columns, *totals)
 
 
 def rank_in_report(*order: str | Column) -> Column:

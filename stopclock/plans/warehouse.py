@@ -14,6 +14,7 @@ from stopclock.operators.arrivals import NO_WEATHER, UNKNOWN_ROUTE, Timetables
 from stopclock.plans.timetables import refresh_network
 from stopclock.runtime.scratch import materialized
 from stopclock.runtime.session import side_by_side
+from stopclock.settings import Settings
 from stopclock.sources.layers import Warehouse
 
 log = logging.getLogger(__name__)
@@ -21,13 +22,14 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class WarehouseReport:
-    """How many rows a load saw at each stage. The last three add up to the inferred arrivals."""
+    """How many rows a load saw at each stage. Facts outside the calendar miss the mart."""
 
     observations: int
     observations_without_feed: int
     arrivals_without_weather: int
     arrivals_on_unknown_routes: int
     facts: int
+    facts_outside_calendar: int
 
 
 def observations_per_feed(observations: DataFrame, feeds: DataFrame) -> dict[int | None, int]:
@@ -36,6 +38,17 @@ def observations_per_feed(observations: DataFrame, feeds: DataFrame) -> dict[int
     return dict(coverage.groupBy("feed_id").agg(F.sum("observations")).collect())
 
 
+def _count_outcomes(screened: DataFrame, settings: Settings) -> dict[str, int]:
+    reason, is_listed = F.col("reason"), dimensions.in_calendar(F.col("actual_time"), settings)
+    counts = screened.agg(
+        F.count_if(reason == NO_WEATHER).alias("arrivals_without_weather"),
+        F.count_if(reason == UNKNOWN_ROUTE).alias("arrivals_on_unknown_routes"),
+        F.count_if(reason.isNull()).alias("facts"),
+        F.count_if(reason.isNull() & ~is_listed).alias("facts_outside_calendar"),
+    )
+    return counts.first().asDict()
+
+
 def build_warehouse(
     positions: DataFrame, weather: DataFrame, timetables: Timetables, warehouse: Warehouse
 ) -> WarehouseReport:
@@ -59,20 +72,14 @@ def build_warehouse(
     inferred = arrivals.stop_arrivals(observations, in_force, warehouse.settings)
     hours, routes = warehouse.dim_weather.read(), warehouse.dim_route.read()
     with materialized(arrivals.screen_arrivals(inferred, hours, routes)) as screened:
-        *_, per_reason = side_by_side(
+        *_, outcomes = side_by_side(
             spark,
             partial(warehouse.upsert_facts, arrivals.accepted_arrivals(screened)),
             partial(warehouse.rejected.replace, arrivals.rejected_arrivals(screened)),
-            lambda: dict(screened.groupBy("reason").count().collect()),
+            partial(_count_outcomes, screened, warehouse.settings),
         )
 
-    report = WarehouseReport(
-        observations=sum(per_feed.values()),
-        observations_without_feed=per_feed.get(None, 0),
-        arrivals_without_weather=per_reason.get(NO_WEATHER, 0),
-        arrivals_on_unknown_routes=per_reason.get(UNKNOWN_ROUTE, 0),
-        facts=per_reason.get(None, 0),
-    )
-    has_losses = None in per_feed or any(reason for reason in per_reason)
+    report = WarehouseReport(sum(per_feed.values()), per_feed.get(None, 0), **outcomes)
+    has_losses = None in per_feed or sum(outcomes.values()) > report.facts
     log.log(logging.WARNING if has_losses else logging.INFO, "%s", report)
     return report

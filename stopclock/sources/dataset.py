@@ -25,7 +25,7 @@ TABLES: dict[str, schemas.Schema] = {
     "fact_history": schemas.FACT_HISTORY,
 }
 
-# A dimension is never larger than its staged table, so up to this size it is safe to broadcast.
+# A dimension has no more rows than its staged table, so the size of that table bounds a broadcast.
 BROADCAST_SOURCE_BYTES = 8 * 1024 * 1024
 
 

@@ -80,7 +80,8 @@ def test_adding_polls_doubles_none_and_ignores_what_a_stopped_job_left(spark, ve
 def test_the_nearest_reading_of_the_same_day_is_taken(spark, vehicles, weather):
     times = ["10:59:59", "11:00:00", "12:30:00", "12:31:00", "13:00:00"]
     land(vehicles, *(f"10-06 {time}" for time in times), "10-07 00:00:00", "10-08 12:00:00")
-    write_files(weather.root, {"2025-10-06/weather_13-00-00.json": "made-up damaged file"})
+    # This damaged file is made up for the test.
+    write_files(weather.root, {"2025-10-06/weather_13-00-00.json": "<html>"})
     late_evening = reading(12 * 3600 - 60, 4.0)
     readings = history(spark, reading(None, 0.0), reading(3600, 1.0), reading(0, 2.0), late_evening)
 

@@ -11,6 +11,7 @@ from stopclock.plans.mart import check_integrity, stored_tables
 from stopclock.plans.warehouse import WarehouseReport, build_warehouse
 from stopclock.schemas import ARRIVAL_KEY, FACT_HISTORY, FEEDS, POSITIONS, STAGING, WEATHER
 from stopclock.settings import Settings
+from stopclock.sources.layers import Warehouse
 from tests.building import at, on, position, table, timetables, values
 
 
@@ -161,12 +162,12 @@ def test_a_rerun_revises_and_admits_facts_but_keeps_their_identity(spark, wareho
         position("10-08 08:03", 47.5002, route_id="AG_unknown"),
         position(None, 47.5002),
     ]
-    assert load(first, ["10-06", "10-08"]) == WarehouseReport(4, 1, 1, 1, 1)
+    assert load(first, ["10-06", "10-08"]) == WarehouseReport(4, 1, 1, 1, 1, 0)
     assert values(warehouse.rejected.read(), "reason") == ["no_weather", "unknown_route"]
     (first_id,) = values(warehouse.facts.read(), "id")
 
     closer = position("10-06 08:04:10", 47.5001, vehicle_id="AG_V2")
-    assert load([*first, closer], ["10-07"]) == WarehouseReport(5, 1, 0, 1, 2)
+    assert load([*first, closer], ["10-07"]) == WarehouseReport(5, 1, 0, 1, 2, 0)
     facts = warehouse.resolved_facts()
     assert values(facts, "time_minute", "weather_hour", "vehicle_id", "delay_seconds") == [
         (at("10-06 08:04"), at("10-06 08:00"), "AG_V1", 250),
@@ -178,6 +179,20 @@ def test_a_rerun_revises_and_admits_facts_but_keeps_their_identity(spark, wareho
         warehouse.import_facts(table(spark, FACT_HISTORY, []))
 
 
+def test_a_fact_beyond_the_calendar_is_reported_and_shown_once_that_is_extended(spark, warehouse):
+    settings = Settings(start_year=2024, end_year=2024)
+    positions = table(spark, POSITIONS, [position("10-06 08:01", 47.5)])
+    inputs = positions, table(spark, WEATHER, [(at("10-06 08:00"),)]), timetables(spark)
+    outdated = Warehouse(spark, warehouse.root, settings)
+    assert build_warehouse(*inputs, outdated).facts_outside_calendar == 1
+    assert values(outdated.resolved_facts(), "time_minute") == [None]
+    assert outdated.analytics_master().isEmpty()
+
+    assert build_warehouse(*inputs, warehouse).facts_outside_calendar == 0
+    assert values(warehouse.resolved_facts(), "time_minute") == [at("10-06 08:01")]
+    assert values(warehouse.analytics_master(), "delay_seconds") == [60]
+
+
 def test_every_integrity_rule_finds_its_violations(spark, staging, warehouse, tmp_path):
     visit = ("trip", "gone", at("10-06 08:00"))
     facts = [(1, *visit, "gone", "gone", at("10-06 08:00").replace(year=2024)), (2, *visit)]

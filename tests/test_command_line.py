@@ -1,11 +1,18 @@
 """A hand-worked week, from real JSON and CSV files through the command line to the reports."""
 
+import re
+import shutil
+from datetime import timedelta
+
 import pytest
 
+from stopclock import schemas
 from stopclock.cli import main
-from stopclock.schemas import WEATHER_HISTORY
+from stopclock.operators.dimensions import dim_weather
+from stopclock.schemas import STAGING
+from stopclock.sources.database import URL_SETTING, Database
 from stopclock.sources.layers import Staging, Warehouse
-from tests.building import on, table, values, vehicle_body, weather_body, write_files
+from tests.building import at, on, table, values, vehicle_body, weather_body, write_files
 
 NETWORK = {
     "stops.txt": "stop_id,stop_lat,stop_lon\nsouth,47.5,19.05\nnorth,47.51,19.05\n",
@@ -128,10 +135,48 @@ def test_the_stream_equals_the_batch_and_a_backfill_admits_the_waiting_fact(spar
     assert mart_rows(spark, tmp_path / "warehouse") == MART
 
     history = tmp_path / "history"
-    eight_o_clock = {"dt": 1_759_903_200, "clouds": {"all": 5.0}}
-    table(spark, WEATHER_HISTORY, [(on("10-08"), [eight_o_clock])]).write.parquet(str(history))
+    reading = {"dt": 1_759_903_200, "clouds": {"all": 5.0}}
+    table(spark, schemas.WEATHER_HISTORY, [(on("10-08"), [reading])]).write.parquet(str(history))
     assert run(tmp_path, "backfill-weather", "recent", history, "--as-of", "2025-10-07") == 1
     assert run(tmp_path, "backfill-weather", "all", history) == 0
     assert run(tmp_path, *shared_timetables, "stream-elt") == 0
     admitted = (60, "0050", "south", "AG_V1", "Morning", "Sunny")
     assert mart_rows(spark, tmp_path / "warehouse") == sorted([*MART, admitted])
+
+
+def test_polls_are_archived_and_counted(spark, tmp_path, capsys):
+    polls = [(at("10-06 08:00"), '{"list": []}'), (at("10-07 08:00"), '{"list": []}')]
+    table(spark, schemas.POLLS, polls).write.parquet(f"{tmp_path}/polls")
+    assert run(tmp_path, "archive-polls", tmp_path / "polls") == run(tmp_path, "archive-stats") == 0
+    assert re.search(r"\| +2\| +\d+\| +0.0\| +2\|", capsys.readouterr().out)
+
+
+def test_imported_history_trains_a_model_that_scores_later_events(spark, home, tmp_path, capsys):
+    times = [at("09-01 00:00") + timedelta(hours=3 * step) for step in range(240)]
+    history = [(n, "day", "south", t, "0050", "gone", t, t.hour * 10) for n, t in enumerate(times)]
+    table(spark, schemas.FACT_HISTORY, history).write.parquet(f"{tmp_path}/history")
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    warehouse.upsert_weather(dim_weather(table(spark, STAGING["stg_weather"], list(zip(times)))))
+    warehouse.upsert_routes(Warehouse(spark, f"{home}/warehouse").dim_route.read())
+    write_files(tmp_path, {"short.toml": "sequence_steps = 2"})
+
+    assert run(tmp_path, "import-facts", tmp_path / "history") == 0
+    assert run(tmp_path, "check-integrity") == 1
+    assert run(tmp_path, "--settings", tmp_path / "short.toml", "train", "--curves") == 0
+    assert re.search(r"learned\| +14\|", capsys.readouterr().out)
+    assert run(tmp_path, "score", "2025-09-21") == 0
+    assert re.search(r"samples +\| 78 ", capsys.readouterr().out)
+
+
+def test_staging_is_copied_to_a_database_and_feeds_are_retired(spark, home, tmp_path):
+    shutil.copytree(home / "staging", tmp_path / "staging")
+    database = Database.embedded(spark)
+    spark.conf.set(URL_SETTING, database.url)
+    try:
+        assert run(tmp_path, "copy-to-database") == 0
+    finally:
+        spark.conf.unset(URL_SETTING)
+    assert database.read(spark, "stg_weather", STAGING["stg_weather"]).count() == len(WEATHER)
+
+    assert run(tmp_path, "retire-feeds", "2025-11-01") == 0
+    assert values(Staging(spark, f"{tmp_path}/staging").feeds.read(), "feed_version") == ["b"]
