@@ -1,8 +1,10 @@
 """Stored tables, scratch space, the CSV export and the database copy."""
 
 import csv
+import shutil
 from dataclasses import replace
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -13,7 +15,7 @@ from stopclock.runtime import scratch
 from stopclock.runtime.folders import Folder
 from stopclock.schemas import MART, STAGING
 from stopclock.sources.database import Database
-from stopclock.sources.mart_csv import mart_csv
+from stopclock.sources.mart_csv import mart_csv, read_analysis_columns
 from stopclock.sources.tables import Table, superseded_paths
 from tests.building import at, on, position, table, values
 
@@ -80,6 +82,21 @@ def test_a_load_that_stops_before_it_is_published_leaves_no_trace(stored, monkey
     assert sum("/load=" in path for path in superseded(stored)) == 2
 
 
+def test_a_table_is_whole_without_its_superseded_paths(stored, tmp_path):
+    upsert(stored, (MONDAY, "a", 1), (TUESDAY, "b", 1))
+    upsert(stored, (MONDAY, "a", 2))
+    upsert(stored, (MONDAY, "c", 3))
+    unused = set(superseded(stored))
+
+    def leave_out(folder, names):
+        return [name for name in names if f"{folder}/{name}" in unused]
+
+    pruned = replace(stored, path=str(tmp_path / "pruned"))
+    shutil.copytree(stored.path, pruned.path, ignore=leave_out)
+    assert values(pruned.read()) == values(stored.read())
+    assert superseded(pruned) == []
+
+
 def test_the_second_of_two_simultaneous_writers_fails(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.publish_text("1.json", "first")
@@ -104,6 +121,22 @@ def test_scratch_rows_lie_in_the_shared_folder_and_go_when_their_block_ends(spar
     assert not any(file.exists() for file in files)
 
 
+def test_a_cluster_gets_neither_local_scratch_space_nor_an_embedded_database():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    unconfigured_cluster = SimpleNamespace(conf={}, sparkContext=context)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.scratch_path(unconfigured_cluster)
+    with pytest.raises(RuntimeError, match="jdbc.url"):
+        Database.embedded(unconfigured_cluster)
+
+
+def test_the_analysis_does_not_take_empty_text_for_missing(spark, tmp_path):
+    rows = [{"event_id": 1, "route_name": ""}, {"event_id": 2}]
+    export_mart_csv(table(spark, MART, rows), str(tmp_path))
+    found = values(read_analysis_columns(spark, str(tmp_path)), "route_name", "temp")
+    assert found == [("", None), (None, None)]
+
+
 def test_every_value_survives_the_csv_export(spark, tmp_path):
     texts = ["007", "NA", "null", ' a, "b" ', '"']
     texts += ["a\nb", "a\r\nb", "a\rb", "\\", '\\"', "#ő\t", " "]
