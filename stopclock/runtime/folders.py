@@ -41,6 +41,14 @@ class Folder:
         finally:
             stream.close()
 
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a file. One that exists is never replaced."""
+        stream = self._fs.create(self._hadoop.Path(self._path, name), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all, and never replaces another."""
         draft = self._hadoop.Path(self._path, f"_draft-{uuid4().hex}")

@@ -32,6 +32,16 @@ def scratch_path(spark: SparkSession) -> str:
     return TemporaryFolder(spark, _shared_root(spark)).path
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new, empty folder that is removed when the block ends."""
+    folder = TemporaryFolder(spark, _shared_root(spark))
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
@@ -49,8 +59,5 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but the copy is removed when the block ends."""
-    folder = TemporaryFolder(rows.sparkSession, _shared_root(rows.sparkSession))
-    try:
-        yield _write_and_read(rows, folder.path)
-    finally:
-        folder.remove()
+    with scratch_folder(rows.sparkSession) as folder:
+        yield _write_and_read(rows, folder)
