@@ -31,6 +31,16 @@ def spread(key: Column | str, parts: Column | int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(parts))
 
 
+def per_key(rows: DataFrame, *keys: str, **summaries: Column) -> DataFrame:
+    """One row per key with the named aggregates, to be joined back to rows with hot keys.
+
+    Spark splits a hot key of a join only if both sides come straight from a shuffle. Grouping by
+    the keys' hash as well makes the small summary take a shuffle of its own.
+    """
+    named = (summary.alias(name) for name, summary in summaries.items())
+    return rows.groupBy(F.xxhash64(*keys), *keys).agg(*named).select(*keys, *summaries)
+
+
 def bounded_sample(rows: DataFrame, key: str, limit: int, seed: int) -> DataFrame:
     """At most ``limit`` rows, chosen by a hash of ``key`` and so regardless of partitioning.
 

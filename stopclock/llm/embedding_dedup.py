@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from stopclock.llm.batches import Columns, binary_column, map_groups, map_partitions
 from stopclock.llm.binary_codes import Codes, rotate
-from stopclock.llm.columns import spread, wide_hash
+from stopclock.llm.columns import per_key, spread, wide_hash
 from stopclock.llm.components import connected_components, local_roots
 from stopclock.llm.vectors import Vectors, usable_vectors
 from stopclock.llm.workspace import lasting, workspace
@@ -169,9 +169,7 @@ def _coded_nodes(usable: DataFrame, screen: CodeScreen) -> DataFrame:
         F.first("embedding").alias("embedding"),
     )
     planes = F.ceil(F.log2(F.greatest(F.count("*") / screen.cell_size, F.lit(1.0))))
-    scopes = nodes.groupBy("label", "dimension").agg(
-        F.min("node").alias("scope"), planes.alias("planes")
-    )
+    scopes = per_key(nodes, "label", "dimension", scope=F.min("node"), planes=planes)
     scoped = nodes.join(scopes, ["label", "dimension"]).drop("label", "dimension")
     carried = ", ".join(f"{name} {kind}" for name, kind in scoped.dtypes)
     schema = f"{carried}, code binary, factor float, cells array<long>"
@@ -181,7 +179,7 @@ def _coded_nodes(usable: DataFrame, screen: CodeScreen) -> DataFrame:
 def _tiles(nodes: DataFrame, block_size: int) -> DataFrame:
     """Each node once for every block of each of its cells; ``low`` and ``high`` name the pair."""
     entries = nodes.select("node", "scope", F.posexplode("cells").alias("division", "cell"))
-    sizes = entries.groupBy(*_CELL).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    sizes = per_key(entries, *_CELL, blocks=F.ceil(F.count("*") / block_size))
     seats = (
         entries.join(sizes, _CELL)
         .withColumn("block", spread("node", F.col("blocks")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopclock.llm.columns import document_key, wide_hash
+from stopclock.llm.columns import document_key, per_key, wide_hash
 from stopclock.llm.workspace import lasting, workspace
 
 # White space that does not count at the ends of a line.
@@ -90,11 +90,8 @@ def _removals(windows: DataFrame, window: int) -> DataFrame:
     First occurrences come from an aggregate and a join, both of which split a frequent window.
     """
     occurrence = F.struct("key", "place")
-    repeated = (
-        windows.groupBy("high", "low")
-        .agg(F.min(occurrence).alias("origin"), F.count("*").alias("occurrences"))
-        .where("occurrences > 1")
-    )
+    counted = per_key(windows, "high", "low", origin=F.min(occurrence), occurrences=F.count("*"))
+    repeated = counted.where("occurrences > 1")
     later = windows.join(repeated, ["high", "low"]).where(occurrence != F.col("origin"))
     covered = later.groupBy("key", "filled").agg(
         F.sort_array(F.collect_set(F.struct("place", "first", "last"))).alias("windows")

@@ -27,7 +27,7 @@ from stopclock.llm.batches import (
     map_partitions,
     offsets_of,
 )
-from stopclock.llm.columns import bounded_sample, spread
+from stopclock.llm.columns import bounded_sample, per_key, spread
 from stopclock.llm.kmeans_tree import KMeansTree
 from stopclock.llm.vectors import Vectors, usable_vectors
 from stopclock.llm.workspace import Store, lasting, workspace
@@ -189,7 +189,7 @@ def _probes(queries: DataFrame, index: _Index, visits: int, k: int) -> DataFrame
 
 def _scan(filed: DataFrame, probes: DataFrame, k: int, block_size: int) -> DataFrame:
     """The best matches in each block. A block that many queries visit is copied to many lanes."""
-    lanes = probes.groupBy("block").agg(F.ceil(F.count("*") / block_size).alias("lanes"))
+    lanes = per_key(probes, "block", lanes=F.ceil(F.count("*") / block_size))
     every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
     rows = filed.join(lanes, "block").withColumn("lane", every_lane)
     visitors = probes.join(lanes, "block").withColumn("lane", spread("vec_id", F.col("lanes")))
