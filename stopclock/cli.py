@@ -24,7 +24,6 @@ from stopclock.sources.layers import Staging, Warehouse
 from stopclock.sources.tables import Table, superseded_paths
 from stopclock.streaming.elt import stream_elt
 from stopclock.streaming.runner import Progress
-from stopclock.streaming.snapshots import StreamedStaging
 
 # Where everything lies under --home, unless an option of the same name says otherwise.
 LOCATIONS = {
@@ -107,10 +106,9 @@ class Commands:
     def stream_elt(self) -> None:
         """Like run-elt, but take in only the files that have landed since the last time."""
         stream_elt(
-            self.vehicle_archive.stream(),
-            self.weather_archive.stream(),
-            self.staging.timetables(),
-            StreamedStaging(self.spark, f"{self.options.staging}/streamed", self.settings),
+            self.vehicle_archive.stream(self.options.files_per_batch),
+            self.weather_archive.stream(self.options.files_per_batch),
+            self.staging,
             self.warehouse,
             Progress(f"{self.options.warehouse}/stream_state/progress", self.options.every),
         )
@@ -122,6 +120,10 @@ class Commands:
         counts.show(truncate=False)
         return not counts.where("violations > 0").isEmpty()
 
+    def register_catalog(self) -> None:
+        """Enter the stored tables and the mart in Spark's catalog, for other tools to query."""
+        mart.register_catalog(self.staging, self.warehouse, self.options.database)
+
     def sql(self) -> None:
         """Run one statement against the staging, warehouse and mart views."""
         mart.register_views(mart.stored_tables(self.staging, self.warehouse), self.settings)
@@ -185,8 +187,11 @@ def _parser() -> ArgumentParser:
     add(Commands.import_facts).add_argument("input")
     add(Commands.build_warehouse)
     add(Commands.run_elt)
-    add(Commands.stream_elt).add_argument("--every", help='keep running, e.g. "5 minutes"')
+    stream = add(Commands.stream_elt)
+    stream.add_argument("--every", help='keep running, e.g. "5 minutes"')
+    stream.add_argument("--files-per-batch", type=int, default=10_000, help="of each archive")
     add(Commands.check_integrity)
+    add(Commands.register_catalog).add_argument("--database", default="stopclock")
     sql = add(Commands.sql)
     sql.add_argument("statement")
     sql.add_argument("--rows", type=int, default=100, help="the most rows to print")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stopclock.functions import clock
 from stopclock.functions.text import strip_agency_prefix
 from stopclock.operators import proximity
+from stopclock.runtime.session import few_rows
 from stopclock.schemas import ARRIVAL_KEY, ARRIVALS, REJECTED_ARRIVALS
 from stopclock.settings import DEFAULTS, Settings
 
@@ -19,6 +20,9 @@ NO_WEATHER, UNKNOWN_ROUTE = "no_weather", "unknown_route"
 # The order in which the sightings of one scheduled visit compete; the first is the arrival.
 SIGHTING_ORDER = ["distance_m", "actual_time", "vehicle_id", "route_id", "lat", "lon", "status"]
 
+_CALENDAR = {"service_date": "date", "feed_id": "bigint"}
+_BUSY_TRIPS = {"trip_id": "string", "lanes": "int"}
+
 
 class Timetables(NamedTuple):
     """The feed registry and the staged timetable tables that matching needs."""
@@ -28,11 +32,16 @@ class Timetables(NamedTuple):
     stops: DataFrame
     stop_times: DataFrame
 
-    def limited_to(self, feed_ids: Sequence[int]) -> Timetables:
-        """Skip the stops and stop times of all other feeds, whose partitions are then not read."""
-        wanted = F.col("feed_id").isin(list(feed_ids))
-        stops, stop_times = self.stops.where(wanted), self.stop_times.where(wanted)
-        return self._replace(stops=stops, stop_times=stop_times)
+
+class InForce(NamedTuple):
+    """What matching needs of the timetables for one set of observations; see :func:`in_force`."""
+
+    calendar: DataFrame
+    busy_trips: DataFrame
+    stops: DataFrame
+    stop_times: DataFrame
+    observations: int
+    observations_without_feed: int
 
 
 def clean_observations(positions: DataFrame) -> DataFrame:
@@ -53,31 +62,58 @@ def clean_observations(positions: DataFrame) -> DataFrame:
     )
 
 
-def feed_calendar(feeds: DataFrame) -> DataFrame:
-    """The feed in force on each date: of those that cover it, the one loaded last.
+def _covering_feeds(days: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Of the feeds that cover a date, the one loaded last is in force.
 
-    Spelling the ranges out by day turns a range join into an equi-join with one row per date.
+    Only distinct dates meet the registry, so neither the rows nor a feed's length cost anything.
     """
-    days = F.explode(F.sequence("feed_start_date", "feed_end_date"))
-    latest = F.max(F.struct("loaded_at", "id", "feed_version"))
+    covers = F.col("service_date").between(F.col("feed_start_date"), F.col("feed_end_date"))
+    latest = F.max(F.struct("loaded_at", F.col("id").alias("feed_id"), "feed_version"))
     return (
-        feeds.where(F.col("feed_start_date") <= F.col("feed_end_date"))
-        .withColumn("service_date", days)
-        .groupBy("service_date")
-        .agg(latest.alias("feed"), F.count("*").alias("covering_feeds"))
-        .selectExpr("service_date", "feed.id AS feed_id", "feed.feed_version", "covering_feeds")
+        days.join(feeds, covers, "left")
+        .groupBy("service_date", "observations")
+        .agg(latest.alias("feed"), F.count("id").alias("covering_feeds"))
+        .select("service_date", "feed.feed_id", "feed.feed_version", "covering_feeds", "observations")
     )
 
 
-def _with_feed(observations: DataFrame, timetables: Timetables) -> DataFrame:
-    return observations.join(feed_calendar(timetables.feeds), "service_date")
-
-
 def feed_coverage(observations: DataFrame, feeds: DataFrame) -> DataFrame:
     """Observations per service date, with the feed in force, or nulls where there is none."""
     days = observations.groupBy("service_date").agg(F.count("*").alias("observations"))
-    calendar = feed_calendar(feeds)
-    return days.join(calendar, "service_date", "left").select(*calendar.columns, "observations")
+    return _covering_feeds(days, feeds)
+
+
+def in_force(observations: DataFrame, timetables: Timetables | InForce) -> InForce:
+    """Find the feed of each observed date, and limit the timetables to those feeds.
+
+    The same pass finds the trips with more than a task's share of the observations, and the
+    ``lanes`` to spread each over. One row per date and at most one per task are collected.
+    """
+    if isinstance(timetables, InForce):
+        return timetables
+    spark, total = observations.sparkSession, F.sum("count").alias("observations")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    runs = observations.groupBy("service_date", "trip_id").count()
+    days = _covering_feeds(runs.groupBy("service_date").agg(total), timetables.feeds)
+    busiest = runs.groupBy("trip_id").agg(total).orderBy(F.desc("observations")).limit(tasks)
+    found = days.unionByName(busiest, allowMissingColumns=True).collect()
+
+    seen = sum(row.observations for row in found if row.trip_id is None)
+    covered = [row for row in found if row.feed_id is not None]
+    lanes = [(row.trip_id, math.ceil(row.observations * tasks / seen)) for row in found]
+    wanted = F.col("feed_id").isin(sorted({row.feed_id for row in covered}))
+    return InForce(
+        few_rows(spark, _CALENDAR, [(row.service_date, row.feed_id) for row in covered]),
+        few_rows(spark, _BUSY_TRIPS, [(trip, n) for trip, n in lanes if trip is not None and n > 1]),
+        timetables.stops.where(wanted),
+        timetables.stop_times.where(wanted),
+        seen,
+        seen - sum(row.observations for row in covered),
+    )
+
+
+def _with_feed(observations: DataFrame, current: InForce) -> DataFrame:
+    return observations.join(F.broadcast(current.calendar), "service_date")
 
 
 def uncovered_summary(coverage: DataFrame) -> DataFrame:
@@ -94,9 +130,10 @@ def uncovered_summary(coverage: DataFrame) -> DataFrame:
 
 def unmatched_trips(observations: DataFrame, timetables: Timetables) -> DataFrame:
     """The observed trips that have no stop times in the feed in force, and so can give no fact."""
-    scheduled = timetables.stop_times.select("feed_id", "trip_id").distinct()
+    current = in_force(observations, timetables)
+    scheduled = current.stop_times.select("feed_id", "trip_id").distinct()
     return (
-        _with_feed(observations, timetables)
+        _with_feed(observations, current)
         .groupBy("feed_id", "trip_id")
         .agg(
             F.count("*").alias("observations"),
@@ -108,15 +145,17 @@ def unmatched_trips(observations: DataFrame, timetables: Timetables) -> DataFram
 
 
 def stop_candidates(
-    observations: DataFrame, timetables: Timetables, settings: Settings = DEFAULTS
+    observations: DataFrame, timetables: Timetables | InForce, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every observation with every stop of its trip that is close by, and their distance.
 
     Only the feed in force on the service date is used. Time and stop order play no part, and
     repeated rows on any side multiply.
     """
-    sides = _with_feed(observations, timetables), timetables.stop_times, timetables.stops
-    return proximity.near_their_stops(*sides, settings, settings.box_lat_degrees).select(
+    current = in_force(observations, timetables)
+    meetings = proximity.Meetings(current.busy_trips, settings.box_lat_degrees)
+    visits = meetings.visits(current.stop_times, current.stops)
+    return meetings.pair(_with_feed(observations, current), visits, settings).select(
         "feed_id",
         "vehicle_id",
         "trip_id",
@@ -133,29 +172,31 @@ def stop_candidates(
 
 
 def sightings(
-    observations: DataFrame, timetables: Timetables, settings: Settings = DEFAULTS
+    observations: DataFrame, timetables: Timetables | InForce, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The candidates inside the arrival radius whose scheduled time is readable.
 
-    Repeated timetable rows are dropped first, so they cannot multiply with repeated positions.
+    Repeated timetable rows are dropped, so they cannot multiply with repeated positions. That
+    happens once they are partitioned for the join, which is therefore their only shuffle.
     """
-    time = F.col("arrival_time")
-    stop_times = timetables.stop_times.where(clock.is_timetable_time(time)).select(
+    current, time = in_force(observations, timetables), F.col("arrival_time")
+    stop_times = current.stop_times.where(clock.is_timetable_time(time)).select(
         "feed_id", "trip_id", "stop_id", clock.timetable_seconds(time).alias("due")
     )
-    stops = timetables.stops.select("feed_id", "stop_id", "stop_lat", "stop_lon")
-    nearby = proximity.near_any_stop(_with_feed(observations, timetables), stops, settings)
-    reach = proximity.radius_in_degrees(settings)
+    stops = current.stops.select("feed_id", "stop_id", "stop_lat", "stop_lon")
+    nearby = proximity.near_any_stop(_with_feed(observations, current), stops, settings)
+    meetings = proximity.Meetings(current.busy_trips, proximity.radius_in_degrees(settings))
+    visits = meetings.visits(stop_times, stops.distinct()).repartition("meeting").distinct()
     return (
-        proximity.near_their_stops(nearby, stop_times.distinct(), stops.distinct(), settings, reach)
+        meetings.pair(nearby, visits, settings)
         .where(F.col("distance_m") < settings.arrival_radius_m)
         .withColumn("scheduled_time", clock.after_midnight(F.col("service_date"), F.col("due")))
         .withColumnRenamed("timestamp", "actual_time")
-        .select(*ARRIVAL_KEY, *SIGHTING_ORDER)
+        .select(*ARRIVAL_KEY, *SIGHTING_ORDER, "service_date")
     )
 
 
-def closest_sightings(seen: DataFrame) -> DataFrame:
+def closest_sightings(seen: DataFrame, *carried: str) -> DataFrame:
     """Reduce sightings, or earlier results of this function, to one arrival per visit.
 
     Spark applies the rank limit before the shuffle as well, so a hot visit sends one row per task.
@@ -164,11 +205,11 @@ def closest_sightings(seen: DataFrame) -> DataFrame:
     rank = F.row_number().over(visit.orderBy(*map(F.asc_nulls_last, SIGHTING_ORDER)))
     delay = clock.delay_seconds(F.col("actual_time"), F.col("scheduled_time"))
     closest = seen.withColumn("rank", rank).where(F.col("rank") == 1)
-    return closest.withColumn("delay_seconds", delay).select(*ARRIVALS, "distance_m")
+    return closest.withColumn("delay_seconds", delay).select(*ARRIVALS, "distance_m", *carried)
 
 
 def stop_arrivals(
-    observations: DataFrame, timetables: Timetables, settings: Settings = DEFAULTS
+    observations: DataFrame, timetables: Timetables | InForce, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """When each trip reached each stop, and how late, judged by its position closest to the stop.
 

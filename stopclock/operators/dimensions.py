@@ -6,15 +6,18 @@ They are therefore the same in every load, and a fact gets its keys without a jo
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from calendar import isleap
+from collections.abc import Iterable
+from datetime import MAXYEAR, MINYEAR, datetime, timedelta
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stopclock.functions import clock
 from stopclock.functions.labels import location_type_label, route_type_label
 from stopclock.operators.ranking import first_per_key, latest_first
-from stopclock.schemas import DIM_TIME, DIM_VEHICLE, DIM_WEATHER
+from stopclock.schemas import ARRIVAL_KEY, DIM_TIME, DIM_VEHICLE, DIM_WEATHER
 from stopclock.settings import DEFAULTS, Settings
 
 VEHICLE_ATTRIBUTES = ["model", "label", "license_plate"]
@@ -34,17 +37,21 @@ READING_ORDER = [
 # Bounds the broadcast in _without_outdated_reports to this many pairs of numbers.
 _VEHICLE_SLOTS = 1 << 20
 
-
-def calendar_minutes(settings: Settings = DEFAULTS) -> range:
-    """The ids of all minutes in the configured years: 1,440 a day, whatever the clocks do."""
-    bounds = (settings.calendar_start, settings.calendar_end)
-    return range(*((moment - clock.EPOCH) // timedelta(minutes=1) for moment in bounds))
+# The bits of a fact's id below a leading one: its date, a hash of its key, and a tie-break.
+_DAY_BITS, _HASH_BITS, _TIE_BITS = 22, 36, 4
 
 
 def in_calendar(moment: Column, settings: Settings = DEFAULTS) -> Column:
-    """Whether the time dimension of the configured years has a row for ``moment``."""
-    start, end = clock.wall_clock(settings.calendar_start), clock.wall_clock(settings.calendar_end)
-    return (moment >= start) & (moment < end)
+    """Whether ``moment`` lies within the configured years, if there are any. Null for null."""
+    start = datetime.min.replace(year=settings.start_year or MINYEAR)
+    end = datetime.max.replace(year=settings.end_year or MAXYEAR)
+    return moment.between(clock.wall_clock(start), clock.wall_clock(end))
+
+
+def minutes_of(year: int) -> range:
+    """The ids of a year's minutes: 1,440 a day, whatever the clocks do."""
+    first = (datetime(year, 1, 1) - clock.EPOCH) // timedelta(minutes=1)
+    return range(first, first + (365 + isleap(year)) * 1440)
 
 
 def describe_minutes(ids: DataFrame) -> DataFrame:
@@ -53,10 +60,21 @@ def describe_minutes(ids: DataFrame) -> DataFrame:
     return minutes.withColumns(clock.calendar_fields(F.col("timestamp"))).select(*DIM_TIME)
 
 
-def dim_time(spark: SparkSession, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row per wall-clock minute of the configured years."""
-    minutes = calendar_minutes(settings)
-    return describe_minutes(spark.range(minutes.start, minutes.stop))
+def dim_time(spark: SparkSession, years: Iterable[int]) -> DataFrame:
+    """One row per wall-clock minute of these years."""
+    ids = (spark.range(minutes.start, minutes.stop) for minutes in map(minutes_of, years))
+    return describe_minutes(reduce(DataFrame.union, ids, spark.range(0).limit(0)))
+
+
+def calendar_years(dim_weather: DataFrame, settings: Settings = DEFAULTS) -> list[int]:
+    """The configured years, or else those with weather, since no other can have facts."""
+    if settings.fixed_years:
+        return list(settings.fixed_years)
+    ends = (clock.minute_start(F.col("id") * 60 + minutes) for minutes in (-30, 30))
+    moments = dim_weather.select(F.explode(F.array(*ends)).alias("moment"))
+    listed = moments.where(in_calendar(F.col("moment"), settings))
+    years = listed.select(F.year(F.col("moment").cast("date"))).distinct()
+    return sorted(row[0] for row in years.collect())
 
 
 def earliest_readings(weather: DataFrame) -> DataFrame:
@@ -106,8 +124,10 @@ def dim_vehicle(positions: DataFrame) -> DataFrame:
 
 
 def _from_latest_feed(rows: DataFrame, feeds: DataFrame, key: str, values: list[str]) -> DataFrame:
-    loads = feeds.select(F.col("id").alias("feed_id"), "loaded_at")
-    listed = rows.where(F.isnotnull(key)).select("feed_id", key, *values).join(loads, "feed_id")
+    # A lookup, since the planner takes a join's size for the product of the sizes of its sides.
+    loads = feeds.agg(F.map_from_entries(F.collect_list(F.struct("id", "loaded_at")))).scalar()
+    listed = rows.select("feed_id", key, *values, loads[F.col("feed_id")].alias("loaded_at"))
+    listed = listed.dropna(subset=[key, "loaded_at"])
     order = [latest_first("loaded_at"), "-feed_id", *values]
     return first_per_key(listed, [key], order)
 
@@ -145,3 +165,41 @@ def with_dimension_keys(arrivals: DataFrame, settings: Settings = DEFAULTS) -> D
             "scheduled_date": F.col("scheduled_time").cast("date"),
         }
     )
+
+
+def _id_prefix() -> Column:
+    """The leading bits that the ids derived for one scheduled date share."""
+    return F.pmod(F.unix_date("scheduled_date").cast("bigint"), 1 << _DAY_BITS) + (1 << _DAY_BITS)
+
+
+def borrowed_ids(facts: DataFrame) -> DataFrame:
+    """The ids of imported facts that :func:`with_fact_ids` could derive for another date."""
+    prefix = F.shiftright("id", _HASH_BITS + _TIE_BITS)
+    return facts.where((prefix >= 1 << _DAY_BITS) & (prefix != _id_prefix())).select("id")
+
+
+def with_fact_ids(facts: DataFrame, borrowed: DataFrame) -> DataFrame:
+    """Derive the missing ids from the natural key, given all facts of the dates concerned.
+
+    A hash alone would repeat among billions of facts. So the id starts with the date, and the few
+    facts of a date that share a hash are numbered on from the stored ones in key order. The job
+    fails if that runs out of numbers or meets one of the ``borrowed`` ids. The range shuffle also
+    leaves the rows in even runs of dates, ready to be written.
+    """
+    hashed = F.pmod(F.xxhash64(*ARRIVAL_KEY), 1 << _HASH_BITS)
+    slot = F.coalesce(F.shiftright("id", _TIE_BITS), F.shiftleft(_id_prefix(), _HASH_BITS) + hashed)
+    stored_first = Window.partitionBy("scheduled_date", "slot").orderBy(
+        F.asc_nulls_last("id"), *ARRIVAL_KEY
+    )
+    last_used = F.coalesce(F.max("id").over(stored_first), F.shiftleft("slot", _TIE_BITS) - 1)
+    new_id = F.when(F.isnull("id"), last_used + F.count_if(F.isnull("id")).over(stored_first))
+    is_taken = F.isnotnull("borrowed") | (F.shiftright("new_id", _TIE_BITS) != F.col("slot"))
+    failure = F.raise_error(F.format_string("two facts would share the id %s", "new_id"))
+    return (
+        facts.withColumn("slot", slot)
+        .repartitionByRange("scheduled_date", "slot")
+        .withColumn("new_id", new_id)
+        .join(borrowed.toDF("borrowed"), F.col("new_id") == F.col("borrowed"), "left")
+        .withColumn("id", F.when(is_taken, failure).otherwise(F.coalesce("id", "new_id")))
+        .select(facts.columns)
+    )

@@ -57,15 +57,16 @@ def load_funnel(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The number of rows at each of the nine stages. The large join runs only once."""
-    staged = positions.agg(F.count("*").alias("staged"))
-
     observations = arrivals.clean_observations(positions)
-    cleaned = arrivals.feed_coverage(observations, timetables.feeds).agg(
-        F.sum("observations").alias("clean"),
-        F.sum(F.when(F.isnotnull("feed_id"), F.col("observations"))).alias("with_feed"),
+    current = arrivals.in_force(observations, timetables)
+    with_feed = current.observations - current.observations_without_feed
+    staged = positions.agg(
+        F.count("*").alias("staged"),
+        F.lit(current.observations).alias("clean"),
+        F.lit(with_feed).alias("with_feed"),
     )
 
-    visits = _counted_visits(arrivals.stop_candidates(observations, timetables, settings), settings)
+    visits = _counted_visits(arrivals.stop_candidates(observations, current, settings), settings)
     is_arrival, has_weather = F.isnotnull("scheduled_time"), ~F.col("reason").eqNullSafe(NO_WEATHER)
     matched = arrivals.screen_arrivals(visits, dim_weather, dim_route).agg(
         F.sum("pairs").alias("candidates"),
@@ -76,7 +77,7 @@ def load_funnel(
         F.count_if(is_arrival & F.isnull("reason")).alias("loaded"),
     )
 
-    totals = (t.unpivot([], t.columns, "stage", "row_count") for t in (staged, cleaned, matched))
+    totals = (t.unpivot([], t.columns, "stage", "row_count") for t in (staged, matched))
     return (
         listed(positions.sparkSession, "stage", STAGES)
         .join(reduce(DataFrame.union, totals), "stage")

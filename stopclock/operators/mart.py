@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import MAXYEAR, MINYEAR
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopclock.functions.clock import calendar_fields
-from stopclock.functions.labels import part_of_day, weather_category
+from stopclock.functions.clock import WEEKEND_DAYS, calendar_fields
+from stopclock.functions.labels import (
+    PARTS_OF_DAY,
+    SUNNY_BELOW_PERCENT,
+    WET_CONDITIONS,
+    part_of_day,
+    weather_category,
+)
 from stopclock.operators.dimensions import in_calendar
 from stopclock.schemas import MART
 from stopclock.settings import DEFAULTS, Settings
@@ -52,3 +60,45 @@ def analytics_master(events: DataFrame, dim_stop: DataFrame, dim_vehicle: DataFr
         .join(vehicles, "vehicle_key", "left")
         .select(*MART)
     )
+
+
+def master_statement(settings: Settings = DEFAULTS, prefix: str = "") -> str:
+    """:func:`analytics_master` as SQL over the named tables, which is how a catalog stores a view.
+
+    Stops and vehicles are grouped by their keys. Spark then knows them to be unique, and drops
+    their joins from questions that use neither.
+    """
+    parts = (f"WHEN hour IN {tuple(hours)} THEN '{part}'" for part, hours in PARTS_OF_DAY.items())
+    first, last = settings.start_year or MINYEAR, settings.end_year or MAXYEAR
+    return f"""
+    WITH events AS (
+        SELECT id AS event_id, delay_seconds, status, lat, lon, scheduled_time, actual_time,
+               route_id, stop_id AS visited_stop, vehicle_key, weather_id,
+               date(actual_time) AS date_iso, year(date_iso) AS year, month(date_iso) AS month,
+               day(date_iso) AS day, hour(actual_time) AS hour, minute(actual_time) AS minute,
+               weekday(date_iso) AS weekday, weekday IN {WEEKEND_DAYS} AS is_weekend,
+               CASE {" ".join(parts)} END AS part_of_day
+        FROM {prefix}fact_vehicle_event
+        WHERE actual_time BETWEEN TIMESTAMP_NTZ '{first:04d}-01-01 00:00:00'
+                              AND TIMESTAMP_NTZ '{last:04d}-12-31 23:59:59.999999'
+    ), weather AS (
+        SELECT id AS weather_id, temp, rain, wind_speed, condition, cloudiness, humidity,
+               CASE WHEN rain > 0 OR lower(condition) RLIKE '{"|".join(WET_CONDITIONS)}'
+                    THEN 'Rainy'
+                    WHEN cloudiness < {SUNNY_BELOW_PERCENT} THEN 'Sunny'
+                    ELSE 'Cloudy' END AS weather_category
+        FROM {prefix}dim_weather
+    ), routes AS (
+        SELECT route_id, short_name AS route_name, type AS route_type FROM {prefix}dim_route
+    ), stops AS (
+        SELECT stop_id, any_value(name) AS stop_name, any_value(location_type) AS stop_type
+        FROM {prefix}dim_stop GROUP BY stop_id
+    ), vehicles AS (
+        SELECT id, any_value(vehicle_id) AS vehicle_natural_id, any_value(model) AS vehicle_model,
+               any_value(label) AS vehicle_label, any_value(license_plate) AS license_plate
+        FROM {prefix}dim_vehicle GROUP BY id
+    )
+    SELECT {", ".join(MART)}
+    FROM events JOIN weather USING (weather_id) JOIN routes USING (route_id)
+    LEFT JOIN stops ON visited_stop = stop_id LEFT JOIN vehicles ON vehicle_key = id
+    """

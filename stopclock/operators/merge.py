@@ -38,6 +38,23 @@ def upsert(
     )
 
 
+def changed_rows(
+    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], update: Sequence[str]
+) -> DataFrame:
+    """The incoming rows that :func:`upsert` would insert, or that differ in an updated column."""
+    compared = F.struct(*keys, *update)
+    known = stored.select(F.xxhash64(*keys).alias("known_hash"), compared.alias("known"))
+    # The hash comes first, because Spark sorts by it much faster than by the struct.
+    is_known = (F.xxhash64(*keys) == F.col("known_hash")) & (compared == F.col("known"))
+    return incoming.join(known, is_known, "left_anti")
+
+
+def actions(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The incoming keys, and whether :func:`upsert` inserts or updates each."""
+    known = stored.select(*keys, F.lit(UPDATED).alias(ACTION))
+    return incoming.select(*keys).join(known, list(keys), "left").fillna(INSERTED, [ACTION])
+
+
 def require_unique(rows: DataFrame, column: str) -> DataFrame:
     """Make the job that reads ``column`` fail if two rows share a value, as hashed keys could."""
     is_shared = F.count("*").over(Window.partitionBy(column)) > 1

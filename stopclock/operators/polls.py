@@ -36,16 +36,15 @@ def poll_documents(polls: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     """Turn rows of ``polled_at`` and ``payload`` (JSON text) into documents for an archive.
 
     The path is ``YYYY-MM-DD/vehicles_HH-MM-SS.json``, with any fraction of a second before the
-    ending, so that polls within one second stay apart. Where a service answers one poll in several
-    parts, a ``page`` column numbers them from 0. A failed poll has no payload and leaves nothing.
+    ending, so that polls within one second stay apart. A failed poll has no payload and leaves
+    nothing.
     """
     moment = F.col("polled_at").cast("string")
-    page = F.col("page") if "page" in polls.columns else F.lit(0)
     path = F.concat(
         F.substring_index(moment, " ", 1),
         F.lit("/vehicles_"),
         F.translate(F.substring_index(moment, " ", -1), ":", "-"),
-        F.when(page > 0, F.format_string(".page%d.json", page)).otherwise(".json"),
+        F.lit(".json"),
     )
     return polls.dropna(subset=["polled_at", "payload"]).select(
         path.alias("path"),
@@ -55,16 +54,16 @@ def poll_documents(polls: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
 
 
 def poll_log(documents: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row per archived poll: where it is filed, its cadence and its number of vehicles."""
+    """One row per archived document: where it is filed, its cadence and its number of vehicles."""
     parsed = documents.select("path", F.from_json("body", _ENVELOPE).alias("poll"))
     file_name = F.substring_index("path", "/", -1)
-    pages = parsed.select(
+    vehicles = F.coalesce("poll.data.data.list", "poll.data.list")
+    return parsed.select(
         clock.parse_wall_time(F.col("poll.metadata.timestamp"), settings.zone).alias("polled_at"),
         parent_folder(F.col("path")).alias("folder"),
         F.substring_index(file_name, ".", 1).alias("snapshot_name"),
         "poll.metadata.hour",
         "poll.metadata.day_type",
         "poll.metadata.collection_interval_minutes",
-        F.array_size(F.coalesce("poll.data.data.list", "poll.data.list")).alias("vehicles"),
+        F.array_size(vehicles).cast("bigint").alias("vehicles"),
     )
-    return pages.groupBy(*pages.columns[:-1]).agg(F.sum("vehicles").alias("vehicles"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,37 +58,56 @@ def near_any_stop(positions: DataFrame, stops: DataFrame, settings: Settings) ->
     return positions.join(F.broadcast(reached), own_slot == F.col("slot"), "left_semi")
 
 
-def near_their_stops(
-    positions: DataFrame,
-    stop_times: DataFrame,
-    stops: DataFrame,
-    settings: Settings,
-    reach_degrees: float,
-) -> DataFrame:
-    """Pair positions with the stop times of their feed and trip whose stop has them in its box.
+@dataclass(frozen=True)
+class Meetings:
+    """Positions meet stop times by feed, trip, band of latitude and lane.
 
-    Rows meet by feed, trip and band of latitude. The bands spread a heavily observed trip over
-    several tasks, and a position meets only a few of its trip's stops. A stop is listed in every
-    band within ``reach_degrees`` of it, so only pairs that lie farther apart can be missed.
+    Within a band, a position meets only a few of its trip's stops. A stop is listed in every band
+    within ``reach_degrees`` of it, so only pairs that lie farther apart can be missed. The
+    positions of the ``busy_trips`` are spread over several ``lanes``, and their stops are listed
+    in each. There are no more such trips than tasks, which bounds their broadcast.
 
-    The three are joined as one hash, because Spark sorts a single number twice as fast. Feed and
+    The four are joined as one hash, because Spark sorts a single number twice as fast. Feed and
     trip are then compared exactly, with ``BETWEEN`` so that they do not become sort keys again.
     """
-    reach = reach_degrees * _MARGIN
-    width = reach * _BAND_WIDTH_IN_REACHES
-    lat, lon, stop_lat, stop_lon = map(F.col, ("lat", "lon", "stop_lat", "stop_lon"))
-    banded_stops = stops.withColumn("band", _each_strip_around(stop_lat, reach, width))
-    visits = (
-        stop_times.join(banded_stops, ["stop_id", "feed_id"])
-        .withColumn("meeting", F.xxhash64("feed_id", "trip_id", "band"))
-        .withColumnsRenamed({"feed_id": "stop_feed", "trip_id": "stop_trip"})
-    )
-    return (
-        positions.withColumn("meeting", F.xxhash64("feed_id", "trip_id", _strip(lat, width)))
-        .join(visits, "meeting")
-        .where(F.abs(lat - stop_lat) < settings.box_lat_degrees)
-        .where(F.abs(lon - stop_lon) < settings.box_lon_degrees)
-        .where("feed_id BETWEEN stop_feed AND stop_feed")
-        .where("trip_id BETWEEN stop_trip AND stop_trip")
-        .withColumn("distance_m", haversine_m(lat, lon, stop_lat, stop_lon))
-    )
+
+    busy_trips: DataFrame
+    reach_degrees: float
+
+    @property
+    def _band_width(self) -> float:
+        return self.reach_degrees * _MARGIN * _BAND_WIDTH_IN_REACHES
+
+    def _with_lanes(self, rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(self.busy_trips), "trip_id", "left").fillna(1, "lanes")
+
+    def visits(self, stop_times: DataFrame, stops: DataFrame) -> DataFrame:
+        """Each stop time with its stop, once for every ``meeting`` that it belongs to."""
+        band = _each_strip_around(F.col("stop_lat"), self.reach_degrees * _MARGIN, self._band_width)
+        located = stop_times.join(stops.withColumn("band", band), ["stop_id", "feed_id"])
+        return (
+            self._with_lanes(located)
+            .withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+            .withColumn("meeting", F.xxhash64("feed_id", "trip_id", "band", "lane"))
+            .withColumnsRenamed({"feed_id": "stop_feed", "trip_id": "stop_trip"})
+            .drop("band", "lane", "lanes")
+        )
+
+    def place(self, positions: DataFrame) -> DataFrame:
+        """Each position with its ``meeting``."""
+        lane = F.pmod(F.hash("vehicle_id", "timestamp", "lat", "lon"), "lanes")
+        meeting = F.xxhash64("feed_id", "trip_id", _strip(F.col("lat"), self._band_width), lane)
+        return self._with_lanes(positions).withColumn("meeting", meeting).drop("lanes")
+
+    def pair(self, positions: DataFrame, visits: DataFrame, settings: Settings) -> DataFrame:
+        """Pair positions with the visits of their feed and trip whose stop has them in its box."""
+        lat, lon, stop_lat, stop_lon = map(F.col, ("lat", "lon", "stop_lat", "stop_lon"))
+        return (
+            self.place(positions)
+            .join(visits, "meeting")
+            .where(F.abs(lat - stop_lat) < settings.box_lat_degrees)
+            .where(F.abs(lon - stop_lon) < settings.box_lon_degrees)
+            .where("feed_id BETWEEN stop_feed AND stop_feed")
+            .where("trip_id BETWEEN stop_trip AND stop_trip")
+            .withColumn("distance_m", haversine_m(lat, lon, stop_lat, stop_lon))
+        )

@@ -6,11 +6,13 @@ batch loads and streams.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from stopclock.functions import clock
 from stopclock.functions.text import parent_folder, to_double, to_rounded_int
@@ -30,6 +32,9 @@ _READING = """struct<
     rain: map<string, string>>"""
 _ANY_VEHICLE = "struct<vehicleId: string>"
 
+# Random, so that no file can hold it.
+_SEAL = secrets.token_hex(8)
+
 _BYTES_PER_MIB = 1024 * 1024
 
 
@@ -46,25 +51,42 @@ def _once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def _level_by_level(text: str, kind: DataType) -> str:
+    """SQL that parses JSON one level at a time, so that a misshapen part is merely null."""
+    if isinstance(kind, ArrayType):
+        item = _level_by_level("item", kind.elementType)
+        return f"transform(from_json({text}, 'array<string>'), item -> {item})"
+    if isinstance(kind, StructType):
+        members = (f"'{f.name}', " + _level_by_level(f"o['{f.name}']", f.dataType) for f in kind)
+        built = f"if(o IS NULL, NULL, named_struct({', '.join(members)}))"
+        return f"transform(array(from_json({text}, 'map<string, string>')), o -> {built})[0]"
+    return f"from_json({text}, '{kind.simpleString()}')" if isinstance(kind, MapType) else text
+
+
 def _parse(documents: DataFrame, data_type: str | None = None) -> DataFrame:
     """Each JSON file's ``document``, null unless it is one complete object, and time ``stamp``.
 
-    Spark stops reading after the first JSON value, so the body is wrapped and followed by a marker
-    that only a complete document reaches. ``from_json`` flags broken syntax and unexpected nesting
+    Spark stops reading after the first JSON value, so the body is put between two seals, which only
+    a complete document leaves in place. ``from_json`` flags broken syntax and unexpected nesting
     alike. The few flagged files are therefore checked for syntax alone, and the sound ones are read
-    again as variants, where a misshapen part spoils nothing around it.
+    again as variants, where a misshapen part spoils nothing around it. Variants refuse repeated
+    keys, so files that have those too are read level by level.
     """
-    wrapped = F.concat(F.lit('{"content":['), "body", F.lit('],"complete":true}'))
+    seal = f'{{"seal":"{_SEAL}"}}'
+    wrapped = F.concat(F.lit(f'{{"content":[{seal},'), "body", F.lit(f',{seal}],"complete":true}}'))
     data = f", data: {data_type}" if data_type else ""
-    content_type = f"array<struct<metadata: struct<timestamp: string>{data}>>"
+    content_type = f"array<struct<seal: string, metadata: struct<timestamp: string>{data}>>"
     options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "flagged"}
     fields = f"content {content_type}, complete boolean, flagged string"
     is_sound = F.from_json(wrapped, "complete boolean", options)["complete"]
     as_variant = F.try_variant_get(F.try_parse_json(wrapped), "$.content", content_type)
+    sealed = f"concat('[{seal},', body, ',{seal}]')"
+    by_level = F.expr(_level_by_level(sealed, DataType.fromDDL(content_type)))
     content = F.when(
         F.col("parsed.complete") & F.isnull("parsed.flagged"), F.col("parsed.content")
-    ).when(is_sound, F.coalesce(as_variant, "parsed.content"))
-    document = F.when(F.array_size("content") == 1, F.get("content", 0))
+    ).when(is_sound, F.coalesce(as_variant, by_level))
+    is_sealed = (F.get("content", 0)["seal"] == _SEAL) & (F.get("content", 2)["seal"] == _SEAL)
+    document = F.when(is_sealed, F.get("content", 1))
     return (
         documents.where(_is_snapshot())
         .withColumn("parsed", F.from_json(wrapped, fields, options))
@@ -152,6 +174,14 @@ def rejected_weather_files(documents: DataFrame, settings: Settings = DEFAULTS)
     return _rejects(_open(documents, None, settings), "weather")
 
 
+def rejected_files(
+    vehicle_documents: DataFrame, weather_documents: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The unusable files of both archives, with their content and the reason."""
+    vehicles = rejected_vehicle_files(vehicle_documents, settings)
+    return vehicles.unionByName(rejected_weather_files(weather_documents, settings))
+
+
 @dataclass(frozen=True)
 class SnapshotKind:
     """How one archive splits into staged rows, which name their ``origin``, and rejected files."""

@@ -11,9 +11,13 @@ PRESENT, COLLECTED, FAILED = "present", "collected", "failed"
 OUTCOME_COLUMNS = ["path", "weather_path", "status", "reading_dt", "gap_seconds", "temp"]
 
 
+def mirrored_path() -> Column:
+    """Where the weather for the vehicle snapshot at ``path`` is filed."""
+    return F.replace("path", F.lit("vehicles_"), F.lit("weather_"))
+
+
 def _with_weather_path(index: DataFrame) -> DataFrame:
-    mirrored = F.replace("path", F.lit("vehicles_"), F.lit("weather_"))
-    return index.withColumn("weather_path", mirrored)
+    return index.withColumn("weather_path", mirrored_path())
 
 
 def _paths(weather_documents: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from stopclock.operators import integrity, mart
+from stopclock.runtime.folders import Folder
+from stopclock.schemas import ddl
 from stopclock.settings import DEFAULTS, Settings
 from stopclock.sources.layers import Staging, Warehouse
 from stopclock.sources.mart_csv import mart_csv
@@ -24,19 +26,44 @@ def stored_tables(staging: Staging, warehouse: Warehouse) -> dict[str, DataFrame
 
 
 def register_views(tables: Mapping[str, DataFrame], settings: Settings = DEFAULTS) -> None:
-    """Make the tables and the mart over them queryable by name. Call again to see new loads."""
-    facts, weather, routes = (tables[n] for n in ("fact_vehicle_event", "dim_weather", "dim_route"))
-    events = mart.delay_events(facts, weather, routes, settings)
-    master = mart.analytics_master(events, tables["dim_stop"], tables["dim_vehicle"])
-    for name, rows in {**tables, MART_VIEW: master}.items():
+    """Name any DataFrames of both layers, and the mart over them, for this session. Runs no job."""
+    for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
+    statement = mart.master_statement(settings)
+    rows.sparkSession.sql(f"CREATE OR REPLACE TEMPORARY VIEW {MART_VIEW} AS {statement}")
+
+
+def register_catalog(staging: Staging, warehouse: Warehouse, database: str = "stopclock") -> None:
+    """Enter the stored tables in the catalog as external tables, with the mart as a view.
+
+    With a shared metastore, every tool that uses it sees them. Call again after loads that add or
+    drop partitions. A managed table of the same name is never replaced, but raises an error.
+    """
+    spark = warehouse.spark
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    for name, table in (staging.tables() | warehouse.tables()).items():
+        qualified = f"`{database}`.{name}"
+        known = spark.catalog.tableExists(qualified)
+        if known and spark.catalog.getTable(qualified).tableType == "EXTERNAL":
+            spark.sql(f"DROP TABLE {qualified}")
+        folder = Folder(spark, table.path)
+        folder.create()
+        location = folder.uri().replace("\\", "\\\\").replace("'", "\\'")
+        partitioning = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
+        spark.sql(
+            f"CREATE TABLE {qualified} ({ddl(table.schema)}) USING parquet {partitioning} "
+            f"LOCATION '{location}'"
+        )
+        if table.partition_by:
+            spark.catalog.recoverPartitions(qualified)
+    statement = mart.master_statement(warehouse.settings, f"`{database}`.")
+    spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{MART_VIEW} AS {statement}")
 
 
 def export_mart_csv(master: DataFrame, path: str) -> int:
     """Replace the export at ``path`` with the whole mart, and return the number of rows."""
-    export = mart_csv(master.sparkSession, path)
-    rows = export.replace(master)
-    log.info("exported %d rows to %s", rows, *export.current_folders())
+    rows = mart_csv(master.sparkSession, path).replace(master)
+    log.info("exported %d rows to %s", rows, path)
     return rows
 
 

@@ -25,6 +25,7 @@ log = logging.getLogger(__name__)
 
 def register_feeds(folders: DataFrame, staging: Staging, settings: Settings = DEFAULTS) -> None:
     """Upsert the versions of loaded folders into the registry, as its most recent loads."""
+    staging.recover_timetables()
     # Staged rows may name a feed that the registry lacks; a new feed must not inherit them.
     staged = [int(feed) for table in staging.feed_files.values() for feed in table.partitions()]
     now = local_now(settings.zone)
@@ -92,6 +93,7 @@ def retire_feeds(staging: Staging, cutoff: date) -> list[int]:
 
     No data is rewritten. The registry goes last, so a rerun after a stop still finds the feeds.
     """
+    staging.recover_timetables()
     registry = staging.feeds.read()
     has_expired = F.col("feed_end_date") < cutoff
     expired = partition_values(registry.where(has_expired), "id")

@@ -32,12 +32,6 @@ class WarehouseReport:
     facts_outside_calendar: int
 
 
-def observations_per_feed(observations: DataFrame, feeds: DataFrame) -> dict[int | None, int]:
-    """How many observations each feed is in force for; ``None`` stands for no feed."""
-    coverage = arrivals.feed_coverage(observations, feeds)
-    return dict(coverage.groupBy("feed_id").agg(F.sum("observations")).collect())
-
-
 def _count_outcomes(screened: DataFrame, settings: Settings) -> dict[str, int]:
     reason, is_listed = F.col("reason"), dimensions.in_calendar(F.col("actual_time"), settings)
     counts = screened.agg(
@@ -59,27 +53,30 @@ def build_warehouse(
     dates that it touches, because the closest position overwrites a stored fact unconditionally.
     """
     spark, observations = warehouse.spark, arrivals.clean_observations(positions)
-    per_feed, *_ = side_by_side(
+
+    def load_hours_and_minutes() -> None:
+        warehouse.upsert_weather(dimensions.dim_weather(weather))
+        warehouse.extend_calendar()
+
+    current, *_ = side_by_side(
         spark,
-        partial(observations_per_feed, observations, timetables.feeds),
+        partial(arrivals.in_force, observations, timetables),
         lambda: warehouse.upsert_vehicles(dimensions.dim_vehicle(positions)),
-        lambda: warehouse.upsert_weather(dimensions.dim_weather(weather)),
+        load_hours_and_minutes,
         partial(refresh_network, timetables, warehouse),
-        warehouse.extend_calendar,
     )
 
-    in_force = timetables.limited_to(list(per_feed))
-    inferred = arrivals.stop_arrivals(observations, in_force, warehouse.settings)
+    inferred = arrivals.stop_arrivals(observations, current, warehouse.settings)
     hours, routes = warehouse.dim_weather.read(), warehouse.dim_route.read()
     with materialized(arrivals.screen_arrivals(inferred, hours, routes)) as screened:
         *_, outcomes = side_by_side(
             spark,
             partial(warehouse.upsert_facts, arrivals.accepted_arrivals(screened)),
-            partial(warehouse.rejected.replace, arrivals.rejected_arrivals(screened)),
+            partial(warehouse.set_aside, screened),
             partial(_count_outcomes, screened, warehouse.settings),
         )
 
-    report = WarehouseReport(sum(per_feed.values()), per_feed.get(None, 0), **outcomes)
-    has_losses = None in per_feed or sum(outcomes.values()) > report.facts
+    report = WarehouseReport(current.observations, current.observations_without_feed, **outcomes)
+    has_losses = report.observations_without_feed or sum(outcomes.values()) > report.facts
     log.log(logging.WARNING if has_losses else logging.INFO, "%s", report)
     return report

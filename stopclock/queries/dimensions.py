@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from stopclock.functions.clock import wall_clock
 from stopclock.operators import dimensions
 from stopclock.operators.snapshots import stage_vehicles
-from stopclock.runtime.scratch import materialize, scratch_path
+from stopclock.runtime.scratch import materialize
 from stopclock.runtime.session import side_by_side
-from stopclock.sources.dataset import Dataset
-from stopclock.sources.layers import Warehouse
+from stopclock.sources.dataset import Dataset, scratch_warehouse
+from stopclock.sources.tables import Audit
 
 # Where a query replays two loads, the first runs at this time unless the caller names another.
 FIRST_LOAD = datetime(2025, 10, 20)
@@ -51,30 +51,32 @@ def merge_dim_weather(
 ) -> DataFrame:
     """What the weather staged since ``first_load`` does to each stored hour."""
     weather = Dataset(spark, data_dir)["stg_weather"]
-    warehouse = Warehouse(spark, scratch_path(spark))
-    for staged in (known_before(weather, first_load), weather):
-        warehouse.upsert_weather(dimensions.dim_weather(staged))
-    return warehouse.dim_weather.read_with_actions().drop("id")
+    warehouse = scratch_warehouse(spark)
+    warehouse.upsert_weather(dimensions.dim_weather(known_before(weather, first_load)))
+    audit = Audit(warehouse.dim_weather)
+    warehouse.upsert_weather(dimensions.dim_weather(weather))
+    return audit.rows().drop("id")
 
 
 def merge_dim_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the newly collected snapshots do to each vehicle of the stored dimension."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, scratch_path(spark))
+    data, warehouse = Dataset(spark, data_dir), scratch_warehouse(spark)
     reports = stage_vehicles(data["vehicle_snapshots"]).select(dimensions.VEHICLE_REPORT)
     collected, _ = side_by_side(
         spark,
-        lambda: materialize(reports),
+        lambda: materialize(dimensions.dim_vehicle(materialize(reports))),
         lambda: warehouse.upsert_vehicles(dimensions.dim_vehicle(data["stg_vehicles"])),
     )
-    warehouse.upsert_vehicles(dimensions.dim_vehicle(collected))
-    return warehouse.dim_vehicle.read_with_actions().drop("id")
+    audit = Audit(warehouse.dim_vehicle)
+    warehouse.upsert_vehicles(collected)
+    return audit.rows().drop("id")
 
 
 def surrogate_keys(
     spark: SparkSession, data_dir: str, first_load: datetime = FIRST_LOAD
 ) -> DataFrame:
     """The ids of vehicles and weather hours after a load at ``first_load`` and after a full one."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, scratch_path(spark))
+    data, warehouse = Dataset(spark, data_dir), scratch_warehouse(spark)
 
     def load(positions: DataFrame, weather: DataFrame) -> DataFrame:
         side_by_side(
@@ -87,7 +89,7 @@ def surrogate_keys(
         return vehicles.union(hours).toDF("entity", "natural_key", "id")
 
     staged = data["stg_vehicles"], data["stg_weather"]
-    first = load(*(known_before(rows, first_load) for rows in staged))
+    first = materialize(load(*(known_before(rows, first_load) for rows in staged)))
     return (
         load(*staged)
         .join(first.withColumnRenamed("id", "first_id"), ["entity", "natural_key"], "left")

@@ -18,8 +18,9 @@ from stopclock.queries.dimensions import FIRST_LOAD, known_before
 from stopclock.runtime.scratch import materialize, scratch_path
 from stopclock.runtime.session import side_by_side
 from stopclock.schemas import ARRIVALS
-from stopclock.sources.dataset import Dataset
-from stopclock.sources.layers import Staging, Warehouse
+from stopclock.sources.dataset import Dataset, scratch_warehouse
+from stopclock.sources.layers import Staging
+from stopclock.sources.tables import Audit
 
 
 def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,50 +61,55 @@ def stop_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.stop_arrivals(clean_observations(spark, data_dir), timetables)
 
 
+def _arrivals_and_lookups(data: Dataset) -> list[DataFrame]:
+    inferred, lookups = side_by_side(
+        data.spark, lambda: stop_arrivals(data.spark, data.root), data.lookups
+    )
+    return [inferred, *lookups]
+
+
 def _screened(data: Dataset) -> DataFrame:
-    inferred = stop_arrivals(data.spark, data.root)
-    return arrivals.screen_arrivals(inferred, data.dim_weather(), data.dim_route())
+    return arrivals.screen_arrivals(*_arrivals_and_lookups(data))
 
 
 def rejected_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the arrivals that cannot become facts, and list them with the reason."""
-    quarantine = Warehouse(spark, scratch_path(spark)).rejected
-    quarantine.replace(arrivals.rejected_arrivals(_screened(Dataset(spark, data_dir))))
-    return quarantine.read()
+    warehouse = scratch_warehouse(spark)
+    warehouse.set_aside(_screened(Dataset(spark, data_dir)))
+    return warehouse.rejected.read().drop("scheduled_date")
 
 
 def load_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows at each stage from staged positions to loaded facts."""
     data = Dataset(spark, data_dir)
-    lookups = data.dim_weather(), data.dim_route()
-    return funnel.load_funnel(data["stg_vehicles"], data.timetables(), *lookups)
+    return funnel.load_funnel(data["stg_vehicles"], data.timetables(), *data.lookups())
 
 
 def top_delayed_routes_from_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten routes that run latest, straight from positions, timetables and weather."""
     data = Dataset(spark, data_dir)
-    facts = dimensions.with_dimension_keys(stop_arrivals(spark, data_dir))
-    events = mart.delay_events(facts, data.dim_weather(), data.dim_route())
-    return reports.top_delayed_routes(events)
+    inferred, *lookups = _arrivals_and_lookups(data)
+    facts = dimensions.with_dimension_keys(inferred, data.settings)
+    return reports.top_delayed_routes(mart.delay_events(facts, *lookups, data.settings))
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star schema from staging, and return its facts with their keys resolved."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, scratch_path(spark))
+    data, warehouse = Dataset(spark, data_dir), scratch_warehouse(spark)
     jobs.build_warehouse(data["stg_vehicles"], data["stg_weather"], data.timetables(), warehouse)
     return warehouse.resolved_facts()
 
 
 def run_elt(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nightly run from the raw archives; returns the facts with their keys resolved."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, scratch_path(spark))
+    data, warehouse = Dataset(spark, data_dir), scratch_warehouse(spark)
     elt.run_elt(*data.archives(), Staging(spark, scratch_path(spark)), warehouse, data.timetables())
     return warehouse.resolved_facts()
 
 
 def backfill_then_elt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill weather, then run the nightly load; per day, the facts and those it ``admitted``."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, scratch_path(spark))
+    data, warehouse = Dataset(spark, data_dir), scratch_warehouse(spark)
     archives = data.archives()
     backfill_weather(*archives, data["weather_history"])
     elt.run_elt(*archives, Staging(spark, scratch_path(spark)), warehouse, data.timetables())
@@ -123,40 +129,45 @@ def backfill_then_elt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert newly inferred arrivals into the fact history, and show what became of each fact."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, scratch_path(spark))
+    data, warehouse = Dataset(spark, data_dir), scratch_warehouse(spark)
     accepted, _ = side_by_side(
         spark,
         lambda: materialize(arrivals.accepted_arrivals(_screened(data))),
         lambda: warehouse.import_facts(data["fact_history"]),
     )
+    audit = Audit(warehouse.facts)
     warehouse.upsert_facts(accepted)
     kept_id = F.when(F.col(ACTION) != INSERTED, F.col("id")).alias("kept_id")
-    return warehouse.facts.read_with_actions().select(*ARRIVALS, kept_id, ACTION)
+    return audit.rows().select(*ARRIVALS, kept_id, ACTION)
 
 
 def reload_after_late_rows(
     spark: SparkSession, data_dir: str, first_load: datetime = FIRST_LOAD
 ) -> DataFrame:
     """What the positions and weather staged since ``first_load`` do to each fact."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, scratch_path(spark))
+    data, warehouse = Dataset(spark, data_dir), scratch_warehouse(spark)
     everything = [data["stg_vehicles"], data["stg_weather"]]
-    for staged in ([known_before(rows, first_load) for rows in everything], everything):
-        jobs.build_warehouse(*staged, data.timetables(), warehouse)
-    return warehouse.facts.read_with_actions().select(*ARRIVALS, ACTION)
+    earlier = [known_before(rows, first_load) for rows in everything]
+    jobs.build_warehouse(*earlier, data.timetables(), warehouse)
+    audit = Audit(warehouse.facts)
+    jobs.build_warehouse(*everything, data.timetables(), warehouse)
+    return audit.rows().select(*ARRIVALS, ACTION)
 
 
 def reload_after_new_feed(
     spark: SparkSession, data_dir: str, first_load: datetime = FIRST_LOAD
 ) -> DataFrame:
     """What the feeds loaded since ``first_load`` do to each fact; ``kept`` ones have gone stale."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, scratch_path(spark))
+    data, warehouse = Dataset(spark, data_dir), scratch_warehouse(spark)
     current = data.timetables()
     earlier = current._replace(feeds=known_before(current.feeds, first_load, "loaded_at"))
-    for timetables in (earlier, current):
-        jobs.build_warehouse(data["stg_vehicles"], data["stg_weather"], timetables, warehouse)
-    return warehouse.facts.read_with_actions().select(*ARRIVALS, ACTION)
+    jobs.build_warehouse(data["stg_vehicles"], data["stg_weather"], earlier, warehouse)
+    audit = Audit(warehouse.facts)
+    jobs.build_warehouse(data["stg_vehicles"], data["stg_weather"], current, warehouse)
+    return audit.rows().select(*ARRIVALS, ACTION)
 
 
 def integrity_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows that break each key constraint of the warehouse."""
-    return check_integrity(Dataset(spark, data_dir).tables(), scratch_path(spark))
+    data = Dataset(spark, data_dir)
+    return check_integrity(data.tables(), scratch_path(spark), data.settings)

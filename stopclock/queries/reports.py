@@ -28,7 +28,8 @@ def analytics_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register all layers for SQL, and ask for the delay by mode, part of day and weather."""
-    jobs.register_views(Dataset(spark, data_dir).tables())
+    data = Dataset(spark, data_dir)
+    jobs.register_views(data.tables(), data.settings)
     return spark.sql(DASHBOARD_QUESTION)
 
 

@@ -8,8 +8,8 @@ from stopclock.operators import dimensions, mart, snapshots
 from stopclock.operators.weather import OUTCOME_COLUMNS
 from stopclock.runtime.scratch import scratch_path
 from stopclock.schemas import ARRIVALS
-from stopclock.sources.dataset import Dataset
-from stopclock.sources.layers import Warehouse
+from stopclock.sources.dataset import Dataset, scratch_warehouse
+from stopclock.sources.layers import Staging
 from stopclock.streaming import aggregates, elt, facts
 from stopclock.streaming import snapshots as landing
 from stopclock.streaming.runner import Progress, run_to_end
@@ -44,7 +44,7 @@ def stream_weather_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dim_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the vehicle dimension current while positions stream in, and return it."""
-    warehouse, progress = Warehouse(spark, scratch_path(spark)), Progress(scratch_path(spark))
+    warehouse, progress = scratch_warehouse(spark), Progress(scratch_path(spark))
     positions = Dataset(spark, data_dir).stream("stg_vehicles")
     run_to_end(aggregates.stream_dim_vehicle(positions, warehouse, progress))
     return warehouse.dim_vehicle.read().drop("id")
@@ -52,7 +52,7 @@ def stream_dim_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dim_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the weather dimension current while weather rows stream in, and return it."""
-    warehouse, progress = Warehouse(spark, scratch_path(spark)), Progress(scratch_path(spark))
+    warehouse, progress = scratch_warehouse(spark), Progress(scratch_path(spark))
     weather = Dataset(spark, data_dir).stream("stg_weather")
     run_to_end(aggregates.stream_dim_weather(weather, warehouse, progress))
     return warehouse.dim_weather.read().drop("id")
@@ -61,7 +61,7 @@ def stream_dim_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the facts current while positions and weather stream in, and return them."""
     data = Dataset(spark, data_dir)
-    warehouse, progress = Warehouse(spark, scratch_path(spark)), Progress(scratch_path(spark))
+    warehouse, progress = scratch_warehouse(spark), Progress(scratch_path(spark))
     positions, weather = data.stream("stg_vehicles"), data.stream("stg_weather")
     run_to_end(facts.stream_facts(positions, weather, data.timetables(), warehouse, progress))
     return warehouse.facts.read().select(*ARRIVALS)
@@ -70,18 +70,17 @@ def stream_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_elt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw documents through to the facts, and return those with resolved keys."""
     data, progress = Dataset(spark, data_dir), Progress(scratch_path(spark))
-    staging = landing.StreamedStaging(spark, scratch_path(spark))
-    warehouse = Warehouse(spark, scratch_path(spark))
+    staging, warehouse = Staging(spark, scratch_path(spark)), scratch_warehouse(spark)
     documents = data.stream("vehicle_snapshots"), data.stream("weather_snapshots")
-    elt.stream_elt(*documents, data.timetables(), staging, warehouse, progress)
+    elt.stream_elt(*documents, staging, warehouse, progress, data.timetables())
     return warehouse.resolved_facts()
 
 
 def stream_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the dashboard table current while facts stream in, and return it."""
     data = Dataset(spark, data_dir)
-    arriving = dimensions.with_dimension_keys(data.stream("fact_history"))
-    events = mart.delay_events(arriving, data.dim_weather(), data.dim_route())
+    arriving = dimensions.with_dimension_keys(data.stream("fact_history"), data.settings)
+    events = mart.delay_events(arriving, *data.lookups(), data.settings)
     dashboard = aggregates.delay_dashboard(spark, scratch_path(spark))
     run_to_end(aggregates.stream_delay_report(events, dashboard, Progress(scratch_path(spark))))
     return dashboard.read()

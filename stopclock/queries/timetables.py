@@ -15,8 +15,9 @@ from stopclock.plans import timetables as jobs
 from stopclock.runtime.scratch import scratch_path
 from stopclock.runtime.session import side_by_side
 from stopclock.schemas import FEED_FILES
-from stopclock.sources.dataset import Dataset
-from stopclock.sources.layers import Staging, Warehouse
+from stopclock.sources.dataset import Dataset, scratch_warehouse
+from stopclock.sources.layers import Staging
+from stopclock.sources.tables import Audit
 
 _VALIDITY = ["feed_start_date", "feed_end_date"]
 
@@ -63,9 +64,10 @@ def merge_feed_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the incoming versions, and show the registry in its new load order."""
     data = Dataset(spark, data_dir)
     staging = _staged_copy(data, files=())
+    audit = Audit(staging.feeds)
     jobs.register_feeds(feeds.loaded_folders(data["feed_lines"]), staging)
     kept_id = F.when(F.col(ACTION) != INSERTED, F.col("id")).alias("kept_id")
-    registry = feeds.with_load_rank(staging.feeds.read_with_actions())
+    registry = feeds.with_load_rank(audit.rows())
     return registry.select("feed_version", kept_id, *_VALIDITY, "load_rank", ACTION)
 
 
@@ -81,7 +83,7 @@ def replace_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_timetables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole timetable load, and count each registered feed's rows afterwards."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, scratch_path(spark))
+    data, warehouse = Dataset(spark, data_dir), scratch_warehouse(spark)
     staging, _ = side_by_side(
         spark,
         partial(_staged_copy, data),
@@ -104,28 +106,28 @@ def load_timetables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_dim_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """What loading the incoming feeds does to each route of the stored dimension."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, scratch_path(spark))
+    data, warehouse = Dataset(spark, data_dir), scratch_warehouse(spark)
     staging, _ = side_by_side(
         spark,
         partial(_after_staging, data, "routes"),
         lambda: warehouse.upsert_routes(data.dim_route()),
     )
-    after = staging.timetables()
+    after, audit = staging.timetables(), Audit(warehouse.dim_route)
     warehouse.upsert_routes(dimensions.dim_route(after.routes, after.feeds))
-    return warehouse.dim_route.read_with_actions()
+    return audit.rows()
 
 
 def merge_dim_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """What loading the incoming feeds does to each stop of the stored dimension."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, scratch_path(spark))
+    data, warehouse = Dataset(spark, data_dir), scratch_warehouse(spark)
     staging, _ = side_by_side(
         spark,
         partial(_after_staging, data, "stops"),
         lambda: warehouse.upsert_stops(data.dim_stop()),
     )
-    after = staging.timetables()
+    after, audit = staging.timetables(), Audit(warehouse.dim_stop)
     warehouse.upsert_stops(dimensions.dim_stop(after.stops, after.feeds))
-    return warehouse.dim_stop.read_with_actions()
+    return audit.rows()
 
 
 def _after_staging(data: Dataset, name: str) -> Staging:
@@ -136,13 +138,13 @@ def _after_staging(data: Dataset, name: str) -> Staging:
 
 def retire_feed(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 10, 15)) -> DataFrame:
     """Retire the feeds that ended before ``cutoff``, and count what each table lost and kept."""
-    staging = _staged_copy(Dataset(spark, data_dir))
-    before = {name: table.read() for name, table in staging.timetable_tables().items()}
+    data = Dataset(spark, data_dir)
+    staging = _staged_copy(data)
     jobs.retire_feeds(staging, cutoff)
     changes = []
     for name, table in staging.timetable_tables().items():
         feed = F.col(table.partition_by or "id").alias("feed_left")
-        both = before[name].select(F.lit(None).alias("feed_left")).union(table.read().select(feed))
+        both = data[name].select(F.lit(None).alias("feed_left")).union(table.read().select(feed))
         changes.append(
             both.agg(
                 F.lit(name).alias("table_name"),

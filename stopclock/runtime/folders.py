@@ -11,31 +11,40 @@ class Folder:
     """A folder on a local disk, HDFS or an object store. It need not exist."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._path = self._hadoop.Path(path)
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._hadoop_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
     def create(self) -> None:
         self._fs.mkdirs(self._path)
 
+    def uri(self) -> str:
+        return self._fs.makeQualified(self._path).toString()
+
     def depth(self) -> int:
         """The number of path segments below the file system's root."""
         return self._fs.makeQualified(self._path).depth()
 
-    def size_in_bytes(self) -> int:
-        return self._fs.getContentSummary(self._path).getLength()
-
     def names(self) -> list[str]:
         """The sorted names of the folder's entries, without hidden ones."""
         entries = self._fs.listStatus(self._path) if self._fs.isDirectory(self._path) else []
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def subfolders(self) -> list[str]:
+        """Those of :meth:`names` that are folders."""
+        names = self.names()
+        return [name for name in names if self._fs.isDirectory(self._hadoop_path(self._path, name))]
+
     def read_text(self, name: str) -> str:
-        stream = self._fs.open(self._hadoop.Path(self._path, name))
+        stream = self._fs.open(self._hadoop_path(self._path, name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -43,7 +52,7 @@ class Folder:
 
     def write_bytes(self, name: str, content: bytes) -> None:
         """Create a file. One that exists is never replaced."""
-        stream = self._fs.create(self._hadoop.Path(self._path, name), False)
+        stream = self._fs.create(self._hadoop_path(self._path, name), False)
         try:
             stream.write(content)
         finally:
@@ -51,27 +60,31 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all, and never replaces another."""
-        draft = self._hadoop.Path(self._path, f"_draft-{uuid4().hex}")
-        stream = self._fs.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        target = self._hadoop.Path(self._path, name)
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            raise FileExistsError(f"another writer has published {target.toString()}")
+        draft = f"_draft-{uuid4().hex}"
+        self.write_bytes(draft, text.encode())
+        self.move(draft, self, name)
+
+    def move(self, name: str, folder: Folder, new_name: str | None = None) -> None:
+        """Rename an entry into ``folder``, where it never replaces another."""
+        target = self._hadoop_path(folder._path, new_name or name)
+        folder.create()
+        if self._fs.exists(target):
+            raise FileExistsError(f"another writer has made {target.toString()}")
+        if not self._fs.rename(self._hadoop_path(self._path, name), target):
+            raise OSError(f"{name} cannot be moved to {target.toString()}")
 
 
 class TemporaryFolder(Folder):
     """A new, uniquely named folder. It is the only kind that this library ever removes."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
+    def __init__(self, spark: SparkSession, parent: str, remove_at_exit: bool = True) -> None:
         self.path = f"{parent.rstrip('/')}/stopclock-{uuid4().hex}"
         super().__init__(spark, self.path)
         self.create()
-        self._fs.deleteOnExit(self._path)
+        if remove_at_exit:
+            self._fs.deleteOnExit(self._path)
 
     def remove(self) -> None:
-        """Remove the folder now instead of when the application ends."""
+        """Remove the folder now."""
         self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)

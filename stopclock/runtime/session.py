@@ -6,11 +6,14 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from stopclock.schemas import Schema
+from stopclock.schemas import Schema, ddl
 
 
 def session_builder(app_name: str = "stopclock") -> SparkSession.Builder:
@@ -41,6 +44,15 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.range(0).selectExpr(*columns).limit(0)
 
 
+def few_rows(spark: SparkSession, schema: Schema, rows: Sequence[tuple]) -> DataFrame:
+    """A small table whose size the planner knows, and that needs no Python on executors."""
+    if not rows:
+        return no_rows(spark, schema)
+    struct = StructType.fromDDL(ddl(schema))
+    named = [dict(zip(schema, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+
+
 def listed(spark: SparkSession, name: str, values: Sequence[str]) -> DataFrame:
     """Fixed labels with their ``position`` from 0, for reports that show empty groups too."""
     return spark.range(1, numPartitions=1).select(

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import tomllib
 from dataclasses import dataclass
-from datetime import datetime
 
 
 @dataclass(frozen=True)
@@ -14,9 +13,9 @@ class Settings:
     # Every stored timestamp is wall-clock time in this zone.
     zone: str = "Europe/Budapest"
 
-    # Years of the time dimension, both inclusive. The mart shows facts of these years only.
-    start_year: int = 2025
-    end_year: int = 2026
+    # Limits of the time dimension and the mart, both inclusive. Without them, the data decides.
+    start_year: int | None = None
+    end_year: int | None = None
 
     # Polling slows down in the office hours of working days. Days count from Monday = 0.
     polling_weekend: tuple[int, ...] = (4, 5, 6)
@@ -44,21 +43,17 @@ class Settings:
     patience: int = 2
 
     def __post_init__(self) -> None:
-        if self.end_year < self.start_year:
+        if self.start_year and self.end_year and self.end_year < self.start_year:
             raise ValueError("end_year must not lie before start_year")
         for name in _POSITIVE:
             if getattr(self, name) <= 0:
                 raise ValueError(f"{name} must be positive")
 
     @property
-    def calendar_start(self) -> datetime:
-        """The first minute of the time dimension."""
-        return datetime(self.start_year, 1, 1)
-
-    @property
-    def calendar_end(self) -> datetime:
-        """The first minute after the time dimension."""
-        return datetime(self.end_year + 1, 1, 1)
+    def fixed_years(self) -> range:
+        """The years from the first to the last, or none unless both are set."""
+        both = self.start_year and self.end_year
+        return range(self.start_year, self.end_year + 1) if both else range(0)
 
     @classmethod
     def from_toml(cls, text: str) -> Settings:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import secrets
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -17,7 +18,7 @@ from stopclock.schemas import DOCUMENTS
 from stopclock.sources.tables import partition_values
 
 _BUNDLES = "bundles"
-_FILED = {**DOCUMENTS, "folder": "string"}
+_DATE = re.compile(r"\d{4}-\d\d-\d\d")
 
 
 @dataclass(frozen=True)
@@ -27,28 +28,36 @@ class Archive:
     Collectors land one file per document, in a folder per date. Spark jobs add theirs as JSON Lines
     under ``bundles/folder=<date>``, each line naming its own path, because millions of small files
     would slow down every later scan. Where the collectors' files were packed into a table, pass it
-    as ``landed``. Spark does not list files of zero bytes, so those count as absent.
+    as ``landed``.
     """
 
     spark: SparkSession
     root: str
     landed: DataFrame | None = None
 
-    def documents(self, folders: Sequence[str] | None = None) -> DataFrame:
-        """All documents, or those in the named date folders; other files are then not opened."""
-        documents = self.landed_files().unionByName(self._bundled())
-        if folders is not None:
-            documents = documents.where(F.col("folder").isin(list(folders)))
-        return documents.select(*DOCUMENTS)
+    def documents(self, folders: Sequence[str | None] | None = None) -> DataFrame:
+        """All documents, or those in the named date folders; no other date is then listed."""
+        return self.landed_files(folders).unionByName(self._bundled(folders))
 
-    def landed_files(self) -> DataFrame:
+    def landed_files(self, folders: Sequence[str | None] | None = None) -> DataFrame:
         """The documents that collectors left, without those that Spark jobs added."""
         if self.landed is not None:
-            return self.landed.select(*DOCUMENTS, parent_folder(F.col("path")).alias("folder"))
-        return self._read_files(self.spark.read)
+            return _within(self.landed.select(*DOCUMENTS), folders)
+        if not Folder(self.spark, self.root).exists():
+            raise FileNotFoundError(f"there is no archive at {self.root}")
+        everywhere = folders is None or None in folders
+        paths = [self.root] if everywhere else list(self._find(self.root, set(folders)))
+        if not paths:
+            return no_rows(self.spark, DOCUMENTS)
+        files = self.spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
+        found = _with_uri(files).unionByName(self._empty_files(paths))
+        return _within(self._below_root(found), folders)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The documents under ``root`` as a stream that delivers each file once, however old."""
+        """The documents under ``root`` as a stream that delivers each file once, however old.
+
+        Unlike :meth:`documents`, it skips files of zero bytes.
+        """
 
         def reader() -> DataStreamReader:
             limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
@@ -56,7 +65,8 @@ class Archive:
 
         self.create()
         lines = reader().text(self._bundle_root, recursiveFileLookup=True)
-        return self._read_files(reader()).drop("folder").unionByName(_from_bundle_lines(lines))
+        files = reader().text(self.root, wholetext=True, recursiveFileLookup=True)
+        return self._below_root(_with_uri(files)).unionByName(_from_bundle_lines(lines))
 
     def create(self) -> None:
         """Make sure that the archive exists. Reading one that does not is an error."""
@@ -68,9 +78,8 @@ class Archive:
         A path that an earlier call filed is skipped, so a rerun adds only what is missing.
         """
         documents = documents.withColumn("folder", parent_folder(F.col("path")))
-        if self._has_bundles():
-            folders = partition_values(documents, "folder")
-            filed = self._bundled().where(F.col("folder").isin(folders) | F.isnull("folder"))
+        if Folder(self.spark, self._bundle_root).names():
+            filed = self._bundled(partition_values(documents, "folder"))
             documents = documents.join(filed.select("path"), "path", "left_anti")
         envelope = F.to_json(F.struct("path", "metadata"))
         one_line = F.replace(F.replace("data", F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
@@ -91,21 +100,57 @@ class Archive:
     def _bundle_root(self) -> str:
         return f"{self.root}/{_BUNDLES}"
 
-    def _has_bundles(self) -> bool:
-        return bool(Folder(self.spark, self._bundle_root).names())
-
-    def _bundled(self) -> DataFrame:
-        if not self._has_bundles():
-            return no_rows(self.spark, _FILED)
-        reader = self.spark.read.schema("value string, folder string")
-        return _from_bundle_lines(reader.text(self._bundle_root))
-
-    def _read_files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        files = reader.text(self.root, wholetext=True, recursiveFileLookup=True)
-        path = path_below(F.col("_metadata.file_path"), Folder(self.spark, self.root).depth())
-        return files.select(
-            path.alias("path"), F.col("value").alias("body"), parent_folder(path).alias("folder")
-        ).where(~F.col("path").startswith(f"{_BUNDLES}/"))
+    def _bundled(self, folders: Sequence[str | None] | None) -> DataFrame:
+        names = Folder(self.spark, self._bundle_root).names()
+        if folders is not None and _only_dates(folders):
+            names = sorted({f"folder={folder}" for folder in folders}.intersection(names))
+        if not names:
+            return no_rows(self.spark, DOCUMENTS)
+        lines = self.spark.read.text([f"{self._bundle_root}/{name}" for name in names])
+        return _within(_from_bundle_lines(lines).select(*DOCUMENTS), folders)
+
+    def _find(self, path: str, wanted: set[str]) -> Iterator[str]:
+        """The wanted folders under any collector. One date's folder never holds another's."""
+        for name in Folder(self.spark, path).subfolders():
+            below = f"{path}/{name}"
+            if name in wanted:
+                yield re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", below)
+            elif below != self._bundle_root and not _only_dates([name, *wanted]):
+                yield from self._find(below, wanted)
+
+    def _empty_files(self, paths: list[str]) -> DataFrame:
+        """Spark lists files of zero bytes, but its scans skip them. No file is opened here."""
+        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        # The listing stays in the JVM, since each name would take a call of its own to fetch.
+        java, listed = self.spark._jvm, files._jdf.inputFiles()
+        names = getattr(java, "scala.collection.immutable.ArraySeq").unsafeWrapArray(listed)
+        strings = getattr(java, "org.apache.spark.sql.Encoders").STRING()
+        listing = DataFrame(self.spark._jsparkSession.createDataset(names, strings), self.spark)
+        is_scanned = path_below(F.col("value"), 0) == path_below(F.col("scanned"), 0)
+        scanned = files.select(F.col("_metadata.file_path").alias("scanned"))
+        empty = listing.join(scanned, is_scanned, "left_anti")
+        return empty.select(F.col("value").alias("uri"), F.lit("").alias("body"))
+
+    def _below_root(self, files: DataFrame) -> DataFrame:
+        path = path_below(F.col("uri"), Folder(self.spark, self.root).depth())
+        named = files.select(path.alias("path"), "body")
+        return named.where(~F.col("path").startswith(f"{_BUNDLES}/"))
+
+
+def _with_uri(files: DataFrame) -> DataFrame:
+    return files.select(F.col("_metadata.file_path").alias("uri"), F.col("value").alias("body"))
+
+
+def _only_dates(folders: Sequence[str | None]) -> bool:
+    return all(_DATE.fullmatch(folder or "") for folder in folders)
+
+
+def _within(documents: DataFrame, folders: Sequence[str | None] | None) -> DataFrame:
+    """The documents directly in the named folders, where ``None`` names the root."""
+    if folders is None:
+        return documents
+    folder = F.coalesce(parent_folder(F.col("path")), F.lit(""))
+    return documents.where(folder.isin([name or "" for name in folders]))
 
 
 def _from_bundle_lines(lines: DataFrame) -> DataFrame:

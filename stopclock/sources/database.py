@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date, datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stopclock.runtime.scratch import runs_in_one_process, scratch_path
 from stopclock.schemas import Schema, ddl
@@ -14,9 +15,6 @@ from stopclock.schemas import Schema, ddl
 SETTING_PREFIX = "spark.stopclock.jdbc."
 URL_SETTING = f"{SETTING_PREFIX}url"
 
-# Staged rows have no key, so each gets the number of the slice that it is read back in.
-_SLICE = "load_slice"
-
 
 @dataclass(frozen=True)
 class Database:
@@ -52,35 +50,63 @@ class Database:
         return database
 
     def replace(self, name: str, rows: DataFrame, schema: Schema) -> None:
-        """Drop and refill a table, with the database's own types for the declared ones.
+        """Empty and refill a table, which keeps its indexes and grants. A missing one is created.
 
         A task whose executor is lost just after its commit runs again and doubles its rows, so the
         load fails unless the table ends up with the right number.
         """
-        slice_number = F.spark_partition_id().alias(_SLICE)
-        sliced = rows.coalesce(self.connections).select(*schema, slice_number)
-        table = {"dbtable": name, "createTableColumnTypes": ddl(schema)}
-        sliced.write.format("jdbc").options(**self._connection(), **table).mode("overwrite").save()
+        table = {"dbtable": name, "createTableColumnTypes": ddl(schema), "truncate": "true"}
+        writer = rows.select(*schema).repartition(self.connections).write.format("jdbc")
+        writer.options(**self._connection(), **table).mode("overwrite").save()
 
         stored = self._load(rows.sparkSession, query=f"SELECT count(*) AS n FROM {name}").first()[0]
         if stored != (expected := rows.count()):
             raise RuntimeError(f"{name} holds {stored} rows instead of {expected}; load it again")
 
-    def read(self, spark: SparkSession, name: str, schema: Schema) -> DataFrame:
-        """Read a table that :meth:`replace` wrote, over all connections at once."""
-        slices = self._load(
-            spark,
-            dbtable=name,
-            preferTimestampNTZ=True,
-            partitionColumn=_SLICE,
-            lowerBound=0,
-            upperBound=self.connections,
-            numPartitions=self.connections,
-        )
-        return slices.select(*schema)
+    def read(self, spark: SparkSession, source: str, split_by: str | None = None) -> DataFrame:
+        """Read any table, or a query in the form ``(SELECT ...) name``, with lower-case names.
+
+        ``split_by`` names a numeric, date or timestamp column, best an indexed one. Its range is
+        divided evenly among the connections. Without it, one connection reads everything.
+        """
+        rows = self._load(spark, dbtable=source)
+        if split_by:
+            (column,) = (name for name in rows.columns if name.lower() == split_by.lower())
+            ranges = self._ranges(spark, source, column)
+            rows = spark.read.jdbc(self.url, source, predicates=ranges, properties=self._options())
+        return rows.toDF(*(name.lower() for name in rows.columns))
+
+    def _ranges(self, spark: SparkSession, source: str, column: str) -> list[str]:
+        """Conditions that each row meets exactly one of. Spark's own cannot split local times."""
+        dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+        name = dialect.quoteIdentifier(column)
+        extremes = f"SELECT min({name}) AS lowest, max({name}) AS highest FROM {source}"
+        low, high = self._load(spark, query=extremes).first()
+        steps = range(1, self.connections) if low is not None else ()
+        cuts = sorted({low + (high - low) * step // self.connections for step in steps})
+        ranges = [
+            " AND ".join(
+                [f"{name} IS NOT NULL"]
+                + ([] if start is None else [f"{name} >= {_literal(start)}"])
+                + ([] if end is None else [f"{name} < {_literal(end)}"])
+            )
+            for start, end in pairwise([None, *cuts, None])
+        ]
+        return [f"{name} IS NULL OR {ranges[0]}", *ranges[1:]]
+
+    def _options(self) -> dict[str, str]:
+        usual = {"batchsize": "10000", "fetchsize": "10000", "preferTimestampNTZ": "true"}
+        return usual | dict(self.options)
 
     def _connection(self) -> dict[str, str]:
-        return {"batchsize": "10000", "fetchsize": "10000", **self.options, "url": self.url}
+        return {**self._options(), "url": self.url}
 
     def _load(self, spark: SparkSession, **source: object) -> DataFrame:
         return spark.read.format("jdbc").options(**self._connection(), **source).load()
+
+
+def _literal(value: object) -> str:
+    """A value in JDBC's escape syntax, which every database's connector translates."""
+    if isinstance(value, datetime):
+        return f"{{ts '{value}'}}"
+    return f"{{d '{value}'}}" if isinstance(value, date) else str(value)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 from stopclock import schemas
 from stopclock.operators import dimensions, mart
 from stopclock.operators.arrivals import Timetables
-from stopclock.runtime.folders import Folder
 from stopclock.runtime.scratch import materialize, scratch_path
-from stopclock.settings import DEFAULTS, Settings
+from stopclock.runtime.session import side_by_side
+from stopclock.settings import Settings
 from stopclock.sources.archive import Archive
+from stopclock.sources.layers import Warehouse
 
 TABLES: dict[str, schemas.Schema] = {
     "vehicle_snapshots": schemas.DOCUMENTS,
@@ -25,8 +27,13 @@ TABLES: dict[str, schemas.Schema] = {
     "fact_history": schemas.FACT_HISTORY,
 }
 
-# A dimension has no more rows than its staged table, so the size of that table bounds a broadcast.
-BROADCAST_SOURCE_BYTES = 8 * 1024 * 1024
+# The queries over such a folder study these years.
+STUDY = Settings(start_year=2025, end_year=2026)
+
+
+def scratch_warehouse(spark: SparkSession) -> Warehouse:
+    """A new, empty warehouse for the years of the study."""
+    return Warehouse(spark, scratch_path(spark), STUDY)
 
 
 @dataclass(frozen=True)
@@ -35,7 +42,7 @@ class Dataset:
 
     spark: SparkSession
     root: str
-    settings: Settings = DEFAULTS
+    settings: Settings = STUDY
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(schemas.ddl(TABLES[name])).parquet(self._path(name))
@@ -59,36 +66,44 @@ class Dataset:
         return Timetables(self["gtfs_feeds"], *files)
 
     def dim_weather(self) -> DataFrame:
-        return self._for_joins(dimensions.dim_weather(self["stg_weather"]), "stg_weather")
+        return dimensions.dim_weather(self["stg_weather"])
 
     def dim_vehicle(self) -> DataFrame:
-        return self._for_joins(dimensions.dim_vehicle(self["stg_vehicles"]), "stg_vehicles")
+        return dimensions.dim_vehicle(self["stg_vehicles"])
 
     def dim_route(self) -> DataFrame:
-        routes = dimensions.dim_route(self["stg_gtfs_routes"], self["gtfs_feeds"])
-        return self._for_joins(routes, "stg_gtfs_routes")
+        return dimensions.dim_route(self["stg_gtfs_routes"], self["gtfs_feeds"])
 
     def dim_stop(self) -> DataFrame:
-        stops = dimensions.dim_stop(self["stg_gtfs_stops"], self["gtfs_feeds"])
-        return self._for_joins(stops, "stg_gtfs_stops")
+        return dimensions.dim_stop(self["stg_gtfs_stops"], self["gtfs_feeds"])
 
     def facts(self) -> DataFrame:
         return dimensions.with_dimension_keys(self["fact_history"], self.settings)
 
+    def lookups(self) -> list[DataFrame]:
+        """The weather and the route dimension, which decide whether an arrival is a fact."""
+        return self._for_joins(self.dim_weather, self.dim_route)
+
     def delay_events(self) -> DataFrame:
         """The rows of the mart, without the stop and vehicle attributes."""
-        return mart.delay_events(self.facts(), self.dim_weather(), self.dim_route(), self.settings)
+        return mart.delay_events(self.facts(), *self.lookups(), self.settings)
 
     def analytics_master(self) -> DataFrame:
         """The mart with all its columns."""
-        return mart.analytics_master(self.delay_events(), self.dim_stop(), self.dim_vehicle())
+        weather, routes, stops, vehicles = self._for_joins(
+            self.dim_weather, self.dim_route, self.dim_stop, self.dim_vehicle
+        )
+        events = mart.delay_events(self.facts(), weather, routes, self.settings)
+        return mart.analytics_master(events, stops, vehicles)
 
     def tables(self) -> dict[str, DataFrame]:
-        """The staging and warehouse layers under their table names."""
+        """The staging and warehouse layers under their table names, none of them computed yet."""
+        weather = self.dim_weather()
+        years = dimensions.calendar_years(weather, self.settings)
         return {
             **{name: self[name] for name in schemas.STAGING},
-            "dim_time": dimensions.dim_time(self.spark, self.settings),
-            "dim_weather": self.dim_weather(),
+            "dim_time": dimensions.dim_time(self.spark, years),
+            "dim_weather": weather,
             "dim_vehicle": self.dim_vehicle(),
             "dim_route": self.dim_route(),
             "dim_stop": self.dim_stop(),
@@ -98,12 +113,10 @@ class Dataset:
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
-    def _for_joins(self, dimension: DataFrame, source: str) -> DataFrame:
-        """Keep the planner, which overrates aggregates, from shuffling facts to meet a dimension.
+    def _for_joins(self, *builders: Callable[[], DataFrame]) -> list[DataFrame]:
+        """Write dimensions down, so that Spark picks each join by the dimension's true size.
 
-        A dimension of a small source is broadcast. Any other is written down, and Spark then picks
-        the join by its true size.
+        The planner overrates aggregates, and would shuffle the facts even to meet a small one.
         """
-        if Folder(self.spark, self._path(source)).size_in_bytes() <= BROADCAST_SOURCE_BYTES:
-            return F.broadcast(dimension)
-        return materialize(dimension)
+        steps = (lambda build=build: materialize(build()) for build in builders)
+        return side_by_side(self.spark, *steps)

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopclock import schemas
 from stopclock.operators import dimensions, mart
-from stopclock.operators.arrivals import Timetables
+from stopclock.operators.arrivals import Timetables, rejected_arrivals
+from stopclock.operators.merge import require_unique
 from stopclock.settings import DEFAULTS, Settings
 from stopclock.sources.tables import Table
 
@@ -41,6 +46,11 @@ class Staging:
         events = {table.name: table for table in (self.vehicles, self.weather)}
         return events | self.timetable_tables()
 
+    def recover_timetables(self) -> None:
+        """Finish what a stopped timetable job left half done."""
+        for table in self.timetable_tables().values():
+            table.recover()
+
     def timetables(self) -> Timetables:
         files = (self.feed_files[name].read() for name in ("routes", "stops", "stop_times"))
         return Timetables(self.feeds.read(), *files)
@@ -53,7 +63,8 @@ class Warehouse:
         self.spark, self.root, self.settings = spark, root, settings
         self.dim_time = Table(spark, f"{root}/dim_time", schemas.DIM_TIME)
         self.dim_weather = Table(spark, f"{root}/dim_weather", schemas.DIM_WEATHER)
-        self.dim_vehicle = Table(spark, f"{root}/dim_vehicle", schemas.DIM_VEHICLE, unique="id")
+        unique = partial(require_unique, column="id")
+        self.dim_vehicle = Table(spark, f"{root}/dim_vehicle", schemas.DIM_VEHICLE, prepare=unique)
         self.dim_route = Table(spark, f"{root}/dim_route", schemas.DIM_ROUTE)
         self.dim_stop = Table(spark, f"{root}/dim_stop", schemas.DIM_STOP)
         self.facts = Table(
@@ -61,10 +72,16 @@ class Warehouse:
             f"{root}/fact_vehicle_event",
             schemas.FACTS,
             partition_by="scheduled_date",
+            prepare=lambda facts: dimensions.with_fact_ids(facts, self._borrowed_ids.read()),
+        )
+        self.rejected = Table(
+            spark,
+            f"{root}/rejected_arrivals",
+            {**schemas.REJECTED_ARRIVALS, "scheduled_date": "date"},
+            partition_by="scheduled_date",
             rebalance=True,
-            identity="id",
         )
-        self.rejected = Table(spark, f"{root}/rejected_arrivals", schemas.REJECTED_ARRIVALS)
+        self._borrowed_ids = Table(spark, f"{root}/borrowed_fact_ids", {"id": "bigint"})
 
     def tables(self) -> dict[str, Table]:
         """The five dimensions and the fact table by name."""
@@ -72,12 +89,14 @@ class Warehouse:
         return {t.name: t for t in (*described, self.dim_route, self.dim_stop, self.facts)}
 
     def extend_calendar(self) -> int:
-        """Insert the minutes of the configured years that are absent, and return their number."""
-        minutes = dimensions.calendar_minutes(self.settings)
-        stored = self.dim_time.read().where(F.col("id").between(minutes[0], minutes[-1]))
-        if self.dim_time.current_folders() and stored.count() == len(minutes):
+        """Insert the absent minutes of the calendar's years, and return their number."""
+        self.dim_time.recover()
+        years = dimensions.calendar_years(self.dim_weather.read(), self.settings)
+        stored = self.dim_time.read().where(F.col("year").isin(years))
+        present = stored.count() if self.dim_time.exists() else 0
+        if present == sum(len(dimensions.minutes_of(year)) for year in years):
             return 0
-        calendar = dimensions.dim_time(self.spark, self.settings)
+        calendar = dimensions.dim_time(self.spark, years)
         return self.dim_time.append(calendar.join(stored, "id", "left_anti"))
 
     def upsert_weather(self, hours: DataFrame) -> None:
@@ -99,9 +118,20 @@ class Warehouse:
 
     def import_facts(self, history: DataFrame) -> int:
         """Start the fact table from facts that were stored elsewhere, keeping their ids."""
-        if self.facts.current_folders():
+        self._borrowed_ids.recover()
+        self.facts.recover()
+        if self.facts.exists():
             raise ValueError("facts can only be imported into an empty fact table")
-        return self.facts.replace(dimensions.with_dimension_keys(history, self.settings))
+        facts = dimensions.with_dimension_keys(history, self.settings)
+        if not (borrowed := dimensions.borrowed_ids(facts)).isEmpty():
+            self._borrowed_ids.replace(borrowed)
+        return self.facts.replace(facts)
+
+    def set_aside(self, screened: DataFrame, dates: Iterable[date] | None = None) -> None:
+        """Replace the rejected arrivals, or those of some scheduled dates."""
+        rejected = rejected_arrivals(screened)
+        dated = rejected.withColumn("scheduled_date", F.col("scheduled_time").cast("date"))
+        self.rejected.replace_partitions(dated, dates)
 
     def delay_events(self) -> DataFrame:
         """The rows of the mart, without the stop and vehicle attributes."""

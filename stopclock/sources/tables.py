@@ -1,47 +1,40 @@
-"""Stored tables that a stopped job cannot damage.
+"""Stored tables: plain Parquet or CSV folders, which any tool can read.
 
-Overwriting Parquet in place deletes the old rows before the new ones are safe, and an upsert needs
-those old rows. So every write goes to a new ``load=...`` folder, and then one small file under
-``_published`` lists the folders that now make up the table. Readers see a load whole or not at all,
-and no stored file is ever changed or removed. A table has one writer at a time.
+Overwriting in place deletes the old rows before the new ones are safe, and an upsert needs those
+old rows. So new files are first written under ``_pending``, and then swapped in by renaming. If a
+job stops during the swap, its rerun finishes that first. Replaced files are never deleted; they go
+to ``_superseded``, which readers skip. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
-from uuid import uuid4
+import re
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stopclock.operators.merge import ACTION, INSERTED, KEPT, require_unique, upsert
-from stopclock.runtime.folders import Folder
+from stopclock.operators import merge
+from stopclock.runtime.folders import Folder, TemporaryFolder
+from stopclock.runtime.scratch import materialize, materialized
 from stopclock.runtime.session import no_rows
 from stopclock.schemas import Schema, ddl
 
-_PUBLISHED = "_published"
+_PENDING, _SUPERSEDED = "_pending", "_superseded"
+# Names what a pending load replaces. It is written last, and so marks the load as complete.
+_REPLACES = "_replaces.json"
+_STREAMED_FILE = re.compile(r"part-stream-(\w+)-batch-\d+-")
 
 
-@dataclass(frozen=True)
-class _Listing:
-    """The content of one file under ``_published``."""
-
-    number: int = 0
-    load: str = ""
-    folders: Sequence[str] = ()
-    highest_id: int = 0
-
-
-@dataclass(frozen=True)
+@dataclass
 class Table:
     """Rows with a declared schema under ``path``. A table that was never written is empty.
 
     ``partition_by`` names a date or integer column without nulls; a load then rewrites only the
     partitions it touches. ``rebalance`` regroups each load into evenly sized files, splitting large
-    partitions. Nulls in the ``identity`` column get numbers that the table has never used. A load
-    that holds a value of the ``unique`` column twice fails.
+    partitions. ``prepare`` is applied to all rows on their way in, to fill in or check their ids.
     """
 
     spark: SparkSession
@@ -49,119 +42,166 @@ class Table:
     schema: Schema
     partition_by: str | None = None
     rebalance: bool = False
-    identity: str | None = None
-    unique: str | None = None
+    prepare: Callable[[DataFrame], DataFrame] | None = None
     file_format: str = "parquet"
     read_options: Mapping[str, str] = field(default_factory=dict)
     write_options: Mapping[str, str] = field(default_factory=dict)
+    audit: Audit | None = None
 
     @property
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    def exists(self) -> bool:
+        return bool(self._entries())
+
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        """The current rows, or those of some partitions. Later loads do not change the result."""
-        folders = self._current().folders
-        if partitions is not None:
-            folders = _within(folders, partitions)
-        return self._scan(folders, self.schema).select(*self.schema)
-
-    def read_with_actions(self) -> DataFrame:
-        """The current rows, with the ``action`` that the latest upsert or append took on each."""
-        listing = self._current()
-        rows = self._scan(listing.folders, {**self.schema, ACTION: "string"})
-        latest = F.when(F.col("load") == listing.load, F.col(ACTION))
-        return rows.select(*self.schema, F.coalesce(latest, F.lit(KEPT)).alias(ACTION))
+        """The current rows, or those of some partitions. Use them before they are replaced."""
+        if any(self._folder(_PENDING, load, _REPLACES).exists() for load in self._pending()):
+            raise RuntimeError(f"{self.path} is half replaced; wait for its job, or run that again")
+        entries = self._entries(partitions)
+        if not entries:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.format(self.file_format).schema(ddl(self.schema))
+        reader = reader.options(basePath=self.path, pathGlobFilter="part-*", **self.read_options)
+        paths = [f"{self.path}/{entry}" for entry in entries] if self.partition_by else self.path
+        return reader.load(paths).select(*self.schema)
 
     def partitions(self) -> list[str]:
         """The partition values that hold rows, as text."""
-        return sorted({_partition_of(folder) for folder in self._current().folders})
-
-    def current_folders(self) -> list[str]:
-        """The folders that another tool has to read to get the current rows."""
-        return [f"{self.path}/{folder}" for folder in self._current().folders]
+        return [entry.partition("=")[2] for entry in self._entries()]
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table. Like all writes, this returns the rows written."""
-        return self._load(self._current(), rows, keep=[])
+        return self.replace_partitions(rows, None)
 
-    def append(self, rows: DataFrame) -> int:
-        """Add rows without rewriting the stored ones."""
-        listing = self._current()
-        inserted = rows.withColumn(ACTION, F.lit(INSERTED))
-        return self._load(listing, inserted, keep=listing.folders, extra=[ACTION])
-
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[object]) -> int:
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable[object] | None) -> int:
         """Make ``rows`` the content of these partitions; one that gets no rows ends up empty."""
-        listing = self._current()
-        keep = set(listing.folders) - set(_within(listing.folders, partitions))
-        return self._load(listing, rows, keep)
+        self.recover()
+        return self._load(rows, self._entries(partitions))
 
     def drop_partitions(self, partitions: Iterable[object]) -> None:
         """Take partitions out of the table without running a job."""
-        listing = self._current()
-        keep = set(listing.folders) - set(_within(listing.folders, partitions))
-        self._publish(_Listing(listing.number + 1, "", sorted(keep), listing.highest_id))
+        self.recover()
+        self._swap_in(self._new_load(), self._entries(partitions))
+
+    def append(self, rows: DataFrame) -> int:
+        """Add rows to a table without partitions, leaving its files as they are."""
+        self.recover()
+        return self._load(rows, [])
+
+    def append_batch(self, rows: DataFrame, stream: str, batch: int) -> int:
+        """Add a stream's batch once, however often it is replayed. Batch 0 starts the table anew."""
+        self.recover()
+        prefix = f"part-stream-{stream}-batch-{batch}-"
+        replaced = [entry for entry in self._entries() if not batch or entry.startswith(prefix)]
+        return self._load(rows, replaced, prefix)
+
+    def filled_by(self) -> str | None:
+        """The stream whose batches make up the table, unless it has been replaced since."""
+        streamed = _STREAMED_FILE.match(next(iter(self._entries()), ""))
+        return streamed[1] if streamed else None
 
     def upsert(self, incoming: DataFrame, keys: Sequence[str], update: Sequence[str]) -> int:
         """Insert new keys, and refresh the ``update`` columns of stored ones.
 
-        The keys must determine the partition. A partitioned table reads ``incoming`` twice.
+        Only partitions with a new or changed row are rewritten. The keys must determine the
+        partition. A partitioned table reads ``incoming`` twice.
         """
-        listing = self._current()
-        touched = listing.folders
-        if touched and self.partition_by:
-            touched = _within(touched, partition_values(incoming, self.partition_by))
-        stored = self._scan(touched, self.schema).select(*self.schema)
-        merged = upsert(stored, incoming, keys, update)
-        return self._load(listing, merged, set(listing.folders) - set(touched), extra=[ACTION])
-
-    def _current(self) -> _Listing:
-        return _latest_listing(self.spark, self.path)
-
-    def _publish(self, listing: _Listing) -> None:
-        published = Folder(self.spark, f"{self.path}/{_PUBLISHED}")
-        published.publish_text(f"{listing.number:09d}.json", json.dumps(asdict(listing), indent=1))
-
-    def _folders_of(self, load: str) -> list[str]:
-        if not self.partition_by:
-            return [load]
-        return [f"{load}/{name}" for name in Folder(self.spark, f"{self.path}/{load}").names()]
-
-    def _scan(self, folders: Sequence[str], schema: Schema) -> DataFrame:
-        schema = {**schema, "load": "string"}
-        if not folders:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.format(self.file_format).schema(ddl(schema))
-        reader = reader.options(basePath=self.path, **self.read_options)
-        return reader.load([f"{self.path}/{folder}" for folder in folders])
-
-    def _load(
-        self, before: _Listing, rows: DataFrame, keep: Iterable[str], extra: Sequence[str] = ()
-    ) -> int:
+        self.recover()
+        touched = self._partitions_of(incoming) if self.exists() else None
+        stored = self.read(touched)
+        if self.audit:
+            self.audit.note(stored, incoming, keys)
+        if not self._entries(touched):
+            return self._load(merge.upsert(stored, incoming, keys, update), [])
+        with materialized(merge.changed_rows(stored, incoming, keys, update)) as changes:
+            if changes.isEmpty():
+                return 0
+            changed = self._partitions_of(changes)
+            merged = merge.upsert(self.read(changed), changes, keys, update)
+            return self._load(merged, self._entries(changed))
+
+    def recover(self) -> None:
+        """Finish the swap of a stopped job, or set its load aside if that was not complete."""
+        for load in self._pending():
+            pending = self._folder(_PENDING, load)
+            if self._folder(_PENDING, load, _REPLACES).exists():
+                self._swap(pending, json.loads(pending.read_text(_REPLACES)))
+            self._folder(_PENDING).move(load, self._folder(_SUPERSEDED, load))
+
+    def _folder(self, *names: str) -> Folder:
+        return Folder(self.spark, "/".join([self.path, *names]))
+
+    def _pending(self) -> list[str]:
+        return self._folder(_PENDING).names()
+
+    def _partitions_of(self, rows: DataFrame) -> list[object] | None:
+        return partition_values(rows, self.partition_by) if self.partition_by else None
+
+    def _entries(self, partitions: Iterable[object] | None = None) -> list[str]:
+        """The table's partition folders or files. Anything else in its folder is left alone."""
+        prefix = f"{self.partition_by}=" if self.partition_by else "part-"
+        entries = [name for name in self._folder().names() if name.startswith(prefix)]
+        if partitions is None:
+            return entries
+        return sorted({f"{prefix}{value}" for value in partitions}.intersection(entries))
+
+    def _new_load(self) -> TemporaryFolder:
+        return TemporaryFolder(self.spark, f"{self.path}/{_PENDING}", remove_at_exit=False)
+
+    def _load(self, rows: DataFrame, replaced: Sequence[str], prefix: str = "") -> int:
         partitioning = [self.partition_by] if self.partition_by else []
-        rows = rows.select(*self.schema, *extra)
-        if self.unique:
-            rows = require_unique(rows, self.unique)
+        rows = rows.select(*self.schema)
+        if self.prepare:
+            rows = self.prepare(rows)
         if self.rebalance:
             rows = rows.hint("rebalance", *partitioning)
-        if self.identity:
-            # No shuffle follows, so a retried task can only repeat numbers of its own range.
-            fresh = F.monotonically_increasing_id() + (before.highest_id + 1)
-            rows = rows.withColumn(self.identity, F.coalesce(self.identity, fresh))
-
-        number = before.number + 1
-        load = f"{number:09d}-{uuid4().hex[:8]}"
-        written = Observation()
-        highest_id = F.greatest(F.max(self.identity or F.lit(0)), F.lit(before.highest_id))
-        rows = rows.observe(written, F.count("*").alias("rows"), highest_id.alias("highest_id"))
-        writer = rows.write.format(self.file_format).options(**self.write_options)
-        writer.partitionBy(partitioning).save(f"{self.path}/load={load}")
-
-        folders = sorted([*keep, *self._folders_of(f"load={load}")])
-        self._publish(_Listing(number, load, folders, written.get["highest_id"]))
+
+        pending, written = self._new_load(), Observation()
+        writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(partitioning)
+        writer.save(pending.path, self.file_format, mode="append", **self.write_options)
+        if prefix:
+            for name in pending.names():
+                pending.move(name, pending, prefix + name.removeprefix("part-"))
+        if written.get["rows"] or replaced or not self.exists():
+            self._swap_in(pending, replaced)
+        else:
+            pending.remove()
         return written.get["rows"]
 
+    def _swap_in(self, pending: TemporaryFolder, replaced: Sequence[str]) -> None:
+        pending.publish_text(_REPLACES, json.dumps(list(replaced)))
+        self._swap(pending, replaced)
+        pending.remove()
+
+    def _swap(self, pending: Folder, replaced: Sequence[str]) -> None:
+        """Old entries out, then new ones in. Repeating this after a stop skips what is done."""
+        table, aside = self._folder(), self._folder(_SUPERSEDED, pending.name)
+        for entry in sorted(set(replaced) - set(aside.names())):
+            table.move(entry, aside)
+        for entry in pending.names():
+            pending.move(entry, table)
+
+
+class Audit:
+    """Follows the upserts into a table from now on, at the cost of one more join for each."""
+
+    def __init__(self, table: Table) -> None:
+        self._table, self._actions = table, None
+        table.audit = self
+
+    def note(self, stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> None:
+        self._actions = materialize(merge.actions(stored, incoming, keys))
+
+    def rows(self) -> DataFrame:
+        """The table's rows, with the ``action`` that the latest upsert took on each."""
+        rows = self._table.read()
+        if self._actions is None:
+            return rows.withColumn(merge.ACTION, F.lit(merge.KEPT))
+        joined = rows.join(self._actions, self._actions.columns[:-1], "left")
+        return joined.select(*rows.columns, merge.ACTION).fillna(merge.KEPT, [merge.ACTION])
+
 
 def partition_values(rows: DataFrame, column: str) -> list[object]:
     """The distinct values of a partition column: one per day or feed, however many rows."""
@@ -169,39 +209,10 @@ def partition_values(rows: DataFrame, column: str) -> list[object]:
 
 
 def superseded_paths(spark: SparkSession, root: str) -> Iterator[str]:
-    """Replaced or abandoned loads and outdated listings, in all tables at or under ``root``.
-
-    A retention job may remove them once no reader that began before their replacement is running.
-    A load that is still being written is never among them.
-    """
-    names = Folder(spark, root).names()
-    listings = Folder(spark, f"{root}/{_PUBLISHED}").names()
-    if not listings:
-        for name in filter(str.isidentifier, names):
-            yield from superseded_paths(spark, f"{root}/{name}")
-        return
-    yield from (f"{root}/{_PUBLISHED}/{name}" for name in listings[:-1])
-    listing = _latest_listing(spark, root)
-    current = set(listing.folders)
-    loads_in_use = {folder.partition("/")[0] for folder in current}
-    for load in (name for name in names if "load=" < name < f"load={listing.number + 1:09d}"):
-        if load not in loads_in_use:
-            yield f"{root}/{load}"
-        elif load not in current:
-            folders = (f"{load}/{name}" for name in Folder(spark, f"{root}/{load}").names())
-            yield from (f"{root}/{folder}" for folder in folders if folder not in current)
-
-
-def _latest_listing(spark: SparkSession, path: str) -> _Listing:
-    published = Folder(spark, f"{path}/{_PUBLISHED}")
-    names = published.names()
-    return _Listing(**json.loads(published.read_text(names[-1]))) if names else _Listing()
-
-
-def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
-
-
-def _within(folders: Iterable[str], partitions: Iterable[object]) -> list[str]:
-    wanted = {str(value) for value in partitions}
-    return [folder for folder in folders if _partition_of(folder) in wanted]
+    """What the tables at or under ``root`` have set aside, for a retention job to remove."""
+    unfinished = Folder(spark, f"{root}/{_PENDING}").names()
+    for load in Folder(spark, f"{root}/{_SUPERSEDED}").names():
+        if load not in unfinished:
+            yield f"{root}/{_SUPERSEDED}/{load}"
+    for name in filter(str.isidentifier, Folder(spark, root).names()):
+        yield from superseded_paths(spark, f"{root}/{name}")

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stopclock.operators import dimensions
 from stopclock.operators.reports import mean_delay_by
+from stopclock.runtime.scratch import materialized
 from stopclock.schemas import Schema
 from stopclock.sources.layers import Warehouse
 from stopclock.sources.tables import Table
@@ -47,14 +48,15 @@ def stream_dim_weather(
 
 
 def delay_dashboard(spark: SparkSession, path: str) -> Table:
-    """The table that :func:`stream_delay_report` keeps current."""
-    return Table(spark, path, _CELL | _MEASURES)
+    """The table that :func:`stream_delay_report` keeps current. A batch rewrites only its dates."""
+    return Table(spark, path, _CELL | _MEASURES, partition_by="date_iso", rebalance=True)
 
 
 def stream_delay_report(events: DataFrame, dashboard: Table, progress: Progress) -> StreamingQuery:
     """Keep events and mean delay per day, hour and mode stored, from a stream of new mart rows."""
 
     def upsert(changed: DataFrame) -> None:
-        dashboard.upsert(changed, list(_CELL), list(_MEASURES))
+        with materialized(changed) as cells:
+            dashboard.upsert(cells, list(_CELL), list(_MEASURES))
 
     return _upsert_changes(mean_delay_by(events, *_CELL), upsert, progress, "delay_report")

@@ -1,36 +1,71 @@
-"""The nightly run as a chain of streams, which never rereads the archives."""
+"""The nightly run as a stream, which reads each file of the archives only when it lands."""
 
 from __future__ import annotations
 
+from functools import partial
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from stopclock.functions.clock import local_now, wall_clock
+from stopclock.operators import arrivals, snapshots
 from stopclock.operators.arrivals import Timetables
-from stopclock.operators.snapshots import VEHICLES, WEATHER
-from stopclock.sources.layers import Warehouse
+from stopclock.runtime.scratch import materialized
+from stopclock.runtime.session import side_by_side
+from stopclock.sources.layers import Staging, Warehouse
 from stopclock.streaming.aggregates import stream_dim_vehicle
-from stopclock.streaming.facts import stream_facts
+from stopclock.streaming.facts import FactLoader
 from stopclock.streaming.runner import Progress, run_to_end
-from stopclock.streaming.snapshots import StreamedStaging
 
 
 def stream_elt(
     vehicle_documents: DataFrame,
     weather_documents: DataFrame,
-    timetables: Timetables,
-    staging: StreamedStaging,
+    staging: Staging,
     warehouse: Warehouse,
     progress: Progress,
+    timetables: Timetables | None = None,
 ) -> None:
-    """Stage new documents and feed them to the warehouse. Returns when the streams have ended."""
-    landing = [
-        *staging.start(vehicle_documents, VEHICLES, progress),
-        *staging.start(weather_documents, WEATHER, progress),
-    ]
-    if not progress.interval:
-        run_to_end(*landing)
-    positions, weather = staging.stream(VEHICLES), staging.stream(WEATHER)
+    """Add new documents to staging and feed them to the warehouse. Returns when the streams end.
+
+    By default, the timetables in ``staging`` are looked up anew for each batch, and a newly loaded
+    feed also applies to the positions that came before it. If a batch job has reloaded staging,
+    the stream cannot know which files that covered, and starts over.
+    """
+    settings, loader = warehouse.settings, FactLoader(warehouse)
+    tables = staging.vehicles, staging.weather, staging.rejected
+    for table in tables:
+        table.recover()
+    earlier, *others = {table.filled_by() for table in tables}
+    name = earlier if earlier and not others else uuid4().hex
+
+    def current_timetables() -> Timetables:
+        current = timetables or staging.timetables()
+        loader.adopt(current, staging.vehicles)
+        return current
+
+    def apply(batch: DataFrame, number: int) -> None:
+        current, stamp = current_timetables(), {"created_at": wall_clock(local_now(settings.zone))}
+        polls, readings = batch.where("is_poll"), batch.where("NOT is_poll")
+        rejected = snapshots.rejected_files(polls, readings, settings)
+        with (
+            materialized(snapshots.stage_vehicles(polls, settings)) as positions,
+            materialized(snapshots.stage_weather(readings, settings)) as weather,
+        ):
+            appends = (
+                partial(table.append_batch, rows.withColumns(stamp), name, number)
+                for table, rows in zip(tables, (positions, weather, rejected), strict=True)
+            )
+            load = partial(loader.apply, arrivals.clean_observations(positions), weather, current)
+            side_by_side(staging.spark, load, *appends)
+
+    current_timetables()
+    documents = vehicle_documents.withColumn("is_poll", F.lit(True)).unionByName(
+        weather_documents.withColumn("is_poll", F.lit(False))
+    )
+    reports = snapshots.stage_vehicles(vehicle_documents, settings)
     run_to_end(
-        *landing,
-        stream_dim_vehicle(positions, warehouse, progress),
-        stream_facts(positions, weather, timetables, warehouse, progress),
+        progress.start(documents.writeStream.foreachBatch(apply), f"elt-{name}"),
+        stream_dim_vehicle(reports, warehouse, progress),
     )

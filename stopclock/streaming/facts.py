@@ -9,6 +9,7 @@ Every step takes a minimum or recomputes from stored state, so a replayed batch
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection
 from datetime import date
 from functools import partial
@@ -18,84 +19,160 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stopclock.operators import arrivals, dimensions
-from stopclock.operators.arrivals import NO_WEATHER, Timetables
+from stopclock.operators.arrivals import NO_WEATHER, UNKNOWN_ROUTE, Timetables
 from stopclock.operators.merge import upsert
 from stopclock.plans.timetables import refresh_network
-from stopclock.plans.warehouse import observations_per_feed
 from stopclock.runtime.scratch import materialized
 from stopclock.runtime.session import side_by_side
-from stopclock.schemas import ARRIVAL_KEY, ARRIVALS, WEATHER
+from stopclock.schemas import ARRIVAL_KEY, ARRIVALS, FEEDS, WEATHER
 from stopclock.sources.layers import REVISED_FACT, Warehouse
 from stopclock.sources.tables import Table, partition_values
 from stopclock.streaming.runner import Progress
 
+log = logging.getLogger(__name__)
+
 _DATE = "scheduled_date"
 
 
 class FactLoader:
     """Applies batches of observations and weather to a warehouse, in any order."""
 
-    def __init__(self, timetables: Timetables, warehouse: Warehouse) -> None:
+    def __init__(self, warehouse: Warehouse) -> None:
         def state(name: str, schema: dict[str, str], **layout: object) -> Table:
-            return Table(warehouse.spark, f"{warehouse.root}/stream_state/{name}", schema, **layout)
-
-        self.timetables, self.warehouse = timetables, warehouse
+            table = Table(warehouse.spark, f"{warehouse.root}/stream_state/{name}", schema, **layout)
+            table.recover()
+            return table
+
+        self.warehouse = warehouse
+        for table in (warehouse.facts, warehouse.dim_weather, warehouse.dim_route):
+            table.recover()
+        # An ``inherited`` visit had its fact before this stream first saw it.
+        origin = {"distance_m": "double", "service_date": "date", "inherited": "boolean"}
         self.closest = state(
             "closest_positions",
-            {**ARRIVALS, "distance_m": "double", _DATE: "date"},
+            {**ARRIVALS, **origin, _DATE: "date"},
             partition_by=_DATE,
             rebalance=True,
         )
         reading = {name: WEATHER[name] for name in dimensions.READING_ORDER}
         self.readings = state("earliest_readings", reading)
-        # The hours without weather, and the dates that have arrivals waiting for each.
-        self.waiting = state("awaited_hours", {"weather_hour": "timestamp_ntz", _DATE: "date"})
-
-    def apply(self, observations: DataFrame, weather: DataFrame) -> None:
+        # The hours without weather and the unknown routes, and the dates that wait for each.
+        awaited = {"weather_hour": "timestamp_ntz", "route_id": "string", _DATE: "date"}
+        self.waiting = state("awaited", awaited)
+        self.matched_feeds = state("matched_feeds", FEEDS)
+
+    def adopt(self, timetables: Timetables, positions: Table) -> None:
+        """If the registry has changed, match again the service dates that now have another feed.
+
+        ``positions`` holds all that were applied so far, and is read only in that case.
+        """
+        before, after = self.matched_feeds.read(), timetables.feeds
+        old, new = ({feed.id: feed for feed in feeds.collect()} for feeds in (before, after))
+        has_run = self.matched_feeds.exists()
+        if has_run and old == new:
+            return
+        refresh_network(timetables, self.warehouse)
+        if has_run:
+            observations = arrivals.clean_observations(positions.read())
+            was, now = (
+                dict(arrivals.feed_coverage(observations, feeds)["service_date", "feed_id"].collect())
+                for feeds in (before, after)
+            )
+            days = [d for d, feed in now.items() if feed in new and new[feed] != old.get(was[d])]
+            again = observations.where(F.col("service_date").isin(days))
+            sighted = self._take_observations(again, timetables, outdated=days)
+            self._revise_facts({*sighted, *self._admitted_dates()})
+        self.matched_feeds.replace(after)
+
+    def apply(self, observations: DataFrame, weather: DataFrame, timetables: Timetables) -> None:
         """Take in one batch, and bring the facts of the affected dates up to date."""
-        sighted, admitted = side_by_side(
+        sighted, _ = side_by_side(
             self.warehouse.spark,
-            partial(self._take_observations, observations),
+            partial(self._take_observations, observations, timetables),
             partial(self._take_weather, weather),
         )
-        if dates := {*sighted, *admitted}:
-            self._revise_facts(dates)
-
-    def _take_observations(self, observations: DataFrame) -> list[date]:
-        """Let new positions compete with the stored closest ones; return their scheduled dates."""
-        per_feed = observations_per_feed(observations, self.timetables.feeds)
-        in_force = self.timetables.limited_to(list(per_feed))
-        dated = {_DATE: F.col("scheduled_time").cast("date")}
-        inferred = arrivals.stop_arrivals(observations, in_force, self.warehouse.settings)
-        with materialized(inferred.withColumns(dated)) as closest:
-            dates = partition_values(closest, _DATE)
+        self._revise_facts({*sighted, *self._admitted_dates()})
+
+    def _take_observations(
+        self, observations: DataFrame, timetables: Timetables, outdated: Collection[date] = ()
+    ) -> set[date]:
+        """Let new positions compete with the stored closest ones; return the dates concerned.
+
+        The stored ones of the ``outdated`` service dates were matched to another feed, and go.
+        """
+        current = arrivals.in_force(observations, timetables)
+        if current.observations_without_feed:
+            log.warning("no feed covers %d positions", current.observations_without_feed)
+        if current.observations == current.observations_without_feed:
+            return set()
+
+        def closest(seen: DataFrame) -> DataFrame:
+            found = arrivals.closest_sightings(seen, "service_date")
+            return found.withColumn(_DATE, F.col("scheduled_time").cast("date"))
+
+        is_outdated = F.col("service_date").isin(list(outdated))
+        seen = arrivals.sightings(observations, current, self.warehouse.settings)
+        with materialized(closest(seen)) as winners:
+            dates = set(partition_values(winners, _DATE))
+            if outdated:
+                dates.update(partition_values(self.closest.read().where(is_outdated), _DATE))
+            stored = self.closest.read(dates)
             if set(map(str, dates)) & set(self.closest.partitions()):
-                contenders = closest.unionByName(self.closest.read(dates))
-                closest = arrivals.closest_sightings(contenders).withColumns(dated)
+                winners = closest(winners.unionByName(stored.where(~is_outdated).drop("inherited")))
+            facts = self.warehouse.facts.read(dates).selectExpr(*ARRIVAL_KEY, "true AS has_fact")
+            marked = (
+                winners.join(stored.select(*ARRIVAL_KEY, "inherited"), ARRIVAL_KEY, "left")
+                .join(facts, ARRIVAL_KEY, "left")
+                .withColumn("inherited", F.coalesce("inherited", "has_fact", F.lit(False)))
+            )
             if dates:
-                self.closest.replace_partitions(closest, dates)
+                self.closest.replace_partitions(marked, dates)
         return dates
 
-    def _take_weather(self, weather: DataFrame) -> list[date]:
-        """Update the weather dimension; return the dates whose arrivals need wait no longer."""
+    def _take_weather(self, weather: DataFrame) -> None:
+        if weather.isEmpty():
+            return
         known = self.readings.read().unionByName(weather.select(*dimensions.READING_ORDER))
         self.readings.replace(dimensions.earliest_readings(known))
         self.warehouse.upsert_weather(dimensions.dim_weather(self.readings.read()))
+        self.warehouse.extend_calendar()
+
+    def _admitted_dates(self) -> list[date]:
+        """The dates with arrivals whose weather or route has come."""
+        if not self.waiting.exists():
+            return []
+        waiting = self.waiting.read()
         hours = self.warehouse.dim_weather.read().selectExpr("timestamp AS weather_hour")
-        return partition_values(self.waiting.read().join(hours, "weather_hour"), _DATE)
+        with_weather = waiting.join(hours, "weather_hour", "left_semi")
+        with_route = waiting.join(self.warehouse.dim_route.read(), "route_id", "left_semi")
+        return partition_values(with_weather.unionByName(with_route), _DATE)
 
     def _revise_facts(self, dates: Collection[date]) -> None:
-        """Upsert the accepted arrivals of these dates, and withdraw the facts of rejected ones."""
-        warehouse = self.warehouse
+        """Upsert the accepted arrivals of these dates, and set the rejected ones aside.
+
+        A rejected arrival withdraws its fact, unless that is inherited and so cannot be rebuilt.
+        """
+        if not dates:
+            return
+        warehouse, reason = self.warehouse, F.col("reason")
         hours, routes = warehouse.dim_weather.read(), warehouse.dim_route.read()
         screened = arrivals.screen_arrivals(self.closest.read(dates), hours, routes)
         stored = warehouse.facts.read(dates).withColumn("reason", F.lit(None).cast("string"))
-        incoming = dimensions.with_dimension_keys(screened, warehouse.settings)
+        deciding = screened.where(reason.isNull() | ~F.col("inherited"))
+        incoming = dimensions.with_dimension_keys(deciding, warehouse.settings)
         merged = upsert(stored, incoming, ARRIVAL_KEY, [*REVISED_FACT, "reason"])
-        warehouse.facts.replace_partitions(merged.where(F.isnull("reason")), dates)
+        side_by_side(
+            warehouse.spark,
+            partial(warehouse.facts.replace_partitions, merged.where(reason.isNull()), dates),
+            partial(warehouse.set_aside, screened, dates),
+        )
 
         # Written last: after a stop, the replay must still find the dates that were waiting.
-        awaited = screened.where(F.col("reason") == NO_WEATHER).select(*self.waiting.schema)
+        awaited = screened.where(reason.isNotNull()).select(
+            F.when(reason == NO_WEATHER, F.col("weather_hour")).alias("weather_hour"),
+            F.when(reason == UNKNOWN_ROUTE, F.col("route_id")).alias("route_id"),
+            _DATE,
+        )
         elsewhere = self.waiting.read().where(~F.col(_DATE).isin(list(dates)))
         self.waiting.replace(elsewhere.unionByName(awaited).distinct())
 
@@ -107,19 +184,18 @@ def stream_facts(
     warehouse: Warehouse,
     progress: Progress,
 ) -> StreamingQuery:
-    """Keep the facts and the weather dimension equal to a batch load of all rows so far.
+    """Keep the facts and the weather dimension equal to a batch load, under fixed timetables.
 
     A closer position revises its fact however late it comes, a farther one changes nothing, and
     late weather admits the arrivals that waited for it. Both inputs go through one query, so each
     table has one writer. Run :func:`~stopclock.streaming.aggregates.stream_dim_vehicle` beside it.
     """
-    side_by_side(
-        warehouse.spark, warehouse.extend_calendar, partial(refresh_network, timetables, warehouse)
-    )
-    loader = FactLoader(timetables, warehouse)
+    refresh_network(timetables, warehouse)
+    loader = FactLoader(warehouse)
 
     def apply(batch: DataFrame, _: int) -> None:
-        loader.apply(*(batch.where(F.isnotnull(k)).select(f"{k}.*") for k in batch.columns))
+        parts = (batch.where(F.isnotnull(name)).select(f"{name}.*") for name in batch.columns)
+        loader.apply(*parts, timetables)
 
     observed = arrivals.clean_observations(positions).select(F.struct("*").alias("observation"))
     measured = weather.select(F.struct(*dimensions.READING_ORDER).alias("reading"))

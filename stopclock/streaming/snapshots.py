@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stopclock.functions.clock import wall_time
+from stopclock.functions.text import parent_folder
 from stopclock.operators import weather
 from stopclock.operators.snapshots import SnapshotKind, snapshot_index
 from stopclock.runtime.scratch import materialized
 from stopclock.schemas import REJECTED_SNAPSHOTS, STAGING, Schema, ddl
 from stopclock.settings import DEFAULTS, Settings
 from stopclock.sources.archive import Archive
-from stopclock.sources.tables import Table
+from stopclock.sources.tables import Table, partition_values
 from stopclock.streaming.runner import Progress
 
 _OUTCOMES: Schema = {
@@ -51,10 +52,6 @@ class StreamedStaging:
         """The rows staged so far."""
         return self.spark.read.schema(_staged_schema(kind)).parquet(self._path(kind.table))
 
-    def stream(self, kind: SnapshotKind) -> DataFrame:
-        """The staged rows as a stream, for the jobs that keep the warehouse current."""
-        return self.spark.readStream.schema(_staged_schema(kind)).parquet(self._path(kind.table))
-
     def rejected(self, kind: SnapshotKind) -> DataFrame:
         """The documents set aside so far."""
         reader = self.spark.read.schema(ddl(REJECTED_SNAPSHOTS))
@@ -84,14 +81,16 @@ def stream_weather_backfill(
     """File the nearest reading for each landing snapshot to which no collector gave weather.
 
     A replayed batch replaces its own outcomes, and the archive skips the documents it already has.
+    A batch lists only the date folders of its own snapshots.
     """
 
     def attach(documents: DataFrame, batch: int) -> None:
-        index = snapshot_index(documents, settings)
-        matches = weather.match_weather(index, weather_archive.landed_files(), history, settings)
-        with materialized(matches) as matched:
-            weather_archive.add(weather.weather_documents(matched, settings))
-            outcomes.replace_partitions(matched.withColumn("batch", F.lit(batch)), [batch])
+        with materialized(snapshot_index(documents, settings)) as index:
+            places = index.select(parent_folder(weather.mirrored_path()).alias("folder"))
+            landed = weather_archive.landed_files(partition_values(places, "folder"))
+            with materialized(weather.match_weather(index, landed, history, settings)) as matched:
+                weather_archive.add(weather.weather_documents(matched, settings))
+                outcomes.replace_partitions(matched.withColumn("batch", F.lit(batch)), [batch])
 
     weather_archive.create()
     return progress.start(vehicle_documents.writeStream.foreachBatch(attach), "weather_backfill")

@@ -6,9 +6,9 @@ from datetime import datetime
 import pytest
 
 from stopclock.operators.polls import poll_log
-from stopclock.operators.snapshots import stage_vehicles, stage_weather
+from stopclock.operators.snapshots import archive_stats, stage_vehicles, stage_weather
 from stopclock.operators.weather import backfill_summary
-from stopclock.plans.staging import archive_polls
+from stopclock.plans.staging import archive_polls, load_staging
 from stopclock.plans.weather import backfill_weather
 from stopclock.schemas import POLLS, WEATHER_HISTORY
 from stopclock.sources.archive import Archive
@@ -54,6 +54,27 @@ def test_paths_are_relative_to_the_root_and_bodies_are_whole(vehicles):
     assert values(vehicles.documents(["2025-10-06"]), "path") == list(files)[:1]
 
 
+def test_an_empty_file_is_counted_and_quarantined(vehicles, weather, staging):
+    land(vehicles, "10-06 12:00:00")
+    write_files(vehicles.root, {"c ő+%/2025-10-06/crashed.json": ""})
+    write_files(weather.root, {"2025-10-06/crashed.json": ""})
+    assert values(archive_stats(vehicles.documents()), "total_files") == [2]
+    load_staging(vehicles.documents(), weather.documents(), staging)
+    assert values(staging.rejected.read(), "path", "reason") == [
+        ("2025-10-06/crashed.json", "unreadable"),
+        ("c ő+%/2025-10-06/crashed.json", "unreadable"),
+    ]
+
+
+def test_only_the_wanted_date_folders_are_listed(spark, vehicles):
+    land(vehicles, "10-06 12:00:00", "10-07 12:00:00")
+    write_files(vehicles.root, {f"c[1]/2025-10-0{day}/a.json": "{}" for day in (6, 7)})
+    archive_polls(polls(spark, "10-06 09:00", "10-07 09:00"), vehicles)
+    wanted = vehicles.documents(["2025-10-07", "2025-10-08"])
+    assert wanted.count() == len(wanted.inputFiles()) == 3
+    assert all("2025-10-07" in file for file in wanted.inputFiles())
+
+
 def test_polls_are_filed_by_date_with_their_cadence(spark, vehicles):
     times = ["10-09 09:00", "10-09 09:00:00.25", "10-09 17:00", "10-10 10:00", "03-30 02:30"]
     archive_polls(polls(spark, *times), vehicles)

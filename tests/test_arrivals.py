@@ -2,11 +2,11 @@
 
 import math
 import random
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 
-from stopclock.operators import arrivals, dimensions, funnel
+from stopclock.operators import arrivals, dimensions, funnel, proximity
 from stopclock.plans.mart import check_integrity, stored_tables
 from stopclock.plans.warehouse import WarehouseReport, build_warehouse
 from stopclock.schemas import ARRIVAL_KEY, FACT_HISTORY, FEEDS, POSITIONS, STAGING, WEATHER
@@ -66,6 +66,28 @@ def test_the_covering_feed_loaded_last_is_in_force(spark):
     assert values(arrivals.uncovered_summary(coverage)) == [(2, 1, 1, on("10-09"), on("10-09"))]
 
 
+def test_an_open_ended_feed_is_looked_up_only_for_the_observed_dates(spark):
+    endless = [(number, str(number), on("01-01"), date.max, at("01-01 00:00")) for number in range(3)]
+    plan = timetables(spark)._replace(feeds=table(spark, FEEDS, endless))
+    current = arrivals.in_force(observed(spark, position("10-06 08:00", 47.5)), plan)
+    assert values(current.calendar) == [(on("10-06"), 2)]
+    assert current.stop_times.isEmpty()
+
+
+def test_a_trip_with_a_third_of_the_positions_at_one_stop_is_spread_over_tasks(spark):
+    trips = ["day" if number % 3 == 0 else f"t{number % 50}" for number in range(3000)]
+    times = (f"10-06 08:{number // 60:02d}:{number % 60:02d}" for number in range(3000))
+    observations = observed(spark, *(position(t, 47.5001, trip) for t, trip in zip(times, trips)))
+    plan = timetables(spark, [(trip, "08:00:00", "south") for trip in trips])
+
+    meetings = proximity.Meetings(arrivals.in_force(observations, plan).busy_trips, 0.001)
+    placed = meetings.place(observations.selectExpr("*", "1L AS feed_id"))
+    assert max(values(placed.groupBy("meeting").count(), "count")) < 3000 / 7
+    found = values(arrivals.stop_arrivals(observations, plan), "trip_id", "delay_seconds")
+    assert found == sorted((trip, trips.index(trip)) for trip in set(trips))
+    assert arrivals.sightings(observations, plan).count() == 3000
+
+
 def test_one_position_serves_both_visits_of_a_loop_and_unreadable_times_none(spark):
     times = ["08:00:00", " 8:40:00", "on request", None]
     loop = timetables(spark, [("day", time, "south") for time in times])
@@ -206,7 +228,8 @@ def test_every_integrity_rule_finds_its_violations(spark, staging, warehouse, tm
         "fact_vehicle_event": dimensions.with_dimension_keys(table(spark, FACT_HISTORY, facts)),
         **{name: table(spark, STAGING[name], rows) for name, rows in staged.items()},
     }
-    assert dict(values(check_integrity(tables, str(tmp_path / "violations")))) == {
+    counts = check_integrity(tables, str(tmp_path / "violations"), Settings(start_year=2025))
+    assert dict(values(counts)) == {
         "fact_route_unknown": 1,
         "fact_stop_unknown": 2,
         "fact_vehicle_unknown": 1,

@@ -109,15 +109,51 @@ def test_a_second_run_changes_nothing(spark, home, capsys):
     warehouse = Warehouse(spark, f"{home}/warehouse")
     tables = (warehouse.facts, warehouse.dim_vehicle, warehouse.dim_weather, warehouse.rejected)
     before = [values(stored.read()) for stored in tables]
-    folders = warehouse.facts.current_folders()
+    files = warehouse.facts.read().inputFiles()
     assert run(home, "load-staging") == run(home, "build-warehouse") == 0
     assert [values(stored.read()) for stored in tables] == before
+    assert warehouse.facts.read().inputFiles() == files
+    assert spark.read.parquet(f"{home}/staging/stg_vehicles").count() == len(POLLS)
 
     run(home, "superseded")
-    listed = tuple(capsys.readouterr().out.split())
-    current = [path for stored in warehouse.tables().values() for path in stored.current_folders()]
-    assert all(path.startswith(listed) for path in folders)
-    assert not any(path.startswith(listed) for path in current)
+    listed = capsys.readouterr().out.split()
+    assert any("stg_vehicles" in path for path in listed)
+    assert all("/_superseded/" in path and "fact_vehicle_event" not in path for path in listed)
+
+
+def test_the_catalog_serves_the_stored_tables_and_the_mart_to_other_sessions(spark, home):
+    assert run(home, "register-catalog") == run(home, "register-catalog") == 0
+    session = spark.newSession()
+    expected = values(Warehouse(spark, f"{home}/warehouse").analytics_master())
+    assert values(session.table("stopclock.v_analytics_master")) == expected
+    assert values(session.table("stopclock.stg_gtfs_stop_times"), "feed_id") == [1, 1, 1, 2]
+
+
+def test_facts_of_any_year_reach_the_mart_without_settings(spark, tmp_path):
+    later = {name: text.replace("2025", "2027") for name, text in raw_files().items()}
+    write_files(tmp_path, later)
+    assert run(tmp_path, "load-timetables") == run(tmp_path, "run-elt") == 0
+    assert mart_rows(spark, tmp_path / "warehouse") == MART
+    minutes = values(Warehouse(spark, f"{tmp_path}/warehouse").resolved_facts(), "time_minute")
+    assert {minute.year for minute in minutes} == {2027}
+
+
+def test_the_stream_applies_feeds_that_are_loaded_after_their_positions(spark, tmp_path, capsys):
+    write_files(tmp_path, raw_files())
+    for command in ("stream-elt", "load-timetables", "stream-elt"):
+        assert run(tmp_path, command) == 0
+    assert mart_rows(spark, tmp_path / "warehouse") == MART
+    rejected = Warehouse(spark, f"{tmp_path}/warehouse").rejected
+    assert values(rejected.read(), "reason") == ["no_weather"]
+
+    moved = FEEDS["b/stop_times.txt"].replace("08:02:00", "08:02:50")
+    write_files(tmp_path, {"raw/timetables/b/stop_times.txt": moved})
+    with_moved = sorted([*MART, (10, "0050", "south", "AG_V1", "Morning", "Cloudy")])
+    for commands in (("load-timetables", "stream-elt"), ("run-elt", "stream-elt")):
+        assert [run(tmp_path, command) for command in commands] == [0, 0]
+        assert mart_rows(spark, tmp_path / "warehouse") == with_moved
+        run(tmp_path, "sql", "SELECT count(*) AS n FROM stg_vehicles")
+        assert f"|{len(POLLS)} |" in capsys.readouterr().out
 
 
 def test_reports_and_sql_see_the_mart(home, capsys):
@@ -130,8 +166,8 @@ def test_reports_and_sql_see_the_mart(home, capsys):
 
 def test_the_stream_equals_the_batch_and_a_backfill_admits_the_waiting_fact(spark, home, tmp_path):
     write_files(tmp_path, raw_files())
-    shared_timetables = ["--staging", home / "staging"]
-    assert run(tmp_path, *shared_timetables, "stream-elt") == 0
+    shutil.copytree(home / "staging", tmp_path / "staging")
+    assert run(tmp_path, "stream-elt") == 0
     assert mart_rows(spark, tmp_path / "warehouse") == MART
 
     history = tmp_path / "history"
@@ -139,7 +175,7 @@ def test_the_stream_equals_the_batch_and_a_backfill_admits_the_waiting_fact(spar
     table(spark, schemas.WEATHER_HISTORY, [(on("10-08"), [reading])]).write.parquet(str(history))
     assert run(tmp_path, "backfill-weather", "recent", history, "--as-of", "2025-10-07") == 1
     assert run(tmp_path, "backfill-weather", "all", history) == 0
-    assert run(tmp_path, *shared_timetables, "stream-elt") == 0
+    assert run(tmp_path, "stream-elt") == 0
     admitted = (60, "0050", "south", "AG_V1", "Morning", "Sunny")
     assert mart_rows(spark, tmp_path / "warehouse") == sorted([*MART, admitted])
 
@@ -176,7 +212,8 @@ def test_staging_is_copied_to_a_database_and_feeds_are_retired(spark, home, tmp_
         assert run(tmp_path, "copy-to-database") == 0
     finally:
         spark.conf.unset(URL_SETTING)
-    assert database.read(spark, "stg_weather", STAGING["stg_weather"]).count() == len(WEATHER)
+    assert database.read(spark, "stg_weather").count() == len(WEATHER)
 
     assert run(tmp_path, "retire-feeds", "2025-11-01") == 0
     assert values(Staging(spark, f"{tmp_path}/staging").feeds.read(), "feed_version") == ["b"]
+    assert values(spark.read.parquet(f"{tmp_path}/staging/stg_gtfs_stops"), "feed_id") == [2, 2]

@@ -78,6 +78,8 @@ def test_the_feed_loaded_last_describes_routes_and_stops(spark):
 def test_the_calendar_gains_only_the_minutes_it_lacks(spark, warehouse):
     one_year = Warehouse(spark, warehouse.root, Settings(start_year=2025, end_year=2025))
     assert one_year.extend_calendar() == 365 * 1440
+    assert warehouse.extend_calendar() == 0
+    warehouse.upsert_weather(hours(spark, (at("12-31 23:45"),)))
     assert warehouse.extend_calendar() == 365 * 1440
     assert warehouse.extend_calendar() == 0
     calendar = warehouse.dim_time.read()

@@ -5,8 +5,8 @@ import re
 import pytest
 
 from stopclock.queries import facts, prediction, reports, staging, timetables
-from stopclock.sources import dataset
 from tests.building import values
+from tests.comparing import assert_same_rows
 
 
 @pytest.fixture
@@ -57,11 +57,32 @@ def test_a_report_reads_only_the_fact_columns_it_needs(plan_of):
     assert "GreaterThanOrEqual(actual_time" in scan
 
 
-def test_a_dimension_of_a_large_source_is_not_forced_into_a_broadcast(
-    spark, data_dir, plan_of, monkeypatch
-):
-    expected = values(reports.delay_by_hour(spark, data_dir))
-    assert "BroadcastHashJoin" in plan_of(reports.delay_by_hour)
-    monkeypatch.setattr(dataset, "BROADCAST_SOURCE_BYTES", 0)
-    assert "BroadcastHashJoin" not in plan_of(reports.delay_by_hour)
-    assert values(reports.delay_by_hour(spark, data_dir)) == expected
+def test_stop_times_are_limited_to_the_feeds_in_force_and_shuffled_once(spark, data_dir, capsys):
+    feeds = sorted(set(values(facts.resolve_feed(spark, data_dir), "feed_id")))
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    facts.stop_arrivals(session, data_dir).explain()
+    steps = [re.match(r"([ :+-]*)(.*)", line).groups() for line in capsys.readouterr().out.split("\n")]
+    (place,) = (number for number, (_, step) in enumerate(steps) if "stg_gtfs_stop_times" in step)
+    assert f"In(feed_id, [{','.join(map(str, feeds))}])" in steps[place][1]
+    above = {len(indent): step for indent, step in steps[:place] if len(indent) < len(steps[place][0])}
+    shuffles = [step for step in above.values() if step.startswith("Exchange")]
+    assert len(shuffles) == 2 and "meeting" in shuffles[1]
+
+
+def test_spark_decides_by_its_size_whether_a_dimension_is_broadcast(spark, data_dir, plan_of, capsys):
+    assert "BroadcastHashJoin" not in plan_of(reports.analytics_master)
+    reports.analytics_master(spark, data_dir).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("BroadcastHashJoin") == 4 and "hashpartitioning" not in plan
+
+
+def test_registering_views_runs_no_job_and_a_question_skips_unused_joins(spark, data_dir, capsys):
+    session, jobs = spark.newSession(), spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = set(jobs())
+    reports.mart_sql_views(session, data_dir).explain()
+    plan = capsys.readouterr().out
+    assert set(jobs()) <= before
+    assert plan.count("Join") == plan.count("BroadcastHashJoin") == 2
+    view = session.table("v_analytics_master").toArrow()
+    assert_same_rows(view, reports.analytics_master(spark, data_dir).toArrow())

@@ -3,29 +3,33 @@
 import csv
 import shutil
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 
+from stopclock.operators import dimensions
+from stopclock.operators.merge import require_unique
 from stopclock.plans.mart import export_mart_csv
 from stopclock.plans.staging import reload_staging_database
 from stopclock.runtime import scratch
 from stopclock.runtime.folders import Folder
-from stopclock.schemas import MART, STAGING
+from stopclock.schemas import ARRIVALS, FACT_HISTORY, MART, STAGING
 from stopclock.sources.database import Database
+from stopclock.sources.layers import Warehouse
 from stopclock.sources.mart_csv import mart_csv, read_analysis_columns
-from stopclock.sources.tables import Table, superseded_paths
-from tests.building import at, on, position, table, values
+from stopclock.sources.tables import Audit, Table, superseded_paths
+from tests.building import at, on, position, table, values, write_files
 
-SCHEMA = {"day": "date", "key": "string", "revised": "int", "fixed": "int", "id": "bigint"}
+SCHEMA = {"day": "date", "key": "string", "revised": "int", "fixed": "int"}
 MONDAY, TUESDAY = on("10-06"), on("10-07")
 
 
 @pytest.fixture
 def stored(spark, tmp_path):
-    return Table(spark, str(tmp_path / "table"), SCHEMA, partition_by="day", identity="id")
+    return Table(spark, str(tmp_path / "table"), SCHEMA, partition_by="day")
 
 
 def superseded(stored):
@@ -33,53 +37,72 @@ def superseded(stored):
 
 
 def upsert(stored, *rows):
-    stored.upsert(table(stored.spark, SCHEMA, rows).drop("id"), ["day", "key"], ["revised"])
+    return stored.upsert(table(stored.spark, SCHEMA, rows), ["day", "key"], ["revised"])
+
+
+def plainly_read(stored):
+    return values(stored.spark.read.parquet(stored.path), "key", "revised")
+
+
+def visits(spark, numbers, day="10-06"):
+    return table(spark, ARRIVALS, [(f"trip {n}", "stop", at(f"{day} 08:00")) for n in numbers])
 
 
 def test_an_upsert_revises_some_columns_and_keeps_the_others_nulls_included(stored):
     upsert(stored, (MONDAY, "a", 1, None), (MONDAY, "b", 1, 1), (TUESDAY, "c", 1, 1))
-    ids = values(stored.read(), "key", "id")
+    audit = Audit(stored)
     upsert(stored, (MONDAY, "a", None, 2), (MONDAY, "d", 2, 2))
-    assert values(stored.read_with_actions(), "key", "revised", "fixed", "action") == [
+    assert values(audit.rows(), "key", "revised", "fixed", "action") == [
         ("a", None, None, "updated"),
         ("b", 1, 1, "kept"),
         ("c", 1, 1, "kept"),
         ("d", 2, 2, "inserted"),
     ]
-    assert values(stored.read(), "key", "id")[:3] == ids
-    assert len(set(values(stored.read(), "id"))) == 4
 
 
-def test_only_touched_partitions_are_rewritten_and_earlier_readers_are_undisturbed(stored):
-    upsert(stored, (MONDAY, "a", 1), (TUESDAY, "b", 1))
-    (monday, tuesday), earlier = stored.current_folders(), stored.read()
-    upsert(stored, (MONDAY, "a", 2))
-    assert tuesday in stored.current_folders()
-    assert superseded(stored) == [f"{stored.path}/_published/000000001.json", monday]
-    assert values(earlier, "revised") == [1, 1]
+def test_only_changed_partitions_are_rewritten_and_a_plain_read_sees_the_current_rows(stored):
+    upsert(stored, (MONDAY, "a", 1), (TUESDAY, "b", None))
+    tuesday = stored.read([TUESDAY]).inputFiles()
+    assert upsert(stored, (MONDAY, "a", 2), (TUESDAY, "b", None, 5)) == 1
+    assert stored.read([TUESDAY]).inputFiles() == tuesday
+    assert plainly_read(stored) == [("a", 2), ("b", None)]
+
+    files = stored.read().inputFiles()
+    assert upsert(stored, (MONDAY, "a", 2), (TUESDAY, "b", None)) == 0
+    assert stored.read().inputFiles() == files
 
 
-def test_a_replaced_partition_without_rows_is_empty_and_its_ids_are_not_reused(spark, stored):
-    stored.replace(table(spark, SCHEMA, [(MONDAY, "a", 1, 1, 7), (TUESDAY, "b", 1, 1, 900)]))
+def test_replaced_rows_are_set_aside_and_other_files_are_left_alone(spark, stored):
+    upsert(stored, (MONDAY, "a", 1), (TUESDAY, "b", 1))
+    write_files(stored.path, {"_notes.txt": "mine"})
     assert stored.replace_partitions(table(spark, SCHEMA, []), [TUESDAY]) == 0
-    upsert(stored, (TUESDAY, "c"))
-    kept, added = values(stored.read(), "key", "id")
-    assert kept == ("a", 7) and added[0] == "c" and added[1] > 900
+    assert plainly_read(stored) == [("a", 1)]
+    assert values(spark.read.parquet(*superseded(stored)), "key") == ["b"]
+    stored.drop_partitions([MONDAY])
+    assert stored.read().isEmpty() and Path(stored.path, "_notes.txt").read_text() == "mine"
 
 
-def test_a_load_that_stops_before_it_is_published_leaves_no_trace(stored, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
+@pytest.mark.parametrize("moves", range(5))
+def test_a_rerun_completes_a_load_that_stopped_at_any_point(stored, monkeypatch, moves):
+    allowed, move = iter(range(moves)), Folder.move
 
-    upsert(stored, (MONDAY, "a", 1))
+    def move_or_stop(*arguments):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        move(*arguments)
+
+    upsert(stored, (MONDAY, "a", 1), (TUESDAY, "old", 1))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Folder, "publish_text", stop)
-        upsert(stored, (MONDAY, "a", 2), (MONDAY, "b", 2))
-    assert values(stored.read(), "key", "revised") == [("a", 1)]
+        patch.setattr(Folder, "move", move_or_stop)
+        upsert(stored, (MONDAY, "a", 2), (TUESDAY, "b", 2))
     assert superseded(stored) == []
-    upsert(stored, (MONDAY, "a", 2), (MONDAY, "b", 2))
-    assert values(stored.read(), "key", "revised") == [("a", 2), ("b", 2)]
-    assert sum("/load=" in path for path in superseded(stored)) == 2
+    if moves:
+        with pytest.raises(RuntimeError, match="half replaced"):
+            stored.read()
+    else:
+        assert plainly_read(stored) == values(stored.read(), "key", "revised") == [("a", 1), ("old", 1)]
+    upsert(stored, (MONDAY, "a", 2), (TUESDAY, "b", 2))
+    assert plainly_read(stored) == [("a", 2), ("b", 2), ("old", 1)]
 
 
 def test_a_table_is_whole_without_its_superseded_paths(stored, tmp_path):
@@ -97,6 +120,40 @@ def test_a_table_is_whole_without_its_superseded_paths(stored, tmp_path):
     assert superseded(pruned) == []
 
 
+def test_fact_ids_follow_from_the_keys_in_any_row_order(spark, tmp_path):
+    def ids(name, arrivals):
+        warehouse = Warehouse(spark, str(tmp_path / name))
+        warehouse.upsert_facts(arrivals)
+        return dict(values(warehouse.facts.read(), "trip_id", "id"))
+
+    first = ids("first", visits(spark, range(500)))
+    assert ids("second", visits(spark, reversed(range(500))).repartition(3)) == first
+    assert len(set(first.values())) == 500
+
+
+def test_facts_that_share_a_hash_get_distinct_ids_until_those_run_out(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(dimensions, "_HASH_BITS", 0)
+    warehouse.upsert_facts(visits(spark, range(5, 10)))
+    first = set(values(warehouse.facts.read(), "trip_id", "id"))
+    warehouse.upsert_facts(visits(spark, range(16)))
+    assert first < set(values(warehouse.facts.read(), "trip_id", "id"))
+    assert len(set(values(warehouse.facts.read(), "id"))) == 16
+    with pytest.raises(PySparkException, match="share the id"):
+        warehouse.upsert_facts(visits(spark, [16]))
+
+
+def test_imported_ids_stay_and_one_that_a_new_fact_would_get_fails_the_load(spark, warehouse):
+    elsewhere = Warehouse(spark, f"{warehouse.root}-elsewhere")
+    elsewhere.upsert_facts(visits(spark, [1], "10-07"))
+    (taken,) = values(elsewhere.facts.read(), "id")
+    history = [(7, "trip 1", "stop", at("10-06 08:00")), (taken, "other", "stop", at("10-06 08:00"))]
+    warehouse.import_facts(table(spark, FACT_HISTORY, history))
+    warehouse.upsert_facts(visits(spark, [1]))
+    with pytest.raises(PySparkException, match=f"share the id {taken}"):
+        warehouse.upsert_facts(visits(spark, [1], "10-07"))
+    assert values(warehouse.facts.read(), "id") == [7, taken]
+
+
 def test_the_second_of_two_simultaneous_writers_fails(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.publish_text("1.json", "first")
@@ -106,9 +163,9 @@ def test_the_second_of_two_simultaneous_writers_fails(spark, tmp_path):
 
 
 def test_a_shared_id_fails_the_load(spark, stored):
-    checked = replace(stored, unique="id")
-    with pytest.raises(PySparkException, match="share the id 5"):
-        checked.replace(table(spark, SCHEMA, [(MONDAY, "a", 1, 1, 5), (MONDAY, "b", 1, 1, 5)]))
+    checked = replace(stored, prepare=partial(require_unique, column="fixed"))
+    with pytest.raises(PySparkException, match="share the fixed 5"):
+        checked.replace(table(spark, SCHEMA, [(MONDAY, "a", 1, 5), (MONDAY, "b", 1, 5)]))
     assert checked.read().isEmpty()
 
 
@@ -152,7 +209,9 @@ def test_every_value_survives_the_csv_export(spark, tmp_path):
 
     export = mart_csv(spark, path)
     assert values(export.read()) == values(mart)
-    (file,) = Path(*export.current_folders()).glob("*.csv")
+    plain = spark.read.csv(path, header=True, multiLine=True, escape='"')
+    assert (plain.count(), plain.columns) == (len(texts), list(MART))
+    (file,) = Path(path).glob("*.csv")
     with file.open(encoding="utf-8", newline="") as lines:
         header, *records = csv.reader(lines)
     assert header == list(MART)
@@ -167,11 +226,25 @@ def test_the_database_returns_exactly_what_the_last_reload_wrote(spark):
     for _ in range(2):
         reload_staging_database(positions, weather, database)
     for name, rows in (("stg_vehicles", positions), ("stg_weather", weather)):
-        copy = database.read(spark, name, STAGING[name])
+        copy = database.read(spark, name, split_by="timestamp")
         assert copy.dtypes == rows.dtypes
         assert values(copy) == values(rows)
 
 
+def test_a_table_made_by_plain_ddl_is_refilled_in_place_and_read_in_ranges(spark):
+    database, schema = Database.embedded(spark), {"id": "int", "seen": "date"}
+    connection = spark._jvm.java.sql.DriverManager.getConnection(database.url)
+    connection.createStatement().execute("CREATE TABLE visits (id INT PRIMARY KEY, seen DATE)")
+    rows = [(number, (MONDAY, on("12-01"), None)[number % 3]) for number in range(80)]
+    database.replace("visits", table(spark, schema, rows), schema)
+    assert connection.getMetaData().getPrimaryKeys(None, None, "VISITS").next()
+
+    assert database.read(spark, "visits", "id").rdd.getNumPartitions() == database.connections
+    for column in (None, "id", "seen"):
+        assert values(database.read(spark, "visits", column), "id", "seen") == rows
+    assert values(database.read(spark, "(SELECT id FROM visits WHERE id < 2) few"), "id") == [0, 1]
+
+
 def test_the_database_connection_comes_from_the_session(spark):
     session = spark.newSession()
     with pytest.raises(ValueError, match="jdbc.url"):

@@ -3,12 +3,22 @@
 import pytest
 
 from stopclock.operators.snapshots import VEHICLES
-from stopclock.schemas import MART, POSITIONS, WEATHER, WEATHER_HISTORY, ddl
+from stopclock.schemas import FACT_HISTORY, MART, POSITIONS, WEATHER, WEATHER_HISTORY, ddl
 from stopclock.sources.archive import Archive
 from stopclock.sources.tables import Table
-from stopclock.streaming import aggregates, facts, snapshots
+from stopclock.streaming import aggregates, elt, facts, snapshots
 from stopclock.streaming.runner import Progress, run_to_end
-from tests.building import at, on, position, table, timetables, values, vehicle_body, write_files
+from tests.building import (
+    at,
+    on,
+    position,
+    table,
+    timetables,
+    values,
+    vehicle_body,
+    weather_body,
+    write_files,
+)
 
 
 class Inbox:
@@ -31,16 +41,16 @@ def progress(tmp_path):
 
 @pytest.fixture
 def stop_once_before(monkeypatch):
-    """Make the next load of the named table fail just before it would be published."""
-    doomed, publish = set(), Table._publish
+    """Make the next load of the named table fail just before it would be swapped in."""
+    doomed, swap_in = set(), Table._swap_in
 
-    def publish_or_stop(stored, listing):
+    def swap_in_or_stop(stored, *arguments):
         if stored.name in doomed:
             doomed.remove(stored.name)
             raise InterruptedError("stopped by the test")
-        publish(stored, listing)
+        swap_in(stored, *arguments)
 
-    monkeypatch.setattr(Table, "_publish", publish_or_stop)
+    monkeypatch.setattr(Table, "_swap_in", swap_in_or_stop)
     return doomed.add
 
 
@@ -135,7 +145,11 @@ def test_facts_follow_late_positions_and_late_weather(
         position("10-08 09:00", 47.5001, vehicle_id="closer, but without weather"),
     )
     revised = [(on("10-06"), "AG_V1", 120), (on("10-07"), "AG_V1", 60)]
+    weather_tables = warehouse.dim_weather, facts.FactLoader(warehouse).readings
+    weather_files = [stored.read().inputFiles() for stored in weather_tables]
     assert delays() == revised
+    assert [stored.read().inputFiles() for stored in weather_tables] == weather_files
+    assert values(warehouse.rejected.read(), "reason") == ["no_weather"] * 2
 
     weather.deliver((at("10-09 08:00"),))
     stop_once_before("fact_vehicle_event")
@@ -143,3 +157,36 @@ def test_facts_follow_late_positions_and_late_weather(
         delays()
     assert delays() == [*revised, (on("10-09"), "AG_V1", 60)]
     assert values(warehouse.facts.read(), "scheduled_date", "id")[:2] == first_ids[:2]
+
+
+def test_an_imported_fact_survives_positions_without_weather(spark, tmp_path, warehouse, progress):
+    positions = Inbox(spark, tmp_path / "positions", POSITIONS)
+    streams = positions.stream, Inbox(spark, tmp_path / "weather", WEATHER).stream
+    history = [(7, "day", "south", at("10-06 08:00"), "0050", "AG_V1", at("10-06 08:01"), 60)]
+    warehouse.import_facts(table(spark, FACT_HISTORY, history))
+    for latitude in (47.5004, 47.5003):
+        positions.deliver(position("10-06 09:00", latitude))
+        run_to_end(facts.stream_facts(*streams, timetables(spark), warehouse, progress))
+        assert values(warehouse.facts.read(), "id", "delay_seconds") == [(7, 60)]
+
+
+def test_a_replayed_batch_of_files_is_staged_once(
+    spark, tmp_path, staging, warehouse, progress, stop_once_before
+):
+    vehicles, weather = (Archive(spark, str(tmp_path / name)) for name in ("vehicles", "weather"))
+    bus = {"tripId": "day", "routeId": "0050", "location": {"lat": 47.5, "lon": 19.05}}
+
+    def land(day):
+        stamp = f"2025-10-0{day}T08:01:00"
+        write_files(vehicles.root, {f"{day}.json": vehicle_body(stamp, [bus])})
+        write_files(weather.root, {f"{day}.json": weather_body(stamp)})
+        streams = vehicles.stream(), weather.stream()
+        elt.stream_elt(*streams, staging, warehouse, progress, timetables(spark))
+
+    land(6)
+    stop_once_before("fact_vehicle_event")
+    with pytest.raises(Exception, match="stopped by the test"):
+        land(7)
+    land(7)
+    assert staging.vehicles.read().count() == staging.weather.read().count() == 2
+    assert values(warehouse.facts.read(), "delay_seconds") == [60, 60]
