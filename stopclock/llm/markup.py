@@ -14,6 +14,7 @@ _BLOCKS = frozenset(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav "
     "ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+_HEADINGS = {f"h{rank}": rank for rank in range(1, 7)}
 # Elements without content, and those that the next one of their kind closes.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _SIBLINGS = frozenset("dd dt li option td th tr".split())
@@ -50,8 +51,19 @@ class Zone(IntEnum):
 
 
 class Line(NamedTuple):
+    """``heading`` is 1 to 6, or 0. ``depth`` counts the blocks that also hold the line before."""
+
     text: str
     zone: Zone
+    heading: int
+    depth: int
+
+
+class _Element(NamedTuple):
+    tag: str
+    zone: Zone
+    heading: int
+    depth: int
 
 
 def _decoded(text: str) -> str:
@@ -69,10 +81,10 @@ class Page:
         self.title = ""
         self.links: list[str] = []
         self.lines: list[Line] = []
-        self._open: list[tuple[str, Zone]] = [("", Zone.PLAIN)]
-        self._depths: Counter[str] = Counter()
+        self._open = [_Element("", Zone.PLAIN, 0, 0)]
+        self._open_tags: Counter[str] = Counter()
         self._texts: dict[Zone, list[str]] = {}
-        self._linked = 0
+        self._linked = self._shallowest = 0
         self._after_break = False
 
         position = 0
@@ -92,9 +104,9 @@ class Page:
 
     def _add_text(self, source: str) -> None:
         text = _decoded(source).replace("\ufeff", "")
-        self._texts.setdefault(self._open[-1][1], []).append(text)
+        self._texts.setdefault(self._open[-1].zone, []).append(text)
         self._after_break = self._after_break and text.isspace()
-        if self._depths["a"]:
+        if self._open_tags["a"]:
             self._linked += len(text.strip())
 
     def _end_line(self) -> None:
@@ -102,13 +114,15 @@ class Page:
         for zone, pieces in self._texts.items():
             if text := " ".join("".join(pieces).split()):
                 menu = zone != Zone.ARTICLE and 3 * self._linked >= 2 * len(text)
-                self.lines.append(Line(text, Zone.FURNITURE if menu else zone))
+                zone, around = Zone.FURNITURE if menu else zone, self._open[-1]
+                self.lines.append(Line(text, zone, around.heading, self._shallowest))
+                self._shallowest = around.depth
         self._texts, self._linked = {}, 0
 
     def _start(self, tag: str, source: str) -> None:
         if tag in _BLOCKS:
             self._close("p")
-        if tag in _SIBLINGS and self._open[-1][0] == tag:
+        if tag in _SIBLINGS and self._open[-1].tag == tag:
             self._close(tag)
         if tag == "br":
             if self._after_break:
@@ -120,17 +134,22 @@ class Page:
         attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
         if tag == "a" and "href" in attributes:
             self.links.append(_decoded(attributes["href"]).strip())
-        self._open.append((tag, _zone(tag, attributes, self._open[-1][1])))
-        self._depths[tag] += 1
+        around = self._open[-1]
+        # An article is one whole, so the blocks within it add no depth.
+        depth = around.depth + (tag in _BLOCKS and around.zone != Zone.ARTICLE)
+        heading = _HEADINGS.get(tag, around.heading)
+        self._open.append(_Element(tag, _zone(tag, attributes, around.zone), heading, depth))
+        self._open_tags[tag] += 1
 
     def _close(self, tag: str) -> None:
         """Close the innermost such element and all that are open in it."""
         if tag in _BLOCKS and self._texts:
             self._end_line()
-        closed = None if self._depths[tag] else tag
+        closed = None if self._open_tags[tag] else tag
         while closed != tag:
-            closed, _ = self._open.pop()
-            self._depths[closed] -= 1
+            closed = self._open.pop().tag
+            self._open_tags[closed] -= 1
+        self._shallowest = min(self._shallowest, self._open[-1].depth)
 
 
 def _zone(tag: str, attributes: dict[str, str], around: Zone) -> Zone:
@@ -142,7 +161,8 @@ def _zone(tag: str, attributes: dict[str, str], around: Zone) -> Zone:
     if attributes:
         names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).lower()
         words = set(re.findall("[a-z0-9]+", _DESCRIPTIVE.sub("", names)))
-    hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
+    style = attributes.get("style", "").replace(" ", "")
+    hidden = "hidden" in attributes or "display:none" in style
     page_header = (tag == "header" or "header" in words) and around != Zone.ARTICLE
     if tag in _FURNITURE or words & _FURNITURE_WORDS or hidden or page_header:
         return Zone.FURNITURE

@@ -2,7 +2,8 @@
 
 Pages with similar paths on one host share a template. The lines of two such pages are aligned by
 their longest common subsequence, and the shared ones are deleted. What changes from page to page,
-such as rotating adverts and comments, cannot be found that way, and is removed by its markup.
+such as rotating adverts and comments, cannot be found that way. It goes if its markup says what it
+is, or if it lies outside the element that holds the headline and most of the remaining text.
 """
 
 from __future__ import annotations
@@ -25,7 +26,9 @@ from stopclock.llm.workspace import lasting
 from stopclock.operators.ranking import numbered
 
 # What is shuffled of each line in order to pair and align pages.
-_LINE = np.dtype([("hash", "<u8"), ("size", "<u4"), ("zone", "u1")])
+_LINE = np.dtype(
+    [("hash", "<u8"), ("size", "<u4"), ("zone", "u1"), ("headline", "?"), ("depth", "<u4")]
+)
 # A page with the same title and this share of the text is a copy, not a fellow of the template.
 _COPY_SHARE = 0.8
 
@@ -83,17 +86,22 @@ class Differencing:
     def read(self, url: str, html: str) -> tuple[_Outline, list[str | None]]:
         """A page's outline, and its lines with ``None`` for those that its markup rules out."""
         page = Page(html)
-        zones = [line.zone if self.use_markup else Zone.PLAIN for line in page.lines]
-        subject = max(zones, default=Zone.PLAIN)
-        zones = [zone if zone == subject else Zone.FURNITURE for zone in zones]
-        texts = [line.text for line in page.lines]
-        hashes = (xxhash.xxh3_64_intdigest(text.encode()) for text in texts)
-        lines = np.array(list(zip(hashes, map(len, texts), zones, strict=True)), _LINE).tobytes()
-        host, path = _address(url)
+        subject = max((line.zone for line in page.lines), default=Zone.PLAIN)
+        described, kept = [], []
+        for text, zone, heading, depth in page.lines:
+            if not self.use_markup:
+                zone, heading = Zone.PLAIN, 0
+            elif zone != subject:
+                zone = Zone.FURNITURE
+            # Seeded by the zone, so that a menu's wording does not match the same in an article.
+            hashed = xxhash.xxh3_64_intdigest(text.encode(), zone)
+            headline = heading == 1 or (heading > 1 and text in page.title)
+            described.append((hashed, len(text), zone, headline, depth))
+            kept.append(None if zone == Zone.FURNITURE else text)
+        (host, path), lines = _address(url), np.array(described, _LINE).tobytes()
         digest = xxhash.xxh3_128_digest(f"{host}\n{page.title}\n".encode() + lines)
-        outline = _Outline(digest, host, path, xxhash.xxh32_intdigest(page.title.encode()), lines)
-        kept = [text if zone else None for text, zone in zip(texts, zones, strict=True)]
-        return outline, kept
+        title = xxhash.xxh32_intdigest(page.title.encode())
+        return _Outline(digest, host, path, title, lines), kept
 
     def _read_all(self, batch: pa.RecordBatch) -> list[tuple[_Outline, list[str | None]]]:
         return list(map(self.read, batch["address"].to_pylist(), batch["html"].to_pylist()))
@@ -107,20 +115,23 @@ class Differencing:
         return {**carried, **as_columns(("digest", "lines"), pages)}
 
     def compare(self, block: pa.RecordBatch) -> Columns:
-        """The shared lines of each page of a block, which also holds the pages around it."""
+        """The lines to delete from each page of a block, which also holds the pages around it."""
         block = block.sort_by("row_index")
         pages = [_Outline(**row) for row in block.select(_Outline._fields).to_pylist()]
         own = block["row_index"].to_numpy() // self.block_size == block["block"].to_numpy()
         found = []
         for place in np.flatnonzero(own).tolist():
             shared = self._shared(pages[place], self._partners(pages, place))
-            if shared.any():
-                found.append((pages[place].digest, shared))
-        return as_columns(("digest", "shared"), found)
+            deleted = shared | _outside_article(np.frombuffer(pages[place].lines, _LINE), shared)
+            if deleted.any():
+                found.append((pages[place].digest, deleted, int(shared.sum())))
+        return as_columns(("digest", "deleted", "shared"), found)
 
     def _partners(self, pages: list[_Outline], place: int) -> list[_Outline]:
         """Nearest first: by common path, then by distance in the order, then the earlier one."""
         page = pages[place]
+        if page.host is None:
+            return []
         places = (place + side * step for step in range(1, self.reach + 1) for side in (-1, 1))
         around = [pages[n] for n in places if 0 <= n < len(pages) and pages[n].host == page.host]
         return sorted(around, key=lambda other: -len(commonprefix([page.path, other.path])))
@@ -142,6 +153,21 @@ class Differencing:
         return shared & ~in_article
 
 
+def _outside_article(lines: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """The lines beyond the smallest block with the page's own headlines and most of its text."""
+    own = ~shared & (lines["zone"] != Zone.FURNITURE)
+    headlines = np.flatnonzero(own & lines["headline"])
+    if not len(headlines):
+        return np.zeros(len(lines), bool)
+    top, depths = headlines[0], lines["depth"].astype(np.int64)
+    before, after = (np.minimum.accumulate(side) for side in (depths[top:0:-1], depths[top + 1 :]))
+    in_common = np.concatenate([before[::-1], [depths.max()], after])
+    sizes = lines["size"] * (own & ~lines["headline"])
+    further_out = np.cumsum(np.bincount(in_common, sizes))
+    block = min(np.argmax(2 * further_out >= further_out[-1]), in_common[headlines].min())
+    return own & (in_common < block)
+
+
 def _address(url: str) -> tuple[str | None, str]:
     try:
         parts = urlsplit(url.strip())
@@ -169,28 +195,30 @@ def extract_main_text(pages: DataFrame, method: Differencing = Differencing()) -
     deletions = lasting(_deletions(sources, method)).hint("shuffle_hash")
     joined = lines.join(deletions, "digest", "left")
 
-    shared = F.coalesce("shared", F.array())
-    left = F.filter("lines", lambda _, n: ~F.coalesce(F.get(shared, n), F.lit(False)))
+    left = F.zip_with(
+        "lines",
+        F.coalesce("deleted", F.array()),
+        lambda line, deleted: F.when(~deleted.eqNullSafe(True), line),
+    )
     return (
-        joined.withColumn("left", left)
+        joined.withColumn("left", F.array_compact(left))
         .withColumn("text", F.array_join("left", "\n\n"))
         .select(
             "page_id",
             "url",
             "text",
             F.length("text").cast("long").alias("n_chars"),
-            (F.size("lines") - F.size("left")).alias("shared_lines"),
-            F.size(F.filter("left", lambda line: line.isNull())).alias("marked_lines"),
+            F.zeroifnull("shared").alias("shared_lines"),
+            (F.size("lines") - F.size("left") - F.zeroifnull("shared")).alias("marked_lines"),
         )
     )
 
 
 def _deletions(sources: DataFrame, method: Differencing) -> DataFrame:
-    """For each distinct page with shared lines: its ``digest``, and a flag per line."""
+    """For each distinct page that loses lines: its ``digest``, and a flag per line."""
     schema = "digest binary, host string, path string, title long, lines binary"
     outlines = (
         map_texts(sources.select("address", "html"), "html", method.outlines, schema)
-        .where(F.col("host").isNotNull())
         .groupBy("digest")
         .agg(*(F.min(name).alias(name) for name in _Outline._fields[1:]))
     )
@@ -200,4 +228,5 @@ def _deletions(sources: DataFrame, method: Differencing) -> DataFrame:
         for step in (-method.reach, method.reach)
     )
     blocks = ordered.withColumn("block", F.explode(F.sequence(first, last)))
-    return map_groups(blocks, ["block"], method.compare, "digest binary, shared array<boolean>")
+    schema = "digest binary, deleted array<boolean>, shared int"
+    return map_groups(blocks, ["block"], method.compare, schema)

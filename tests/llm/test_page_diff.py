@@ -34,7 +34,8 @@ def test_the_marks_are_a_longest_common_subsequence(mine, theirs):
     def longest(a, b):
         if a == len(mine) or b == len(theirs):
             return 0
-        return max(longest(a + 1, b), longest(a, b + 1), longest(a + 1, b + 1) + (mine[a] == theirs[b]))
+        paired = longest(a + 1, b + 1) + (mine[a] == theirs[b])
+        return max(longest(a + 1, b), longest(a, b + 1), paired)
 
     marked = np.array(mine, int)[common_subsequence(np.array(mine, int), np.array(theirs, int))]
     remaining = iter(theirs)
@@ -44,7 +45,8 @@ def test_the_marks_are_a_longest_common_subsequence(mine, theirs):
 @pytest.mark.parametrize(
     ("html", "lines"),
     [
-        ("<P>a <b>b</b>c\n\t d&nbsp;&amp;lt; &#x1F600;<p>e<br>f<br> <br>g", ["a bc d &lt; 😀", "e f", "g"]),
+        ("<P>a <b>b</b>c\n\t d&nbsp;&amp;lt; &#x1F600;", ["a bc d &lt; 😀"]),
+        ("a<p>b<br>c<br> <br>d", ["a", "b c", "d"]),
         ('<script>x="</p><p>"</script><!-- <p>x --><style>p{}</style>1 < 2', ["1 < 2"]),
         ('<p title="a>b">one<p class=ad>x<p>two <span hidden>x</span>three', ["one", "two three"]),
         ("<header>x</header><nav><p>x</nav><form>x</form><li><a href=/>x</a><li>a", ["a"]),
@@ -52,7 +54,7 @@ def test_the_marks_are_a_longest_common_subsequence(mine, theirs):
         ("<svg/><table><tr><td>a<td>b</table></div>c<div class='", ["a", "b", "c"]),
         ("a&#" + "9" * 5000 + ";<!-- never closed <p>x", ["a�"]),
     ],
-    ids=["text", "code", "attributes", "furniture", "classes", "unclosed", "reference"],
+    ids=["text", "breaks", "code", "attributes", "furniture", "classes", "unclosed", "reference"],
 )
 def test_visible_lines(html, lines):
     assert [line.text for line in Page(html).lines if line.zone != Zone.FURNITURE] == lines
@@ -92,6 +94,17 @@ def test_an_article_loses_what_all_partners_have_but_not_a_quotation(spark):
     assert found[3] == f"Title 3\n\n{sentence(3)}\n\nA shared quotation."
 
 
+def test_unmarked_adverts_and_comments_go_if_they_lie_outside_the_headlines_block(spark):
+    def page(n):
+        parts = "".join(f"<div><h2>Part {n}.{k}</h2>{sentence(10 * n + k)}</div>" for k in (1, 2))
+        body = f"<div class=b><h1>Title {n}</h1>{parts}<ul><li>Item {n}</ul></div>"
+        remarks = f"<div class=c><h3>Reader {n}</h3><p>{sentence(-n - 100)}</p></div>"
+        return f"http://a.example/{n}", f"<h1>Site</h1><div><div>Buy {n}</div>{body}{remarks}</div>"
+
+    blocks = ["Title 1", "Part 1.1", sentence(11), "Part 1.2", sentence(12), "Item 1"]
+    assert extracted(spark, list(map(page, range(3))))[1] == "\n\n".join(blocks)
+
+
 def test_odd_rows_each_get_a_text(spark):
     long = [f"line {n}" for n in range(40_000)]
     rows = [(1, None, "<p>é😀"), (2, "http://[", "a"), (3, "http://a.example", None)] * 2
