@@ -7,6 +7,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -22,21 +23,21 @@ from stopclock.runtime.scratch import scratch_path
 type Columns = dict[str, object]
 
 _ARCHIVE = "stopclock-sources.zip"
+_SHIPPING = Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors once per application, so that they need not install it."""
-    if any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
-        return
-    package, content = Path(__file__).parents[1], io.BytesIO()
-    if not package.is_dir():
-        return
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for source in package.rglob("*.py"):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    folder = scratch_path(spark)
-    Folder(spark, folder).write_bytes(_ARCHIVE, content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder}/{_ARCHIVE}")
+    package, context = Path(__file__).parents[1], spark.sparkContext
+    with _SHIPPING:
+        if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            return
+        with zipfile.ZipFile(content := io.BytesIO(), "w", zipfile.ZIP_DEFLATED) as archive:
+            for source in package.rglob("*.py"):
+                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        folder = scratch_path(spark)
+        Folder(spark, folder).write_bytes(_ARCHIVE, content.getvalue())
+        context.addPyFile(f"{folder}/{_ARCHIVE}")
 
 
 def _output(spark: SparkSession, schema: str) -> pa.Schema:

@@ -50,7 +50,8 @@ class Lines:
         pieces = pc.split_pattern(texts.cast(pa.string()), "\n")
         lines = pc.ascii_trim_whitespace(pieces.flatten())
         filled = pc.not_equal(lines, "")
-        lines, owners = lines.filter(filled), np.array(pc.list_parent_indices(pieces).filter(filled))
+        lines = lines.filter(filled)
+        owners = np.array(pc.list_parent_indices(pieces).filter(filled))
         if not len(lines):
             return cls(owners, np.zeros(0), np.zeros((0, FEATURES), np.float32))
 

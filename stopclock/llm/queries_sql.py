@@ -48,7 +48,8 @@ WITH lines AS (
     QUALIFY row_number() OVER (PARTITION BY three ORDER BY doc_id, place) > 1
 ), spans AS (
     SELECT doc_id, min(number)::INTEGER AS low, max(number)::INTEGER AS high
-    FROM (SELECT doc_id, number, place - row_number() OVER (PARTITION BY doc_id ORDER BY place) AS run
+    FROM (SELECT doc_id, number,
+                 place - row_number() OVER (PARTITION BY doc_id ORDER BY place) AS run
           FROM filled f SEMI JOIN later l
           ON f.doc_id = l.doc_id AND f.place BETWEEN l.place AND l.place + 2)
     GROUP BY doc_id, run

@@ -26,7 +26,7 @@ from stopclock.llm.batches import (
 )
 from stopclock.llm.columns import readable
 
-_REMEMBERED_WORDS = 2_000_000
+_REMEMBERED_BYTES = 64 << 20
 _WORDS_PER_CALL = 256
 # A control character that marks the end of each word where many are encoded as one text.
 _MARK = "\x01"
@@ -82,8 +82,8 @@ class Encoder:
 
     def _of_words(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. When memory is full, the words met last are forgotten."""
-        if len(self._words) > _REMEMBERED_WORDS:
-            early = slice(_REMEMBERED_WORDS // 2)
+        while self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
+            early = slice(len(self._words) // 2)
             self._words, self._word_ids = self._words[early], self._word_ids[early]
         places = np.array(pc.index_in(words, self._words).fill_null(-1))
         new = words.filter(places < 0)

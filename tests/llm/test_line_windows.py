@@ -27,7 +27,7 @@ def test_random_texts_equal_a_sequential_pass(spark):
     draw = random.Random(5)
     lines = ["a", " a\r", "b", "c", "d", "é", "f", "g", "", " "]
     texts = ["\n".join(draw.choices(lines, k=draw.randrange(1, 16))) for _ in range(200)]
-    found = values(remove_repeated_windows(documents(spark, texts)), "doc_id", "text", "lines_removed")
+    found = values(remove_repeated_windows(documents(spark, texts)).drop("removed_spans"))
     assert [row[1:] for row in found] == list(one_after_the_other(texts))
 
 

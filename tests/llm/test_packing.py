@@ -16,12 +16,13 @@ from stopclock.llm.tokens import Encoder, Vocabulary
 from tests.building import values
 from tests.llm.corpus import documents, prose
 
-FRAGMENTS = [*" \t\n\r\x0b\x0c\x1c\x85\xa0 \x00\x01'sΣİ7.é漢́😀", "The", "<|endoftext|>"]
+SPACES = " \t\n\r\x0b\x0c\x1c\x85\xa0\u2003"
+FRAGMENTS = [*SPACES, *"\x00\x01'sΣİ7.é\u0301漢😀", "The", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k", True), ("byte_bpe_50k", False)])
 def test_the_encoder_gives_the_ids_of_the_tokenizer(name, by_word, monkeypatch):
-    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 2000)
     vocabulary, draw = Vocabulary.load(f"{name}.json", 0), random.Random(3)
     encoder, tokenizer = Encoder(vocabulary), Tokenizer.from_str(vocabulary.definition)
     assert encoder.word_by_word == by_word
@@ -56,7 +57,8 @@ def test_every_id_lies_in_one_piece_and_sequences_have_no_gaps(spark, vocabulary
     assert [by_document[n] for n in range(len(texts))] == list(map(ids_of, texts))
     for piece in sorted(pieces, key=lambda piece: piece.offset):
         assert piece.offset == len(by_sequence[piece.sequence_id])
-        assert (piece.doc_tokens, 4 * piece.length) == (len(by_document[piece.doc_id]), len(piece.ids))
+        assert piece.doc_tokens == len(by_document[piece.doc_id])
+        assert 4 * piece.length == len(piece.ids)
         by_sequence[piece.sequence_id] += np.frombuffer(piece.ids, "<u4").tolist()
     lengths = list(map(len, by_sequence.values()))
     assert max(lengths) == 256 and np.mean(lengths) > 0.98 * 256

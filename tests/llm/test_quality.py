@@ -55,8 +55,8 @@ def test_marginals_and_likelihood_equal_a_sum_over_all_labellings(field):
 def test_the_gradient_equals_finite_differences_and_fitting_zeroes_it(field):
     (chains, point), good = field, np.array([1, 1, 0, 0, 1, 0, 1, 1])
     loss, gradient = model_of(point).loss(chains, good)
-    slopes = [(model_of(point + step).loss(chains, good)[0] - loss) * 1e6 for step in np.eye(7) / 1e6]
-    assert gradient == pytest.approx(slopes, abs=1e-4)
+    nearby = np.array([model_of(point + step).loss(chains, good)[0] for step in np.eye(7) / 1e6])
+    assert gradient == pytest.approx((nearby - loss) * 1e6, abs=1e-4)
     fitted = ChainModel.fit(chains, good, penalty=0.5, steps=100)
     pull = 0.5 * np.append(fitted.weights, fitted.coupling)
     assert fitted.loss(chains, good)[1] == pytest.approx(-pull, abs=1e-3)
@@ -64,7 +64,8 @@ def test_the_gradient_equals_finite_differences_and_fitting_zeroes_it(field):
 
 def test_held_out_documents_are_classed_rightly_and_their_labels_change_nothing(spark, model):
     docs = documents(spark, TEXTS)
-    tested = values(quality.score_documents(docs.where(quality.held_out()), model), "doc_id", "predicted")
+    scored = quality.score_documents(docs.where(quality.held_out()), model)
+    tested = values(scored, "doc_id", "predicted")
     assert tested == [(n, int(n % 3 > 0)) for n in range(len(TEXTS)) if is_held_out(n)]
     honest = table(spark, LABELS, [(n, int(n % 3 > 0)) for n in range(len(TEXTS)) if n != 4])
     assert np.array_equal(quality_model(docs.repartition(3), honest).weights, model.weights)

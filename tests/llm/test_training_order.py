@@ -63,7 +63,8 @@ def test_records_have_one_stride_and_reading_resumes_at_any_slot(written):
         *range(len(index))
     ]
     for row in index:
-        record = np.frombuffer(shards[f"shard={row.shard}"], reader.layout.record, 1, row.byte_offset)
+        shard = shards[f"shard={row.shard}"]
+        record = np.frombuffer(shard, reader.layout.record, count=1, offset=row.byte_offset)
         assert record[["crc32", "n_tokens"]].item() == (row.crc32, row.n_tokens)
     whole = [ids.tolist() for _, ids in reader.read()]
     for start in (19, 20, 47, len(index)):
