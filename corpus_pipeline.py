@@ -6,11 +6,15 @@ input tables. All but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopclock.llm import line_windows, minhash, mixing, quality, queries
+from stopclock.llm import line_windows, minhash, mixing, packing, quality, queries
 from stopclock.llm.workspace import lasting, workspace
+from stopclock.runtime.session import session_builder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +61,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = store(stage(spark, docs, sf_dir))
         return lasting(last(spark, docs, sf_dir))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Write the packed sequences, and which piece of which document lies where in them."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the tables sequences and pieces")
+    options = parser.parse_args(arguments)
+    pieces = run(session_builder("corpus-pipeline").getOrCreate(), options.tables)
+    packing.assemble(pieces, queries.SEQUENCE_TOKENS).write.parquet(f"{options.output}/sequences")
+    pieces.drop("ids").write.parquet(f"{options.output}/pieces")
+
+
+if __name__ == "__main__":
+    main()
