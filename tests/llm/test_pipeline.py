@@ -39,7 +39,11 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path, ids_of)
     assert 60 < mixed.count() < 180
     tokens = [(doc_id, len(ids_of(text))) for doc_id, text in values(mixed, "doc_id", "text")]
     assert values(packed.groupBy("doc_id").agg(F.sum("length").alias("n"))) == tokens
-    assert values(corpus_pipeline.run(spark, str(tmp_path))) == values(packed)
+
+    corpus_pipeline.main([str(tmp_path), f"{tmp_path}/out"])
+    assert values(spark.read.parquet(f"{tmp_path}/out/pieces")) == values(packed.drop("ids"))
+    sequences = spark.read.parquet(f"{tmp_path}/out/sequences")
+    assert sum(values(sequences, "n_tokens")) == sum(count for _, count in tokens)
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
