@@ -73,7 +73,8 @@ def _covering_feeds(days: DataFrame, feeds: DataFrame) -> DataFrame:
         days.join(feeds, covers, "left")
         .groupBy("service_date", "observations")
         .agg(latest.alias("feed"), F.count("id").alias("covering_feeds"))
-        .select("service_date", "feed.feed_id", "feed.feed_version", "covering_feeds", "observations")
+        .select("service_date", "feed.*", "covering_feeds", "observations")
+        .drop("loaded_at")
     )
 
 
@@ -100,11 +101,12 @@ def in_force(observations: DataFrame, timetables: Timetables | InForce) -> InFor
 
     seen = sum(row.observations for row in found if row.trip_id is None)
     covered = [row for row in found if row.feed_id is not None]
-    lanes = [(row.trip_id, math.ceil(row.observations * tasks / seen)) for row in found]
+    trips = [row for row in found if row.trip_id is not None]
+    lanes = [(row.trip_id, math.ceil(row.observations * tasks / seen)) for row in trips]
     wanted = F.col("feed_id").isin(sorted({row.feed_id for row in covered}))
     return InForce(
         few_rows(spark, _CALENDAR, [(row.service_date, row.feed_id) for row in covered]),
-        few_rows(spark, _BUSY_TRIPS, [(trip, n) for trip, n in lanes if trip is not None and n > 1]),
+        few_rows(spark, _BUSY_TRIPS, [(trip, count) for trip, count in lanes if count > 1]),
         timetables.stops.where(wanted),
         timetables.stop_times.where(wanted),
         seen,

@@ -91,7 +91,7 @@ class Table:
         return self._load(rows, [])
 
     def append_batch(self, rows: DataFrame, stream: str, batch: int) -> int:
-        """Add a stream's batch once, however often it is replayed. Batch 0 starts the table anew."""
+        """Add a stream's batch once, even if it is replayed. Batch 0 starts the table anew."""
         self.recover()
         prefix = f"part-stream-{stream}-batch-{batch}-"
         replaced = [entry for entry in self._entries() if not batch or entry.startswith(prefix)]

@@ -39,7 +39,8 @@ class FactLoader:
 
     def __init__(self, warehouse: Warehouse) -> None:
         def state(name: str, schema: dict[str, str], **layout: object) -> Table:
-            table = Table(warehouse.spark, f"{warehouse.root}/stream_state/{name}", schema, **layout)
+            path = f"{warehouse.root}/stream_state/{name}"
+            table = Table(warehouse.spark, path, schema, **layout)
             table.recover()
             return table
 
@@ -74,10 +75,7 @@ class FactLoader:
         refresh_network(timetables, self.warehouse)
         if has_run:
             observations = arrivals.clean_observations(positions.read())
-            was, now = (
-                dict(arrivals.feed_coverage(observations, feeds)["service_date", "feed_id"].collect())
-                for feeds in (before, after)
-            )
+            was, now = (_feed_by_date(observations, feeds) for feeds in (before, after))
             days = [d for d, feed in now.items() if feed in new and new[feed] != old.get(was[d])]
             again = observations.where(F.col("service_date").isin(days))
             sighted = self._take_observations(again, timetables, outdated=days)
@@ -177,6 +175,11 @@ class FactLoader:
         self.waiting.replace(elsewhere.unionByName(awaited).distinct())
 
 
+def _feed_by_date(observations: DataFrame, feeds: DataFrame) -> dict[date | None, int | None]:
+    coverage = arrivals.feed_coverage(observations, feeds)
+    return dict(coverage.select("service_date", "feed_id").collect())
+
+
 def stream_facts(
     positions: DataFrame,
     weather: DataFrame,

@@ -67,7 +67,7 @@ def test_the_covering_feed_loaded_last_is_in_force(spark):
 
 
 def test_an_open_ended_feed_is_looked_up_only_for_the_observed_dates(spark):
-    endless = [(number, str(number), on("01-01"), date.max, at("01-01 00:00")) for number in range(3)]
+    endless = [(feed, str(feed), on("01-01"), date.max, at("01-01 00:00")) for feed in range(3)]
     plan = timetables(spark)._replace(feeds=table(spark, FEEDS, endless))
     current = arrivals.in_force(observed(spark, position("10-06 08:00", 47.5)), plan)
     assert values(current.calendar) == [(on("10-06"), 2)]

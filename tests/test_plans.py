@@ -62,15 +62,18 @@ def test_stop_times_are_limited_to_the_feeds_in_force_and_shuffled_once(spark, d
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", 10_000)
     facts.stop_arrivals(session, data_dir).explain()
-    steps = [re.match(r"([ :+-]*)(.*)", line).groups() for line in capsys.readouterr().out.split("\n")]
-    (place,) = (number for number, (_, step) in enumerate(steps) if "stg_gtfs_stop_times" in step)
-    assert f"In(feed_id, [{','.join(map(str, feeds))}])" in steps[place][1]
-    above = {len(indent): step for indent, step in steps[:place] if len(indent) < len(steps[place][0])}
-    shuffles = [step for step in above.values() if step.startswith("Exchange")]
-    assert len(shuffles) == 2 and "meeting" in shuffles[1]
-
-
-def test_spark_decides_by_its_size_whether_a_dimension_is_broadcast(spark, data_dir, plan_of, capsys):
+    below_root = []
+    for line in capsys.readouterr().out.split("\n"):
+        step = line.lstrip(" :+-")
+        below_root[(len(line) - len(step)) // 3 :] = [step]
+        if "stg_gtfs_stop_times" in step:
+            break
+    assert f"In(feed_id, [{','.join(map(str, feeds))}])" in below_root[-1]
+    below_join = "\n".join(below_root).partition("SortMergeJoin [meeting")[2]
+    assert re.findall(r"^Exchange \w+\((\w+)", below_join, re.MULTILINE) == ["meeting"]
+
+
+def test_a_dimension_is_broadcast_only_if_spark_finds_it_small(spark, data_dir, plan_of, capsys):
     assert "BroadcastHashJoin" not in plan_of(reports.analytics_master)
     reports.analytics_master(spark, data_dir).explain()
     plan = capsys.readouterr().out

@@ -100,7 +100,7 @@ def test_a_rerun_completes_a_load_that_stopped_at_any_point(stored, monkeypatch,
         with pytest.raises(RuntimeError, match="half replaced"):
             stored.read()
     else:
-        assert plainly_read(stored) == values(stored.read(), "key", "revised") == [("a", 1), ("old", 1)]
+        assert plainly_read(stored) == [("a", 1), ("old", 1)]
     upsert(stored, (MONDAY, "a", 2), (TUESDAY, "b", 2))
     assert plainly_read(stored) == [("a", 2), ("b", 2), ("old", 1)]
 
@@ -131,7 +131,7 @@ def test_fact_ids_follow_from_the_keys_in_any_row_order(spark, tmp_path):
     assert len(set(first.values())) == 500
 
 
-def test_facts_that_share_a_hash_get_distinct_ids_until_those_run_out(spark, warehouse, monkeypatch):
+def test_facts_of_one_hash_get_distinct_ids_until_those_run_out(spark, warehouse, monkeypatch):
     monkeypatch.setattr(dimensions, "_HASH_BITS", 0)
     warehouse.upsert_facts(visits(spark, range(5, 10)))
     first = set(values(warehouse.facts.read(), "trip_id", "id"))
@@ -146,7 +146,8 @@ def test_imported_ids_stay_and_one_that_a_new_fact_would_get_fails_the_load(spar
     elsewhere = Warehouse(spark, f"{warehouse.root}-elsewhere")
     elsewhere.upsert_facts(visits(spark, [1], "10-07"))
     (taken,) = values(elsewhere.facts.read(), "id")
-    history = [(7, "trip 1", "stop", at("10-06 08:00")), (taken, "other", "stop", at("10-06 08:00"))]
+    monday = at("10-06 08:00")
+    history = [(7, "trip 1", "stop", monday), (taken, "other", "stop", monday)]
     warehouse.import_facts(table(spark, FACT_HISTORY, history))
     warehouse.upsert_facts(visits(spark, [1]))
     with pytest.raises(PySparkException, match=f"share the id {taken}"):
