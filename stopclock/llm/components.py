@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stopclock.llm.columns import per_key
 from stopclock.llm.workspace import Store
 
 
@@ -26,7 +27,7 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("least"))
+    return per_key(edges, "high", least=F.min("low")).toDF(name, "least")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.llm.batches import Columns, map_groups
-from stopclock.llm.columns import spread
+from stopclock.llm.columns import per_key, spread
 from stopclock.llm.workspace import Store
 
 # Given the payloads of a tile, tells which of some members match one member.
@@ -38,17 +38,15 @@ def spanning_links(
         work = partial(_link_tile, matcher)
         return map_groups(loaded, ["pivot", "tile"], work, "pivot long, node long, root long")
 
-    def blocks_of(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("pivot").agg(F.ceil(F.sum("weight") / block_weight).alias(name))
-
-    sized = store(members.join(blocks_of(members, "blocks"), "pivot"))
+    needed = F.ceil(F.sum("weight") / block_weight)
+    sized = store(members.join(per_key(members, "pivot", blocks=needed), "pivot"))
     links = store(linked(_block_seats(sized)))
 
     split = sized.where("blocks > 1 AND node != pivot")
     if not split.isEmpty():
         attached = links.where("root = pivot")
         split = store(split.join(attached, ["pivot", "node"], "left"))
-        loose_blocks = blocks_of(split.where("root IS NULL"), "loose_blocks")
+        loose_blocks = per_key(split.where("root IS NULL"), "pivot", loose_blocks=needed)
         links = links.unionByName(linked(_crossing_seats(split.join(loose_blocks, "pivot"))))
     return links.select("node", "root")
 

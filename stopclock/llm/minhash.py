@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.llm.batches import Columns, map_texts, offsets_of, split_words
-from stopclock.llm.columns import document_key, readable
+from stopclock.llm.columns import document_key, per_key, readable
 from stopclock.llm.components import connected_components
 from stopclock.llm.hashing import scramble
 from stopclock.llm.linking import spanning_links
@@ -184,7 +184,7 @@ def _grouped(docs: DataFrame, method: MinHash) -> DataFrame:
         roots = connected_components(_confirmed(clusters, nodes, texts, method, store), store)
 
         grouped = nodes.select("node", "digest", "first").join(_with_roots(roots), "node")
-        leaders = grouped.groupBy("root").agg(F.min("first")["key"].alias("leader"))
+        leaders = per_key(grouped, "root", leader=F.min("first")["key"])
         of_groups = grouped.join(leaders, "root").select("digest", "leader")
         of_sets = nodes.select("digest", "first").join(of_groups, "digest", "left")
         leader = F.coalesce("leader", "first.key").alias("leader")
@@ -213,7 +213,7 @@ def _band_candidates(nodes: DataFrame, method: MinHash) -> DataFrame:
         for band in range(method.bands)
     ]
     entries = nodes.select("node", F.explode(F.array(*buckets)).alias("bucket"))
-    pivots = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
+    pivots = per_key(entries, "bucket", pivot=F.min("node"), size=F.count("*"))
     members = entries.join(pivots.where("size > 1").hint("shuffle_hash"), "bucket")
     return members.select("pivot", "node").distinct().withColumn("weight", F.lit(1))
 
