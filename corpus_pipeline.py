@@ -1,7 +1,13 @@
 """From raw documents to packed training sequences, with the operators of ``stopclock.llm``.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
-input tables. All but the last return the columns of ``documents``.
+input tables. All but the last return the columns that they were given, whatever their names.
+
+Texts of any length are handled whole, and an empty table passes through every stage as an empty
+table. Null and blank texts go in the first stage. Given to a later one, they pass unchanged, are
+drawn like the rest of their class, and are packed as the end id alone. A null id, source or
+language is a value like any other. Ties go to the smaller id. Repeated rows share their fate in
+every stage but the third, which keeps one of them.
 """
 
 from __future__ import annotations
