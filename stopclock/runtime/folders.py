@@ -4,13 +4,20 @@ from __future__ import annotations
 
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def as_sequence(spark: SparkSession, array: JavaObject) -> JavaObject:
+    """A Java array as a Scala sequence, without its items passing through Python."""
+    return getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(array)
+
+
 class Folder:
     """A folder on a local disk, HDFS or an object store. It need not exist."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._hadoop_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -34,14 +41,13 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names of the folder's entries, without hidden ones."""
-        entries = self._fs.listStatus(self._path) if self._fs.isDirectory(self._path) else []
-        names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
-
-    def subfolders(self) -> list[str]:
-        """Those of :meth:`names` that are folders."""
-        names = self.names()
-        return [name for name in names if self._fs.isDirectory(self._hadoop_path(self._path, name))]
+        if not self._fs.isDirectory(self._path):
+            return []
+        files = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        paths = as_sequence(self._spark, files.stat2Paths(self._fs.listStatus(self._path)))
+        # Fetched as one text, since each entry would take calls of its own to the JVM.
+        names = (path.rpartition("/")[2] for path in paths.mkString("\0").split("\0"))
+        return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._hadoop_path(self._path, name))

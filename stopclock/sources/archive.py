@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from stopclock.functions.text import parent_folder, path_below
-from stopclock.runtime.folders import Folder
+from stopclock.runtime.folders import Folder, as_sequence
 from stopclock.runtime.session import no_rows
 from stopclock.schemas import DOCUMENTS
 from stopclock.sources.tables import partition_values
@@ -111,7 +111,7 @@ class Archive:
 
     def _find(self, path: str, wanted: set[str]) -> Iterator[str]:
         """The wanted folders under any collector. One date's folder never holds another's."""
-        for name in Folder(self.spark, path).subfolders():
+        for name in (name for name in Folder(self.spark, path).names() if ".json" not in name):
             below = f"{path}/{name}"
             if name in wanted:
                 yield re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", below)
@@ -121,10 +121,8 @@ class Archive:
     def _empty_files(self, paths: list[str]) -> DataFrame:
         """Spark lists files of zero bytes, but its scans skip them. No file is opened here."""
         files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-        # The listing stays in the JVM, since each name would take a call of its own to fetch.
-        java, listed = self.spark._jvm, files._jdf.inputFiles()
-        names = getattr(java, "scala.collection.immutable.ArraySeq").unsafeWrapArray(listed)
-        strings = getattr(java, "org.apache.spark.sql.Encoders").STRING()
+        names = as_sequence(self.spark, files._jdf.inputFiles())
+        strings = getattr(self.spark._jvm, "org.apache.spark.sql.Encoders").STRING()
         listing = DataFrame(self.spark._jsparkSession.createDataset(names, strings), self.spark)
         is_scanned = path_below(F.col("value"), 0) == path_below(F.col("scanned"), 0)
         scanned = files.select(F.col("_metadata.file_path").alias("scanned"))
