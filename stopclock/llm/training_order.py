@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import math
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import batched, groupby
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from stopclock.llm.batches import Columns, as_columns, map_partitions, offsets_of
 from stopclock.llm.hashing import FeistelPermutation
 from stopclock.llm.tokens import Vocabulary, token_pieces
-from stopclock.llm.workspace import workspace
+from stopclock.llm.workspace import releasing_shuffles, workspace
 from stopclock.runtime.folders import Folder
 
 MANIFEST = "manifest.json"
@@ -81,13 +81,15 @@ def write_training_order(
     sequence_tokens: int = 4096,
     shard_sequences: int = 4096,
     chain_size: int = 1024,
+    waves: int = 2,
 ) -> DataFrame:
     """Write the shards to the new folder ``path``, and return its index, one row per sequence.
 
     The columns are ``slot``, ``shard``, ``byte_offset``, ``sequence_id``, ``n_tokens``, ``crc32``
     and ``spans``, the parts of documents in the sequence. Documents are dealt to random chains of
     about ``chain_size``, and only the last sequence of a chain is padded, with zeros. For distinct
-    rows, the bytes depend on ``key`` but not on partitioning or row order.
+    rows, the bytes depend on ``key`` but not on partitioning or row order. The shards are written
+    in ``waves``, each of which scans all sequences but needs shuffle space only for its own.
 
     A null or empty text is the end id alone, and a long one runs on through many sequences. Every
     row is written, even if it repeats or has no id. Other columns are ignored. An empty table gives
@@ -104,9 +106,11 @@ def write_training_order(
         layout = Layout(int(firsts[-1]), sequence_tokens, shard_sequences, vocabulary.dtype, key)
 
         slotted = _with_slots(sequences, firsts, layout)
-        _write_shards(slotted, f"{path}/shards", layout)
         index = slotted.drop("ids")
         index.write.parquet(f"{path}/index")
+        for shards in batched(range(layout.shards), math.ceil(layout.shards / waves) or 1):
+            with releasing_shuffles(spark):
+                _write_shards(slotted, f"{path}/shards", shards)
     Folder(spark, path).write_bytes(MANIFEST, json.dumps(asdict(layout), indent=2).encode())
     return spark.read.schema(index.schema).parquet(f"{path}/index")
 
@@ -156,7 +160,8 @@ def _with_slots(sequences: DataFrame, firsts: np.ndarray, layout: Layout) -> Dat
         slots = layout.permutation(numbers)
         return pa.StructArray.from_arrays([numbers, slots], ["sequence_id", "slot"])
 
-    seated = sequences.withColumn("seat", seat("group", "place"))
+    # Exploding keeps Spark from computing each seat a second time below a filter on the slot.
+    seated = sequences.withColumn("seat", F.explode(F.array(seat("group", "place"))))
     return seated.selectExpr(
         "seat.slot",
         f"seat.slot div {layout.shard_sequences} AS shard",
@@ -174,23 +179,24 @@ def _little_endian(column: str, size: int) -> Column:
     return F.unhex(F.format_string("%02x" * size, *octets))
 
 
-def _write_shards(slotted: DataFrame, path: str, layout: Layout) -> None:
+def _write_shards(slotted: DataFrame, path: str, shards: Sequence[int]) -> None:
     """Slots are dense, so ranges of equal size are known without sampling.
 
     Spark's text writer copies bytes as they are, on any file system, and commits only one attempt
     of each task. The separator that it insists on is the top byte of the record's last number.
     """
     wanted = int(slotted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards_per_task = max(1, math.ceil(layout.shards / wanted))
-    tasks = max(1, math.ceil(layout.shards / shards_per_task))
+    tasks = min(wanted, len(shards))
     record = F.concat("ids", _little_endian("crc32", 4), _little_endian("n_tokens", 3))
     (
-        slotted.select("shard", "slot", record.alias("record"))
-        .repartitionById(tasks, F.expr(f"int(shard div {shards_per_task})"))
+        slotted.where(F.col("shard").between(shards[0], shards[-1]))
+        .select("shard", "slot", record.alias("record"))
+        .repartitionById(tasks, F.expr(f"int((shard - {shards[0]}) * {tasks} div {len(shards)})"))
         .sortWithinPartitions("shard", "slot")
         .select("shard", F.col("record").cast("string"))
         .write.partitionBy("shard")
         .option("maxRecordsPerFile", 0)
+        .mode("append")
         .text(path, compression="none", lineSep="\0")
     )
 

@@ -15,16 +15,21 @@ type Store = Callable[[DataFrame], DataFrame]
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    """Once the rows are written, the shuffles behind them are dead weight and are released."""
-    spark = rows.sparkSession
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Once rows are written, the shuffles behind them are dead weight. Have Spark free them."""
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        rows.write.parquet(path, compression="zstd")
+        yield
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    with releasing_shuffles(rows.sparkSession):
+        rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

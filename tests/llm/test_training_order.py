@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 
 from stopclock.llm.hashing import FeistelPermutation
 from stopclock.llm.training_order import ShardReader, write_training_order
@@ -80,6 +81,13 @@ def test_the_bytes_depend_on_the_key_but_not_on_partitioning(spark, vocabulary,
     assert write("a", "first", 1) == write("b", "first", 5) != write("c", "second", 5)
 
 
+def test_a_finished_folder_is_never_added_to(spark, vocabulary, written):
+    before = shard_bytes(written[0])
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_training_order(documents(spark, ["more"]), written[0], vocabulary, "key")
+    assert shard_bytes(written[0]) == before
+
+
 def test_a_damaged_record_is_noticed(written, tmp_path):
     copy = shutil.copytree(written[0], tmp_path / "copy")
     (file,) = copy.glob("shards/shard=1/part-*")
