@@ -74,9 +74,10 @@ def pack(
     """
     groups = max(1, math.ceil(docs.count() / group_size))
     pieces = token_pieces(docs, vocabulary, capacity, groups, seed)
-    ordered = pieces.repartition("group").sortWithinPartitions(
-        "group", F.desc("length"), "doc_id", "start", "ids"
-    )
+    # Groups are equally large, so dealing them in turn is more even than hashing them.
+    tasks = min(groups, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = pieces.repartitionById(tasks, (F.col("group") % tasks).cast("int"))
+    ordered = dealt.sortWithinPartitions("group", F.desc("length"), "doc_id", "start", "ids")
     schema = (
         "doc_id long, start long, length long, doc_tokens long, "
         "sequence_id long, offset long, ids binary"
