@@ -85,7 +85,10 @@ class Encoder:
         while self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
             early = slice(len(self._words) // 2)
             self._words, self._word_ids = self._words[early], self._word_ids[early]
-        places = np.array(pc.index_in(words, self._words).fill_null(-1))
+        # In this direction, the hash table holds the batch's words, not all remembered ones.
+        asked = np.array(pc.index_in(self._words, words).fill_null(-1))
+        places = np.full(len(words), -1)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         learnt = [self._learn(new[part]) for part in runs_of_bytes(new, 1 << 18) if len(new)]
@@ -145,6 +148,6 @@ def token_pieces(
     draw = F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")
     texts = docs.select(draw, F.col("doc_id").cast("long"), readable("text"))
     schema = "draw long, doc_id long, start long, length long, doc_tokens long, ids binary"
-    pieces = map_texts(texts, "text", cut, schema, max_bytes=16 << 20)
+    pieces = map_texts(texts, "text", cut, schema)
     group = F.pmod(F.xxhash64("draw", "start"), F.lit(groups))
     return pieces.select(group.alias("group"), *pieces.columns[1:])
