@@ -163,7 +163,8 @@ def _zone(tag: str, attributes: dict[str, str], around: Zone) -> Zone:
         words = set(re.findall("[a-z0-9]+", _DESCRIPTIVE.sub("", names)))
     style = attributes.get("style", "").replace(" ", "")
     hidden = "hidden" in attributes or "display:none" in style
-    page_header = (tag == "header" or "header" in words) and around != Zone.ARTICLE
+    of_article = around == Zone.ARTICLE or words & {"article", "entry", "post"}
+    page_header = (tag == "header" or "header" in words) and not of_article
     if tag in _FURNITURE or words & _FURNITURE_WORDS or hidden or page_header:
         return Zone.FURNITURE
     return Zone.ARTICLE if tag == "article" else around

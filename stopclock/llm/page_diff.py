@@ -29,7 +29,7 @@ from stopclock.operators.ranking import numbered
 _LINE = np.dtype(
     [("hash", "<u8"), ("size", "<u4"), ("zone", "u1"), ("headline", "?"), ("depth", "<u4")]
 )
-# A page with the same title and this share of the text is a copy, not a fellow of the template.
+# A partner with this share of a page's text is a copy of it, not just a page of the same template.
 _COPY_SHARE = 0.8
 
 
@@ -40,6 +40,10 @@ class _Outline(NamedTuple):
     title: int
     lines: bytes
 
+    @property
+    def table(self) -> np.ndarray:
+        return np.frombuffer(self.lines, _LINE)
+
 
 def common_subsequence(mine: np.ndarray, theirs: np.ndarray) -> np.ndarray:
     """Marks the items of ``mine`` in one longest common subsequence, using linear memory."""
@@ -122,7 +126,7 @@ class Differencing:
         found = []
         for place in np.flatnonzero(own).tolist():
             shared = self._shared(pages[place], self._partners(pages, place))
-            deleted = shared | _outside_article(np.frombuffer(pages[place].lines, _LINE), shared)
+            deleted = shared | _outside_article(pages[place].table, shared)
             if deleted.any():
                 found.append((pages[place].digest, deleted, int(shared.sum())))
         return as_columns(("digest", "deleted", "shared"), found)
@@ -137,20 +141,28 @@ class Differencing:
         return sorted(around, key=lambda other: -len(commonprefix([page.path, other.path])))
 
     def _shared(self, page: _Outline, partners: list[_Outline]) -> np.ndarray:
-        lines = np.frombuffer(page.lines, _LINE)
-        sizes = lines["size"] * (lines["zone"] != Zone.FURNITURE)
-        in_article = lines["zone"] == Zone.ARTICLE
-        shared, witnesses = np.zeros(len(lines), bool), 0
-        for partner in partners:
-            marks = common_subsequence(lines["hash"], np.frombuffer(partner.lines, _LINE)["hash"])
-            limit = _COPY_SHARE if partner.title == page.title else 1
-            if sizes[marks].sum() >= limit * sizes.sum():
-                continue
-            shared = shared & (marks | ~in_article) if witnesses else marks
-            witnesses += 1
-            if witnesses == self.reach or not (shared & in_article).any():
-                return shared
-        return shared & ~in_article
+        outside = page.table["zone"] != Zone.ARTICLE
+        alignments = _alignments_without_copies(page, partners)[: self.reach]
+        if not alignments:
+            return np.zeros(len(outside), bool)
+        confirmed = np.all(alignments, axis=0) & (len(alignments) == self.reach)
+        return alignments[0] & (outside | confirmed)
+
+
+def _alignments_without_copies(page: _Outline, partners: list[_Outline]) -> list[np.ndarray]:
+    """The page's lines that each partner shares, leaving out partners that have its article too.
+
+    A copy has the same title, unless the whole host does, or shares most of what the least similar
+    partner does not.
+    """
+    lines, retitled = page.table, [other for other in partners if other.title != page.title]
+    sizes = lines["size"] * (lines["zone"] != Zone.FURNITURE)
+    limit = sizes.sum() * (1 if retitled else _COPY_SHARE)
+    hashes = (other.table["hash"] for other in retitled or partners)
+    aligned = (common_subsequence(lines["hash"], theirs) for theirs in hashes)
+    partial = [marks for marks in aligned if sizes @ marks < limit]
+    own = sizes * ~min(partial, key=sizes.dot) if partial else sizes
+    return [marks for marks in partial if own @ marks < _COPY_SHARE * own.sum()]
 
 
 def _outside_article(lines: np.ndarray, shared: np.ndarray) -> np.ndarray:

@@ -75,11 +75,13 @@ def test_copies_do_not_erase_each_other_and_other_hosts_are_no_partners(spark):
     pages = [(f"http://a.example/1?copy={n}", bare_page(1, story)) for n in range(20)]
     pages += [
         ("http://a.example/1?print", bare_page(1, [*story, "Printed"])),
+        ("http://a.example/1?renamed", bare_page(1, [*story, "Renamed"], "Another title")),
         ("http://a.example/2", bare_page(1, other)),
         ("http://b.example/2", bare_page(1, other)),
     ]
-    *copies, printed, fellow, alone = extracted(spark, pages)
+    *copies, printed, renamed, fellow, alone = extracted(spark, pages)
     assert set(copies) == {"\n\n".join(story)} and printed == f"{copies[0]}\n\nPrinted"
+    assert renamed == f"{copies[0]}\n\nRenamed"
     assert fellow == other[0] and alone.startswith("Site name\n\nMenu")
 
 
