@@ -38,7 +38,8 @@ def spanning_links(
         work = partial(_link_tile, matcher)
         return map_groups(loaded, ["pivot", "tile"], work, "pivot long, node long, root long")
 
-    needed = F.ceil(F.sum("weight") / block_weight)
+    # However heavy the members, a block without one would only hold another copy of the pivot.
+    needed = F.least(F.ceil(F.sum("weight") / block_weight), F.greatest(F.count("*") - 1, F.lit(1)))
     sized = store(members.join(per_key(members, "pivot", blocks=needed), "pivot"))
     links = store(linked(_block_seats(sized)))
 
