@@ -8,6 +8,7 @@ is then drawn with its cell's rate. Everything here runs as built-in Spark expre
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain
@@ -20,6 +21,8 @@ from stopclock.llm.workspace import Store, lasting, workspace
 log = logging.getLogger(__name__)
 
 _SWEEPS_PER_CHECK = 4
+# A gap that changes by less than this share between two checks is not going to close.
+_STALLED = 0.01
 # Keeps the rates of a margin that cannot be met from overflowing.
 _LARGEST_RATE = 1e12
 
@@ -147,14 +150,15 @@ def rake(cells: DataFrame, targets: Sequence[Shares | Tempered], raking: Raking)
             state = state.withColumns({"rate": rate, f"quota{n}": F.col("quota")})
             state = state.drop("whole", "quota")
 
+        gap = math.inf
         for _ in range(0, raking.max_sweeps, _SWEEPS_PER_CHECK):
             for _ in range(_SWEEPS_PER_CHECK):
                 state = _sweep(state, kept)
             state = store(state)
-            gap = (state.agg(F.max("gap")).first()[0] or 0) / budget
-            if gap <= raking.tolerance:
+            before, gap = gap, (state.agg(F.max("gap")).first()[0] or 0) / budget
+            if gap <= raking.tolerance or math.isclose(gap, before, rel_tol=_STALLED):
                 break
-        else:
+        if gap > raking.tolerance:
             log.warning("The margins do not hold together: one share is off by %.4f.", gap)
         return lasting(state.select("cell", probability.alias("probability")))
 
