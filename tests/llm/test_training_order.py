@@ -7,8 +7,10 @@ from pathlib import Path
 import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
+from tokenizers import Tokenizer
 
 from stopclock.llm.hashing import FeistelPermutation
+from stopclock.llm.tokens import Vocabulary
 from stopclock.llm.training_order import ShardReader, write_training_order
 from tests.llm.corpus import documents, prose
 
@@ -81,6 +83,13 @@ def test_the_bytes_depend_on_the_key_but_not_on_partitioning(spark, vocabulary,
     assert write("a", "first", 1) == write("b", "first", 5) != write("c", "second", 5)
 
 
+def test_a_lossless_tokenizer_and_wide_ids_give_the_text_back(spark, tmp_path):
+    wide, text = Vocabulary.load("byte_bpe_50k.json", end_id=70_000), prose("text") + "  é\n"
+    write_training_order(documents(spark, [text]), str(tmp_path), wide, "key")
+    ((_, ids),) = ShardReader(str(tmp_path)).read()
+    assert (Tokenizer.from_str(wide.definition).decode(ids[:-1]), ids[-1]) == (text, 70_000)
+
+
 def test_a_finished_folder_is_never_added_to(spark, vocabulary, written):
     before = shard_bytes(written[0])
     with pytest.raises(AnalysisException, match="already exists"):
