@@ -29,8 +29,8 @@ def register_views(tables: Mapping[str, DataFrame], settings: Settings = DEFAULT
     """Name any DataFrames of both layers, and the mart over them, for this session. Runs no job."""
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
-    statement = mart.master_statement(settings)
-    rows.sparkSession.sql(f"CREATE OR REPLACE TEMPORARY VIEW {MART_VIEW} AS {statement}")
+    spark, statement = tables["fact_vehicle_event"].sparkSession, mart.master_statement(settings)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {MART_VIEW} AS {statement}")
 
 
 def register_catalog(staging: Staging, warehouse: Warehouse, database: str = "stopclock") -> None:

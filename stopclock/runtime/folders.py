@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def literal_pattern(path: str) -> str:
+    """Escape the characters that Spark's readers would take for wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def as_sequence(spark: SparkSession, array: JavaObject) -> JavaObject:
     """A Java array as a Scala sequence, without its items passing through Python."""
     return getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(array)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from stopclock.functions.text import parent_folder, path_below
-from stopclock.runtime.folders import Folder, as_sequence
+from stopclock.runtime.folders import Folder, as_sequence, literal_pattern
 from stopclock.runtime.session import no_rows
 from stopclock.schemas import DOCUMENTS
 from stopclock.sources.tables import partition_values
@@ -114,7 +114,7 @@ class Archive:
         for name in (name for name in Folder(self.spark, path).names() if ".json" not in name):
             below = f"{path}/{name}"
             if name in wanted:
-                yield re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", below)
+                yield literal_pattern(below)
             elif below != self._bundle_root and not _only_dates([name, *wanted]):
                 yield from self._find(below, wanted)
 

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stopclock import schemas
 from stopclock.operators import dimensions, mart
 from stopclock.operators.arrivals import Timetables
+from stopclock.runtime.folders import literal_pattern
 from stopclock.runtime.scratch import materialize, scratch_path
 from stopclock.runtime.session import side_by_side
 from stopclock.settings import Settings
@@ -49,7 +48,7 @@ class Dataset:
 
     def stream(self, name: str) -> DataFrame:
         """A table's files as a stream. The path is a pattern, so that a single file works too."""
-        root = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.root)
+        root = literal_pattern(self.root)
         reader = self.spark.readStream.schema(schemas.ddl(TABLES[name]))
         return reader.option("maxFileAge", "36500d").parquet(f"{root}/{{{name}}}.parquet")
 
