@@ -52,7 +52,7 @@ def test_the_marks_are_a_longest_common_subsequence(mine, theirs):
         ("<header>x</header><nav><p>x</nav><form>x</form><li><a href=/>x</a><li>a", ["a"]),
         ('<div class="has-sidebar"><p>a<div id="comments"><article>x</article></div>b', ["a", "b"]),
         ("<svg/><table><tr><td>a<td>b</table></div>c<div class='", ["a", "b", "c"]),
-        ("a&#" + "9" * 5000 + ";<!-- never closed <p>x", ["a�"]),
+        ("a&#" + "9" * 5000 + ";<!-- never closed <p>x", ["a\ufffd"]),
     ],
     ids=["text", "breaks", "code", "attributes", "furniture", "classes", "unclosed", "reference"],
 )
