@@ -27,7 +27,7 @@ from stopclock.llm.batches import (
     map_partitions,
     offsets_of,
 )
-from stopclock.llm.columns import bounded_sample, per_key, spread
+from stopclock.llm.columns import bounded_sample, per_key, spread, wide_hash
 from stopclock.llm.kmeans_tree import KMeansTree
 from stopclock.llm.vectors import Vectors, usable_vectors
 from stopclock.llm.workspace import Store, lasting, workspace
@@ -108,7 +108,7 @@ def nearest_neighbours(
         if queries.isEmpty():
             return no_rows(spark, RESULT)
 
-        index, filed = _build(vectors.where(fitting), search, store)
+        index, filed = _build(store(collapse_copies(vectors.where(fitting), k)), search, store)
         visits, recall = _calibrate(index.tree, filed, queries, k, search)
         probes = store(_probes(queries, index, visits, k))
         best = _best(_scan(filed, probes, k, search.block_size), k)
@@ -116,6 +116,17 @@ def nearest_neighbours(
         return lasting(best.withColumns(report).select(*RESULT))
 
 
+def collapse_copies(vectors: DataFrame, k: int) -> DataFrame:
+    """Let the ``k + 1`` smallest ids stand for a group of equal vectors, which changes no answer.
+
+    Equal vectors tie for every query, ties go to the smaller id, and only one of the ids can be the
+    query's own. Each task reduces its copies before the shuffle, so no group is ever gathered.
+    """
+    place = F.row_number().over(Window.partitionBy("digest").orderBy("vec_id"))
+    numbered = vectors.withColumn("digest", wide_hash("embedding")).withColumn("place", place)
+    return numbered.where(F.col("place") <= k + 1).select("vec_id", "embedding")
+
+
 def _collect_sample(rows: DataFrame, limit: int, seed: int) -> pa.RecordBatch:
     return bounded_sample(rows, "vec_id", limit, seed).toArrow().combine_chunks().to_batches()[0]
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from stopclock.llm.kmeans_tree import KMeansTree
-from stopclock.llm.neighbours import TreeSearch, nearest_neighbours
+from stopclock.llm.neighbours import TreeSearch, collapse_copies, nearest_neighbours
 from tests.building import values
 from tests.llm.corpus import cosines, embeddings
 
@@ -45,13 +45,33 @@ def test_traversal_starts_in_the_own_leaf_and_reaches_each_leaf_once():
         assert visited[0] == leaf and sorted(visited) == sorted(set(leaves))
 
 
-def test_ties_in_a_leaf_of_many_blocks_go_to_the_smaller_ids(spark):
-    points = [[0.3, 0.7, 0.1]] * 300 + np.random.default_rng(3).normal(size=(100, 3)).tolist()
+@pytest.mark.parametrize("scales", [[1] * 300, 2.0 ** np.arange(-99, 99)], ids=["equal", "scaled"])
+def test_ties_in_a_leaf_of_many_blocks_go_to_the_smaller_ids(spark, scales):
+    tied = np.outer(scales, [0.3, 0.7, 0.1]).tolist()
+    points = tied + np.random.default_rng(3).normal(size=(100, 3)).tolist()
     vectors = embeddings(spark, enumerate(points))
     found = nearest_neighbours(vectors, vectors.where("vec_id = 1"), 3, TreeSearch(block_size=50))
     assert values(found, "rank", "vec_id") == [(1, 0), (2, 2), (3, 3)]
 
 
+def test_collapsed_copies_give_the_answers_of_brute_force(spark):
+    random = np.random.default_rng(4)
+    distinct = random.normal(size=(12, 4)).astype("f4")
+    kinds = random.permutation(np.repeat(np.arange(12), [100, 20, 5, 4, 3, 2, 1, 1, 1, 1, 1, 1]))
+    vectors = embeddings(spark, enumerate(distinct[kinds]))
+    exact = cosines(distinct)[np.ix_(kinds, kinds)] - 3 * np.eye(len(kinds))
+    nearest = np.argsort(-exact, axis=1, kind="stable")[:, :3]
+    wanted = [(query, place + 1, other) for (query, place), other in np.ndenumerate(nearest)]
+    assert values(nearest_neighbours(vectors, vectors, 3), "query_id", "rank", "vec_id") == wanted
+
+
+def test_copies_are_collapsed_before_the_shuffle(spark, capsys):
+    collapsed = collapse_copies(embeddings(spark, enumerate([[1, 2]] * 50)), 2)
+    collapsed.explain()
+    assert "WindowGroupLimit" in capsys.readouterr().out.partition("Exchange")[2]
+    assert values(collapsed, "vec_id", "embedding") == [(n, [1, 2]) for n in range(3)]
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     rows = [(0, [1, 0]), (1, [-1, 0]), (2, [3, 4]), (2, [3, 4]), (None, [1, 0])]
     vectors = embeddings(spark, [*rows, *enumerate(UNUSABLE, 10)])
