@@ -79,8 +79,8 @@ class Differencing:
     """A page's partners are the ``reach`` pages before and after it on its host, by path.
 
     Copies of the page are passed over. The partner with the longest common path decides which lines
-    go. Inside an ``<article>``, a line goes only if the ``reach`` nearest partners all have it,
-    since one of them may merely quote it. Without ``use_markup``, differencing alone decides.
+    go. Inside an ``<article>``, a line goes only if all partners have it, and at least ``reach``,
+    since some of them may merely quote it. Without ``use_markup``, differencing alone decides.
     """
 
     reach: int = 4
@@ -142,10 +142,10 @@ class Differencing:
 
     def _shared(self, page: _Outline, partners: list[_Outline]) -> np.ndarray:
         outside = page.table["zone"] != Zone.ARTICLE
-        alignments = _alignments_without_copies(page, partners)[: self.reach]
+        alignments = _alignments_without_copies(page, partners)
         if not alignments:
             return np.zeros(len(outside), bool)
-        confirmed = np.all(alignments, axis=0) & (len(alignments) == self.reach)
+        confirmed = np.all(alignments, axis=0) & (len(alignments) >= self.reach)
         return alignments[0] & (outside | confirmed)
 
 

@@ -96,6 +96,14 @@ def test_an_article_loses_what_all_partners_have_but_not_a_quotation(spark):
     assert found[3] == f"Title 3\n\n{sentence(3)}\n\nA shared quotation."
 
 
+def test_a_passage_in_a_run_of_articles_stays_if_a_farther_partner_lacks_it(spark):
+    def blocks(n):
+        return [f"Title {n}", sentence(n), *(["A widely quoted passage."] if 2 <= n <= 6 else [])]
+
+    pages = [(f"http://a.example/{n}", f"<article>{'<p>'.join(blocks(n))}") for n in range(9)]
+    assert extracted(spark, pages) == ["\n\n".join(blocks(n)) for n in range(9)]
+
+
 def test_unmarked_adverts_and_comments_go_if_they_lie_outside_the_headlines_block(spark):
     def page(n):
         parts = "".join(f"<div><h2>Part {n}.{k}</h2>{sentence(10 * n + k)}</div>" for k in (1, 2))
