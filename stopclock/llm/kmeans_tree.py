@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,22 +20,40 @@ class KMeansTree:
     children: list[range]
 
     @classmethod
-    def fit(cls, points: np.ndarray, branching: int, leaf_size: int, seed: int) -> KMeansTree:
-        """Split unit vectors until a node has at most ``leaf_size``, or only equal ones."""
+    def fit(
+        cls, points: np.ndarray, branching: int, leaf_size: int, seed: int, room: float = math.inf
+    ) -> KMeansTree:
+        """Split unit vectors until a node has at most ``leaf_size``, or only equal ones.
+
+        The fullest node is split first, and at most ``room`` nodes are made below the root.
+        """
         random = np.random.default_rng(seed)
-        centres, children, waiting = [points[0]], [range(0)], [(0, points)]
-        while waiting:
-            node, own = waiting.pop()
+        centres, children, waiting = [points[0]], [range(0)], [(-len(points), 0, points)]
+        while waiting and len(centres) - 1 + branching <= room:
+            _, node, own = heapq.heappop(waiting)
             if len(own) <= leaf_size:
-                continue
+                break
             means, nearest = _spherical_kmeans(own, branching, random)
             if len(means) > 1:
                 children[node] = range(len(centres), len(centres) + len(means))
-                waiting += [(child, own[nearest == n]) for n, child in enumerate(children[node])]
+                for n, child in enumerate(children[node]):
+                    part = own[nearest == n]
+                    heapq.heappush(waiting, (-len(part), child, part))
                 centres += list(means)
                 children += [range(0)] * len(means)
         return cls(np.array(centres), children)
 
+    def grafted(self, subtrees: Mapping[int, KMeansTree]) -> KMeansTree:
+        """This tree with the root of each subtree in the place of the leaf that it is named for."""
+        centres, children = [self.centres], list(self.children)
+        for leaf in sorted(subtrees):
+            subtree, shift = subtrees[leaf], len(children) - 1
+            moved = [range(below.start + shift, below.stop + shift) for below in subtree.children]
+            children[leaf] = moved[0]
+            children += moved[1:]
+            centres.append(subtree.centres[1:])
+        return KMeansTree(np.concatenate(centres), children)
+
     def leaves_of(self, points: np.ndarray) -> np.ndarray:
         """The leaf that each point reaches by always taking the nearest child."""
         leaves, waiting = np.zeros(len(points), np.int32), [(0, np.arange(len(points)))]
@@ -58,6 +77,16 @@ class KMeansTree:
                     heapq.heappush(passed_over, branch)
             yield node
 
+    def turns(self, point: np.ndarray, leaves: list[int]) -> np.ndarray:
+        """How many others :meth:`best_bin_first` visits before each of these leaves."""
+        missing, turn_of = set(leaves), {}
+        for turn, leaf in enumerate(self.best_bin_first(point)):
+            turn_of[leaf] = turn
+            missing.discard(leaf)
+            if not missing:
+                break
+        return np.array([turn_of[leaf] for leaf in leaves])
+
 
 def _spherical_kmeans(
     points: np.ndarray, clusters: int, random: np.random.Generator

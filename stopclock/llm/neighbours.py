@@ -1,6 +1,7 @@
 """Approximate nearest neighbours by cosine, through a hierarchical k-means tree.
 
-The tree is fitted on a bounded sample, and every vector is filed under a leaf. A sample of the
+The top of the tree is fitted on a bounded sample. Tasks fit subtrees under its crowded leaves, so
+the tree deepens with the table, and every vector is then filed under a leaf. A sample of the
 queries is answered by brute force, and the number of leaves that a query visits is widened until
 their recall is reached. Queries then travel to the blocks of vectors that hold their leaves.
 """
@@ -12,12 +13,12 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
+from itertools import batched, starmap
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopclock.llm.batches import (
@@ -50,7 +51,11 @@ _ROUNDING = 1e-9
 
 @dataclass(frozen=True)
 class TreeSearch:
-    """The tree is fitted on at most ``fit_sample`` vectors, with ``leaf_size`` of them in a leaf.
+    """The top is fitted on at most ``fit_sample`` vectors, with ``leaf_size`` of them in a leaf.
+
+    Subtrees are fitted on one vector in ``thinning``, and each on no more than about
+    ``fit_sample``. Leaves thus stay below about ``leaf_size * thinning`` vectors of the table until
+    the subtrees' centres take ``subtree_bytes``. After that they fill up; no vector is left out.
 
     Recall is measured on at most ``calibration_queries``, and must reach ``target_recall`` with two
     standard errors to spare. A task holds about ``block_size`` vectors and as many queries.
@@ -60,6 +65,8 @@ class TreeSearch:
     branching: int = 8
     leaf_size: int = 128
     fit_sample: int = 32_768
+    thinning: int = 8
+    subtree_bytes: int = 64 << 20
     calibration_queries: int = 512
     block_size: int = 4096
     seed: int = 0
@@ -96,11 +103,12 @@ def nearest_neighbours(
     two columns of :data:`RESULT` report the calibration.
 
     :func:`~stopclock.llm.vectors.usable_vectors` says which rows take part. Of those, only vectors
-    of the most common dimension do. Other columns are ignored, and an empty table gives no rows.
+    of one dimension do, the most common after :func:`collapse_copies`. Other columns are ignored,
+    and an empty table gives no rows.
     """
     spark = vectors.sparkSession
     with workspace(spark) as store:
-        vectors = store(usable_vectors(vectors))
+        vectors = store(collapse_copies(usable_vectors(vectors), k))
         dimensions = vectors.groupBy(F.size("embedding").alias("size")).count()
         common = dimensions.orderBy(F.desc("count"), "size").first()
         fitting = F.size("embedding") == (common["size"] if common else 0)
@@ -108,7 +116,7 @@ def nearest_neighbours(
         if queries.isEmpty():
             return no_rows(spark, RESULT)
 
-        index, filed = _build(store(collapse_copies(vectors.where(fitting), k)), search, store)
+        index, filed = _build(vectors.where(fitting), search, store)
         visits, recall = _calibrate(index.tree, filed, queries, k, search)
         probes = store(_probes(queries, index, visits, k))
         best = _best(_scan(filed, probes, k, search.block_size), k)
@@ -131,19 +139,50 @@ def _collect_sample(rows: DataFrame, limit: int, seed: int) -> pa.RecordBatch:
     return bounded_sample(rows, "vec_id", limit, seed).toArrow().combine_chunks().to_batches()[0]
 
 
-def _build(vectors: DataFrame, search: TreeSearch, store: Store) -> tuple[_Index, DataFrame]:
-    """The index, and every vector with its ``leaf`` and ``block``. A large leaf spans blocks."""
-    sample = Vectors.of(_collect_sample(vectors, search.fit_sample, search.seed)["embedding"])
-    tree = KMeansTree.fit(sample.directions(), search.branching, search.leaf_size, search.seed)
-
+def _with_leaves(vectors: DataFrame, tree: KMeansTree) -> DataFrame:
     def file(batch: pa.RecordBatch) -> Columns:
         leaves = tree.leaves_of(Vectors.of(batch["embedding"]).directions())
         return {"vec_id": batch["vec_id"], "embedding": batch["embedding"], "leaf": leaves}
 
     kind = dict(vectors.dtypes)["embedding"]
-    filed = store(map_batches(vectors, file, f"vec_id long, embedding {kind}, leaf int"))
+    return map_batches(vectors, file, f"vec_id long, embedding {kind}, leaf int")
+
+
+def fit_tree(vectors: DataFrame, search: TreeSearch, store: Store) -> KMeansTree:
+    """The tree over usable vectors of one dimension, regardless of their order and partitions."""
+    sample = Vectors.of(_collect_sample(vectors, search.fit_sample, search.seed)["embedding"])
+    top = KMeansTree.fit(sample.directions(), search.branching, search.leaf_size, search.seed)
+
+    def draw(number: int, among: Column | int) -> Column:
+        return spread(F.struct(F.lit(search.seed), F.lit(number), "vec_id"), among)
+
+    drawn = store(_with_leaves(vectors.where(draw(1, search.thinning) == 0), top))
+    sizes = per_key(drawn, "leaf", size=F.count("*")).where(F.col("size") > search.leaf_size)
+    examples = drawn.join(sizes, "leaf").where(draw(2, F.col("size")) < search.fit_sample)
+    room_per_row = search.subtree_bytes / top.centres[0].nbytes / max(drawn.count(), 1)
+    fit = partial(_fit_subtree, search, room_per_row)
+    schema = "leaf int, centres binary, children array<array<int>>"
+    subtrees = {
+        leaf: KMeansTree(np.frombuffer(centres).reshape(len(ends), -1), list(starmap(range, ends)))
+        for leaf, centres, ends in map_groups(examples, ["leaf"], fit, schema).collect()
+    }
+    return top.grafted(subtrees)
+
+
+def _fit_subtree(search: TreeSearch, room_per_row: float, examples: pa.RecordBatch) -> Columns:
+    points = Vectors.of(examples.sort_by("vec_id")["embedding"]).directions()
+    room = room_per_row * examples["size"][0].as_py()
+    tree = KMeansTree.fit(points, search.branching, search.leaf_size, search.seed, room)
+    ends = [[below.start, below.stop] for below in tree.children]
+    return {"leaf": examples["leaf"][:1], "centres": [tree.centres.tobytes()], "children": [ends]}
+
+
+def _build(vectors: DataFrame, search: TreeSearch, store: Store) -> tuple[_Index, DataFrame]:
+    """The index, and every vector with its ``leaf`` and ``block``. A large leaf spans blocks."""
+    tree = fit_tree(vectors, search, store)
+    filed = store(_with_leaves(vectors, tree))
 
-    # There are no more leaves than sampled vectors, which bounds this collect and this broadcast.
+    # The sample and the subtrees' bytes bound the leaves, and so this collect and this broadcast.
     counts = dict(filed.groupBy("leaf").count().collect())
     sizes = np.array([counts.get(node, 0) for node in range(len(tree.children))])
     starts = offsets_of(sizes)
@@ -162,12 +201,9 @@ def _calibrate(
     exact = _best(map_batches(filed, partial(_matches, k, sample), _MATCH), k)
     wanted = dict(exact.groupBy("query_id").agg(F.collect_list("leaf")).collect())
 
-    turns = []
     directions = Vectors.of(sample["embedding"]).directions()
-    for query_id, direction in zip(sample["vec_id"].to_pylist(), directions, strict=True):
-        if query_id in wanted:
-            turn_of = {leaf: turn for turn, leaf in enumerate(tree.best_bin_first(direction))}
-            turns.append(np.array([turn_of[leaf] for leaf in wanted[query_id]]))
+    asked = zip(sample["vec_id"].to_pylist(), directions, strict=True)
+    turns = [tree.turns(direction, wanted[query]) for query, direction in asked if query in wanted]
 
     visits = 1
     while True:

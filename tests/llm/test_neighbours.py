@@ -1,12 +1,14 @@
 """Tree search against brute force."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from stopclock.llm.kmeans_tree import KMeansTree
-from stopclock.llm.neighbours import TreeSearch, collapse_copies, nearest_neighbours
+from stopclock.llm.neighbours import TreeSearch, collapse_copies, fit_tree, nearest_neighbours
+from stopclock.llm.workspace import workspace
 from tests.building import values
 from tests.llm.corpus import cosines, embeddings
 
@@ -34,6 +36,29 @@ def test_recall_holds_beyond_the_calibration_and_clusters_need_few_leaves(
     assert [row.score for row in found] == pytest.approx(scores, abs=1e-12)
 
 
+def test_the_tree_deepens_beyond_its_sample_as_far_as_its_bytes_allow(spark):
+    points = np.random.default_rng(5).normal(size=(6000, 8)).astype("f4")
+    vectors = embeddings(spark, enumerate(points)).select("vec_id", "embedding")
+    search = TreeSearch(branching=4, leaf_size=16, fit_sample=200, thinning=2)
+    with workspace(spark) as store:
+        top, small, whole = (
+            fit_tree(vectors, replace(search, subtree_bytes=nodes * 64), store)
+            for nodes in (0, 150, 10_000)
+        )
+        reordered = fit_tree(vectors.repartition(3), search, store)
+    assert np.array_equal(reordered.centres, whole.centres)
+    assert 0 < len(small.centres) - len(top.centres) <= 150
+    leaves = whole.leaves_of(points)
+    assert np.bincount(leaves).max() < 70 < 300 < np.bincount(top.leaves_of(points)).max()
+    visited = list(whole.best_bin_first(points[0]))
+    assert visited[0] == leaves[0] and sorted(visited) == sorted(set(leaves))
+
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), 5, search)
+    exact = cosines(points)
+    truth = {(q, other) for q in range(0, 6000, 20) for other in np.argsort(-exact[q])[1:6]}
+    assert len(truth.intersection(values(found, "query_id", "vec_id"))) >= 0.95 * len(truth)
+
+
 def test_traversal_starts_in_the_own_leaf_and_reaches_each_leaf_once():
     points = np.random.default_rng(2).normal(size=(500, 8))
     points /= np.linalg.norm(points, axis=1, keepdims=True)
