@@ -111,6 +111,7 @@ class Commands:
             self.staging,
             self.warehouse,
             Progress(f"{self.options.warehouse}/stream_state/progress", self.options.every),
+            archives=(self.vehicle_archive, self.weather_archive),
         )
 
     def check_integrity(self) -> bool:

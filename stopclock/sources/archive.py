@@ -53,10 +53,14 @@ class Archive:
         found = _with_uri(files).unionByName(self._empty_files(paths))
         return _within(self._below_root(found), folders)
 
+    def empty_files(self) -> DataFrame:
+        """The files of zero bytes under ``root``, such as a crashed collector leaves."""
+        return self._below_root(self._empty_files([self.root]))
+
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The documents under ``root`` as a stream that delivers each file once, however old.
 
-        Unlike :meth:`documents`, it skips files of zero bytes.
+        Unlike :meth:`documents`, it skips the :meth:`empty_files`.
         """
 
         def reader() -> DataStreamReader:

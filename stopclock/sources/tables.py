@@ -99,7 +99,7 @@ class Table:
 
     def filled_by(self) -> str | None:
         """The stream whose batches make up the table, unless it has been replaced since."""
-        streamed = _STREAMED_FILE.match(next(iter(self._entries()), ""))
+        streamed = next(filter(None, map(_STREAMED_FILE.match, self._entries())), None)
         return streamed[1] if streamed else None
 
     def upsert(self, incoming: DataFrame, keys: Sequence[str], update: Sequence[str]) -> int:

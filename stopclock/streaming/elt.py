@@ -13,6 +13,7 @@ from stopclock.operators import arrivals, snapshots
 from stopclock.operators.arrivals import Timetables
 from stopclock.runtime.scratch import materialized
 from stopclock.runtime.session import side_by_side
+from stopclock.sources.archive import Archive
 from stopclock.sources.layers import Staging, Warehouse
 from stopclock.streaming.aggregates import stream_dim_vehicle
 from stopclock.streaming.facts import FactLoader
@@ -26,12 +27,17 @@ def stream_elt(
     warehouse: Warehouse,
     progress: Progress,
     timetables: Timetables | None = None,
+    archives: tuple[Archive, Archive] | None = None,
 ) -> None:
     """Add new documents to staging and feed them to the warehouse. Returns when the streams end.
 
     By default, the timetables in ``staging`` are looked up anew for each batch, and a newly loaded
     feed also applies to the positions that came before it. If a batch job has reloaded staging,
     the stream cannot know which files that covered, and starts over.
+
+    A file stream has no rows for files of zero bytes. To have them quarantined too, pass the
+    vehicle and the weather archive as ``archives``. They are listed no more often than the stream
+    lists them: once per run, or once per batch if the stream keeps running.
     """
     settings, loader = warehouse.settings, FactLoader(warehouse)
     tables = staging.vehicles, staging.weather, staging.rejected
@@ -45,6 +51,12 @@ def stream_elt(
         loader.adopt(current, staging.vehicles)
         return current
 
+    def quarantine_empty_files() -> None:
+        if archives:
+            empty = snapshots.rejected_files(*map(Archive.empty_files, archives), settings)
+            known = staging.rejected.read()
+            staging.rejected.append(empty.join(known, ["archive", "path"], "left_anti"))
+
     def apply(batch: DataFrame, number: int) -> None:
         current, stamp = current_timetables(), {"created_at": wall_clock(local_now(settings.zone))}
         polls, readings = batch.where("is_poll"), batch.where("NOT is_poll")
@@ -59,6 +71,8 @@ def stream_elt(
             )
             load = partial(loader.apply, arrivals.clean_observations(positions), weather, current)
             side_by_side(staging.spark, load, *appends)
+        if progress.interval:
+            quarantine_empty_files()
 
     current_timetables()
     documents = vehicle_documents.withColumn("is_poll", F.lit(True)).unionByName(
@@ -69,3 +83,4 @@ def stream_elt(
         progress.start(documents.writeStream.foreachBatch(apply), f"elt-{name}"),
         stream_dim_vehicle(reports, warehouse, progress),
     )
+    quarantine_empty_files()

@@ -190,3 +190,20 @@ def test_a_replayed_batch_of_files_is_staged_once(
     land(7)
     assert staging.vehicles.read().count() == staging.weather.read().count() == 2
     assert values(warehouse.facts.read(), "delay_seconds") == [60, 60]
+
+
+def test_empty_files_are_quarantined_once(spark, tmp_path, staging, warehouse, progress):
+    vehicles, weather = (Archive(spark, str(tmp_path / name)) for name in ("vehicles", "weather"))
+
+    def quarantined():
+        streams, archives = (vehicles.stream(), weather.stream()), (vehicles, weather)
+        elt.stream_elt(*streams, staging, warehouse, progress, timetables(spark), archives)
+        assert staging.rejected.filled_by() == staging.vehicles.filled_by() is not None
+        return values(staging.rejected.read().where("reason = 'unreadable'"), "archive", "path")
+
+    # Made up for the test: what collectors leave when they crash.
+    write_files(vehicles.root, {"1.json": "", "2.json": '{"metadata"', "3.json.tmp": ""})
+    first = [("vehicles", "1.json"), ("vehicles", "2.json")]
+    assert quarantined() == first
+    write_files(weather.root, {"1.json": ""})
+    assert quarantined() == [*first, ("weather", "1.json")]
