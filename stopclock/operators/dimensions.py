@@ -154,17 +154,19 @@ def dim_stop(stops: DataFrame, feeds: DataFrame) -> DataFrame:
     )
 
 
+def _dimension_keys(is_in_calendar: Column) -> dict[str, Column]:
+    actual = F.col("actual_time")
+    return {
+        "time_id": F.when(is_in_calendar, clock.minute_number(actual)),
+        "weather_id": clock.nearest_hour_number(actual),
+        "vehicle_key": vehicle_key(F.col("vehicle_id")),
+    }
+
+
 def with_dimension_keys(arrivals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add a fact's time, weather and vehicle keys, and the date that it is stored under."""
-    actual = F.col("actual_time")
-    return arrivals.withColumns(
-        {
-            "time_id": F.when(in_calendar(actual, settings), clock.minute_number(actual)),
-            "weather_id": clock.nearest_hour_number(actual),
-            "vehicle_key": vehicle_key(F.col("vehicle_id")),
-            "scheduled_date": F.col("scheduled_time").cast("date"),
-        }
-    )
+    keys = _dimension_keys(in_calendar(F.col("actual_time"), settings))
+    return arrivals.withColumns(keys | {"scheduled_date": F.col("scheduled_time").cast("date")})
 
 
 def _id_prefix() -> Column:
@@ -184,7 +186,8 @@ def with_fact_ids(facts: DataFrame, borrowed: DataFrame) -> DataFrame:
     A hash alone would repeat among billions of facts. So the id starts with the date, and the few
     facts of a date that share a hash are numbered on from the stored ones in key order. The job
     fails if that runs out of numbers or meets one of the ``borrowed`` ids. The range shuffle also
-    leaves the rows in even runs of dates, ready to be written.
+    leaves the rows in even runs of dates, ready to be written. The hash and the keys of
+    :func:`with_dimension_keys` hardly compress, so they are worked out again after that shuffle.
     """
     hashed = F.pmod(F.xxhash64(*ARRIVAL_KEY), 1 << _HASH_BITS)
     slot = F.coalesce(F.shiftright("id", _TIE_BITS), F.shiftleft(_id_prefix(), _HASH_BITS) + hashed)
@@ -196,10 +199,12 @@ def with_fact_ids(facts: DataFrame, borrowed: DataFrame) -> DataFrame:
     is_taken = F.isnotnull("borrowed") | (F.shiftright("new_id", _TIE_BITS) != F.col("slot"))
     failure = F.raise_error(F.format_string("two facts would share the id %s", "new_id"))
     return (
-        facts.withColumn("slot", slot)
-        .repartitionByRange("scheduled_date", "slot")
+        facts.withColumn("is_in_calendar", F.isnotnull("time_id"))
+        .repartitionByRange("scheduled_date", slot)
+        .withColumn("slot", slot)
         .withColumn("new_id", new_id)
         .join(borrowed.toDF("borrowed"), F.col("new_id") == F.col("borrowed"), "left")
         .withColumn("id", F.when(is_taken, failure).otherwise(F.coalesce("id", "new_id")))
+        .withColumns(_dimension_keys(F.col("is_in_calendar")))
         .select(facts.columns)
     )

@@ -106,21 +106,23 @@ class Table:
         """Insert new keys, and refresh the ``update`` columns of stored ones.
 
         Only partitions with a new or changed row are rewritten. The keys must determine the
-        partition. A partitioned table reads ``incoming`` twice.
+        partition, so rows are compared only in the partitions that both sides have. A partitioned
+        table reads ``incoming`` several times.
         """
         self.recover()
-        touched = self._partitions_of(incoming) if self.exists() else None
-        stored = self.read(touched)
+        shared, compared, fresh = self._split(incoming)
+        stored = self.read(shared)
         if self.audit:
-            self.audit.note(stored, incoming, keys)
-        if not self._entries(touched):
+            self.audit.note(stored, compared, keys, shared)
+        if not self._entries(shared):
             return self._load(merge.upsert(stored, incoming, keys, update), [])
-        with materialized(merge.changed_rows(stored, incoming, keys, update)) as changes:
-            if changes.isEmpty():
+        with materialized(merge.changed_rows(stored, compared, keys, update)) as changes:
+            if changes.isEmpty() and fresh.isEmpty():
                 return 0
             changed = self._partitions_of(changes)
             merged = merge.upsert(self.read(changed), changes, keys, update)
-            return self._load(merged, self._entries(changed))
+            added = merge.upsert(no_rows(self.spark, self.schema), fresh, keys, update)
+            return self._load(merged.unionByName(added), self._entries(changed))
 
     def recover(self) -> None:
         """Finish the swap of a stopped job, or set its load aside if that was not complete."""
@@ -139,6 +141,20 @@ class Table:
     def _partitions_of(self, rows: DataFrame) -> list[object] | None:
         return partition_values(rows, self.partition_by) if self.partition_by else None
 
+    def _split(self, rows: DataFrame) -> tuple[list[object] | None, DataFrame, DataFrame]:
+        """The stored partitions that ``rows`` reach, the rows for those, and all other rows."""
+        if not self.partition_by:
+            return None, rows, rows.limit(0)
+        present = set(self.partitions())
+        if not present:
+            return [], rows.limit(0), rows
+        touched = self._partitions_of(rows)
+        shared = [value for value in touched if str(value) in present]
+        if shared == touched:
+            return shared, rows, rows.limit(0)
+        is_shared = F.col(self.partition_by).isin(shared).eqNullSafe(True)
+        return shared, rows.where(is_shared), rows.where(~is_shared)
+
     def _entries(self, partitions: Iterable[object] | None = None) -> list[str]:
         """The table's partition folders or files. Anything else in its folder is left alone."""
         prefix = f"{self.partition_by}=" if self.partition_by else "part-"
@@ -185,22 +201,43 @@ class Table:
 
 
 class Audit:
-    """Follows the upserts into a table from now on, at the cost of one more join for each."""
+    """Follows the upserts into a table from now on, at the cost of one more join for each.
+
+    Keys are looked up only in the partitions that the stored and the incoming rows share. Any
+    other partition was kept or inserted as a whole, so its rows need no shuffle.
+    """
 
     def __init__(self, table: Table) -> None:
         self._table, self._actions = table, None
+        self._shared, self._earlier = None, set()
         table.audit = self
 
-    def note(self, stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> None:
+    def note(
+        self,
+        stored: DataFrame,
+        incoming: DataFrame,
+        keys: Sequence[str],
+        shared: Sequence[object] | None = None,
+    ) -> None:
+        """Record a coming upsert from its two sides, or from their ``shared`` partitions."""
         self._actions = materialize(merge.actions(stored, incoming, keys))
+        self._shared, self._earlier = shared, set(self._table.partitions())
 
     def rows(self) -> DataFrame:
         """The table's rows, with the ``action`` that the latest upsert took on each."""
-        rows = self._table.read()
         if self._actions is None:
-            return rows.withColumn(merge.ACTION, F.lit(merge.KEPT))
+            return self._whole(None, merge.KEPT)
+        rows = self._table.read(self._shared)
         joined = rows.join(self._actions, self._actions.columns[:-1], "left")
-        return joined.select(*rows.columns, merge.ACTION).fillna(merge.KEPT, [merge.ACTION])
+        looked_up = joined.select(*rows.columns, merge.ACTION).fillna(merge.KEPT, [merge.ACTION])
+        if self._shared is None:
+            return looked_up
+        kept = self._whole(self._earlier - set(map(str, self._shared)), merge.KEPT)
+        inserted = self._whole(set(self._table.partitions()) - self._earlier, merge.INSERTED)
+        return looked_up.unionByName(kept).unionByName(inserted)
+
+    def _whole(self, partitions: Iterable[object] | None, action: str) -> DataFrame:
+        return self._table.read(partitions).withColumn(merge.ACTION, F.lit(action))
 
 
 def partition_values(rows: DataFrame, column: str) -> list[object]:

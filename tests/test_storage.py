@@ -1,6 +1,7 @@
 """Stored tables, scratch space, the CSV export and the database copy."""
 
 import csv
+import re
 import shutil
 from dataclasses import replace
 from functools import partial
@@ -17,6 +18,7 @@ from stopclock.plans.staging import reload_staging_database
 from stopclock.runtime import scratch
 from stopclock.runtime.folders import Folder
 from stopclock.schemas import ARRIVALS, FACT_HISTORY, MART, STAGING
+from stopclock.settings import Settings
 from stopclock.sources.database import Database
 from stopclock.sources.layers import Warehouse
 from stopclock.sources.mart_csv import mart_csv, read_analysis_columns
@@ -72,6 +74,45 @@ def test_only_changed_partitions_are_rewritten_and_a_plain_read_sees_the_current
     assert stored.read().inputFiles() == files
 
 
+def test_only_partitions_that_both_sides_have_are_joined(spark, stored, monkeypatch):
+    frame, joined_days = type(spark.range(0)), set()
+    join = frame.join
+
+    def watched_join(left, right, *arguments):
+        if not (left.isEmpty() or right.isEmpty()):
+            for side in (left, right):
+                joined_days.update(values(side, "day") if "day" in side.columns else ())
+        return join(left, right, *arguments)
+
+    upsert(stored, (MONDAY, "a", 1), (TUESDAY, "b", 1), (TUESDAY, "c", 1))
+    audit = Audit(stored)
+    monkeypatch.setattr(frame, "join", watched_join)
+    assert upsert(stored, (TUESDAY, "c", 2), (TUESDAY, "d", 2), (on("10-08"), "e", 2)) == 4
+    assert values(audit.rows(), "key", "revised", "action") == [
+        ("a", 1, "kept"),
+        ("b", 1, "kept"),
+        ("c", 2, "updated"),
+        ("d", 2, "inserted"),
+        ("e", 2, "inserted"),
+    ]
+    assert joined_days == {TUESDAY}
+
+
+def test_the_audit_follows_loads_that_add_partitions_or_change_nothing(stored):
+    audit = Audit(stored)
+
+    def load(*rows):
+        return upsert(stored, *rows), dict(values(audit.rows(), "key", "action"))
+
+    a, b, c = (MONDAY, "a", 1), (TUESDAY, "b", 1), (on("10-08"), "c", 1)
+    assert load(a) == (1, {"a": "inserted"})
+    assert load(a, b) == (1, {"a": "updated", "b": "inserted"})
+    assert load(c) == (1, {"a": "kept", "b": "kept", "c": "inserted"})
+    assert load(b, c) == (0, {"a": "kept", "b": "updated", "c": "updated"})
+    assert load() == (0, {"a": "kept", "b": "kept", "c": "kept"})
+    assert plainly_read(stored) == [("a", 1), ("b", 1), ("c", 1)]
+
+
 def test_replaced_rows_are_set_aside_and_other_files_are_left_alone(spark, stored):
     upsert(stored, (MONDAY, "a", 1), (TUESDAY, "b", 1))
     write_files(stored.path, {"_notes.txt": "mine"})
@@ -131,6 +172,22 @@ def test_fact_ids_follow_from_the_keys_in_any_row_order(spark, tmp_path):
     assert len(set(first.values())) == 500
 
 
+def test_facts_keep_their_dimension_keys_without_shuffling_them(spark, capsys):
+    times = [at("10-06 08:31"), at("10-06 08:31").replace(year=2024), None]
+    history = [
+        (n or None, f"trip {n}", "stop", at("10-06 08:00"), "route", f"V{n}" if n else None, time)
+        for n, time in enumerate(times)
+    ]
+    rows, settings = table(spark, FACT_HISTORY, history), Settings(start_year=2025)
+    facts = dimensions.with_dimension_keys(rows, settings)
+    identified = dimensions.with_fact_ids(facts, table(spark, {"id": "bigint"}, []))
+
+    identified.explain("formatted")
+    (shuffled,) = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert not re.findall("time_id|weather_id|vehicle_key|slot", shuffled)
+    assert values(identified.drop("id")) == values(facts.drop("id"))
+
+
 def test_facts_of_one_hash_get_distinct_ids_until_those_run_out(spark, warehouse, monkeypatch):
     monkeypatch.setattr(dimensions, "_HASH_BITS", 0)
     warehouse.upsert_facts(visits(spark, range(5, 10)))
